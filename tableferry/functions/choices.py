@@ -27,6 +27,7 @@ from pyspark.sql.types import (
 )
 
 from tableferry.functions import variants
+from tableferry.functions.arrays import named_struct
 from tableferry.functions.types import cast_text, type_name
 
 BRANCH_MARK = {"choice_branch": True}
@@ -48,7 +49,8 @@ def choice_of(branches: Iterable[DataType]) -> StructType:
 
 def has_branches(data_type: DataType) -> bool:
     """Whether a type is the struct form of a choice."""
-    return isinstance(data_type, StructType) and any(f.metadata == BRANCH_MARK for f in data_type)
+    fields = data_type.fields if isinstance(data_type, StructType) else []
+    return bool(fields) and all(field.metadata == BRANCH_MARK for field in fields)
 
 
 def is_choice(data_type: DataType) -> bool:
@@ -67,8 +69,7 @@ def merge_types(left: DataType, right: DataType) -> DataType:
     if has_branches(left) or has_branches(right) or type_name(left) != type_name(right):
         return choice_of(_merge_by_name(_branch_types(left), _branch_types(right)).values())
     if isinstance(left, StructType):
-        merged = _merge_by_name(_field_types(left), _field_types(right))
-        return StructType([StructField(name, data_type) for name, data_type in merged.items()])
+        return merge_schemas(left, right)
     if isinstance(left, ArrayType):
         return ArrayType(merge_types(left.elementType, right.elementType))
     if isinstance(left, MapType):
@@ -84,6 +85,12 @@ def merge_types(left: DataType, right: DataType) -> DataType:
     return left
 
 
+def merge_schemas(left: StructType, right: StructType) -> StructType:
+    """The left's fields in order and then those that only the right has, with merged types."""
+    merged = _merge_by_name(_field_types(left), _field_types(right))
+    return StructType([StructField(name, data_type) for name, data_type in merged.items()])
+
+
 def widen(value: Column, source: DataType, target: DataType) -> Column:
     """A value as a type that ``merge_types`` made from its own."""
     if source == target:
@@ -94,9 +101,8 @@ def widen(value: Column, source: DataType, target: DataType) -> Column:
         return F.transform(value, lambda item: widen(item, source.elementType, target.elementType))
     if isinstance(target, MapType):
         return F.transform_values(value, lambda _, v: widen(v, source.valueType, target.valueType))
-    parts = branches(value, source) if has_branches(target) else _fields(value, source)
-    if has_branches(target) and isinstance(source, VariantType):
-        parts = {type_name(source): (value, source)}
+    is_one_branch = has_branches(target) and not has_branches(source)
+    parts = {type_name(source): (value, source)} if is_one_branch else _fields(value, source)
     absent = (F.lit(None), NullType())
     fields = [
         widen(*parts.get(f.name, absent), f.dataType).alias(f.name, metadata=f.metadata)
@@ -111,10 +117,9 @@ def branches(value: Column, data_type: DataType) -> dict[str, tuple[Column, Data
         return _fields(value, data_type)
     if not isinstance(data_type, VariantType):
         return {type_name(data_type): (value, data_type)}
-    found = {name: (variants.project(value, t), t) for name, t in JSON_SCALARS.items()}
-    for name in ("struct", "array"):
-        found[name] = (F.when(variants.json_type(value) == name, value), data_type)
-    return found
+    types = JSON_SCALARS | {"struct": data_type, "array": data_type}
+    found = variants.json_type(value)
+    return {name: (F.when(found == name, value.try_cast(t)), t) for name, t in types.items()}
 
 
 def keep_all(value: Column, data_type: DataType) -> Column:
@@ -122,13 +127,14 @@ def keep_all(value: Column, data_type: DataType) -> Column:
     present = value.isNotNull()
     if isinstance(data_type, VariantType):
         present &= ~F.is_variant_null(value)
-    fields = [part.alias(name, metadata={}) for name, (part, _) in branches(value, data_type).items()]
-    return F.when(present, F.struct(*fields))
+    parts = branches(value, data_type)
+    unmarked = StructType([StructField(name, part_type) for name, (_, part_type) in parts.items()])
+    return F.when(present, named_struct(unmarked, **{name: part[0] for name, part in parts.items()}))
 
 
 def keep_one(value: Column, data_type: DataType, kept: DataType) -> Column:
     """Resolve a choice by keeping the values of one type. The others become null."""
-    if isinstance(data_type, VariantType):
+    if isinstance(data_type, VariantType) and type_name(kept) not in JSON_SCALARS:
         return variants.project(value, kept)
     branch = branches(value, data_type).get(type_name(kept))
     return F.lit(None).cast(kept) if branch is None else branch[0]

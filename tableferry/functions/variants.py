@@ -19,6 +19,7 @@ from pyspark.sql.types import (
     DataType,
     FractionalType,
     IntegralType,
+    LongType,
     MapType,
     StructType,
     VariantType,
@@ -129,8 +130,12 @@ def _project_scalar(value: Column, target: DataType) -> Column:
 
 
 def _convert_scalar(value: Column, target: DataType) -> Column:
-    from_text = cast_text(value.cast("string"), target)
-    return F.when(json_type(value) == "string", from_text).otherwise(value.try_cast(target))
+    converted = F.when(json_type(value) == "string", cast_text(value.cast("string"), target))
+    if isinstance(target, LongType):
+        # Spark's cast takes the double 2^63 for the greatest long, which is one less.
+        at_the_edge = value.try_cast("double") == 2.0**63
+        converted = converted.when(at_the_edge & (F.schema_of_variant(value) == "DOUBLE"), None)
+    return converted.otherwise(value.try_cast(target))
 
 
 def node(place: Column, value: Column) -> Column:

@@ -173,7 +173,7 @@ def run_task(
     changes, rejected = target.screen(due)
     quarantine.append(keep_missing(rejected, quarantine.read(rejected.schema), "change_seq"))
     run = F.lit(progress["run"])
-    load = None if source is None else source.withColumn(RUN, run)
+    load = None if source is None else _tracked(source).withColumn(RUN, run)
     target.apply(changes.withColumn(RUN, run), {_TASK: progress}, load)
     log.info("replication into %s: %s", target.table.path, progress)
 

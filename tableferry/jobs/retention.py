@@ -24,6 +24,8 @@ from tableferry.sources.definitions import PARTITION_KEY, TABLE_KEY, StoredCatal
 from tableferry.sources.files import write_files
 from tableferry.sources.object_store import KEY, ObjectTable
 
+DEFAULT_HOURS = 168
+
 PURGED = "purged"
 MOVED = "moved"
 FAILED = "failed"
@@ -34,7 +36,7 @@ class RetentionPolicy:
     """Files expire when they are more than ``hours`` older than ``now``, unless of some classes."""
 
     now: datetime
-    hours: float = 168
+    hours: float = DEFAULT_HOURS
     excluded_classes: Sequence[str] = ()
 
     def __post_init__(self) -> None:

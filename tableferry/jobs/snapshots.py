@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tableferry.functions.arrays import named_struct
-from tableferry.functions.choices import merge_types
+from tableferry.functions.choices import merge_schemas
 from tableferry.functions.types import as_schema
 from tableferry.operators.envelopes import ENTITIES, ENTITY_TYPE, explode_entities, nest_bounded
 from tableferry.operators.keyed import has_key, latest_per_key, lookup_table, versions_as_of
@@ -137,4 +137,4 @@ def roll_back(
 def _entity_schema(catalog: StoredCatalog) -> StructType:
     """One struct for tables and partitions alike. The database is named by the envelope."""
     tables, partitions = catalog.tables().drop("db_name"), catalog.partitions().drop("db_name")
-    return merge_types(tables.schema, partitions.schema)
+    return merge_schemas(tables.schema, partitions.schema)

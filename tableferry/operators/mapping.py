@@ -43,9 +43,9 @@ def apply_mapping(
 
     A mapping is ``(source, target)``, ``(source, target, target type)`` or ``(source, source type,
     target, target type)``. Sources and targets are paths, and targets with a common parent form a
-    struct. The source type picks the branch of a choice. A source that crosses an array gives an
-    array, with the types applying to its elements. A missing source or a failed cast gives null.
-    Keys of maps and variants are data, so they always match exactly.
+    struct. The source type picks the branch of a choice; in JSON, ``double`` picks any number. A
+    source that crosses an array gives an array, with the types applying to its elements. A missing
+    source or a failed cast gives null. Keys of maps and variants are data and always match exactly.
     """
     row = F.struct(*columns(frame.columns))
     targets = []
@@ -79,9 +79,11 @@ def _find(wanted: str, names: list[str], exact: bool) -> str | None:
 
 
 def _convert(value: Column, data_type: DataType, mapping: FieldMapping) -> Column:
-    if mapping.source_type is not None and choices.is_choice(data_type):
-        value = choices.keep_one(value, data_type, mapping.source_type)
-        data_type = mapping.source_type
+    declared = mapping.source_type
+    if declared is not None and isinstance(data_type, VariantType):
+        value, data_type = variants.project(value, declared), declared
+    elif declared is not None and choices.has_branches(data_type):
+        value, data_type = choices.keep_one(value, data_type, declared), declared
     if mapping.target_type is None:
         return value
     return choices.cast_any(value, data_type, mapping.target_type)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NullType
 
-from tableferry.functions.choices import merge_types, widen
+from tableferry.functions.choices import merge_schemas, widen
 from tableferry.functions.paths import column, columns
 from tableferry.functions.times import utc_literal
 
@@ -33,7 +33,7 @@ def union_frames(first: DataFrame, *others: DataFrame) -> DataFrame:
     value is converted.
     """
     frames = [first, *others]
-    merged = reduce(merge_types, (frame.schema for frame in frames))
+    merged = reduce(merge_schemas, (frame.schema for frame in frames))
 
     def aligned(frame: DataFrame) -> DataFrame:
         own = {f.name: (column(f.name), f.dataType) for f in frame.schema.toNullable()}

@@ -2,5 +2,29 @@
 
 Each plan is a function of ``(spark, data_dir)`` that returns a frame. It reads the tables
 ``<data_dir>/<name>.parquet`` and never changes them: whatever it writes goes to a new working
-folder. The constant beside a plan states its result in DuckDB's SQL, which the tests compare it to.
+folder. The constant below a plan states its result in DuckDB's SQL, and the tests compare the two.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+_SUPPORT_MODULES = ("sql_fragments", "workbench")
+
+
+def find_plans() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All plans of this package by name."""
+    names = (info.name for info in pkgutil.iter_modules(__path__))
+    modules = [importlib.import_module(f".{n}", __name__) for n in names if n not in _SUPPORT_MODULES]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    }

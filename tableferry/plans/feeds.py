@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tableferry.functions.times import ingestion_columns
 from tableferry.jobs.partner_feed import SOURCE_LINE, merge_feed
 from tableferry.jobs.warehouse import load_messages
 from tableferry.operators.layout import spread
@@ -15,7 +17,7 @@ from tableferry.plans.sql_fragments import (
     text,
     whole,
 )
-from tableferry.plans.workbench import RECORD_COLUMNS, Workbench
+from tableferry.plans.workbench import RECORD_COLUMNS, Workbench, load
 from tableferry.sources.catalog import read_table
 
 
@@ -42,6 +44,19 @@ MESSAGES_WITH_SAMPLES_SQL = f"""
     FROM parsed LEFT JOIN samples USING (doc_no) WHERE doc IS NOT NULL"""
 
 
+def lines_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stamp each partner line with the parts of its time of receipt, down to the minute."""
+    lines = load(spark, data_dir, "partner_lines")
+    return lines.withColumns(ingestion_columns("minute", F.col("received_at")))
+
+
+STAMPED_LINES_SQL = """
+    SELECT *, year(received_at)::INT AS ingest_year, month(received_at)::INT AS ingest_month,
+           day(received_at)::INT AS ingest_day, hour(received_at)::INT AS ingest_hour,
+           minute(received_at)::INT AS ingest_minute
+    FROM partner_lines"""
+
+
 def partner_feed_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the partners' latest valid lines into the replica, and show each row's line."""
     bench = Workbench(spark, data_dir, "partner_feed")

@@ -83,6 +83,14 @@ ERRORS_PER_STEP_SQL = f"""
     FROM counts"""
 
 
+def preview_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first twenty partner lines in reading order."""
+    return taps.preview(load(spark, data_dir, "partner_lines"), order_by="line_id")
+
+
+FIRST_LINES_SQL = "SELECT * FROM partner_lines ORDER BY line_id LIMIT 20"
+
+
 def tap_first_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the first hundred partner lines aside, and pass all on with a flag for those."""
     bench = Workbench(spark, data_dir, "tap_first")

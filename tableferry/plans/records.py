@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterable, Iterator
 from datetime import datetime
 from functools import partial
@@ -14,9 +15,11 @@ from tableferry.functions import variants
 from tableferry.operators import records
 from tableferry.operators.errors import ERROR
 from tableferry.operators.layout import spread
+from tableferry.operators.mapping import apply_mapping
 from tableferry.operators.records import Record
 from tableferry.plans.sql_fragments import MESSAGES, number
 from tableferry.plans.workbench import load, valid_messages
+from tableferry.sources.records import from_records
 
 
 def amount_per_risk_point(case: Record) -> Record | None:
@@ -88,6 +91,25 @@ def map_partitions_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.map_partitions(objects, checksums, schema, with_index=True)
 
 
+def split_uris(trials: Iterable[Record]) -> Iterator[Record]:
+    """The scheme and host of each trial's clip. Trials without a remote clip give no record."""
+    remote = re.compile(r"([a-z0-9]+)://([^/]*)")
+    for trial in trials:
+        if found := remote.match(trial["video_file"] or ""):
+            yield {"id": trial["id"], "scheme": found[1], "host": found[2]}
+
+
+def clip_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find where clips were recorded to, with a function that sets up once per partition."""
+    trials = spread(load(spark, data_dir, "trial_assets").select("id", "video_file"))
+    return records.map_partitions(trials, split_uris, "id bigint, scheme string, host string")
+
+
+CLIP_HOSTS_SQL = """
+    SELECT id, split_part(video_file, ':', 1) AS scheme, split_part(video_file, '/', 3) AS host
+    FROM trial_assets WHERE regexp_matches(video_file, '^[a-z0-9]+://')"""
+
+
 def case_label(
     prefix: str, record_id: int | None, created_at: datetime | None, updated_at: datetime | None
 ) -> str:
@@ -116,3 +138,24 @@ LABELLED_CASES_SQL = """
                      coalesce(created_at::DATE::VARCHAR, '?'),
                      if(updated_at > created_at, 'edited', 'original')) AS row_label
     FROM master_records"""
+
+
+def report_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build records in Python from each report, and type them without a declared schema."""
+    reports = spread(load(spark, data_dir, "trial_reports").select("report_id", "tag_list", "attrs"))
+    summaries = reports.rdd.map(
+        lambda report: {
+            "report_id": report.report_id,
+            "site": (report.attrs or {}).get("site"),
+            "labels": {"tags": len(report.tag_list or ()), "attrs": len(report.attrs or ())},
+        }
+    )
+    wanted = [("report_id", "report_id", "long"), ("site", "site", "string")]
+    wanted += [("labels.tags", "tag_count", "long"), ("labels.attrs", "attr_count", "long")]
+    return apply_mapping(from_records(spark, summaries), wanted).drop(ERROR)
+
+
+REPORT_ATTRIBUTES_SQL = """
+    SELECT report_id, attrs['site'] AS site, coalesce(len(tag_list), 0) AS tag_count,
+           coalesce(cardinality(attrs), 0)::BIGINT AS attr_count
+    FROM trial_reports"""

@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 
 MAX_FOLDER_NAME = 200
 
-# Spark's defaults for text formats cut times to milliseconds and trim white space.
+# Spark's defaults for text formats cut times to milliseconds, trim white space and lose NULs.
 _EXACT_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -28,6 +28,7 @@ _EXACT_TIMES = {
 _CSV = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

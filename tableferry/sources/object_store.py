@@ -34,8 +34,8 @@ class ObjectStore(Protocol):
     def with_size(self, frame: DataFrame, key: str, name: str) -> DataFrame:
         """Add the size of the object that a column names, or null if there is none."""
 
-    def put(self, objects: DataFrame) -> None:
-        """Store ``content_bytes`` under each ``object_key``, which must be new and distinct."""
+    def copy_from(self, source: ObjectStore, keys: DataFrame, key_prefix: str) -> None:
+        """Store the readable objects of some distinct keys under a prefix, where they are new."""
 
 
 class ObjectTable:
@@ -72,10 +72,11 @@ class ObjectTable:
         sizes = self.listing().select(F.col(KEY).alias("_key"), F.col("size_bytes").alias(name))
         return frame.join(sizes, column(key) == F.col("_key"), "left").drop("_key")
 
-    def put(self, objects: DataFrame) -> None:
+    def copy_from(self, source: ObjectStore, keys: DataFrame, key_prefix: str) -> None:
+        readable = source.fetch(keys).where(F.col(CONTENT).isNotNull())
         added = self._contents.append(
-            objects.select(
-                KEY,
+            readable.select(
+                F.concat(F.lit(key_prefix), KEY).alias(KEY),
                 F.octet_length(CONTENT).cast("bigint").alias("size_bytes"),
                 utc_now().alias("modified_at"),
                 F.lit("standard").alias("storage_class"),

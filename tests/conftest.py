@@ -3,14 +3,26 @@
 import os
 from pathlib import Path
 
+import hypothesis
 import pytest
 
 from tableferry.session import build_session, unique_name
 from tableferry.sources.catalog import create_database
 from tableferry.sources.stored_table import StoredTable
 
+# Every example costs Spark jobs, so tests draw few examples of many rows each.
+hypothesis.settings.register_profile(
+    "spark",
+    max_examples=6,
+    deadline=None,
+    derandomize=True,
+    phases=[hypothesis.Phase.explicit, hypothesis.Phase.generate],
+    suppress_health_check=list(hypothesis.HealthCheck),
+)
+hypothesis.settings.load_profile("spark")
 
-@pytest.fixture(scope="session")
+
+@pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",

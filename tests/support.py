@@ -2,13 +2,15 @@
 
 from collections import Counter
 from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tableferry.session import small_frame
+from tableferry.session import small_frame, unique_name
+from tableferry.sources.object_store import LISTING_SCHEMA, ObjectTable
 
 
 def frame(schema, *rows):
@@ -17,6 +19,19 @@ def frame(schema, *rows):
     return small_frame(SparkSession.active(), rows, schema)
 
 
+def object_table(folder, objects):
+    """A new store under a folder. An object is given as its content, or as a dict of columns."""
+    rows = []
+    for key, given in objects.items():
+        details = given if isinstance(given, dict) else {"content": given}
+        content, modified_at = details.get("content", b"x"), details.get("at", datetime(2020, 1, 1))
+        state = details.get("storage_class"), details.get("legal_hold")
+        rows.append((key, len(content or b""), modified_at, *state, content))
+    path = f"{folder}/{unique_name('store')}"
+    frame(f"{LISTING_SCHEMA}, content_bytes binary", *rows).write.parquet(f"{path}/export")
+    return ObjectTable.copy_of(SparkSession.active(), f"{path}/export", path)
+
+
 def frozen(value):
     """A value with all its structs, lists and maps as tuples."""
     if isinstance(value, dict):

@@ -4,6 +4,7 @@ import pytest
 
 from tableferry.plans import (
     assets,
+    audits,
     bookmarks,
     catalog,
     choices,
@@ -25,13 +26,18 @@ from tests.support import assert_matches_sql
 
 PLANS_WITH_SQL = {
     sync.sync_insert_missing: sync.REPLICA_WITH_MISSING_ROWS_SQL,
+    sync.missing_cases: sync.MISSING_CASES_SQL,
     sync.sync_classify: sync.SYNC_STATES_SQL,
     sync.sync_upsert: sync.UPSERTED_REPLICA_SQL,
     sync.replica_difference: sync.ROWS_ON_ONE_SIDE_SQL,
     sync.replicate_full: sync.MASTER_ROWS_SQL,
     sync.replicate_changes: sync.REPLICA_AFTER_CHANGES_SQL,
     sync.replicate_resume: sync.TARGET_AFTER_RESUME_SQL,
+    assets.pending_clips: assets.WORK_LIST_SQL,
+    assets.clip_locations: assets.CLIP_LOCATIONS_SQL,
     assets.asset_copy: assets.COPY_OUTCOMES_SQL,
+    assets.asset_copy_totals: assets.COPY_TOTALS_SQL,
+    assets.asset_copy_to_folder: assets.PUBLISHED_FILES_SQL,
     assets.asset_copy_restart: assets.TRIALS_AFTER_TWO_DAYS_SQL,
     assets.asset_copy_daily_metrics: assets.DAILY_COPY_TOTALS_SQL,
     snapshots.snapshot_backup: snapshots.BACKED_UP_ENTITIES_SQL,
@@ -42,6 +48,10 @@ PLANS_WITH_SQL = {
     snapshots.unpack_entities: snapshots.UNPACKED_ENTITIES_SQL,
     snapshots.nest_grouped: snapshots.PARTITION_ENVELOPES_SQL,
     snapshots.nest_global: snapshots.TABLE_ENVELOPES_SQL,
+    audits.crawler_partitions: audits.CRAWLER_PARTITIONS_SQL,
+    audits.last_updates: audits.LAST_UPDATES_SQL,
+    audits.table_writers: audits.TABLE_WRITERS_SQL,
+    audits.dropped_tables: audits.DROPPED_TABLES_SQL,
     retention.retention_purge_table: retention.PURGED_PARTITION_FILES_SQL,
     retention.retention_purge_path: retention.CLIP_PURGE_OUTCOMES_SQL,
     retention.retention_transition_table: retention.ARCHIVED_PER_TABLE_SQL,
@@ -62,6 +72,7 @@ PLANS_WITH_SQL = {
     streams.stream_relationalize: streams.CHILD_ROWS_PER_REPORT_SQL,
     streams.stream_schema_watch: streams.FIELD_REGISTER_SQL,
     feeds.messages_to_warehouse: feeds.MESSAGES_WITH_SAMPLES_SQL,
+    feeds.lines_by_arrival: feeds.STAMPED_LINES_SQL,
     feeds.partner_feed_merge: feeds.REPLICA_AFTER_FEED_SQL,
     files.scan_json: files.LAKE_QUANTITIES_SQL,
     files.scan_with_schema: files.TYPED_LAKE_RECORDS_SQL,
@@ -102,9 +113,12 @@ PLANS_WITH_SQL = {
     frames.collection_fan_out: frames.TOTALS_PER_FRAME_SQL,
     records.map_records: records.RATED_CASES_SQL,
     records.filter_records: records.LOW_LEVELS_SQL,
+    records.clip_hosts: records.CLIP_HOSTS_SQL,
     records.custom_transform: records.LABELLED_CASES_SQL,
+    records.report_attributes: records.REPORT_ATTRIBUTES_SQL,
     quality.error_records: quality.FAILED_MESSAGES_SQL,
     quality.error_threshold: quality.ERRORS_PER_STEP_SQL,
+    quality.preview_lines: quality.FIRST_LINES_SQL,
     quality.tap_first_k: quality.FIRST_LINES_FLAGGED_SQL,
 }
 
