@@ -113,7 +113,8 @@ def load_new(
 
 def merge_partner_feed(spark: SparkSession, source: str, target: str, quarantine: str) -> None:
     """Upsert the latest valid line of each case from a table of partner lines."""
-    merge_feed(spark.read.parquet(source), StoredTable(spark, target), StoredTable(spark, quarantine))
+    lines = spark.read.parquet(source)
+    merge_feed(lines, StoredTable(spark, target), StoredTable(spark, quarantine))
 
 
 def load_warehouse(
@@ -283,5 +284,6 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable[..., None])
             settings["nargs"] = "+"
         elif issubclass(value_type, Enum):
             settings["choices"] = [member.value for member in value_type]
-        flag, required = "--" + parameter.name.replace("_", "-"), parameter.default is parameter.empty
+        flag = "--" + parameter.name.replace("_", "-")
+        required = parameter.default is parameter.empty
         parser.add_argument(flag, required=required, default=parameter.default, **settings)

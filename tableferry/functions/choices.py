@@ -129,7 +129,8 @@ def keep_all(value: Column, data_type: DataType) -> Column:
         present &= ~F.is_variant_null(value)
     parts = branches(value, data_type)
     unmarked = StructType([StructField(name, part_type) for name, (_, part_type) in parts.items()])
-    return F.when(present, named_struct(unmarked, **{name: part[0] for name, part in parts.items()}))
+    values = {name: part for name, (part, _) in parts.items()}
+    return F.when(present, named_struct(unmarked, **values))
 
 
 def keep_one(value: Column, data_type: DataType, kept: DataType) -> Column:

@@ -31,6 +31,11 @@ def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def in_backticks(name: Column) -> Column:
+    """``quote`` for names that are data."""
+    return F.concat(F.lit("`"), F.replace(name, F.lit("`"), F.lit("``")), F.lit("`"))
+
+
 def column(name: str, frame_alias: str | None = None) -> Column:
     """The top-level column of exactly this name, even if the name holds dots."""
     return F.col(f"{frame_alias}.{quote(name)}" if frame_alias else quote(name))

@@ -35,7 +35,6 @@ _TYPE_NAMES = (
     "map('BIG', 'long', 'STR', 'string', 'OBJ', 'struct', 'DEC', 'double',"
     " 'ARR', 'array', 'VOI', 'null', 'BOO', 'boolean', 'DOU', 'double')"
 )
-_ALL_BUT_BRACKETS = r'"(?:[^"\\]++|\\.)*+"|[^\[\]{}"]++'
 
 
 def json_type(value: Column) -> Column:
@@ -136,60 +135,3 @@ def _convert_scalar(value: Column, target: DataType) -> Column:
         at_the_edge = value.try_cast("double") == 2.0**63
         converted = converted.when(at_the_edge & (F.schema_of_variant(value) == "DOUBLE"), None)
     return converted.otherwise(value.try_cast(target))
-
-
-def node(place: Column, value: Column) -> Column:
-    """A value with its type and its place in the document, which is what ``walk`` visits."""
-    return F.struct(place.alias("place"), json_type(value).alias("type"), value.alias("value"))
-
-
-def walk(
-    start: Column,
-    member_place: Callable[[Column, Column], Column],
-    element_place: Callable[[Column, Column], Column] | None = None,
-) -> Column:
-    """An array of a node and of all nodes below it, at any depth.
-
-    ``member_place(place, key)`` and ``element_place(place, index)`` derive a child's place from
-    its parent's. Without ``element_place`` arrays aren't entered. The walk goes level by level
-    within the row, so it needs neither a shuffle nor a pass over the table per level.
-    """
-    entered = ["struct", "array"] if element_place else ["struct"]
-
-    def is_entered(parent: Column) -> Column:
-        return parent["type"].isin(entered)
-
-    def children(parent: Column) -> Column:
-        place, value = parent["place"], parent["value"]
-        of_object = F.transform(
-            F.map_entries(members(value)),
-            lambda entry: node(member_place(place, entry["key"]), entry["value"]),
-        )
-        if element_place is None:
-            return of_object
-        of_array = F.transform(elements(value), lambda v, i: node(element_place(place, i), v))
-        return F.coalesce(of_object, of_array)
-
-    def add_level(levels: Column, _: Column) -> Column:
-        parents = F.filter(F.element_at(levels, -1), is_entered)
-        return F.concat(levels, F.array(F.flatten(F.transform(parents, children))))
-
-    def finish(levels: Column) -> Column:
-        rest = F.aggregate(F.sequence(F.lit(1), _depth(start["value"])), levels, add_level)
-        unfinished = F.exists(F.element_at(levels, -1), is_entered)
-        return F.flatten(F.when(unfinished, rest).otherwise(levels))
-
-    # Most values end within two levels. Only the others pay for measuring their depth.
-    nodes = F.aggregate(F.array(F.lit(1), F.lit(2)), F.array(F.array(start)), add_level, finish)
-    return F.when(is_entered(start), nodes).otherwise(F.array(start))
-
-
-def _depth(value: Column) -> Column:
-    """How deeply the objects and arrays of a value are nested."""
-
-    def track(state: Column, bracket: Column) -> Column:
-        depth = state[0] + F.when(bracket.isin("{", "["), 1).otherwise(-1)
-        return F.array(depth, F.greatest(depth, state[1]))
-
-    brackets = F.split(F.regexp_replace(F.to_json(value), _ALL_BUT_BRACKETS, ""), "")
-    return F.aggregate(brackets, F.array(F.lit(0), F.lit(0)), track)[1]

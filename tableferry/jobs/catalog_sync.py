@@ -76,8 +76,9 @@ def sync_partitions(crawler: Crawler, catalog: StoredCatalog, scope: str = "true
     both = materialize(both.withColumn("crawl_action", action).where(action.isNotNull()), "crawl")
 
     name = F.col("partition_name")
+    values = F.transform(F.split(name, "/"), lambda level: F.regexp_replace(level, "^[^=]*=", ""))
     definition = {
-        "part_values": F.transform(F.split(name, "/"), lambda n: F.regexp_replace(n, "^[^=]*=", "")),
+        "part_values": values,
         "create_time": _now(),
         "storage_descriptor": _descriptor(F.concat("folder", name, F.lit("/"))),
     }

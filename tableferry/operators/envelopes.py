@@ -48,11 +48,14 @@ def nest_bounded(
         entity.alias("entity"),
     )
     large = lookup_table(rows, "parent", needed=F.ceil(F.count("*") / size)).where("needed > 1")
+    # As one key, parent and number get a shuffle of their own. As two, they would be grouped in the
+    # join's partitions, which hold a whole parent each.
+    number = F.pmod("hash", F.coalesce("needed", F.lit(1)))
     return (
         rows.join(large, "parent", "left")
-        .groupBy("parent", F.pmod("hash", F.coalesce("needed", F.lit(1))))
+        .groupBy(F.struct("parent", number).alias("envelope"))
         .agg(F.collect_list("entity").alias(ENTITIES))
-        .select("parent.*", F.lit(entity_type).alias(ENTITY_TYPE), ENTITIES)
+        .select("envelope.parent.*", F.lit(entity_type).alias(ENTITY_TYPE), ENTITIES)
     )
 
 
@@ -89,7 +92,8 @@ def _number_rows(rows: DataFrame) -> DataFrame:
     # Range bounds come from a sample, so the assignment is stored before it is used twice.
     ranged = rows.repartitionByRange("parent", "order").withColumn("range", F.spark_partition_id())
     ranged = materialize(ranged, "ranges")
-    earlier = Window.partitionBy("parent").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    by_range = Window.partitionBy("parent").orderBy("range")
+    earlier = by_range.rowsBetween(Window.unboundedPreceding, -1)
     # Only a range's first parent can have begun earlier, so there is at most one row per range.
     shifts = (
         ranged.groupBy("parent", "range")

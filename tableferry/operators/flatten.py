@@ -11,9 +11,9 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 from tableferry.functions import variants
 from tableferry.functions.arrays import explode_indexed
-from tableferry.functions.paths import as_list, column, columns
+from tableferry.functions.paths import as_list, column, columns, in_backticks
+from tableferry.functions.walk import Walk, node
 from tableferry.operators.errors import ERROR
-from tableferry.operators.profile import quoted_key
 
 ROOT_NAME = "roottable"
 
@@ -78,45 +78,65 @@ def relationalize_json(
     - ``val``: the element, unless it is an object or an array; ``val_type`` names its type.
     - ``fields``: for an object, its values outside arrays by path; ``field_count`` counts its keys.
     """
-    keys = columns(as_list(keys))
-
-    def place(name: Column, positions: Column, is_row: bool) -> Column:
-        return F.struct(name.alias("name"), positions.alias("at"), F.lit(is_row).alias("is_row"))
-
-    def member_place(parent: Column, key: Column) -> Column:
-        return place(F.concat(parent["name"], F.lit("_"), key), parent["at"], False)
-
-    def element_place(parent: Column, index: Column) -> Column:
-        name = F.concat(parent["name"], F.when(parent["is_row"], "_val").otherwise(""))
-        return place(name, F.concat(parent["at"], F.array(index)), True)
-
-    def flat_fields(value: Column) -> Column:
-        nodes = variants.walk(
-            F.struct(F.lit("").alias("place"), F.lit("struct").alias("type"), value.alias("value")),
-            lambda path, key: F.concat(path, F.when(path == "", "").otherwise("."), quoted_key(key)),
-        )
-        plain = F.filter(nodes, lambda node: ~node["type"].isin("struct", "array"))
-        return F.map_from_entries(F.transform(plain, lambda n: F.struct(n["place"], n["value"])))
-
-    top = place(F.lit(root), F.array().cast("array<int>"), True)
-    row = F.col("_row")
+    keys, row = columns(as_list(keys)), F.col("_row")
     kind, value = row["type"], row["value"]
+    top = node(_place(F.lit(root), F.array().cast("array<int>"), is_row=True), column(record))
+    to_rows = Walk(
+        _member_place,
+        _element_place,
+        emit=lambda found: _only_if(found["place"]["is_row"], found),
+        visits=lambda member: F.schema_of_variant(member).contains("ARRAY<"),
+    )
     return (
-        frame.select(*keys, variants.node(top, column(record)).alias("_row"))
-        .select(*keys, F.explode(variants.walk(row, member_place, element_place)).alias("_row"))
-        .where(row["place"]["is_row"])
+        frame.select(*keys, top.alias("_row"))
+        .select(*keys, F.explode(to_rows.results(row)).alias("_row"))
         .select(
             row["place"]["name"].alias("frame_name"),
             *keys,
             row["place"]["at"].alias("positions"),
             kind.alias("val_type"),
-            F.when(~kind.isin("struct", "array"), value).alias("val"),
-            F.when(kind == "struct", flat_fields(value)).alias("fields"),
+            F.when(_is_scalar(row), value).alias("val"),
+            F.when(kind == "struct", _flat_fields(value)).alias("fields"),
             variants.member_count(value).alias("field_count"),
         )
     )
 
 
+def _place(table: Column, positions: Column, is_row: bool) -> Column:
+    return F.struct(table.alias("name"), positions.alias("at"), F.lit(is_row).alias("is_row"))
+
+
+def _member_place(parent: Column, key: Column) -> Column:
+    return _place(F.concat(parent["name"], F.lit("_"), key), parent["at"], is_row=False)
+
+
+def _element_place(parent: Column, index: Column) -> Column:
+    table = F.concat(parent["name"], F.when(parent["is_row"], "_val").otherwise(""))
+    return _place(table, F.concat(parent["at"], F.array(index)), is_row=True)
+
+
+def _flat_fields(value: Column) -> Column:
+    """An object's scalars outside arrays, as a map from field path to value."""
+
+    def step(path: Column, key: Column) -> Column:
+        is_bare = (key != "") & ~key.contains(".") & ~key.contains("`")
+        return F.concat_ws(".", path, F.when(is_bare, key).otherwise(in_backticks(key)))
+
+    def entry(found: Column) -> Column:
+        return _only_if(_is_scalar(found), F.struct(found["place"], found["value"]))
+
+    top = node(F.lit(None).cast("string"), value)
+    return F.map_from_entries(Walk(step, emit=entry).results(top))
+
+
+def _is_scalar(found: Column) -> Column:
+    return ~found["type"].isin("struct", "array")
+
+
+def _only_if(condition: Column, value: Column) -> Column:
+    return F.when(condition, F.array(value)).otherwise(F.array())
+
+
 def _refuse_collisions(names: Iterable[str], what: str) -> None:
     repeated = sorted(name for name, count in Counter(names).items() if count > 1)
     if repeated:

@@ -24,7 +24,7 @@ def has_key(keys: str | Iterable[str]) -> Column:
     return reduce(operator.and_, (column(key).isNotNull() for key in keys))
 
 
-def lookup_table(frame: DataFrame, keys: str | Iterable[str], **values: Column) -> DataFrame:
+def lookup_table(frame: DataFrame, keys: str | Iterable[str], /, **values: Column) -> DataFrame:
     """One row per complete key with some aggregates, to be the other side of a skewed join.
 
     Spark splits a hot partition of a join only if both sides come straight from a shuffle, and an
@@ -52,8 +52,9 @@ def latest_per_key(frame: DataFrame, keys: str | Iterable[str], *order: Column |
 def split_unique(frame: DataFrame, keys: str | Iterable[str]) -> tuple[DataFrame, DataFrame]:
     """The rows whose key is complete and occurs once, and the others with a ``reject_reason``."""
     keys = as_list(keys)
+    any_row = F.first(_other_columns(frame, keys)).alias("_row")
     groups = frame.where(has_key(keys)).groupBy(*columns(keys))
-    counted = groups.agg(F.count("*").alias("_n"), F.first(_other_columns(frame, keys)).alias("_row"))
+    counted = groups.agg(F.count("*").alias("_n"), any_row)
     unique = counted.where("_n = 1").select(*columns(keys), "_row.*")
 
     repeated_keys = lookup_table(frame, keys, _n=F.count("*")).where("_n > 1")
@@ -69,7 +70,7 @@ def versions_as_of(
     """Each key's latest versions at or before a cutoff. Versions that tie are all kept."""
     keys = as_list(keys)
     earlier = versions.where(column(time) <= cutoff)
-    latest = earlier.groupBy(*columns(keys)).agg(F.max(column(time)).alias(time))
+    latest = lookup_table(earlier, keys, **{time: F.max(column(time))})
     return earlier.join(latest, [*keys, time], "left_semi").select(*columns(versions.columns))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PARTITION_BYTES = 128 * 2**20
+SMALL_INPUT_BYTES = 4 * PARTITION_BYTES
 MIN_TASK_BYTES = 256 * 2**10
 
 
@@ -16,6 +17,11 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def is_small(frame: DataFrame) -> bool:
+    """Whether a frame is known to fill only a few partitions, so that a shuffle costs little."""
+    return estimated_bytes(frame) < SMALL_INPUT_BYTES
+
+
 def partition_count(frame: DataFrame) -> int:
     """How many partitions a frame has."""
     return frame.rdd.getNumPartitions()
@@ -37,16 +43,21 @@ def resize(frame: DataFrame, partitions: int, shuffle: bool = True) -> DataFrame
     return frame.repartition(partitions) if shuffle else frame.coalesce(partitions)
 
 
+def useful_tasks(frame: DataFrame, share: float = 1.0) -> int:
+    """How many tasks suit a share of a scanned frame: one per core, unless it is tiny or vast."""
+    size = estimated_bytes(frame) * share
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(cores, int(size / MIN_TASK_BYTES)), math.ceil(size / PARTITION_BYTES))
+
+
 def spread(frame: DataFrame) -> DataFrame:
-    """Share a small scan among all cores before costly work on each row, such as parsing.
+    """Share a small scan among the cores before costly work on each row, such as parsing.
 
-    A Parquet row group can't be split, so an input of few row groups leaves most cores idle.
-    An input with a row group for every core is returned as it is and never shuffled.
+    A Parquet row group can't be split, so an input of a few row groups leaves most cores idle.
+    A larger input is returned as it is and never shuffled.
     """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(frame)
-    tasks = min(cores, size // MIN_TASK_BYTES)
-    return frame.repartition(tasks) if tasks > 1 and size < cores * PARTITION_BYTES / 2 else frame
+    tasks = useful_tasks(frame)
+    return frame.repartition(tasks) if is_small(frame) and tasks > 1 else frame
 
 
 def with_column_once(frame: DataFrame, name: str, value: Column) -> DataFrame:

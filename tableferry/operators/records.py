@@ -26,17 +26,21 @@ from tableferry.operators.layout import with_column_once
 
 Record = dict[str, Any]
 
+MAP = Step("map")
+FILTER = Step("filter")
 OUTPUT_BATCH_ROWS = 1_000
 
 # What a predicate raises on a record that lacks a field or has it in another type.
 _CANNOT_JUDGE = (KeyError, TypeError, ValueError)
+# What Arrow raises on a value that its type can't hold.
+_CANNOT_ENCODE = (pa.ArrowException, OverflowError, TypeError, ValueError)
 
 
 def map_records(
     frame: DataFrame,
     function: Callable[[Record], Record | None],
     schema: StructType | str | None = None,
-    step: Step = Step("map"),
+    step: Step = MAP,
 ) -> DataFrame:
     """Replace each record by what a function returns. The schema defaults to the frame's own.
 
@@ -45,7 +49,8 @@ def map_records(
     """
     inputs = frame.drop(ERROR).schema
     outputs = inputs if schema is None else as_schema(schema)
-    decode, encode = _decoder(inputs), _encoder(StructType([*outputs, StructField(ERROR, ERROR_TYPE)]))
+    marked_outputs = StructType([*outputs, StructField(ERROR, ERROR_TYPE)])
+    decode, encode = _decoder(inputs), _encoder(marked_outputs)
     types = {field.name: field.dataType.simpleString() for field in inputs}
     shared = [f.name for f in outputs if types.get(f.name) == f.dataType.simpleString()]
 
@@ -61,7 +66,7 @@ def map_records(
             if isinstance(outcome, dict):
                 encode([outcome])
             return outcome
-        except (pa.ArrowException, OverflowError, TypeError, ValueError) as error:
+        except _CANNOT_ENCODE as error:
             return "invalid", _describe(error)
 
     def assemble(batch: pa.RecordBatch, outcomes: list) -> pa.RecordBatch:
@@ -81,17 +86,17 @@ def map_records(
             outcomes = [None if record.pop(ERROR) else attempt(record) for record in decode(batch)]
             try:
                 result = assemble(batch, outcomes)
-            except (pa.ArrowException, OverflowError, TypeError, ValueError):
+            except _CANNOT_ENCODE:
                 result = assemble(batch, [checked(outcome) for outcome in outcomes])
             yield result
 
     marked = _variants_to_json(frame).withColumn(ERROR, error_of(frame))
-    mapped = marked.mapInArrow(run, _wire_schema(outputs).add(ERROR, ERROR_TYPE))
+    mapped = marked.mapInArrow(run, _wire_schema(marked_outputs))
     return _variants_from_json(mapped, outputs)
 
 
 def filter_records(
-    frame: DataFrame, predicate: Callable[[Record], Any] | Column, step: Step = Step("filter")
+    frame: DataFrame, predicate: Callable[[Record], Any] | Column, step: Step = FILTER
 ) -> DataFrame:
     """Keep the records for which a predicate holds, and those that are errors already.
 

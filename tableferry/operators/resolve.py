@@ -80,7 +80,8 @@ def resolve_values(
     path, value = F.col("field_path"), F.col("field_value")
     values = nested_fields(frame, record, keep).where(F.col("field_type") != "null")
     if default:
-        mixed = values.select(path, "field_type").distinct().groupBy(path).count().where("count > 1")
+        types = values.select(path, "field_type").distinct()
+        mixed = types.groupBy(path).count().where("count > 1")
         # Stored, the list of paths has a known size, so that the values needn't be shuffled to it.
         values = values.join(materialize(mixed, "choices"), "field_path", "left_semi")
         resolved = _resolver(default)(value, VariantType())

@@ -19,8 +19,8 @@ _SUPPORT_MODULES = ("sql_fragments", "workbench")
 
 def find_plans() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """All plans of this package by name."""
-    names = (info.name for info in pkgutil.iter_modules(__path__))
-    modules = [importlib.import_module(f".{n}", __name__) for n in names if n not in _SUPPORT_MODULES]
+    names = [name for _, name, _ in pkgutil.iter_modules(__path__) if name not in _SUPPORT_MODULES]
+    modules = [importlib.import_module(f".{name}", __name__) for name in names]
     return {
         name: function
         for module in modules

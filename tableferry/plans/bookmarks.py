@@ -60,17 +60,22 @@ def bookmark_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
         outputs[number] = output.read(messages.schema)
 
     times = ["first_received", "last_received", "bookmark_after"]
-    log = small_frame(spark, runs, f"run_no int, rows_read bigint, {' string, '.join(times)} string")
+    schema = "run_no int, rows_read bigint, " + ", ".join(f"{name} string" for name in times)
+    log = small_frame(spark, runs, schema)
     log = log.withColumns({name: F.col(name).cast("timestamp_ntz") for name in times})
-    sizes = stack_frames(outputs, "run_no").groupBy("run_no").agg(F.count("*").alias("committed_rows"))
-    return log.join(sizes, "run_no", "left").fillna(0, ["committed_rows"])
+    sizes = stack_frames(outputs, "run_no").groupBy("run_no").count()
+    committed_rows = F.zeroifnull("count").alias("committed_rows")
+    return log.join(sizes, "run_no", "left").select(*log.columns, committed_rows)
 
 
 BOOKMARKED_RUNS_SQL = """
     WITH runs(run_no, read_from, read_until, committed_until) AS (VALUES
-        (1, '-infinity', '2024-02-08', '2024-02-08'), (2, '2024-02-08', '2024-02-15', '2024-02-08'),
-        (3, '2024-02-08', '2024-02-22', '2024-02-08'), (4, '2024-02-08', '2024-02-26', '2024-02-26'),
-        (5, '2024-02-26', 'infinity', 'infinity'), (6, '-infinity', 'infinity', 'infinity'))
+        (1, '-infinity', '2024-02-08', '2024-02-08'),
+        (2, '2024-02-08', '2024-02-15', '2024-02-08'),
+        (3, '2024-02-08', '2024-02-22', '2024-02-08'),
+        (4, '2024-02-08', '2024-02-26', '2024-02-26'),
+        (5, '2024-02-26', 'infinity', 'infinity'),
+        (6, '-infinity', 'infinity', 'infinity'))
     SELECT run_no, seen.*, kept.*
     FROM runs,
          (SELECT count(*) AS rows_read, min(received_at) AS first_received,

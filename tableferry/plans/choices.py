@@ -25,8 +25,8 @@ _LEVEL = "doc->'$.level'"
 def _fields(spark: SparkSession, data_dir: str, **paths: str) -> DataFrame:
     """Each valid message's id and some payload fields, still as variants."""
     payload = F.col("payload")
-    chosen = [variants.member(payload, *path.split(".")).alias(name) for name, path in paths.items()]
-    return valid_messages(spark, data_dir).select("message_id", *chosen)
+    chosen = {name: variants.member(payload, *path.split(".")) for name, path in paths.items()}
+    return valid_messages(spark, data_dir).withColumns(chosen).select("message_id", *chosen)
 
 
 def _to_integer(value: str, sql_type: str) -> str:
@@ -70,12 +70,20 @@ PROJECTED_FIELDS_SQL = f"""
 
 def resolve_make_struct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every ``level`` unconverted, in a column per type."""
-    resolved = resolve_choice(_fields(spark, data_dir, level="level"), [("level", "make_struct")])
+    messages = json_objects(spread(load(spark, data_dir, "device_messages")), "payload", "body")
+    messages = messages.withColumn("level", variants.member(F.col("body"), "level"))
+    resolved = resolve_choice(messages, [("level", "make_struct")])
     level, names = F.col("level"), resolved.schema["level"].dataType.names
-    branch = F.coalesce(*(F.when(level[name].isNotNull(), name) for name in names))
-    values = {n: F.to_json(level[n]) if n in ("struct", "array") else level[n] for n in names}
-    by_type = [value.alias(f"level_{name}") for name, value in values.items()]
-    return resolved.select("message_id", branch.alias("branch"), *by_type)
+
+    # Objects and arrays are shown as they were sent, because a variant prints 12.0 as 12.
+    as_sent = F.get_json_object("payload", "$.level")
+    values = {name: level[name] for name in names}
+    values |= {name: F.when(level[name].isNotNull(), as_sent) for name in ("struct", "array")}
+    return resolved.select(
+        "message_id",
+        F.coalesce(*(F.when(level[name].isNotNull(), name) for name in names)).alias("branch"),
+        *(value.alias(f"level_{name}") for name, value in values.items()),
+    )
 
 
 def resolve_match_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,8 +23,8 @@ _FOUND_COLUMNS = f"""{strict_json(lines_of(_DATA_FILES), "line")},
     found AS (
         SELECT db_name, table_name, key AS col_name, count(*) AS record_count,
                count(*) FILTER (kind = 'null') AS null_count,
-               coalesce(string_agg(DISTINCT kind, '|' ORDER BY kind) FILTER (kind <> 'null'), 'null')
-                   AS col_type
+               coalesce(string_agg(DISTINCT kind, '|' ORDER BY kind) FILTER (kind <> 'null'),
+                        'null') AS col_type
         FROM nodes JOIN parsed USING (doc_no) WHERE parent = 0 GROUP BY ALL)"""
 
 

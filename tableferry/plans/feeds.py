@@ -61,7 +61,8 @@ def partner_feed_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the partners' latest valid lines into the replica, and show each row's line."""
     bench = Workbench(spark, data_dir, "partner_feed")
     lines, replica = bench.load("partner_lines"), bench.copy_of("replica_records")
-    return merge_feed(lines, replica, bench.table("quarantine")).select(*RECORD_COLUMNS, SOURCE_LINE)
+    merged = merge_feed(lines, replica, bench.table("quarantine"))
+    return merged.select(*RECORD_COLUMNS, SOURCE_LINE)
 
 
 REPLICA_AFTER_FEED_SQL = f"""

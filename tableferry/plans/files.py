@@ -83,7 +83,8 @@ TYPED_LAKE_RECORDS_SQL = f"""
            {text("doc->'$.label'")} AS label, {number("doc->'$.score'")} AS score,
            CASE WHEN json_type(doc->'$.ok') = 'BOOLEAN' THEN (doc->>'$.ok') = 'true' END AS ok,
            CASE WHEN doc IS NULL THEN 'corrupt'
-                WHEN doc_no IN (SELECT * FROM misfits) THEN 'mismatch' ELSE 'clean' END AS read_state
+                WHEN doc_no IN (SELECT * FROM misfits) THEN 'mismatch'
+                ELSE 'clean' END AS read_state
     FROM parsed"""
 
 
@@ -105,7 +106,8 @@ TYPED_PARTNER_ROWS_SQL = rf"""
 def scan_parquet_orc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the nested reports as Parquet and as ORC, and read both by their own schemas."""
     bench = Workbench(spark, data_dir, "columnar")
-    stored = _in_formats(bench, bench.load("trial_reports"), ["parquet", "orc"], declare_schema=False)
+    reports = bench.load("trial_reports")
+    stored = _in_formats(bench, reports, ["parquet", "orc"], declare_schema=False)
     return stored.select(
         "file_format",
         "report_id",
@@ -139,11 +141,12 @@ def _in_formats(
     bench: Workbench, frame: DataFrame, formats: list[str], declare_schema: bool
 ) -> DataFrame:
     """Write a frame to a folder per format, and stack the folders' rows by ``file_format``."""
+    schema = frame.schema if declare_schema else None
 
     def stored_as(file_format: str) -> DataFrame:
         folder = bench.folder(file_format)
         write_files(frame, folder, file_format)
-        return read_files(bench.spark, folder, file_format, frame.schema if declare_schema else None)
+        return read_files(bench.spark, folder, file_format, schema)
 
     stored = run_together(bench.spark, *(partial(stored_as, name) for name in formats))
     return stack_frames(dict(zip(formats, stored)), "file_format")

@@ -98,7 +98,9 @@ def drop_null_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     bench = Workbench(spark, data_dir, "drop_nulls")
     reports = bench.load("trial_reports")
     counts = materialize(fields.count_values(reports), "value_counts")
-    write_files(fields.drop_null_fields(reports, counts), bench.folder("reports"), "parquet")
+    remaining = fields.drop_null_fields(reports, counts)
+    if remaining.columns:  # A table without rows keeps no field, and a file needs one.
+        write_files(remaining, bench.folder("reports"), "parquet")
     return counts.withColumn("dropped", F.col("non_null_count") == 0)
 
 
@@ -141,9 +143,9 @@ def relationalize(spark: SparkSession, data_dir: str) -> DataFrame:
         "roottable_phases_marks": [position, "index_1 AS parent_index", "val AS mark"],
         "roottable_tag_list": [position, "val AS tag"],
     }
-    rows = stack_frames({name: stored[name].selectExpr("report_id", *shown[name]) for name in shown})
+    parts = {name: stored[name].selectExpr("report_id", *shown[name]) for name in shown}
     links = ["frame_name", "report_id", "parent_index", "item_index"]
-    return rows.select(*links, "model", *phase, "mark", "tag")
+    return stack_frames(parts).select(*links, "model", *phase, "mark", "tag")
 
 
 LINKED_TABLES_SQL = """

@@ -15,11 +15,13 @@ from tableferry.functions import variants
 from tableferry.operators import records
 from tableferry.operators.errors import ERROR
 from tableferry.operators.layout import spread
-from tableferry.operators.mapping import apply_mapping
 from tableferry.operators.records import Record
 from tableferry.plans.sql_fragments import MESSAGES, number
 from tableferry.plans.workbench import load, valid_messages
-from tableferry.sources.records import from_records
+
+CHECKSUM_SCHEMA = (
+    "object_key string, content_sha256 string, partition_index int, row_in_partition bigint"
+)
 
 
 def amount_per_risk_point(case: Record) -> Record | None:
@@ -87,8 +89,7 @@ def checksums(partition_index: int, objects: Iterable[Record]) -> Iterator[Recor
 def map_partitions_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checksum the stored objects with a Python function that runs once per partition."""
     objects = spread(load(spark, data_dir, "stored_objects").select("object_key", "content_bytes"))
-    schema = "object_key string, content_sha256 string, partition_index int, row_in_partition bigint"
-    return records.map_partitions(objects, checksums, schema, with_index=True)
+    return records.map_partitions(objects, checksums, CHECKSUM_SCHEMA, with_index=True)
 
 
 def split_uris(trials: Iterable[Record]) -> Iterator[Record]:
@@ -138,24 +139,3 @@ LABELLED_CASES_SQL = """
                      coalesce(created_at::DATE::VARCHAR, '?'),
                      if(updated_at > created_at, 'edited', 'original')) AS row_label
     FROM master_records"""
-
-
-def report_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build records in Python from each report, and type them without a declared schema."""
-    reports = spread(load(spark, data_dir, "trial_reports").select("report_id", "tag_list", "attrs"))
-    summaries = reports.rdd.map(
-        lambda report: {
-            "report_id": report.report_id,
-            "site": (report.attrs or {}).get("site"),
-            "labels": {"tags": len(report.tag_list or ()), "attrs": len(report.attrs or ())},
-        }
-    )
-    wanted = [("report_id", "report_id", "long"), ("site", "site", "string")]
-    wanted += [("labels.tags", "tag_count", "long"), ("labels.attrs", "attr_count", "long")]
-    return apply_mapping(from_records(spark, summaries), wanted).drop(ERROR)
-
-
-REPORT_ATTRIBUTES_SQL = """
-    SELECT report_id, attrs['site'] AS site, coalesce(len(tag_list), 0) AS tag_count,
-           coalesce(cardinality(attrs), 0)::BIGINT AS attr_count
-    FROM trial_reports"""

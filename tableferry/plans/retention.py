@@ -45,7 +45,8 @@ PURGED_PARTITION_FILES_SQL = f"""
 def retention_purge_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purge the expired clips, and tell for every clip why it went or stayed."""
     bench = Workbench(spark, data_dir, "purge_path")
-    return retention.purge_path(bench.store(), "data-collection/", POLICY, bench.folder("manifests"))
+    store, manifests = bench.store(), bench.folder("manifests")
+    return retention.purge_path(store, "data-collection/", POLICY, manifests)
 
 
 CLIP_PURGE_OUTCOMES_SQL = """

@@ -189,7 +189,8 @@ VERSIONS_AT_CUTOFF_SQL = f"""
 
 def unpack_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expand a backup's envelopes into one table per entity type, shown one below the other."""
-    tables = envelopes.unpack_entities(load(spark, data_dir, "catalog_backup"), snapshots.ENTITY_TYPES)
+    backup = load(spark, data_dir, "catalog_backup")
+    tables = envelopes.unpack_entities(backup, snapshots.ENTITY_TYPES)
     fields = ["table_name", "partition_name", "description", "create_time", "update_time", _FOLDER]
     envelope = ["envelope_id", "item_index", "entity_type", "db_name"]
     return stack_frames(tables).select(*envelope, *(f"entity.{name}" for name in fields))

@@ -90,7 +90,8 @@ def stream_catalog_join(spark: SparkSession, data_dir: str) -> DataFrame:
         return reports.join(trials, F.col("trial_id") == F.col("id")).drop("id")
 
     stream = stream_table(spark, database, "reports", maxBytesPerTrigger=MAX_BATCH_BYTES)
-    jobs.append_to_catalog(stream, add_trials, database, target, bench.folder(target), _options(bench))
+    location, options = bench.folder(target), _options(bench)
+    jobs.append_to_catalog(stream, add_trials, database, target, location, options)
     return catalog.read_table(spark, database, target).drop(jobs.BATCH_KEY)
 
 

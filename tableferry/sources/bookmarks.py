@@ -101,7 +101,7 @@ class BookmarkedRun:
             listed = listed.join(_file_keys(self.output, self._up_to.get(source)), KEY, "left_semi")
         if source in self._after:
             listed = listed.join(_file_keys(self.output, self._after[source]), KEY, "left_anti")
-        keys = store.fetch(listed).where(F.col(CONTENT).isNotNull()).select(KEY)
+        keys = store.fetch(listed, where).where(F.col(CONTENT).isNotNull()).select(KEY)
         if keys.isEmpty():
             return None
         if self.mode == BookmarkMode.ENABLE:
@@ -112,7 +112,7 @@ class BookmarkedRun:
         else:
             keys = materialize(keys, "new_files")
         lost = F.raise_error(F.concat(F.col(KEY), F.lit(" became unreadable during the run")))
-        return store.fetch(keys).withColumn(CONTENT, F.coalesce(CONTENT, lost))
+        return store.fetch(keys, where).withColumn(CONTENT, F.coalesce(CONTENT, lost))
 
     def write(self, rows: DataFrame) -> None:
         """Write rows that will join the output when the run commits."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tableferry.functions.paths import column
 from tableferry.functions.times import utc_now
+from tableferry.operators.skew import narrow_to_keys
 from tableferry.sources.stored_table import StoredTable
 
 KEY = "object_key"
@@ -28,8 +29,11 @@ class ObjectStore(Protocol):
     def read(self, where: Column) -> DataFrame:
         """``object_key`` and ``content_bytes`` of the objects whose listing meets a condition."""
 
-    def fetch(self, keys: DataFrame) -> DataFrame:
-        """``object_key`` and ``content_bytes`` for those of some distinct keys that exist."""
+    def fetch(self, keys: DataFrame, within: Column | None = None) -> DataFrame:
+        """``object_key`` and ``content_bytes`` for those of some distinct keys that exist.
+
+        ``within`` is a condition that all of them meet, by which the store can skip other objects.
+        """
 
     def with_size(self, frame: DataFrame, key: str, name: str) -> DataFrame:
         """Add the size of the object that a column names, or null if there is none."""
@@ -59,14 +63,11 @@ class ObjectTable:
         return self._listing.read() if self._listing.exists else self._stored().drop(CONTENT)
 
     def read(self, where: Column) -> DataFrame:
-        objects = self._stored()
-        if self._listing.exists:
-            identity = [KEY, "modified_at"]
-            objects = objects.select(*identity, CONTENT).join(self._listing.read(), identity)
-        return objects.where(where).select(KEY, CONTENT)
+        return self._objects().where(where).select(KEY, CONTENT)
 
-    def fetch(self, keys: DataFrame) -> DataFrame:
-        return self.read(F.lit(True)).join(keys, KEY, "left_semi")
+    def fetch(self, keys: DataFrame, within: Column | None = None) -> DataFrame:
+        objects = self.read(F.lit(True) if within is None else within)
+        return narrow_to_keys(objects, keys, KEY).join(keys, KEY, "left_semi")
 
     def with_size(self, frame: DataFrame, key: str, name: str) -> DataFrame:
         sizes = self.listing().select(F.col(KEY).alias("_key"), F.col("size_bytes").alias(name))
@@ -98,5 +99,17 @@ class ObjectTable:
         listing = listing.withColumn("storage_class", F.coalesce("_class", "storage_class"))
         self._listing.replace(listing.drop("_class"))
 
+    def reclaim(self) -> None:
+        """Rewrite the contents without the removed objects, whose files are then out of use."""
+        if self._listing.exists:
+            self._contents.replace(self._objects().select(*self._stored().columns))
+
+    def _objects(self) -> DataFrame:
+        """The listing with each object's content. A key that was stored anew has two contents."""
+        if not self._listing.exists:
+            return self._stored()
+        identity = [KEY, "modified_at"]
+        return self._stored().select(*identity, CONTENT).join(self._listing.read(), identity)
+
     def _stored(self) -> DataFrame:
         return self._contents.read(f"{LISTING_SCHEMA}, {CONTENT} binary")

@@ -44,4 +44,5 @@ def from_records(
     misfit = F.when(~variants.fits(record, inferred), "a value has a type that the sample lacked")
     parsed = unbox_json(texts, "text", into="record", step=FROM_RECORDS)
     checked = mark_errors(parsed, FROM_RECORDS, misfit, F.col("text"))
-    return checked.withColumn("record", variants.project(record, inferred)).select("record.*", ERROR)
+    typed = checked.withColumn("record", variants.project(record, inferred))
+    return typed.select("record.*", ERROR)

@@ -3,7 +3,8 @@
 Each write goes to a new folder under ``data/``. It takes effect when a small file under
 ``versions/`` lists the folders that now make up the table. A job that stops before that leaves the
 table as it was, and a frame that was read earlier keeps showing its own version, so a job can
-replace the very table that it reads.
+replace the very table that it reads. Folders that no version in use lists any more are left for
+the storage's own clean-up.
 """
 
 from __future__ import annotations
@@ -22,6 +23,10 @@ from tableferry.session import small_frame, unique_name
 from tableferry.sources.files import group_for_writing
 from tableferry.sources.filesystem import Folder
 
+MERGE_BATCHES_AT = 256
+
+_BATCH = "batch"
+
 
 class BatchId(NamedTuple):
     """Names one write of a writer whose writes are numbered upward, such as a stream."""
@@ -90,13 +95,24 @@ class StoredTable:
 
     def append(self, rows: DataFrame, state: Mapping[str, Any] | None = None) -> DataFrame:
         """Add rows, matching columns by name, and return them as stored."""
-        folder = self._append(rows, state)
+        folder = self.stage(rows)
+        self.commit([*self.version.folders, folder], self.version.schema or rows.schema, state)
         return self._scan([folder], self.version.schema)
 
     def append_once(self, rows: DataFrame, batch: BatchId) -> None:
-        """Append, unless the table has this batch already because it is being repeated."""
-        if not self.has_batch(batch):
-            self._append(rows, batch.as_state())
+        """Append, unless the table has this batch already because it is being repeated.
+
+        Now and then the folders of recent batches are merged into one, so that a stream that runs
+        for months leaves neither a mass of small files nor a long list of folders.
+        """
+        if self.has_batch(batch):
+            return
+        folders = [*self.version.folders, self.stage(rows, _BATCH)]
+        self.commit(folders, self.version.schema or rows.schema, batch.as_state())
+        recent = {folder for folder in folders if folder.startswith(self._folder(_BATCH))}
+        if len(recent) >= MERGE_BATCHES_AT:
+            merged = self._write(self._scan(sorted(recent), self.version.schema), "merged")
+            self.commit([*(f for f in folders if f not in recent), merged], self.version.schema)
 
     def has_batch(self, batch: BatchId) -> bool:
         """Whether a write was committed with the state of this batch or of a later one."""
@@ -112,14 +128,14 @@ class StoredTable:
 
         ``audit_columns`` are written and returned, but don't become columns of the table.
         """
-        folder = self._write(rows)
+        folder = self._write(rows, "replace")
         self.commit([folder], rows.drop(*audit_columns).schema, state)
         return self._scan([folder], rows.schema)
 
-    def stage(self, rows: DataFrame) -> str:
+    def stage(self, rows: DataFrame, label: str = "append") -> str:
         """Write rows, matching columns by name, to a folder that a later ``commit`` can list."""
         schema = self.version.schema
-        return self._write(rows if schema is None else match_columns(rows, schema))
+        return self._write(rows if schema is None else match_columns(rows, schema), label)
 
     def commit(
         self,
@@ -145,13 +161,12 @@ class StoredTable:
         """All versions, the latest first."""
         return map(self._load, range(self.version.number, 0, -1))
 
-    def _append(self, rows: DataFrame, state: Mapping[str, Any] | None) -> str:
-        folder = self.stage(rows)
-        self.commit([*self.version.folders, folder], self.version.schema or rows.schema, state)
-        return folder
+    def _folder(self, name: str) -> str:
+        """Named like a partition, so that the partitions of several writes can be read together."""
+        return f"{self.path}/data/_write={name}"
 
-    def _write(self, rows: DataFrame) -> str:
-        folder, keys = f"{self.path}/data/_write={unique_name('w')}", self.version.partition_by
+    def _write(self, rows: DataFrame, label: str) -> str:
+        folder, keys = self._folder(unique_name(label)), self.version.partition_by
         group_for_writing(rows, keys).write.partitionBy(*keys).parquet(folder)
         return folder
 

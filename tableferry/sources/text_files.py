@@ -26,6 +26,7 @@ from tableferry.sources.object_store import CONTENT, KEY, ObjectStore
 
 READ = Step("read", "parse line")
 
+_LATIN_1 = "ISO-8859-1"
 _NOT_BLANK = r"[^ \t\r]"
 
 
@@ -34,7 +35,8 @@ def read_json_files(
 ) -> DataFrame:
     """``parse_json_lines`` of the files under some paths. Large files are split over tasks."""
     text = spark.read.text(as_list(paths), lineSep="\n", recursiveFileLookup=True)
-    return parse_json_lines(_with_file_name(text).where(F.col("line_text").rlike(_NOT_BLANK)), schema)
+    lines = _with_file_name(text).where(F.col("line_text").rlike(_NOT_BLANK))
+    return parse_json_lines(lines, schema)
 
 
 def read_json_objects(
@@ -59,15 +61,18 @@ def read_delimited_files(
 
 def object_lines(objects: DataFrame) -> DataFrame:
     """Replace ``content_bytes`` by a row per ``line_text`` that isn't blank."""
-    content = F.col(CONTENT)
-    text = content.cast("string")
     # Splitting text repairs invalid UTF-8, which would hide a damaged line. Such files are split as
     # Latin-1, in which every byte is a character, so that their lines keep their bytes.
-    is_text = F.is_valid_utf8(text)
-    decoded = F.when(is_text, text).otherwise(F.decode(content, "ISO-8859-1"))
-    lines = objects.withColumn("_is_text", is_text).withColumn(CONTENT, F.explode(F.split(decoded, "\n")))
-    line = F.when(F.col("_is_text"), content).otherwise(F.encode(content, "ISO-8859-1").cast("string"))
-    return lines.where(content.rlike(_NOT_BLANK)).withColumn("line_text", line).drop(CONTENT, "_is_text")
+    text, is_text, line = F.col(CONTENT).cast("string"), F.col("_is_text"), F.col("line_text")
+    decoded = F.when(is_text, text).otherwise(F.decode(CONTENT, _LATIN_1))
+    restored = F.when(is_text, line).otherwise(F.encode(line, _LATIN_1).cast("string"))
+    return (
+        objects.withColumn("_is_text", F.is_valid_utf8(text))
+        .withColumn("line_text", F.explode(F.split(decoded, "\n")))
+        .where(line.rlike(_NOT_BLANK))
+        .withColumn("line_text", restored)
+        .drop(CONTENT, "_is_text")
+    )
 
 
 def parse_json_lines(lines: DataFrame, schema: StructType | str | None = None) -> DataFrame:

@@ -19,7 +19,9 @@ from tableferry.jobs.replication import Replica
 from tableferry.operators.errors import Step, split_errors
 from tableferry.operators.flatten import ROOT_NAME, relationalize
 from tableferry.operators.keyed import has_key
+from tableferry.operators.layout import spread
 from tableferry.operators.profile import flag_choices, top_level_fields
+from tableferry.operators.skew import narrow_to_keys
 from tableferry.operators.unbox import json_objects, unbox_json
 from tableferry.session import run_together, small_frame
 from tableferry.sources import catalog
@@ -53,7 +55,7 @@ def ingest_json(
         return good.select(*columns(rows.columns), "_fields.*").withColumns(partitions), errors
 
     def step(rows: DataFrame, batch: BatchId) -> None:
-        landed, errors = parse(rows)
+        landed, errors = parse(spread(rows))
         _append_all({target: landed, quarantine: errors}, batch)
 
     run_batches(stream, step, options)
@@ -124,6 +126,7 @@ def insert_missing(
         known = target.read(rows.schema)
         if has_range:
             known = known.where(leading.between(low, high))
+        known = narrow_to_keys(known.select(*columns(keys)), rows, keys)
         # Both sides hold each key once, so no key can be hot in this join.
         new = rows.where(has_key(keys)).dropDuplicates(keys).join(known, keys, "left_anti")
         rejected = {quarantine: rows.where(~has_key(keys))} if keyless else {}
@@ -169,7 +172,7 @@ def watch_schema(
 
     def step(rows: DataFrame, batch: BatchId) -> None:
         if not register.has_batch(batch):
-            entries = sightings(rows).unionByName(register.read(schema))
+            entries = sightings(spread(rows)).unionByName(register.read(schema))
             merged = entries.groupBy("field_name", "field_type").agg(
                 F.sum("record_count").alias("record_count"),
                 F.min("first_seen").alias("first_seen"),

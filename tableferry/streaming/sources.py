@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tableferry.operators.layout import partitions_for_size
+from tableferry.operators.layout import useful_tasks
 from tableferry.sources.catalog import full_name
 from tableferry.sources.connections import Connection
 
@@ -21,7 +19,7 @@ def replay(frame: DataFrame, folder: str, batches: int) -> DataFrame:
 
     The rows are dealt over files in a new folder, in no order, and arrive in some equal batches.
     """
-    files_per_batch = math.ceil(partitions_for_size(frame) / batches)
+    files_per_batch = useful_tasks(frame, share=1 / batches)
     inbox = Connection("parquet", {"path": folder})
     inbox.write(frame.repartition(batches * files_per_batch))
     return inbox.read_stream(frame.sparkSession, frame.schema, maxFilesPerTrigger=files_per_batch)

@@ -9,6 +9,11 @@ import pytest
 from tableferry.session import build_session, unique_name
 from tableferry.sources.catalog import create_database
 from tableferry.sources.stored_table import StoredTable
+from tests import hostile_tables
+
+# The tables that the plans are compared with their SQL on: given folders, or those made here.
+GENERATED_ROWS = {"hostile": 240, "empty": 0}
+TABLE_SETS = os.environ.get("TEST_TABLE_SETS", "sf0.001,hostile").split(",")
 
 # Every example costs Spark jobs, so tests draw few examples of many rows each.
 hypothesis.settings.register_profile(
@@ -41,12 +46,19 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture(scope="session", params=["sf0.001", "odd"])
-def data_dir(request, data_root):
-    """The smallest tables, and their copy with extra nulls and repeats where there is one."""
-    folder = data_root / request.param
-    if request.param == "odd" and not folder.is_dir():
-        pytest.skip("there is no copy of the tables with extra nulls and repeats")
+@pytest.fixture(scope="session")
+def data_dir(data_root):
+    """The given tables, at a scale that has enough rows for statistical bounds."""
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session", params=TABLE_SETS)
+def any_tables(request, data_root, tmp_path_factory):
+    """Each set of tables in turn."""
+    if request.param not in GENERATED_ROWS:
+        return str(data_root / request.param)
+    folder = tmp_path_factory.mktemp(request.param)
+    hostile_tables.write_tables(data_root / "sf0.001", folder, rows=GENERATED_ROWS[request.param])
     return str(folder)
 
 

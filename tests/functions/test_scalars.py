@@ -110,4 +110,6 @@ def test_a_path_takes_in_only_whole_folder_names():
 
 def test_globs_span_folders_only_with_two_stars():
     cases = {"a.tmp": True, "d/a.tmp": False, "axtmp": False, "_x": True, "d/e\n/_x/y": True}
-    assert_maps("string", object_keys.matches_glob(x(), ["*.tmp", "**/_**"]), cases | {"d/x_": False})
+    assert_maps(
+        "string", object_keys.matches_glob(x(), ["*.tmp", "**/_**"]), cases | {"d/x_": False}
+    )

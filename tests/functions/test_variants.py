@@ -32,16 +32,23 @@ def test_any_key_can_be_looked_up_and_case_matters(key):
 
 
 def test_projecting_converts_nothing():
-    assert_reads(variants.project(value(), "long"), {"12": 12, '"12"': None, "12.0": None, "true": None})
+    assert_reads(
+        variants.project(value(), "long"), {"12": 12, '"12"': None, "12.0": None, "true": None}
+    )
     assert_reads(variants.project(value(), "double"), {"12": 12.0, "1.5": 1.5, '"1.5"': None})
-    assert_reads(variants.project(value(), "string"), {"412": None, '" a\\n"': " a\n", "null": None})
+    assert_reads(
+        variants.project(value(), "string"), {"412": None, '" a\\n"': " a\n", "null": None}
+    )
 
 
 def test_a_misfit_inside_a_struct_array_or_map_is_null_on_its_own():
     shape = as_type("struct<a: array<struct<n: int>>, m: map<string, boolean>>")
     misfit = '{"a": [{"n": 1}, {"n": "x"}, 5], "m": {"k": 0}}'
     fitting = '{"a": [null, {}], "m": {"k": true}, "extra": 1}'
-    expected = {misfit: ([(1,), (None,), None], {"k": None}), fitting: ([None, (None,)], {"k": True})}
+    expected = {
+        misfit: ([(1,), (None,), None], {"k": None}),
+        fitting: ([None, (None,)], {"k": True}),
+    }
     assert_reads(variants.project(value(), shape), expected | {"[]": None})
     assert_reads(variants.fits(value(), shape), {misfit: False, fitting: True, "[]": False})
 

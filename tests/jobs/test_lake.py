@@ -43,7 +43,8 @@ def catalog_of(spark, tmp_path):
 
 
 def test_a_restore_into_an_empty_catalog_loses_no_field(spark, data_dir, tmp_path):
-    original, empty = Workbench(spark, data_dir, "test").catalog(), StoredCatalog(spark, f"{tmp_path}/new")
+    original = Workbench(spark, data_dir, "test").catalog()
+    empty = StoredCatalog(spark, f"{tmp_path}/new")
     snapshots.back_up(original, "telemetry", "nightly", f"{tmp_path}/backup")
     for _ in range(2):
         snapshots.restore(empty, "telemetry", f"{tmp_path}/backup")
@@ -56,7 +57,7 @@ def test_a_restore_into_an_empty_catalog_loses_no_field(spark, data_dir, tmp_pat
 
 def test_a_damaged_backup_restores_nothing(catalog_of, tmp_path):
     # The cut-off second envelope is made up for the test.
-    envelope = '{"entity_type": "tableToDelete", "db_name": "db", "entities": [{"table_name": "t"}]}'
+    envelope = '{"entity_type":"tableToDelete","db_name":"db","entities":[{"table_name":"t"}]}'
     (tmp_path / "backup.json").write_text(f"{envelope}\n{envelope[:50]}")
     catalog = catalog_of([table_row("t")])
     with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
@@ -65,11 +66,22 @@ def test_a_damaged_backup_restores_nothing(catalog_of, tmp_path):
 
 
 def test_a_rollback_is_applied_and_its_backup_redoes_it(catalog_of, tmp_path):
-    tables = [table_row("old", "now", updated=11), table_row("new", updated=11), table_row("x", crawler="C")]
-    created = [("old", "at", 10), ("old", "after", 11), ("old", "unknown", None), ("x", "other", 11)]
+    tables = [
+        table_row("old", "now", updated=11),
+        table_row("new", updated=11),
+        table_row("x", crawler="C"),
+    ]
+    created = [
+        ("old", "at", 10),
+        ("old", "after", 11),
+        ("old", "unknown", None),
+        ("x", "other", 11),
+    ]
     catalog = catalog_of(tables, [partition_row(t, name, created=at) for t, name, at in created])
     history = [table_row("old", folder, updated=10) for folder in ("tied", "tied later")] + tables
-    versions = frame(f"version_id int, {TABLE_SCHEMA}", *((i, *row) for i, row in enumerate(history)))
+    versions = frame(
+        f"version_id int, {TABLE_SCHEMA}", *((i, *row) for i, row in enumerate(history))
+    )
 
     snapshots.roll_back(catalog, versions, "db", "c", 10, f"{tmp_path}/backup")
     folders = catalog.tables().select("table_name", "storage_descriptor.folder")
@@ -103,16 +115,26 @@ def test_a_purge_spares_new_excluded_and_held_files(spark, tmp_path):
 
     assert_rows(store.read(F.lit(True)).select("object_key"), *spared)
     for name, keys in {"Success.csv": expired, "Failed.csv": ["p/held"] * 2}.items():
-        assert_rows(read_files(spark, f"{tmp_path}/manifests/{name}", "csv").select("object_key"), *keys)
+        assert_rows(
+            read_files(spark, f"{tmp_path}/manifests/{name}", "csv").select("object_key"), *keys
+        )
 
 
 def test_only_partitions_that_lost_all_their_files_are_dropped(catalog_of, tmp_path):
-    files = {"t/gone/x/a": {}, "t/part/a": {}, "t/part/b": {"at": NOW}, "t/skip/a": {}, "t/loose": {}}
+    files = {
+        "t/gone/x/a": {},
+        "t/part/a": {},
+        "t/part/b": {"at": NOW},
+        "t/skip/a": {},
+        "t/loose": {},
+    }
     store, manifests = object_table(tmp_path, files), f"{tmp_path}/manifests"
     names = ["gone", "gone/x", "part", "skip", "empty"]
     catalog = catalog_of([table_row("t", "t")], [partition_row("t", n, f"t/{n}") for n in names])
 
-    retention.purge_tables(store, catalog, "table_name = 't'", POLICY, manifests, "part_values[0] < 's'")
+    retention.purge_tables(
+        store, catalog, "table_name = 't'", POLICY, manifests, "part_values[0] < 's'"
+    )
     assert_rows(store.listing().select("object_key"), "t/part/b", "t/skip/a", "t/loose")
     assert_rows(catalog.partitions().select("partition_name"), "part", "skip", "empty")
 
@@ -135,7 +157,13 @@ def test_a_file_under_several_tables_counts_for_each_and_moves_once(catalog_of,
 
 def test_a_second_crawl_finds_the_catalog_in_line(catalog_of, tmp_path):
     data = ["l/db/t/y=1/x=a=b/f.json", "l/db/t/x=2/plain/f.json", "l/db/t/f.json", "l/db/u/f.json"]
-    ignored = ["l/db/f.json", "l/db/v/_tmp/f.json", "l/db/v//f.json", "l/db/v/f.txt", "l/db/old/f.json"]
+    ignored = [
+        "l/db/f.json",
+        "l/db/v/_tmp/f.json",
+        "l/db/v//f.json",
+        "l/db/v/f.txt",
+        "l/db/old/f.json",
+    ]
     store = object_table(tmp_path, dict.fromkeys(data + ignored, b""))
     crawler = Crawler("c", store, "l", "raw_", exclusions=[*HIDDEN, "*/old/**"])
     catalog = catalog_of([], [partition_row("raw_t", "stale"), partition_row("foreign", "p")])
@@ -145,19 +173,25 @@ def test_a_second_crawl_finds_the_catalog_in_line(catalog_of, tmp_path):
         found = catalog_sync.sync_partitions(crawler, catalog, scope="table_name LIKE 'raw%'")
         assert_rows(found.select("crawl_action"), *actions)
 
-    tables = catalog.tables().where(written_by("c")).select("storage_descriptor.folder", "partition_keys")
+    tables = catalog.tables().where(written_by("c")).select(
+        "storage_descriptor.folder", "partition_keys"
+    )
     assert_rows(tables, ("l/db/t/", ["x", "y"]), ("l/db/u/", []))
     assert_rows(catalog.partitions().select("part_values"), ["1", "a=b"], ["2", "plain"], ["p"])
 
 
 def test_drift_is_logged_or_applied(catalog_of, tmp_path):
     lines = b'{"kept": null, "n": 1}\n{"n": 1.0, "N": "x"}'
-    store = object_table(tmp_path, {"db/t/f.json": lines, "db/bare/f.json": b"{}", "db/junk/f.json": b"["})
+    store = object_table(
+        tmp_path, {"db/t/f.json": lines, "db/bare/f.json": b"{}", "db/junk/f.json": b"["}
+    )
     cols = [("n", "long"), ("gone", None), (None, "long"), ("kept", "string"), ("n", "double|long")]
     tables = [table_row("t", cols=cols), *(table_row(n, cols=cols[:1]) for n in ("bare", "junk"))]
     crawler, catalog = Crawler("c", store, ""), catalog_of(tables)
 
-    drift = catalog_sync.sync_columns(crawler, catalog, "LOG").select("table_name", "col_name", "drift")
+    drift = catalog_sync.sync_columns(crawler, catalog, "LOG").select(
+        "table_name", "col_name", "drift"
+    )
     changes = [("t", "n", "retyped"), ("t", "gone", "removed"), ("t", "N", "added")]
     assert_rows(drift, *changes, ("bare", "n", "removed"))
     assert_rows(catalog.tables(), *tables)

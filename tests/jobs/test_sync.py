@@ -12,10 +12,13 @@ from tableferry.jobs.replication import Replica
 from tableferry.jobs.warehouse import load_messages
 from tableferry.session import unique_name
 from tableferry.sources.catalog import read_table
-from tableferry.sources.stored_table import BatchId
+from tableferry.sources.stored_table import BatchId, StoredTable
 from tests.support import assert_rows, frame
 
-LOG = "change_seq bigint, committed_at timestamp_ntz, captured_at timestamp_ntz, op string, k int, v int"
+LOG = (
+    "change_seq bigint, committed_at timestamp_ntz, captured_at timestamp_ntz, op string,"
+    " k int, v int"
+)
 
 
 def day(number):
@@ -41,6 +44,21 @@ def test_a_sync_starts_a_new_target_and_takes_an_empty_source(table, job):
     assert_rows(table("target").read(), (1, 2))
 
 
+@pytest.mark.parametrize("job", [sync.insert_missing, sync.upsert])
+def test_counts_are_reported_when_the_key_cannot_be_null(spark, table, job):
+    counts = job(spark.range(3), table("target"), "id", table("bad")).counts
+    assert (counts["inserted"], counts["rejected"]) == (3, 0)
+
+
+@pytest.mark.parametrize("job", [sync.insert_missing, sync.upsert])
+def test_a_partitioned_target_takes_runs_with_and_without_new_rows(spark, table, tmp_path, job):
+    target = StoredTable(spark, f"{tmp_path}/target", partition_by=["v"])
+    for rows, inserted in [([], 0), ([(1, 2)], 1), ([(1, 2)], 0)]:
+        result = job(frame("k int, v int", *rows), target, "k", table("bad"))
+        assert result.counts["inserted"] == inserted
+    assert_rows(target.read(), (1, 2))
+
+
 def test_classifying_gives_one_row_per_source_row_even_if_the_target_repeats_a_key():
     source = frame("k int, t int", (1, None), (2, 5), (2, 4), (3, 1), (None, 1))
     target = frame("k int, t int", (1, None), (2, 5), (2, 3), (None, 1), (9, 9))
@@ -129,17 +147,29 @@ def test_a_full_load_goes_by_its_start_type(table):
 
 
 def test_the_latest_valid_partner_line_wins(table):
-    schema = "record_id bigint, org_id int, updated_at timestamp_ntz, case_status string, amount decimal(10,2), note string"
+    schema = (
+        "record_id bigint, org_id int, updated_at timestamp_ntz, case_status string,"
+        " amount decimal(10,2), note string"
+    )
     target = table("target", frame(schema, (1, 7, day(1), "open", 5, "old")))
-    texts = [(9, "2||||header"), (3, "1||||a"), (3, "01||||b"), (2, "1||||c"), (4, "1|||x|"), (1, "3||||")]
+    texts = [
+        (9, "2||||header"),
+        (3, "1||||a"),
+        (3, "01||||b"),
+        (2, "1||||c"),
+        (4, "1|||x|"),
+        (1, "3||||"),
+    ]
     lines = frame(
-        "line_id bigint, file_name string, line_no int, received_at timestamp_ntz, line_text string",
+        "line_id int, file_name string, line_no int, received_at timestamp_ntz, line_text string",
         *((number, "f", number, day(at), text) for number, (at, text) in enumerate(texts, start=1)),
     )
     for _ in range(2):
         merged = merge_feed(lines, target, table("bad")).drop("sync_action")
         assert_rows(merged, (1, 7, None, None, None, "b", 3), (3, *[None] * 5, 6))
-    assert_rows(table("bad").read().select("file_name", "line_no", "reason"), ("f", 5, "bad amount"))
+    assert_rows(
+        table("bad").read().select("file_name", "line_no", "reason"), ("f", 5, "bad amount")
+    )
 
 
 def test_loading_the_warehouse_again_doubles_no_row(spark, table, database, tmp_path):

@@ -65,7 +65,16 @@ def test_impossible_renames_are_refused(nested, old, new):
 
 def test_fields_that_are_null_everywhere_are_dropped(nested):
     rows = nested.withColumns({"void": F.lit(None), "nulls": F.array(F.lit(None).cast("int"))})
-    counts = {"`a.b`": 2, "s.x": 1, "s.t.y": 1, "s.t.z": 0, "l.p": 1, "l.q": 0, "void": 0, "nulls": 3}
+    counts = {
+        "`a.b`": 2,
+        "s.x": 1,
+        "s.t.y": 1,
+        "s.t.z": 0,
+        "l.p": 1,
+        "l.q": 0,
+        "void": 0,
+        "nulls": 3,
+    }
     assert_rows(fields.count_values(rows), *counts.items())
     left = {".".join(path) for path, _ in fields.leaves(fields.drop_null_fields(rows).schema)}
     assert left == {"a.b", "s.x", "s.t.y", "l.p", "nulls"}
@@ -85,7 +94,9 @@ def test_the_source_type_picks_the_branch_of_a_choice():
     assert_rows(apply_mapping(rows, mappings), (None, 1), (2, 2))
 
 
-@pytest.mark.parametrize("mappings", [[("s",)], ["ab"], [tuple("abcde")], [("s", "a"), ("l", "a.b")]])
+@pytest.mark.parametrize(
+    "mappings", [[("s",)], ["ab"], [tuple("abcde")], [("s", "a"), ("l", "a.b")]]
+)
 def test_malformed_or_clashing_mappings_are_refused(nested, mappings):
     with pytest.raises(ValueError):
         apply_mapping(nested, mappings)

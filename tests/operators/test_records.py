@@ -53,7 +53,9 @@ def test_a_record_that_a_function_fails_on_keeps_its_input_values():
         number, record["note"] = record["n"], "changed"
         return {1: record, 2: None, 3: {}, 5: {"n": "five"}, 6: "text", 7: {"n": 2**40}}[number]
 
-    mapped = records.map_records(frame("n int, note string", *((n, "old") for n in range(1, 8))), change)
+    mapped = records.map_records(
+        frame("n int, note string", *((n, "old") for n in range(1, 8))), change
+    )
     kinds = {2: "empty", 3: "empty", 4: "raised", 5: "invalid", 6: "raised", 7: "invalid"}
     failed = [(number, "old", kind, True) for number, kind in kinds.items()]
     shown = mapped.select("n", "note", "_error.error_kind", F.length("_error.error_message") > 0)
@@ -77,7 +79,9 @@ def test_a_filter_drops_what_it_cannot_judge_and_keeps_other_failures():
     documents = [{"n": 1}, {"n": 50}, {"n": 0}, {"n": "1"}, {"n": None}, {}]
     rows = frame("v string", *map(json.dumps, documents)).select(F.parse_json("v").alias("v"))
     kept = records.filter_records(rows, lambda record: 100 / record["v"]["n"] > 5)
-    assert_rows(kept.select(F.to_json("v"), "_error.error_kind"), ('{"n":1}', None), ('{"n":0}', "raised"))
+    assert_rows(
+        kept.select(F.to_json("v"), "_error.error_kind"), ('{"n":1}', None), ('{"n":0}', "raised")
+    )
 
 
 @pytest.mark.parametrize("in_python", [True, False])

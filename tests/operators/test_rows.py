@@ -52,7 +52,9 @@ def test_the_difference_ignores_how_often_a_row_occurs(left, right):
 
 def test_a_union_matches_nested_fields_by_name_and_converts_nothing():
     first = frame("s struct<a: int>, l array<int>, m map<string, int>", ((1,), [1, None], {"k": 1}))
-    second = frame("m map<string, string>, l array<string>, s struct<b: int>", ({"k": "x"}, ["1"], None))
+    second = frame(
+        "m map<string, string>, l array<string>, s struct<b: int>", ({"k": "x"}, ["1"], None)
+    )
     assert_rows(
         sets.union_frames(first, second),
         ((1, None), [(1, None), None], {"k": (1, None)}),
@@ -78,7 +80,9 @@ def test_null_and_repeated_keys_are_rejected_even_in_identical_rows():
 
 
 def test_versions_at_the_cutoff_count_and_ties_all_stay():
-    rows = frame("v int, k string, t int", (1, "a", 4), (2, "a", 5), (3, "a", 5), (4, "a", 6), (5, "b", 6))
+    rows = frame(
+        "v int, k string, t int", (1, "a", 4), (2, "a", 5), (3, "a", 5), (4, "a", 6), (5, "b", 6)
+    )
     assert_rows(keyed.versions_as_of(rows, "k", "t", 5), (2, "a", 5), (3, "a", 5))
 
 
@@ -129,5 +133,6 @@ def test_resizing(members):
 def test_only_inputs_of_middling_size_are_spread(spark):
     tiny, huge = spark.range(10), spark.range(10**13)
     assert layout.spread(tiny) is tiny and layout.spread(huge) is huge
-    spread = layout.spread(spark.range(10**7, numPartitions=1))
-    assert layout.partition_count(spread) == spark.sparkContext.defaultParallelism
+    cores = spark.sparkContext.defaultParallelism
+    one_task = spark.range(cores * layout.MIN_TASK_BYTES // 8, numPartitions=1)
+    assert layout.partition_count(layout.spread(one_task)) == cores

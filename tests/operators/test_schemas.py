@@ -33,11 +33,22 @@ def spelled(steps):
     def step_text(step):
         if isinstance(step, int):
             return "[]"
-        return "." + (step if re.fullmatch(r"\w+", step, re.ASCII) else f"`{step.replace('`', '``')}`")
+        is_plain = re.fullmatch(r"\w+", step, re.ASCII)
+        return "." + (step if is_plain else f"`{step.replace('`', '``')}`")
 
     return "".join(map(step_text, steps))[1:]
 
 
+def table_name(steps):
+    name = "roottable"
+    for before, step in zip(("", *steps), steps):
+        if isinstance(step, str):
+            name += f"_{step}"
+        elif isinstance(before, int):
+            name += "_val"
+    return name
+
+
 @given(DOCUMENTS)
 @example([VERY_DEEP, {}])
 def test_the_profile_counts_every_value_at_any_depth(documents):
@@ -69,10 +80,8 @@ def test_every_array_element_gets_a_row_in_the_table_of_its_array(documents):
     for number, document in enumerate(documents):
         for steps, value in nodes(document):
             if isinstance(steps[-1], int):
-                nested = [b if isinstance(b, str) else "val" for a, b in zip(("", *steps), steps)
-                          if isinstance(b, str) or isinstance(a, int)]
                 indexes = [step for step in steps if isinstance(step, int)]
-                expected.append(("_".join(["roottable", *nested]), number, indexes, type_of(value)))
+                expected.append((table_name(steps), number, indexes, type_of(value)))
     tables = flatten.relationalize_json(records(*documents), "doc", "id")
     assert_rows(tables.select("frame_name", "id", "positions", "val_type"), *expected)
 
@@ -81,7 +90,9 @@ def test_json_tables_hold_the_values_outside_arrays_and_need_no_shuffle():
     document = {"a": {"b": 1, "": {"c": None}}, "a.b": "2", "l": [{"c": {"d": True}, "m": [3]}]}
     tables = flatten.relationalize_json(records(document), "doc", "id", root="r")
     assert_rows(
-        tables.select("frame_name", F.transform_values("fields", lambda _, v: F.to_json(v)), F.to_json("val")),
+        tables.select(
+            "frame_name", F.transform_values("fields", lambda _, v: F.to_json(v)), F.to_json("val")
+        ),
         ("r", {"a.b": "1", "a.``.c": "null", "`a.b`": '"2"'}, None),
         ("r_l", {"c.d": "true"}, None),
         ("r_l_m", None, "3"),
@@ -98,7 +109,7 @@ def test_listed_paths_are_resolved_whether_or_not_they_vary():
 def test_an_inferred_schema_has_variants_only_where_types_vary():
     documents = [{"n": 1, "s": {"v": 1}, "l": [1, "2"], "e": {}}, {"n": None, "s": {"v": "x"}}]
     schema = profile.infer_schema(records(*documents), "doc")
-    assert schema.simpleString() == "struct<e:variant,l:array<variant>,n:bigint,s:struct<v:variant>>"
+    assert schema == as_schema("e variant, l array<variant>, n bigint, s struct<v: variant>")
 
     typed = unbox_json(texts(*documents), "doc", schema).select("doc.*")
     assert choice_paths(typed) == [("e",), ("l",), ("s", "v")]
@@ -114,7 +125,13 @@ def test_inference_refuses_more_fields_than_a_schema_should_have():
 @pytest.fixture
 def mixed():
     """A column that is an int, a string, an array, a decimal and null in turn."""
-    typed = {"int": 1, "string": " 2", "array<int>": [3], "decimal(3,1)": Decimal("4.5"), "long": None}
+    typed = {
+        "int": 1,
+        "string": " 2",
+        "array<int>": [3],
+        "decimal(3,1)": Decimal("4.5"),
+        "long": None,
+    }
     return union_frames(*(frame(f"v {name}", value) for name, value in typed.items()))
 
 
@@ -133,8 +150,12 @@ def test_a_choice_is_still_one_after_it_was_stored(mixed, table):
 
 def test_choices_take_the_types_that_the_catalog_declares(spark, database, tmp_path):
     register_table(spark, database, "t", as_schema("a int, l array<double>"), str(tmp_path / "t"))
-    typed = unbox_json(texts({"a": "7", "l": [True], "z": 1}), "doc", "a variant, l array<variant>, z variant")
-    resolved = resolve_choice(typed.select("doc.*"), default="MATCH_CATALOG", database=database, table="t")
+    typed = unbox_json(
+        texts({"a": "7", "l": [True], "z": 1}), "doc", "a variant, l array<variant>, z variant"
+    )
+    resolved = resolve_choice(
+        typed.select("doc.*"), default="MATCH_CATALOG", database=database, table="t"
+    )
     assert resolved.dtypes == [("a", "int"), ("l", "array<double>"), ("z", "variant")]
     assert_rows(resolved.drop("z"), (7, [1.0]))
 

@@ -89,7 +89,9 @@ def test_a_very_long_quoted_field_is_read_whole():
 def test_escape_character_and_header_line_in_the_value():
     layout = DelimitedFormat("a string, b int", separator="\t", quote="'", escape="\\")
     rows = frame("line string", "a\tb\n'it\\'s \\\\'\t-3")
-    assert_rows(unbox_csv(rows, "line", layout, skip_first_line=True).select("line.*"), ("it's \\", -3))
+    assert_rows(
+        unbox_csv(rows, "line", layout, skip_first_line=True).select("line.*"), ("it's \\", -3)
+    )
 
 
 def test_typed_fields_are_exact_and_the_error_names_the_first_misfit():
@@ -109,7 +111,10 @@ def test_typed_fields_are_exact_and_the_error_names_the_first_misfit():
     }
     good = '"007"|2024-03-10 02:30:00||-0.5|'
     parsed = unbox_csv(frame("line string", good, *reasons), "line", PARTNER_FORMAT)
-    assert_rows(parsed.where(is_error()).select("_error.refused_value", "_error.error_message"), *reasons.items())
+    assert_rows(
+        parsed.where(is_error()).select("_error.refused_value", "_error.error_message"),
+        *reasons.items(),
+    )
     expected = (7, datetime(2024, 3, 10, 2, 30), None, Decimal("-0.50"), None)
     assert_rows(parsed.where(~is_error()).select("line.*"), expected)
 
@@ -121,7 +126,9 @@ def test_marks_must_differ():
 
 @given(
     st.lists(
-        st.tuples(st.integers(-(2**63), 2**63 - 1), st.text(), st.none() | st.floats(allow_nan=False)),
+        st.tuples(
+            st.integers(-(2**63), 2**63 - 1), st.text(), st.none() | st.floats(allow_nan=False)
+        ),
         min_size=20,
     )
 )

@@ -46,7 +46,13 @@ def test_a_replay_reads_between_two_runs_and_leaves_the_history(table):
 
 
 @pytest.mark.parametrize(
-    "arguments", [("pause", 0, None), ("pause", None, 1), ("enable", 0, 1), ("pause", 0, 2), ("on",)]
+    "arguments", [
+        ("pause", 0, None),
+        ("pause", None, 1),
+        ("enable", 0, 1),
+        ("pause", 0, 2),
+        ("on",),
+    ]
 )
 def test_unusable_modes_and_ranges_are_refused(table, arguments):
     load(table, 1, mode="enable")
@@ -67,7 +73,9 @@ def test_a_zoned_bookmark_survives_the_hour_that_the_clock_repeats(table):
 
 def test_each_file_is_loaded_once_even_if_it_turns_up_late_or_was_unreadable(table, tmp_path):
     def run(objects):
-        return load_new_files("job", "lake", object_table(tmp_path, objects), F.lit(True), table("out"))
+        return load_new_files(
+            "job", "lake", object_table(tmp_path, objects), F.lit(True), table("out")
+        )
 
     assert run({"a": b"1\n \r\n2", "empty": b"", "locked": None})
     later = {"a": b"1\n2", "locked": b"3\n", "old": {"content": b"4", "at": datetime(1999, 1, 1)}}
@@ -77,4 +85,6 @@ def test_each_file_is_loaded_once_even_if_it_turns_up_late_or_was_unreadable(tab
 
     assert sorted(tmp_path.glob("out/**/*.parquet")) == written
     assert_rows(table("out").read(), ("a", "1"), ("a", "2"), ("locked", "3"), ("old", "4"))
-    assert_rows(files_read(table("out"), "job", "lake"), ("a", 1), ("empty", 1), ("locked", 2), ("old", 2))
+    assert_rows(
+        files_read(table("out"), "job", "lake"), ("a", 1), ("empty", 1), ("locked", 2), ("old", 2)
+    )

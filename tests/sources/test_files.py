@@ -23,7 +23,9 @@ TEXTS = st.none() | st.text(st.sampled_from(' \t\r\n",\\#\0\ufeffa🧭'), max_si
 
 @pytest.mark.parametrize("file_format", ["json", "csv", "parquet", "orc"])
 @given(pairs=st.lists(st.tuples(TEXTS, TEXTS), min_size=150))
-@example(pairs=[(None, None), ("", "NULL"), ("null", "\\N"), ("a\r\nb", "x" * 100_000), ('""', "\r")])
+@example(
+    pairs=[(None, None), ("", "NULL"), ("null", "\\N"), ("a\r\nb", "x" * 100_000), ('""', "\r")]
+)
 def test_any_text_reads_back_exactly(spark, tmp_path, file_format, pairs):
     rows, folder = frame("a string, b string", *pairs), f"{tmp_path}/{unique_name('out')}"
     files.write_files(rows, folder, file_format)
@@ -120,7 +122,9 @@ def test_objects_are_copied_between_real_folders_byte_for_byte(spark, tmp_path):
     contents = {"a/b/c.gz": b"\0\xff", "a/it's 100%é": b"", "_top": b"x"}
     keys = frame("object_key string", *contents, "absent", "../outside", "a//b")
     source = object_table(tmp_path, contents | {"../outside": b"!", "a//b": b"!"})
-    first, second = (ObjectFolder(spark, f"{tmp_path}/stores/{name}") for name in ("first", "second"))
+    first, second = (
+        ObjectFolder(spark, f"{tmp_path}/stores/{name}") for name in ("first", "second")
+    )
 
     first.copy_from(source, keys, "")
     for _ in range(2):
@@ -128,14 +132,18 @@ def test_objects_are_copied_between_real_folders_byte_for_byte(spark, tmp_path):
 
     assert_rows(first.fetch(keys), *contents.items())
     assert_rows(second.read(F.lit(True)), *((f"new/{k}", data) for k, data in contents.items()))
-    assert_rows(first.with_size(keys, "object_key", "size").select("size"), 2, 0, 1, None, None, None)
+    assert_rows(
+        first.with_size(keys, "object_key", "size").select("size"), 2, 0, 1, None, None, None
+    )
     assert sorted(path.name for path in (tmp_path / "stores").iterdir()) == ["first", "second"]
 
 
-def test_a_removed_object_can_be_stored_again_with_other_content(spark, tmp_path):
+def test_a_removed_object_can_be_stored_again_with_other_content(spark, table, tmp_path):
     store, key = ObjectTable(spark, f"{tmp_path}/store"), frame("object_key string", "k")
     store.copy_from(object_table(tmp_path, {"k": b"old"}), key, "")
     store.remove(key)
     assert store.fetch(key).isEmpty()
     store.copy_from(object_table(tmp_path, {"k": b"newer"}), key, "")
     assert_rows(ObjectTable(spark, f"{tmp_path}/store").fetch(key), ("k", b"newer"))
+    store.reclaim()
+    assert_rows(table("store/contents").read().select("content_bytes"), b"newer")

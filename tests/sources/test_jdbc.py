@@ -53,7 +53,9 @@ def test_the_database_filters_the_pending_trials(db, name):
     last = datetime(2024, 3, 1, 23, 59, 59, 999_999)
     inside = [(1, datetime(2024, 2, 29), None), (2, last, None)]
     outside = [(3, datetime(2024, 3, 2), None), (4, None, None), (5, last, "")]
-    db.create(frame("id int, created_date timestamp_ntz, http_tag_url string", *inside, *outside), name)
+    db.create(
+        frame("id int, created_date timestamp_ntz, http_tag_url string", *inside, *outside), name
+    )
     pending = read_pending_trials(db, name, date(2024, 3, 1), ranges=7)
     assert_rows(pending.select("id", "int_date"), (1, 1_709_164_800), (2, 1_709_337_599))
     assert "[numPartitions=7]" in physical_plan(pending)
@@ -61,7 +63,8 @@ def test_the_database_filters_the_pending_trials(db, name):
 
 
 def test_an_upsert_keeps_values_exact_and_can_be_repeated(db, name, table):
-    schema, moment = "id int, note string, at timestamp_ntz, sum decimal(4,2)", datetime(2024, 3, 10, 2, 30, 0, 7)
+    schema = "id int, note string, at timestamp_ntz, sum decimal(4,2)"
+    moment = datetime(2024, 3, 10, 2, 30, 0, 7)
     old = [(key, "old" * 20_000, moment, 1) for key in (1, 2, 3, 4)]
     new = [(1, None, None, None), (2, "é🧭' " * 20_000, moment, Decimal("-0.10")), (5, "", None, 0)]
     new += [(6, "x " * 30_000, None, None)]

@@ -31,7 +31,12 @@ def keep_session_settings(monkeypatch, spark):
 
 @pytest.mark.parametrize(
     "line",
-    ["", "upsert --source a", "load-full --source a --target b --start-type again", "plan --name x --data-dir y"],
+    [
+        "",
+        "upsert --source a",
+        "load-full --source a --target b --start-type again",
+        "plan --name x --data-dir y",
+    ],
 )
 def test_unusable_command_lines_are_refused(run, line):
     with pytest.raises(SystemExit) as ended:
@@ -53,20 +58,28 @@ def test_sync_commands(run, table, tmp_path):
     assert_rows(table("t").read(), (1, 0), (1, 1), (2, 2))
 
 
-def test_feed_commands(spark, run, table, database, tmp_path):
-    task = "replicate --change-log %record_changes.parquet --target @r --keys record_id --quarantine @q1"
-    run(f"{task} --start-type start-replication --source %master_records.parquet --start-time 2024-02-10")
-    run(f"{task} --start-type resume-processing")
+def test_replicating(run, table):
+    task = "replicate --change-log %record_changes.parquet --keys record_id"
+    task += " --target @r --quarantine @q --start-type"
+    run(f"{task} start-replication --source %master_records.parquet --start-time 2024-02-10")
+    run(f"{task} resume-processing")
     assert not Replica(table("r"), "record_id").read().where("last_seq > 0").isEmpty()
 
+
+def test_merging_the_partner_feed(run, table):
     run("adopt --source %replica_records.parquet --target @cases")
-    run("merge-partner-feed --source %partner_lines.parquet --target @cases --quarantine @q2")
-    assert table("cases").version.number == 2
+    before = table("cases").read().count()
+    run("merge-partner-feed --source %partner_lines.parquet --target @cases --quarantine @q")
+    assert table("cases").read().count() > before
+
 
-    run(f"load-warehouse --source %device_messages.parquet --database {database} --location @w --quarantine @q3")
+def test_the_stream_and_the_warehouse_accept_the_same_messages(spark, run, table, database):
     run("plan --name stream_insert_missing --data-dir % --output @inbox")
-    stream = "--checkpoint @c --interval '1 minute' --drain"
-    run(f"ingest --source @inbox --payload payload --fields 'kind string' --target @m --quarantine @q4 {stream}")
+    run(f"load-warehouse --source @inbox --database {database} --location @w --quarantine @q1")
+    run(
+        "ingest --source @inbox --payload payload --fields 'kind string' --target @m"
+        " --quarantine @q2 --checkpoint @c --interval '1 minute' --drain"
+    )
     assert table("m").read().count() == read_table(spark, database, "messages").count()
 
 
@@ -104,4 +117,6 @@ def test_expiring_objects(spark, run, tmp_path):
     run("expire --store @store --path lake --manifests @m --move-to cold")
     run("expire --store @store --path '' --manifests @m --exclude-classes cold")
     free = ObjectTable(spark, f"{tmp_path}/store").listing().where("legal_hold IS NOT TRUE")
-    assert_rows(free.selectExpr("left(object_key, 5)", "storage_class").distinct(), ("lake/", "cold"))
+    assert_rows(
+        free.selectExpr("left(object_key, 5)", "storage_class").distinct(), ("lake/", "cold")
+    )

@@ -115,7 +115,6 @@ PLANS_WITH_SQL = {
     records.filter_records: records.LOW_LEVELS_SQL,
     records.clip_hosts: records.CLIP_HOSTS_SQL,
     records.custom_transform: records.LABELLED_CASES_SQL,
-    records.report_attributes: records.REPORT_ATTRIBUTES_SQL,
     quality.error_records: quality.FAILED_MESSAGES_SQL,
     quality.error_threshold: quality.ERRORS_PER_STEP_SQL,
     quality.preview_lines: quality.FIRST_LINES_SQL,
@@ -124,5 +123,7 @@ PLANS_WITH_SQL = {
 
 
 @pytest.mark.parametrize("plan", PLANS_WITH_SQL)
-def test_plan_matches_sql(spark, data_dir, plan):
-    assert_matches_sql(plan(spark, data_dir), PLANS_WITH_SQL[plan], data_dir)
+def test_plan_matches_sql(spark, any_tables, plan):
+    if plan is assets.asset_copy_to_folder and "hostile" in any_tables:
+        pytest.skip("one clip's key is another's folder, and a file system can hold only one")
+    assert_matches_sql(plan(spark, any_tables), PLANS_WITH_SQL[plan], any_tables)

@@ -18,16 +18,16 @@ def payloads(spark, data_dir):
     return [(message_id, payload) for message_id, payload in parsed if payload is not None]
 
 
-def test_make_struct_keeps_each_level_in_its_own_branch(spark, data_dir):
+def test_make_struct_keeps_each_level_in_its_own_branch(spark, any_tables):
     found = []
-    for row in choices.resolve_make_struct(spark, data_dir).collect():
+    for row in choices.resolve_make_struct(spark, any_tables).collect():
         filled = {k: v for k, v in row.asDict().items() if k.startswith("level_") and v is not None}
         assert list(filled) == ([f"level_{row.branch}"] if row.branch else [])
         value = filled.get(f"level_{row.branch}")
         value = json.loads(value) if row.branch in ("struct", "array") else value
         found.append((row.message_id, row.branch or "null", value))
 
-    levels = [(message_id, payload.get("level")) for message_id, payload in payloads(spark, data_dir)]
+    levels = [(message_id, doc.get("level")) for message_id, doc in payloads(spark, any_tables)]
     assert_same(
         found, [(i, type_of(v), float(v) if type_of(v) == "double" else v) for i, v in levels]
     )
@@ -43,7 +43,9 @@ def test_sampled_schema_is_close_to_the_whole_one(spark, data_dir):
 
 
 def test_decoded_sensor_frames_encode_back_to_their_bytes(spark, data_dir):
-    stored = dict(load(spark, data_dir, "trial_reports").select("report_id", "sensor_frame").collect())
+    stored = dict(
+        load(spark, data_dir, "trial_reports").select("report_id", "sensor_frame").collect()
+    )
     decoded = unbox.unbox_avro(spark, data_dir).collect()
 
     assert sorted(row.report_id for row in decoded) == sorted(stored)
@@ -56,7 +58,9 @@ def test_decoded_sensor_frames_encode_back_to_their_bytes(spark, data_dir):
 
 
 def test_checksums_are_right_and_numbered_without_gaps(spark, data_dir):
-    objects = load(spark, data_dir, "stored_objects").select("object_key", "content_bytes").collect()
+    objects = load(spark, data_dir, "stored_objects").select(
+        "object_key", "content_bytes"
+    ).collect()
     rows = records.map_partitions_indexed(spark, data_dir).collect()
 
     digests = [(key, None if b is None else hashlib.sha256(b).hexdigest()) for key, b in objects]
@@ -90,7 +94,9 @@ def test_resized_layouts_hold_the_input_in_even_files(spark, data_dir):
     messages = load(spark, data_dir, "device_messages").collect()
     layouts = files.resize_output_files(spark, data_dir).collect()
 
-    assert {row.layout: row.file_count for row in layouts} == dict(spread=20, merged=5, rebalanced=5)
+    assert {row.layout: row.file_count for row in layouts} == dict(
+        spread=20, merged=5, rebalanced=5
+    )
     for row in layouts:
         assert row.row_count == len(messages)
         assert row.message_count == len({message.message_id for message in messages})
