@@ -104,9 +104,9 @@ def load_new(
     source: str,
     position: str,
     target: str,
-    bookmark: BookmarkMode = BookmarkMode.DISABLE,
+    bookmark: BookmarkMode,
 ) -> None:
-    """Append the source rows that lie past the job's bookmark in the position column."""
+    """Append the source rows past the job's bookmark. Modes other than enable only count them."""
     rows = spark.read.parquet(source)
     load_new_rows(job, source, rows, position, StoredTable(spark, target), bookmark)
 

@@ -33,6 +33,8 @@ def load_new_rows(
         run.write(increment.rows)
     run.commit()
     log.info("%s read %d rows of %s up to %s", job, increment.count, source, increment.last)
+    if run.mode != BookmarkMode.ENABLE:
+        log.info("%s wrote nothing, because its bookmark mode is %s", job, run.mode)
     return increment
 
 

@@ -10,7 +10,7 @@ from tableferry.functions.types import as_schema
 from tableferry.jobs.sync import ACTION, upsert_rows
 from tableferry.operators.keyed import latest_per_key
 from tableferry.session import run_together
-from tableferry.sources.stored_table import StoredTable
+from tableferry.sources.stored_table import StoredTable, require_apart
 from tableferry.sources.text_files import parse_delimited_lines
 
 SOURCE_LINE = "source_line_id"
@@ -39,6 +39,7 @@ def merge_feed(
     quarantine is set to the refused lines, each with its file, line number and reason. Returns the
     stored target with ``sync_action`` and the ``source_line_id`` that wrote each row.
     """
+    require_apart(target, quarantine)
     accepted, refused = parse_delimited_lines(lines, layout)
     fields = as_schema(layout.schema).names
     candidates = accepted.select(*fields, "received_at", F.col("line_id").alias(SOURCE_LINE))

@@ -21,8 +21,9 @@ from tableferry.functions.paths import as_list
 from tableferry.functions.times import utc_literal
 from tableferry.operators.joins import keep_missing
 from tableferry.operators.keyed import has_key, latest_per_key
+from tableferry.operators.skew import isolate_changes
 from tableferry.session import run_together
-from tableferry.sources.stored_table import BatchId, StoredTable
+from tableferry.sources.stored_table import BatchId, StoredTable, require_apart
 
 log = logging.getLogger(__name__)
 
@@ -106,11 +107,13 @@ class Replica:
 
     def _merge(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         """Untouched rows, which may repeat a key, only meet the changed keys and aren't grouped."""
+        rows, bystanders, changes = isolate_changes(rows, changes, self.keys)
         untouched = F.col(LAST_SEQ).isNull()
+        # On equal numbers the stored row wins, so a repeated change leaves no trace.
         contenders = rows.where(~untouched).withColumn("_stored", F.lit(True))
         contenders = contenders.unionByName(changes, allowMissingColumns=True)
         winners = latest_per_key(contenders, self.keys, LAST_SEQ, "_stored").drop("_stored")
-        kept = keep_missing(rows.where(untouched), changes, self.keys)
+        kept = keep_missing(rows.where(untouched), changes, self.keys).unionByName(bystanders)
         return kept.unionByName(winners, allowMissingColumns=True)
 
 
@@ -118,6 +121,7 @@ def apply_change_log(
     change_log: DataFrame, target: Replica, start_time: datetime, quarantine: StoredTable
 ) -> None:
     """Apply the changes committed at or after a time, and set the quarantine to the rejected."""
+    require_apart(target.table, quarantine)
     changes, rejected = target.screen(_committed_since(change_log, start_time))
     run_together(
         quarantine.spark, lambda: target.apply(changes), lambda: quarantine.replace(rejected)
@@ -149,6 +153,7 @@ def run_task(
     load. Resuming needs neither, as the progress is stored in the same commit as the rows, and it
     reads only the part of the log that was captured since. ``captured_before`` stops a run early.
     """
+    require_apart(target.table, quarantine)
     start_type, earlier = _check_start(start_type, target.table)
     progress = _next_run(earlier)
     if start_type == StartType.RESUME:

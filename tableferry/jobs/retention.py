@@ -94,6 +94,8 @@ def purge_tables(
     ``tables`` is a condition on ``db_name`` and ``table_name``. Without a partition predicate,
     files that lie in a table's folder but in none of its partitions are purged too. Returns a row
     per partition and purged or failed file, with ``partition_dropped``.
+
+    Files go first, so a run that stops may leave empty partitions, which the next crawl deletes.
     """
     partitions = _partition_folders(catalog, tables, partition_predicate)
     folders = partitions.select("folder")

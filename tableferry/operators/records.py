@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial
 from itertools import batched, chain
-from typing import Any
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -46,53 +48,14 @@ def map_records(
 
     A record becomes an error, and keeps its input values, if the function raises (kind
     ``raised``), returns nothing (``empty``) or returns what the schema can't hold (``invalid``).
+    As in a cast, a float that is returned for an integer field is cut toward zero.
     """
     inputs = frame.drop(ERROR).schema
     outputs = inputs if schema is None else as_schema(schema)
+    marked = frame.withColumn(ERROR, error_of(frame))
     marked_outputs = StructType([*outputs, StructField(ERROR, ERROR_TYPE)])
-    decode, encode = _decoder(inputs), _encoder(marked_outputs)
-    types = {field.name: field.dataType.simpleString() for field in inputs}
-    shared = [f.name for f in outputs if types.get(f.name) == f.dataType.simpleString()]
-
-    def attempt(record: Record) -> Record | tuple[str, str]:
-        try:
-            result = function(record)
-            return {**result, ERROR: None} if result else ("empty", "the function returned nothing")
-        except Exception as error:
-            return "raised", _describe(error)
-
-    def checked(outcome: Record | tuple) -> Record | tuple:
-        try:
-            if isinstance(outcome, dict):
-                encode([outcome])
-            return outcome
-        except _CANNOT_ENCODE as error:
-            return "invalid", _describe(error)
-
-    def assemble(batch: pa.RecordBatch, outcomes: list) -> pa.RecordBatch:
-        # Failed records are read anew, as the function may have changed them before it failed.
-        failed = [index for index, outcome in enumerate(outcomes) if not isinstance(outcome, dict)]
-        rows = list(outcomes)
-        for index, record in zip(failed, decode(batch.take(pa.array(failed, pa.int64())))):
-            error = record.pop(ERROR)
-            if error is None:
-                details = (step.name, step.info, *outcomes[index], json.dumps(record, default=str))
-                error = dict(zip(ERROR_FIELDS, details))
-            rows[index] = {name: record[name] for name in shared} | {ERROR: error}
-        return encode(rows)
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            outcomes = [None if record.pop(ERROR) else attempt(record) for record in decode(batch)]
-            try:
-                result = assemble(batch, outcomes)
-            except _CANNOT_ENCODE:
-                result = assemble(batch, [checked(outcome) for outcome in outcomes])
-            yield result
-
-    marked = _variants_to_json(frame).withColumn(ERROR, error_of(frame))
-    mapped = marked.mapInArrow(run, _wire_schema(marked_outputs))
-    return _variants_from_json(mapped, outputs)
+    mapper = _RecordMapper(function, step, _Codec(marked.schema), _Codec(marked_outputs))
+    return _map_batches(marked, partial(map, mapper.map_batch), marked_outputs)
 
 
 def filter_records(
@@ -103,10 +66,9 @@ def filter_records(
     A record on which a Python predicate raises ``KeyError``, ``TypeError`` or ``ValueError`` can't
     be judged and is dropped. On any other exception it stays, as an error.
     """
-    failed_before = error_of(frame).isNotNull()
     if isinstance(predicate, Column):
-        return frame.where(failed_before | predicate)
-    decode = _decoder(frame.schema)
+        return frame.where(error_of(frame).isNotNull() | predicate)
+    codec = _Codec(frame.schema)
     verdict_type = as_schema("keep boolean, message string")
     arrow_type = to_arrow_type(verdict_type)
 
@@ -119,7 +81,7 @@ def filter_records(
             return True, _describe(error)
 
     def judge_batch(records: pa.Array) -> pa.Array:
-        return pa.array(map(judge, decode(records)), arrow_type)
+        return pa.array(map(judge, codec.decode(records)), arrow_type)
 
     # Only the verdicts come back from Python. The rows wait in the JVM, unchanged.
     verdict = F.arrow_udf(judge_batch, verdict_type)(F.struct(*_wire_columns(frame.schema)))
@@ -138,15 +100,14 @@ def map_partitions(
     Records stream in and out, so a partition is never held whole. An exception fails the task.
     """
     outputs = frame.schema if schema is None else as_schema(schema)
-    decode, encode = _decoder(frame.schema), _encoder(outputs)
+    decode, encode = _Codec(frame.schema).decode, _Codec(outputs).encode
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = chain.from_iterable(map(decode, batches))
         index = [TaskContext.get().partitionId()] if with_index else []
         return map(encode, batched(function(*index, records), OUTPUT_BATCH_ROWS))
 
-    mapped = _variants_to_json(frame).mapInArrow(run, _wire_schema(outputs))
-    return _variants_from_json(mapped, outputs)
+    return _map_batches(frame, run, outputs)
 
 
 def derive_column(
@@ -176,57 +137,110 @@ def apply_steps(frame: DataFrame, *steps: Callable[[DataFrame], DataFrame]) -> D
     return frame
 
 
-def _describe(error: Exception) -> str:
-    return f"{type(error).__name__}: {error}"
+class _Codec:
+    """Turns Arrow batches of one schema into records and back. Variants travel as JSON text."""
 
+    def __init__(self, schema: StructType):
+        self.arrow_schema = to_arrow_schema(_wire_schema(schema))
+        self._variants = _variant_names(schema)
 
-def _variant_names(schema: StructType) -> list[str]:
-    return [field.name for field in schema if isinstance(field.dataType, VariantType)]
+    def decode(self, batch: pa.RecordBatch | pa.Array) -> list[Record]:
+        records = batch.to_pylist(maps_as_pydicts="strict")
+        for name in self._variants:
+            for record in records:
+                record[name] = json.loads(record[name] or "null")
+        return records
 
+    def encode(self, records: Iterable[Record]) -> pa.RecordBatch:
+        rows = map(self._with_json, records) if self._variants else records
+        return pa.RecordBatch.from_pylist(list(rows), self.arrow_schema)
 
-def _wire_schema(schema: StructType) -> StructType:
-    """A schema as it crosses to and from Python: all nullable, with variants as JSON text."""
-    as_text = _variant_names(schema)
-    return StructType(
-        [StructField(f.name, StringType()) if f.name in as_text else f for f in schema.toNullable()]
-    )
+    def _with_json(self, record: Record) -> Record:
+        filled = (name for name in self._variants if record.get(name) is not None)
+        return record | {name: json.dumps(record[name], allow_nan=False) for name in filled}
 
 
-def _wire_columns(schema: StructType) -> list[Column]:
-    as_text = _variant_names(schema)
-    return [F.to_json(column(n)).alias(n) if n in as_text else column(n) for n in schema.names]
+class _Failure(NamedTuple):
+    """Why a record has no result."""
 
+    kind: str
+    message: str
 
-def _variants_to_json(frame: DataFrame) -> DataFrame:
-    return frame.select(*_wire_columns(frame.schema))
 
+@dataclass(frozen=True)
+class _RecordMapper:
+    """The part of ``map_records`` that runs in tasks."""
 
-def _variants_from_json(frame: DataFrame, schema: StructType) -> DataFrame:
-    return frame.withColumns({name: F.parse_json(column(name)) for name in _variant_names(schema)})
+    function: Callable[[Record], Record | None]
+    step: Step
+    inputs: _Codec
+    outputs: _Codec
 
+    def map_batch(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        results = [self._call(record) for record in self.inputs.decode(batch)]
+        try:
+            return self._assemble(batch, results)
+        except _CANNOT_ENCODE:
+            # Only a batch that holds a misfit pays for checking its results one by one.
+            return self._assemble(batch, [self._check(result) for result in results])
+
+    def _call(self, record: Record) -> Record | _Failure:
+        if record.pop(ERROR):
+            return _Failure("skipped", "an earlier step refused the record")
+        try:
+            result = self.function(record)
+            return dict(result) if result else _Failure("empty", "the function returned nothing")
+        except Exception as error:
+            return _Failure("raised", _describe(error))
 
-def _decoder(schema: StructType) -> Callable[[pa.RecordBatch | pa.Array], list[Record]]:
-    as_text = _variant_names(schema)
+    def _check(self, result: Record | _Failure) -> Record | _Failure:
+        if isinstance(result, _Failure):
+            return result
+        try:
+            self.outputs.encode([result])
+        except _CANNOT_ENCODE as error:
+            return _Failure("invalid", _describe(error))
+        return result
 
-    def decode(batch: pa.RecordBatch | pa.Array) -> list[Record]:
-        records = batch.to_pylist(maps_as_pydicts="strict")
-        for name in as_text:
-            for record in records:
-                record[name] = json.loads(record[name] or "null")
-        return records
+    def _assemble(self, batch: pa.RecordBatch, results: list[Record | _Failure]) -> pa.RecordBatch:
+        failed = [index for index, result in enumerate(results) if isinstance(result, _Failure)]
+        # Failed records are read anew, as the function may have changed them before it failed.
+        originals = self.inputs.decode(batch.take(pa.array(failed, pa.int64())))
+        kept = [f.name for f in self.outputs.arrow_schema if f in self.inputs.arrow_schema]
+        rows = list(results)
+        for index, record in zip(failed, originals, strict=True):
+            error = record.pop(ERROR) or self._error(results[index], record)
+            rows[index] = {name: record.get(name) for name in kept} | {ERROR: error}
+        return self.outputs.encode(rows)
 
-    return decode
+    def _error(self, failure: _Failure, record: Record) -> Record:
+        refused = json.dumps(record, default=str, skipkeys=True)
+        details = (self.step.name, self.step.info, *failure, refused)
+        return dict(zip(ERROR_FIELDS, details, strict=True))
 
 
-def _encoder(schema: StructType) -> Callable[[Iterable[Record]], pa.RecordBatch]:
-    as_text, arrow_schema = _variant_names(schema), to_arrow_schema(_wire_schema(schema))
+def _map_batches(frame: DataFrame, function: Callable, outputs: StructType) -> DataFrame:
+    mapped = frame.select(*_wire_columns(frame.schema)).mapInArrow(function, _wire_schema(outputs))
+    parsed = {name: F.parse_json(column(name)) for name in _variant_names(outputs)}
+    return mapped.withColumns(parsed)
 
-    def with_text(record: Record) -> Record:
-        filled = (name for name in as_text if record.get(name) is not None)
-        return record | {name: json.dumps(record[name], allow_nan=False) for name in filled}
 
-    def encode(records: Iterable[Record]) -> pa.RecordBatch:
-        rows = list(map(with_text, records) if as_text else records)
-        return pa.RecordBatch.from_pylist(rows, arrow_schema)
+def _wire_schema(schema: StructType) -> StructType:
+    """A schema as it crosses to and from Python: all nullable, with variants as JSON text."""
+    as_text = _variant_names(schema)
+    return StructType(
+        [StructField(f.name, StringType()) if f.name in as_text else f for f in schema.toNullable()]
+    )
+
+
+def _wire_columns(schema: StructType) -> list[Column]:
+    as_text = _variant_names(schema)
+    return [F.to_json(column(n)).alias(n) if n in as_text else column(n) for n in schema.names]
 
-    return encode
+
+def _variant_names(schema: StructType) -> list[str]:
+    return [field.name for field in schema if isinstance(field.dataType, VariantType)]
+
+
+def _describe(error: Exception) -> str:
+    return f"{type(error).__name__}: {error}"

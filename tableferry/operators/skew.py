@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,16 +13,26 @@ from pyspark.sql.types import AtomicType, VariantType
 
 from tableferry.functions.paths import as_list, column, columns
 from tableferry.operators import layout
+from tableferry.session import materialize
 
 MIN_PAIRS_PER_TASK = 10_000
 MAX_PAIRS_PER_TASK = 20_000_000
 HOT_KEYS_PER_SIDE = 32
 MAX_SLICES = 4_096
 FILTER_WORDS = 2**20
+MAX_ISOLATED_CHANGES = 16 * FILTER_WORDS
 
 Slices = dict[int, tuple[int, int]]
 
 
+class Isolated(NamedTuple):
+    """A table's rows that may have a changed key, those that can't, and the changes to join."""
+
+    candidates: DataFrame
+    bystanders: DataFrame
+    changes: DataFrame
+
+
 def salt_hot_keys(
     left: DataFrame, right: DataFrame, keys: list[str], pairs_per_task: int | None = None
 ) -> tuple[DataFrame, DataFrame, list[str]]:
@@ -52,12 +63,31 @@ def narrow_to_keys(frame: DataFrame, other: DataFrame, keys: str | Iterable[str]
     """
     if layout.is_small(frame):
         return frame
-    key_hash = _key_hash(frame, other, as_list(keys))
+    return frame.join(*_key_filter(frame, other, as_list(keys)), "left_semi")
+
+
+def isolate_changes(table: DataFrame, changes: DataFrame, keys: str | Iterable[str]) -> Isolated:
+    """Split a large table that gets few changes, so that most of it can bypass the join.
+
+    This reads the table twice in place of shuffling it. It uses the filter of ``narrow_to_keys``,
+    so it is done only if the changes are few enough to leave most bits of that unset.
+    """
+    if layout.is_small(table) or changes.count() > MAX_ISOLATED_CHANGES:
+        return Isolated(table, table.where(F.lit(False)), changes)
+    # The filter and the join must see the same changes, even if their source is live.
+    changes = materialize(changes, "changes")
+    key_filter = _key_filter(table, changes, as_list(keys))
+    near, far = (table.join(*key_filter, how) for how in ("left_semi", "left_anti"))
+    return Isolated(near, far, changes)
+
+
+def _key_filter(frame: DataFrame, other: DataFrame, keys: list[str]) -> tuple[DataFrame, Column]:
+    """The bits that the other's keys set, and the join condition that a row's own bit is set."""
+    key_hash = _key_hash(frame, other, keys)
     word = F.pmod(F.shiftright(key_hash, 6), FILTER_WORDS)
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(key_hash, 64).cast("int"))
     words = other.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return frame.join(F.broadcast(words), is_set, "left_semi")
+    return F.broadcast(words), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
 
 
 def _key_hash(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tableferry.functions import variants
 from tableferry.jobs.partner_feed import PARTNER_FORMAT
-from tableferry.operators.collection import stack_frames
+from tableferry.operators.collection import map_frames, stack_frames
 from tableferry.operators.layout import partitions_for_size, resize
 from tableferry.plans.sql_fragments import (
     PARTNER_ROWS,
@@ -24,7 +24,7 @@ from tableferry.plans.sql_fragments import (
     whole,
 )
 from tableferry.plans.workbench import RECORD_COLUMNS, Workbench
-from tableferry.session import run_together, small_frame
+from tableferry.session import run_together
 from tableferry.sources.checked_write import write_with_rejects
 from tableferry.sources.connections import Connection
 from tableferry.sources.files import read_files, write_files, write_resized
@@ -175,35 +175,37 @@ def resize_output_files(spark: SparkSession, data_dir: str) -> DataFrame:
     bench = Workbench(spark, data_dir, "resize")
     messages = bench.load("device_messages")
     few = max(5, math.ceil(partitions_for_size(messages) / 4))
-    layouts = {
-        "spread": partial(write_resized, messages, partitions=4 * few),
-        "merged": partial(write_resized, resize(messages, 4 * few), partitions=few, shuffle=False),
-        "rebalanced": partial(write_resized, resize(messages, 4 * few), partitions=few),
+    many = 4 * few
+    folders = {name: bench.folder(name) for name in ("spread", "merged", "rebalanced")}
+    run_together(
+        spark,
+        partial(write_resized, messages, folders["spread"], many),
+        partial(write_resized, resize(messages, many), folders["merged"], few, shuffle=False),
+        partial(write_resized, resize(messages, many), folders["rebalanced"], few),
+    )
+    stored = {
+        name: read_files(spark, at, "parquet", messages.schema) for name, at in folders.items()
     }
-    run_together(spark, *(partial(write, bench.folder(name)) for name, write in layouts.items()))
+    return stack_frames(map_frames(stored, _layout_figures), "layout")
 
-    def stored(name: str) -> DataFrame:
-        rows = read_files(spark, bench.folder(name), "parquet", messages.schema)
-        size = F.octet_length("payload").alias("bytes")
-        return rows.select("message_id", size, F.col("_metadata.file_name").alias("file"))
 
-    rows = stack_frames({name: stored(name) for name in layouts}, "layout")
-    totals = (
-        rows.groupBy("layout", "file")
+def _layout_figures(messages: DataFrame) -> DataFrame:
+    """One row on a folder of messages: its totals, its number of files and its largest file."""
+    size = F.octet_length("payload").alias("bytes")
+    file = F.col("_metadata.file_name").alias("file")
+    groups = (
+        messages.select("message_id", size, file)
+        .groupingSets([["file"], ["message_id"]], "file", "message_id")
         .agg(F.count("*").alias("rows"), F.sum("bytes").alias("bytes"))
-        .groupBy("layout")
-        .agg(
-            F.sum("rows").alias("row_count"),
-            F.sum("bytes").alias("payload_bytes"),
-            F.count("*").cast("int").alias("file_count"),
-            F.max("rows").alias("largest_file_rows"),
-        )
     )
-    distinct = rows.groupBy("layout").agg(F.count_distinct("message_id").alias("message_count"))
-    names = small_frame(spark, [(name,) for name in layouts], "layout string")
-    figures = ["row_count", "message_count", "payload_bytes", "file_count", "largest_file_rows"]
-    report = names.join(totals.join(distinct, "layout"), "layout", "left")
-    return report.select("layout", *figures).fillna(0)
+    file_rows, file_bytes = (F.when(F.col("file").isNotNull(), F.col(n)) for n in ("rows", "bytes"))
+    return groups.agg(
+        F.zeroifnull(F.sum(file_rows)).alias("row_count"),
+        F.count("message_id").alias("message_count"),
+        F.zeroifnull(F.sum(file_bytes)).alias("payload_bytes"),
+        F.count("file").cast("int").alias("file_count"),
+        F.zeroifnull(F.max(file_rows)).alias("largest_file_rows"),
+    )
 
 
 def connector_passthrough(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,8 +105,9 @@ class BookmarkedRun:
         if keys.isEmpty():
             return None
         if self.mode == BookmarkMode.ENABLE:
-            folder = f"{self.output.path}/files_read/{unique_name('run')}"
-            keys.withColumn("run_no", F.lit(self.number)).write.parquet(folder)
+            folder = f"files_read/{unique_name('run')}"
+            numbered = keys.withColumn("run_no", F.lit(self.number))
+            numbered.write.parquet(self.output.absolute(folder))
             self._marks[source] = [*self._after.get(source, []), folder]
             keys = _file_keys(self.output, [folder]).select(KEY)
         else:
@@ -153,7 +154,7 @@ def _file_keys(output: StoredTable, folders: list[str] | None) -> DataFrame:
     schema = f"{KEY} string, run_no int"
     if not folders:
         return small_frame(output.spark, [], schema)
-    return output.spark.read.schema(schema).parquet(*folders)
+    return output.spark.read.schema(schema).parquet(*map(output.absolute, folders))
 
 
 def _as_text(position: Column, data_type: DataType) -> Column:

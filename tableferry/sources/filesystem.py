@@ -16,6 +16,16 @@ class Folder:
         self._root = self._new_path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def path(self) -> str:
+        """The folder's full path with its scheme, which means the same in any process."""
+        return self._files.makeQualified(self._root).toString()
+
+    @property
+    def uri(self) -> str:
+        """The full path with its special characters escaped."""
+        return self._files.makeQualified(self._root).toUri().toASCIIString()
+
     def exists(self, name: str) -> bool:
         """Whether the folder holds something of this name."""
         return self._files.exists(self._child(name))

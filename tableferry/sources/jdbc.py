@@ -154,8 +154,8 @@ class Database:
         """Run statements in one transaction. A failure rolls it back and is raised."""
         jvm = self.spark._jvm
         settings = jvm.java.util.Properties()
-        for key, value in self._options.items():
-            settings.setProperty(key, value)
+        for key in self._options.keys() - {*DEFAULT_OPTIONS, "numPartitions"}:
+            settings.setProperty(key, self._options[key])
         with closing(jvm.java.sql.DriverManager.getConnection(self._url, settings)) as connection:
             connection.setAutoCommit(False)
             try:

@@ -90,20 +90,25 @@ class ObjectTable:
 
     def remove(self, keys: DataFrame) -> None:
         """Take the objects of some distinct keys out of the store."""
-        self._listing.replace(self.listing().join(keys, KEY, "left_anti"))
+        self._set_listing(self.listing().join(keys, KEY, "left_anti"))
 
     def set_storage_class(self, keys: DataFrame, storage_class: str) -> None:
         """Move the objects of some distinct keys to another class. Nothing else changes."""
         moves = keys.select(KEY, F.lit(storage_class).alias("_class"))
         listing = self.listing().join(moves, KEY, "left")
         listing = listing.withColumn("storage_class", F.coalesce("_class", "storage_class"))
-        self._listing.replace(listing.drop("_class"))
+        self._set_listing(listing.drop("_class"))
 
     def reclaim(self) -> None:
         """Rewrite the contents without the removed objects, whose files are then out of use."""
         if self._listing.exists:
             self._contents.replace(self._objects().select(*self._stored().columns))
 
+    def _set_listing(self, listing: DataFrame) -> None:
+        if not self._contents.exists:
+            raise FileNotFoundError(f"there are no objects at {self._contents.path}")
+        self._listing.replace(listing)
+
     def _objects(self) -> DataFrame:
         """The listing with each object's content. A key that was stored anew has two contents."""
         if not self._listing.exists:

@@ -40,7 +40,7 @@ class Dialect:
     def update(self, table: str, staging: str, keys: Names, values: Names) -> str:
         return (
             f"MERGE INTO {self.table(table)} t USING {self.table(staging)} s"
-            f" ON {self._same(keys)} WHEN MATCHED THEN UPDATE SET {self._assign(values)}"
+            f" ON ({self._same(keys)}) WHEN MATCHED THEN UPDATE SET {self._assign(values)}"
         )
 
     def upsert(self, table: str, staging: str, keys: Names, values: Names) -> str:

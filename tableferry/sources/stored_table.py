@@ -13,6 +13,7 @@ import json
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any, NamedTuple
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -59,8 +60,8 @@ class StoredTable:
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self.spark = spark
-        self.path = path.rstrip("/")
-        self._versions = Folder(spark, f"{self.path}/versions")
+        self._versions = Folder(spark, f"{path}/versions")
+        self.path = self._versions.path.removesuffix("/versions")
         latest = self._latest_number()
         self.version = self._load(latest) if latest else Version(partition_by=tuple(partition_by))
 
@@ -73,7 +74,7 @@ class StoredTable:
         table = cls(spark, path)
         if table.exists:
             raise FileExistsError(f"there is a table at {path} already")
-        table.commit([parquet_path], spark.read.parquet(parquet_path).schema)
+        table.commit([Folder(spark, parquet_path).path], spark.read.parquet(parquet_path).schema)
         return table
 
     @property
@@ -146,7 +147,7 @@ class StoredTable:
         """Switch to a new version of these folders, and update entries of the state with it."""
         number = self.version.number + 1
         content = {
-            "folders": list(folders),
+            "folders": [self.relative(folder) for folder in folders],
             "schema": schema and schema.toNullable().jsonValue(),
             "partition_by": list(self.version.partition_by),
             "state": {**self.state, **(state or {})},
@@ -155,12 +156,20 @@ class StoredTable:
             self._versions.create(_file_name(number), json.dumps(content))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.path} has a version {number} already") from error
-        self.version = _version(number, content)
+        self.version = self._version(number, content)
 
     def history(self) -> Iterator[Version]:
         """All versions, the latest first."""
         return map(self._load, range(self.version.number, 0, -1))
 
+    def relative(self, folder: str) -> str:
+        """A folder as it is saved: those of the table's own stay valid if the table is moved."""
+        return folder.removeprefix(f"{self.path}/")
+
+    def absolute(self, saved: str) -> str:
+        """The inverse of ``relative``."""
+        return saved if urlsplit(saved).scheme else f"{self.path}/{saved}"
+
     def _folder(self, name: str) -> str:
         """Named like a partition, so that the partitions of several writes can be read together."""
         return f"{self.path}/data/_write={name}"
@@ -193,7 +202,18 @@ class StoredTable:
         return present
 
     def _load(self, number: int) -> Version:
-        return _version(number, json.loads(self._versions.read(_file_name(number))))
+        return self._version(number, json.loads(self._versions.read(_file_name(number))))
+
+    def _version(self, number: int, content: dict[str, Any]) -> Version:
+        folders = [self.absolute(folder) for folder in content["folders"]]
+        schema = content["schema"] and StructType.fromJson(content["schema"])
+        return Version(number, folders, schema, content["partition_by"], content["state"])
+
+
+def require_apart(target: StoredTable, quarantine: StoredTable) -> None:
+    """Refuse a quarantine that is the target itself, whose rows the rejects would replace."""
+    if target.path == quarantine.path:
+        raise ValueError(f"{target.path} can't be both a target and its quarantine")
 
 
 def match_columns(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -206,8 +226,3 @@ def match_columns(rows: DataFrame, schema: StructType) -> DataFrame:
 
 def _file_name(number: int) -> str:
     return f"{number:012d}.json"
-
-
-def _version(number: int, content: dict[str, Any]) -> Version:
-    schema = content["schema"] and StructType.fromJson(content["schema"])
-    return Version(number, **{**content, "schema": schema})

@@ -59,6 +59,12 @@ def test_a_partitioned_target_takes_runs_with_and_without_new_rows(spark, table,
     assert_rows(target.read(), (1, 2))
 
 
+@pytest.mark.parametrize("job", [sync.insert_missing, sync.upsert])
+def test_a_target_cannot_be_its_own_quarantine(spark, table, job):
+    with pytest.raises(ValueError, match="both a target and its quarantine"):
+        job(spark.range(1), table("same"), "id", table("same/."))
+
+
 def test_classifying_gives_one_row_per_source_row_even_if_the_target_repeats_a_key():
     source = frame("k int, t int", (1, None), (2, 5), (2, 4), (3, 1), (None, 1))
     target = frame("k int, t int", (1, None), (2, 5), (2, 3), (None, 1), (9, 9))

@@ -138,6 +138,13 @@ def test_objects_are_copied_between_real_folders_byte_for_byte(spark, tmp_path):
     assert sorted(path.name for path in (tmp_path / "stores").iterdir()) == ["first", "second"]
 
 
+def test_a_store_that_does_not_exist_is_not_taken_for_an_empty_one(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        ObjectFolder(spark, f"{tmp_path}/mistyped").listing()
+    with pytest.raises(FileNotFoundError):
+        ObjectTable(spark, f"{tmp_path}/mistyped").remove(frame("object_key string"))
+
+
 def test_a_removed_object_can_be_stored_again_with_other_content(spark, table, tmp_path):
     store, key = ObjectTable(spark, f"{tmp_path}/store"), frame("object_key string", "k")
     store.copy_from(object_table(tmp_path, {"k": b"old"}), key, "")

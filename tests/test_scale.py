@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tableferry.jobs import sync
 from tableferry.operators import envelopes, joins, keyed, layout, skew
-from tableferry.plans import assets, choices, files, nested, retention, streams, unbox
+from tableferry.plans import assets, choices, files, find_plans, nested, unbox
 from tableferry.sources.files import write_files
 from tests.support import assert_matches_sql, physical_plan, settings
 from tests.test_plans_match_sql import PLANS_WITH_SQL
@@ -89,11 +89,20 @@ def test_a_hot_key_is_reduced_before_the_shuffle(hot):
         assert "partial_" in plan and "Window" not in plan and plan.count("Exchange") == 1
 
 
-def test_an_upsert_shuffles_each_side_once(hot, cool):
+def test_an_upsert_of_many_rows_shuffles_each_side_once(hot, cool, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_ISOLATED_CHANGES", 1_000)
     merged = sync.upsert_rows(cool, keyed.split_unique(hot.drop("v"), "k")[0], "k")
     assert physical_plan(merged).count("Exchange") == 2
 
 
+def test_few_changes_leave_almost_all_of_a_table_out_of_the_join(spark, cool):
+    isolated = skew.isolate_changes(cool, spark.range(100).toDF("k"), "k")
+    assert 50 <= isolated.candidates.count() < 60
+    assert isolated.candidates.count() + isolated.bystanders.count() == cool.count()
+    assert isolated.bystanders.where("k < 100").isEmpty()
+    assert "SortMergeJoin" not in physical_plan(isolated.bystanders)
+
+
 def test_the_envelopes_of_a_large_parent_are_made_by_many_tasks(hot):
     for nest in (envelopes.nest_bounded, envelopes.nest_ordered):
         nested_rows = nest(hot, "k", "v", F.col("v"), "m").withColumn(
@@ -118,10 +127,19 @@ def test_narrowing_keeps_every_match_and_shuffles_nothing_of_the_large_side(spar
 
 
 @pytest.mark.parametrize(
-    "plan", [assets.asset_copy, retention.retention_transition_table, streams.stream_insert_missing]
+    "name",
+    [
+        "sync_upsert",
+        "partner_feed_merge",
+        "replicate_resume",
+        "asset_copy",
+        "retention_transition_table",
+        "stream_insert_missing",
+        "stream_replicate_changes",
+    ],
 )
-def test_the_plans_for_large_data_give_the_same_rows(spark, data_root, plan):
-    data_dir = f"{data_root}/sf0.001"
+def test_the_plans_for_large_data_give_the_same_rows(spark, data_root, name):
+    plan, data_dir = find_plans()[name], f"{data_root}/sf0.001"
     assert_matches_sql(plan(spark, data_dir), PLANS_WITH_SQL[plan], data_dir)
 
 
