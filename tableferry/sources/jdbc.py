@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.functions.paths import as_list
 from tableferry.functions.times import day_bounds
-from tableferry.session import run_together, unique_name
+from tableferry.session import materialize, run_together, unique_name
 from tableferry.sources.connections import Connection
 from tableferry.sources.sql_dialects import dialect_for
 
@@ -170,7 +170,9 @@ class Database:
     def _staged(self, frame: DataFrame, table: str) -> Iterator[str]:
         """A new table beside another that holds a frame's rows while they are applied."""
         staging = ".".join([*table.split(".")[:-1], unique_name("staging")])
-        self._load(frame, staging)
+        # Once stored, the rows are computed with full parallelism rather than by the few writing
+        # tasks, and a lost shuffle can't make those tasks run again after they have committed.
+        self._load(materialize(frame, "staging"), staging)
         try:
             yield staging
         finally:
