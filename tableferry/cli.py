@@ -12,7 +12,7 @@ from datetime import UTC, date, datetime
 from enum import Enum
 from typing import get_args, get_origin
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.jobs import catalog_sync, replication, retention, snapshots, sync
 from tableferry.jobs.assets import ClipCopy, Publishing
@@ -23,7 +23,7 @@ from tableferry.jobs.partner_feed import merge_feed
 from tableferry.jobs.replication import Replica, StartType
 from tableferry.jobs.warehouse import load_messages
 from tableferry.plans import find_plans
-from tableferry.session import build_session
+from tableferry.session import build_session, materialize
 from tableferry.sources.bookmarks import BookmarkMode
 from tableferry.sources.definitions import StoredCatalog
 from tableferry.sources.files import write_files
@@ -46,12 +46,14 @@ def insert_missing(
     target: str,
     keys: Sequence[str],
     quarantine: str,
-    connection: str | None = None,
+    source_connection: str | None = None,
+    target_connection: str | None = None,
 ) -> None:
-    """Append the source rows that the target lacks. With a connection, it is a database table."""
-    rows, rejects = spark.read.parquet(source), StoredTable(spark, quarantine)
-    if connection:
-        sync.insert_missing_database(rows, Database(spark, connection), target, keys, rejects)
+    """Append the rows that the target lacks. A side with a connection is a database table."""
+    rows, rejects = _export(spark, source, source_connection, keys), StoredTable(spark, quarantine)
+    if target_connection:
+        database = Database(spark, target_connection)
+        sync.insert_missing_database(rows, database, target, keys, rejects)
     else:
         sync.insert_missing(rows, StoredTable(spark, target), keys, rejects)
 
@@ -62,12 +64,14 @@ def upsert(
     target: str,
     keys: Sequence[str],
     quarantine: str,
-    connection: str | None = None,
+    source_connection: str | None = None,
+    target_connection: str | None = None,
 ) -> None:
-    """Upsert the source into the target. With a connection, it is a database table."""
-    rows, rejects = spark.read.parquet(source), StoredTable(spark, quarantine)
-    if connection:
-        sync.upsert_database(rows, Database(spark, connection), target, keys, rejects)
+    """Upsert the source into the target. A side with a connection is a database table."""
+    rows, rejects = _export(spark, source, source_connection, keys), StoredTable(spark, quarantine)
+    if target_connection:
+        database = Database(spark, target_connection)
+        sync.upsert_database(rows, database, target, keys, rejects)
     else:
         sync.upsert(rows, StoredTable(spark, target), keys, rejects)
 
@@ -197,14 +201,15 @@ def restore(spark: SparkSession, catalog: str, database: str, backup: str) -> No
 def roll_back(
     spark: SparkSession,
     catalog: str,
-    versions: str,
     database: str,
     crawler: str,
     cutoff: int,
     backup: str | None = None,
+    versions: str | None = None,
 ) -> None:
     """Undo what a crawler did after a cutoff in epoch milliseconds."""
-    definitions, history = StoredCatalog(spark, catalog), spark.read.parquet(versions)
+    definitions = StoredCatalog(spark, catalog)
+    history = spark.read.parquet(versions) if versions else definitions.versions()
     snapshots.roll_back(definitions, history, database, crawler, cutoff, backup)
 
 
@@ -273,6 +278,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
     command(build_session(f"tableferry {command.__name__}"), **options)
 
 
+def _export(
+    spark: SparkSession, source: str, connection: str | None, keys: Sequence[str]
+) -> DataFrame:
+    """Parquet data, or a database table that is read once, in ranges of its first key."""
+    if not connection:
+        return spark.read.parquet(source)
+    database = Database(spark, connection)
+    return materialize(database.read_key_ranges(database.select(source), keys[0]), "export")
+
+
 def _add_options(parser: argparse.ArgumentParser, command: Callable[..., None]) -> None:
     parser.set_defaults(command=command)
     for parameter in list(inspect.signature(command).parameters.values())[1:]:

@@ -28,29 +28,23 @@ DATE_PATTERN = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 CLOCK_PATTERN = "[0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 
-@dataclass(frozen=True)
-class DelimitedFormat:
-    """The layout of a line.
+@dataclass(frozen=True, kw_only=True)
+class Quoting:
+    """How a line is cut into fields.
 
     A field is either free of separators and quotes, or wholly quoted. An empty field is null, and
     nothing is trimmed.
 
     Attributes:
-        schema: The fields in order. One that is ``NOT NULL`` must not be empty.
         escape: The character that protects the next one inside quotes. Without it, inner quotes
             are doubled.
-        header: Whether the first line of each file names the fields.
         line_breaks: Whether a field may hold line feeds and carriage returns.
-        patterns: Regular expressions that fields must match, in place of their type's usual form.
     """
 
-    schema: StructType | str
     separator: str = ","
     quote: str = '"'
     escape: str | None = None
-    header: bool = False
     line_breaks: bool = True
-    patterns: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         marks = [self.separator, self.quote] + ([] if self.escape is None else [self.escape])
@@ -84,6 +78,21 @@ class DelimitedFormat:
         text = F.when(written.startswith(self.quote), inside).otherwise(written)
         return F.when(~written.isin("", self.quote * 2), text)
 
+
+@dataclass(frozen=True)
+class DelimitedFormat(Quoting):
+    """The quoting and the typed fields of a line.
+
+    Attributes:
+        schema: The fields in order. One that is ``NOT NULL`` must not be empty.
+        header: Whether the first line of each file names the fields.
+        patterns: Regular expressions that fields must match, in place of their type's usual form.
+    """
+
+    schema: StructType | str
+    header: bool = False
+    patterns: Mapping[str, str] = field(default_factory=dict)
+
     def read(self, text: Column, target: StructField) -> Column:
         """A field's text as its declared type, or null if it isn't written as that type."""
         pattern = self.patterns.get(target.name) or _usual_form(target.dataType)

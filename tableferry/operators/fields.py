@@ -20,10 +20,10 @@ from tableferry.operators.errors import ERROR
 
 
 class Field(NamedTuple):
-    """A field's value and its type before any edit."""
+    """A field's value, and its type before any edit unless the field is new."""
 
     value: Column
-    type: DataType
+    type: DataType | None = None
 
 
 Record = dict[str, Field]
@@ -75,9 +75,9 @@ def get_field(frame: DataFrame, path: str) -> Column:
     return _get(_top_level(frame), parse_path(path)).value
 
 
-def put_field(frame: DataFrame, path: str, value: Column, data_type: DataType) -> DataFrame:
+def put_field(frame: DataFrame, path: str, value: Column) -> DataFrame:
     """Set or add the field at a path that crosses no array."""
-    return frame.select(_named(_put(_top_level(frame), parse_path(path), Field(value, data_type))))
+    return frame.select(_named(_put(_top_level(frame), parse_path(path), Field(value))))
 
 
 def update_fields(

@@ -54,10 +54,12 @@ def spread(frame: DataFrame) -> DataFrame:
     """Share a small scan among the cores before costly work on each row, such as parsing.
 
     A Parquet row group can't be split, so an input of a few row groups leaves most cores idle.
-    A larger input is returned as it is and never shuffled.
+    An input that is larger, or that has a file for every task, is returned as it is.
     """
     tasks = useful_tasks(frame)
-    return frame.repartition(tasks) if is_small(frame) and tasks > 1 else frame
+    if tasks == 1 or not is_small(frame) or len(frame.inputFiles()) >= tasks:
+        return frame
+    return frame.repartition(tasks)
 
 
 def with_column_once(frame: DataFrame, name: str, value: Column) -> DataFrame:

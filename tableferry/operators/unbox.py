@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType, VariantType
 
 from tableferry.functions import variants
 from tableferry.functions.avro import decode_avro
-from tableferry.functions.delimited import DelimitedFormat
+from tableferry.functions.delimited import DelimitedFormat, Quoting
 from tableferry.functions.types import as_schema
 from tableferry.operators.errors import Step, error_of, mark_errors
 from tableferry.operators.fields import get_field, put_field
@@ -42,13 +42,13 @@ def unbox_json(
     message = F.when(parsed.isNull(), f"{path} is not one JSON object with distinct keys")
     marked = mark_errors(_parse_objects(frame, path), step, message, F.make_valid_utf8(text))
     value = variants.project(parsed, data_type)
-    return put_field(marked, into or path, value, data_type).drop(_PARSED)
+    return put_field(marked, into or path, value).drop(_PARSED)
 
 
 def json_objects(frame: DataFrame, path: str, into: str | None = None) -> DataFrame:
     """Only the rows that ``unbox_json`` accepts, for jobs that have no use for the others."""
     parsed = _parse_objects(frame, path).where(F.col(_PARSED).isNotNull())
-    return put_field(parsed, into or path, F.col(_PARSED), VariantType()).drop(_PARSED)
+    return put_field(parsed, into or path, F.col(_PARSED)).drop(_PARSED)
 
 
 def _parse_objects(frame: DataFrame, path: str) -> DataFrame:
@@ -97,7 +97,23 @@ def unbox_csv(
     frame = with_column_once(frame, _TEXTS, F.when(counted, unquoted))
     frame = mark_errors(with_column_once(frame, _PARSED, F.struct(*values)), step, problem, line)
     value = F.when(problem.isNull(), parsed)
-    return put_field(frame, into or path, value, schema).drop(_TEXTS, _PARSED)
+    return put_field(frame, into or path, value).drop(_TEXTS, _PARSED)
+
+
+def unbox_csv_by_header(
+    frame: DataFrame, path: str, quoting: Quoting, *, into: str | None = None, step: Step = UNBOX
+) -> DataFrame:
+    """Parse a header line and one record, without a schema, into a map from name to text."""
+    text, parsed = get_field(frame, path), F.col(_PARSED)
+    lines = F.split(F.when(error_of(frame).isNull(), text), r"\r?\n", 2)
+    fields = F.transform(lines, lambda line: F.transform(quoting.split(line), quoting.unquote))
+    names, values = F.get(parsed, 0), F.get(parsed, 1)
+    usable_names = F.array_size(F.array_distinct(F.array_compact(names)))
+    fitting = (usable_names == F.array_size(names)) & (usable_names == F.array_size(values))
+    problem = F.when(~fitting.eqNullSafe(True), "not distinct names with a well-formed field each")
+    marked = mark_errors(with_column_once(frame, _PARSED, fields), step, problem, text)
+    value = F.when(fitting, F.map_from_arrays(names, values))
+    return put_field(marked, into or path, value).drop(_PARSED)
 
 
 def unbox_avro(
@@ -108,4 +124,4 @@ def unbox_avro(
     decoded = decode_avro(F.when(error_of(frame).isNull(), datum), avro_schema)
     message = F.when(datum.isNotNull() & parsed.isNull(), f"{path} is damaged")
     marked = mark_errors(with_column_once(frame, _PARSED, decoded), step, message, F.hex(datum))
-    return put_field(marked, into or path, parsed, marked.schema[_PARSED].dataType).drop(_PARSED)
+    return put_field(marked, into or path, parsed).drop(_PARSED)

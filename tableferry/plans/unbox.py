@@ -19,7 +19,8 @@ PAYLOAD_SCHEMA = (
     " tags array<variant>"
 )
 PARTNER_TEXT = DelimitedFormat(
-    "record_id string, updated_at string, case_status string, amount string, note string", "|"
+    "record_id string, updated_at string, case_status string, amount string, note string",
+    separator="|",
 )
 SENSOR_FRAME_SCHEMA = json.dumps(
     {

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.functions.object_keys import as_folder
+from tableferry.operators.collection import stack_frames
+from tableferry.operators.keyed import latest_per_key
 from tableferry.session import run_together
 from tableferry.sources.stored_table import StoredTable
 
@@ -65,6 +67,13 @@ class StoredCatalog:
         """The partition definitions as they are now."""
         return self._partitions.read(PARTITION_SCHEMA)
 
+    def versions(self) -> DataFrame:
+        """Every definition that a table has had here. Its id is the last commit that held it."""
+        held = {str(v.number): self._tables.read_version(v) for v in self._tables.history()}
+        commits = stack_frames(held or {"0": self.tables()}, "version_id")
+        commits = commits.withColumn("version_id", F.col("version_id").cast("bigint"))
+        return latest_per_key(commits, [*TABLE_KEY, "update_time"], "version_id")
+
     def change_tables(self, put: DataFrame | None = None, delete: DataFrame | None = None) -> None:
         """Insert or wholly replace some tables, then delete some, in one commit.
 

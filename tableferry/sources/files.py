@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
-from functools import partial
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -13,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tableferry.functions.paths import as_list, column
+from tableferry.operators.collection import for_each_frame
 from tableferry.operators.layout import resize
-from tableferry.session import run_together
 
 log = logging.getLogger(__name__)
 
@@ -76,16 +75,12 @@ def write_collection(
 ) -> dict[str, DataFrame]:
     """Write frames side by side, each to a folder of its name, and return them as stored."""
 
-    def write(name: str, frame: DataFrame) -> DataFrame:
+    def write(frame: DataFrame, name: str) -> DataFrame:
         folder = f"{path}/{quote(name, safe='')}"
         write_files(frame, folder, file_format, options)
         return read_files(frame.sparkSession, folder, file_format, frame.schema, options)
 
-    if not frames:
-        return {}
-    spark = next(iter(frames.values())).sparkSession
-    stored = run_together(spark, *(partial(write, name, frame) for name, frame in frames.items()))
-    return dict(zip(frames, stored))
+    return for_each_frame(frames, write)
 
 
 def write_stacked(frame: DataFrame, name_column: str, path: str) -> DataFrame:

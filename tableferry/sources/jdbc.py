@@ -24,6 +24,7 @@ from tableferry.sources.sql_dialects import dialect_for
 log = logging.getLogger(__name__)
 
 DEFAULT_OPTIONS = {"preferTimestampNTZ": "true", "fetchsize": "10000", "batchsize": "10000"}
+DEFAULT_RANGES = 5
 DEFAULT_WRITERS = 16
 LOAD_ATTEMPTS = 3
 HISTOGRAM_BUCKETS = 256
@@ -60,7 +61,7 @@ class Database:
             self._url, f"({query}) q", predicates=predicates, properties=self._options
         )
 
-    def read_key_ranges(self, query: str, key: str, ranges: int) -> DataFrame:
+    def read_key_ranges(self, query: str, key: str, ranges: int = DEFAULT_RANGES) -> DataFrame:
         """Read a query in parallel ranges of an integer key that hold similar numbers of rows.
 
         The outer ranges are open and the first takes null keys, so every row is read exactly once,

@@ -94,6 +94,10 @@ class StoredTable:
             raise FileNotFoundError(f"there is no table at {self.path}")
         return self._scan(self.version.folders, as_schema(schema))
 
+    def read_version(self, version: Version) -> DataFrame:
+        """The rows of a version from ``history``, unless its folders have been cleaned up."""
+        return self._scan(version.folders, version.schema)
+
     def append(self, rows: DataFrame, state: Mapping[str, Any] | None = None) -> DataFrame:
         """Add rows, matching columns by name, and return them as stored."""
         folder = self.stage(rows)

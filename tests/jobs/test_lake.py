@@ -93,6 +93,17 @@ def test_a_rollback_is_applied_and_its_backup_redoes_it(catalog_of, tmp_path):
     assert catalog.partitions().count() == len(created)
 
 
+def test_the_catalog_remembers_the_definitions_that_it_held(catalog_of):
+    assert catalog_of().versions().isEmpty()
+    catalog = catalog_of([table_row("t", "first", updated=1), table_row("u", updated=1)])
+    catalog.change_tables(put=frame(TABLE_SCHEMA, table_row("t", "second", updated=20)))
+    versions = catalog.versions()
+    assert_rows(versions.select("version_id", "table_name"), (1, "t"), (2, "t"), (2, "u"))
+
+    snapshots.roll_back(catalog, versions, "db", "c", 10)
+    assert_rows(catalog.tables().select("storage_descriptor.folder"), "first", None)
+
+
 def test_kinds_of_change_without_rows_write_nothing(catalog_of, tmp_path):
     catalog = catalog_of([table_row("t")])
     before = sorted(tmp_path.glob("catalog/**/*"))

@@ -10,9 +10,15 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tableferry.functions.delimited import DelimitedFormat
+from tableferry.functions.delimited import DelimitedFormat, Quoting
 from tableferry.jobs.partner_feed import PARTNER_FORMAT
-from tableferry.operators.unbox import json_objects, unbox_avro, unbox_csv, unbox_json
+from tableferry.operators.unbox import (
+    json_objects,
+    unbox_avro,
+    unbox_csv,
+    unbox_csv_by_header,
+    unbox_json,
+)
 from tableferry.plans.unbox import SENSOR_FRAME_SCHEMA
 from tests.brute_force import DOCUMENTS, avro_long, avro_string, sensor_frame, strict_object
 from tests.support import assert_rows, frame, physical_plan
@@ -94,6 +100,14 @@ def test_escape_character_and_header_line_in_the_value():
     )
 
 
+def test_each_value_may_name_its_own_fields():
+    bad = ["a,a\n1,2", "a,\n1,2", "a,b\n1", "a", 'a\n"', None]
+    rows = frame("text string", 'a,"b,c"\r\n,"x\ny"', "d\n1", *bad)
+    parsed = unbox_csv_by_header(rows, "text", Quoting()).select("text", is_error())
+    good = [({"a": None, "b,c": "x\ny"}, False), ({"d": "1"}, False)]
+    assert_rows(parsed, *good, *[(None, True)] * len(bad))
+
+
 def test_typed_fields_are_exact_and_the_error_names_the_first_misfit():
     reasons = {
         "|||x|": "bad record_id",

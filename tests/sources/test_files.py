@@ -111,7 +111,7 @@ def test_a_bad_json_line_costs_no_other_line(spark, tmp_path, medium):
 
 def test_an_open_quote_spoils_only_its_own_line(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b'n|s\r\n1|"open\r\n2| "x"\r\n3|"a|b"\r\nn|s\r\n4| \\ \r\n')
-    layout = DelimitedFormat("n int, s string", "|", header=True)
+    layout = DelimitedFormat("n int, s string", separator="|", header=True)
     rows, refused = text_files.read_delimited_files(spark, str(tmp_path), layout)
     assert_rows(rows.drop("file_name"), (3, "a|b"), (4, " \\ "))
     assert_rows(refused.select("line_text"), '1|"open', '2| "x"', "n|s")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tableferry.jobs import sync
 from tableferry.jobs.assets import read_pending_trials
+from tableferry.operators.collection import for_each_frame
 from tableferry.plans.databases import sandbox
 from tableferry.session import unique_name
 from tableferry.sources.sql_dialects import dialect_for
@@ -114,6 +115,13 @@ def test_rows_that_a_repeated_task_doubled_are_loaded_anew(db, name, monkeypatch
     assert_rows(db.read(db.select(name)), 1, 2)
 
 
+def test_a_collection_becomes_a_table_per_frame(db, name):
+    for_each_frame({f"{name}{number}": frame("id int", number) for number in (1, 2)}, db.create)
+    db.append(frame("id int", 3), f"{name}2")
+    assert_rows(db.read(db.select(f"{name}1")), 1)
+    assert_rows(db.read(db.select(f"{name}2")), 2, 3)
+
+
 def test_an_existing_table_is_never_replaced(db, name):
     db.create(frame("id int", 1), name)
     with pytest.raises(AnalysisException):

@@ -7,6 +7,8 @@ import pytest
 
 from tableferry.cli import main
 from tableferry.jobs.replication import Replica
+from tableferry.plans.databases import sandbox
+from tableferry.session import unique_name
 from tableferry.sources.catalog import read_table
 from tableferry.sources.definitions import StoredCatalog
 from tableferry.sources.object_store import ObjectTable
@@ -58,6 +60,16 @@ def test_sync_commands(run, table, tmp_path):
     assert_rows(table("t").read(), (1, 0), (1, 1), (2, 2))
 
 
+def test_syncing_between_database_tables(spark, run):
+    database, master, replica = sandbox(spark), unique_name("master"), unique_name("replica")
+    database.create(frame("k int, v int", (1, 1), (2, 2)), master)
+    database.create(frame("k int, v int", (1, 0)), replica, "k")
+    sides = f"--source {master} --source-connection sandbox --target {replica}"
+    for command, kept in [("insert-missing", 0), ("upsert", 1)]:
+        run(f"{command} {sides} --target-connection sandbox --keys k --quarantine @q")
+        assert_rows(database.read(database.select(replica)), (1, kept), (2, 2))
+
+
 def test_replicating(run, table):
     task = "replicate --change-log %record_changes.parquet --keys record_id"
     task += " --target @r --quarantine @q --start-type"
@@ -103,9 +115,8 @@ def test_crawling_a_folder_and_undoing_it(spark, run, tmp_path):
     (tmp_path / "lake/db/t/dt=1/f.json").write_text('{"n": 1}')
     run("crawl --crawler c --folder @lake --catalog @catalog")
     run("back-up --catalog @catalog --database db --crawler c --backup @backup")
-    tables().selectExpr("1 AS version_id", "*").write.parquet(f"{tmp_path}/versions")
 
-    run("roll-back --catalog @catalog --versions @versions --database db --crawler c --cutoff 0")
+    run("roll-back --catalog @catalog --database db --crawler c --cutoff 0")
     assert tables().isEmpty()
     run("restore --catalog @catalog --database db --backup @backup")
     shown = tables().select("table_name", "partition_keys", "storage_descriptor.cols")
