@@ -43,7 +43,7 @@ class RetentionPolicy:
         if self.hours < 0:
             raise ValueError(f"the retention period can't be negative, got {self.hours}")
 
-    def judge(self, listing: DataFrame, success: str) -> DataFrame:
+    def assess(self, listing: DataFrame, success: str) -> DataFrame:
         """Each file's key, size and outcome: retained, excluded, failed or ``success``.
 
         This changes nothing, so it also serves as a dry run.
@@ -64,7 +64,7 @@ class RetentionPolicy:
 
 def purge_path(store: ObjectTable, path: str, policy: RetentionPolicy, manifests: str) -> DataFrame:
     """Purge the expired files at any depth under a path. Returns every file's outcome."""
-    outcomes = policy.judge(store.listing().where(is_under(F.col(KEY), path)), PURGED)
+    outcomes = policy.assess(store.listing().where(is_under(F.col(KEY), path)), PURGED)
     store.remove(_succeeded(outcomes))
     _write_manifests(outcomes, manifests)
     return outcomes
@@ -75,7 +75,7 @@ def transition_path(
 ) -> DataFrame:
     """Move the expired files under a path to a class. Returns every file's outcome."""
     files = store.listing().where(is_under(F.col(KEY), path))
-    outcomes = policy.sparing(storage_class).judge(files, MOVED)
+    outcomes = policy.sparing(storage_class).assess(files, MOVED)
     store.set_storage_class(_succeeded(outcomes), storage_class)
     _write_manifests(outcomes, manifests)
     return outcomes
@@ -101,7 +101,7 @@ def purge_tables(
     folders = partitions.select("folder")
     if partition_predicate is None:
         folders = folders.union(_table_folders(catalog, tables).select("folder"))
-    files = _files_in(folders, policy.judge(store.listing(), PURGED))
+    files = _files_in(folders, policy.assess(store.listing(), PURGED))
     outcomes = _each_file_once(files)
     emptied = lookup_table(files, "folder", partition_dropped=F.every(F.col("outcome") == PURGED))
     partitions, _ = run_together(
@@ -135,7 +135,7 @@ def transition_tables(
         owners = _table_folders(catalog, tables)
     else:
         owners = _partition_folders(catalog, tables, partition_predicate)
-    files = _files_in(owners, policy.sparing(storage_class).judge(store.listing(), MOVED))
+    files = _files_in(owners, policy.sparing(storage_class).assess(store.listing(), MOVED))
     outcomes = _each_file_once(files)
     store.set_storage_class(_succeeded(outcomes), storage_class)
     _write_manifests(outcomes, manifests)

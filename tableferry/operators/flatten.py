@@ -21,7 +21,7 @@ ROOT_NAME = "roottable"
 def unnest(frame: DataFrame, separator: str = "_") -> DataFrame:
     """Make each field inside a struct a column named by its path. Arrays and maps stay whole.
 
-    Raises if two names would collide, even if only by case, as Spark then can't tell them apart.
+    Raises if two names would collide, also if only by case where the session ignores case.
     """
 
     def flatten(name: str, value: Column, data_type: DataType) -> Iterator[tuple[str, Column]]:
@@ -32,7 +32,8 @@ def unnest(frame: DataFrame, separator: str = "_") -> DataFrame:
             yield name, value
 
     flat = [leaf for f in frame.schema for leaf in flatten(f.name, column(f.name), f.dataType)]
-    _refuse_collisions((name.lower() for name, _ in flat), "flattened names")
+    exact = frame.sparkSession.conf.get("spark.sql.caseSensitive").lower() == "true"
+    _refuse_collisions((name if exact else name.lower() for name, _ in flat), "flattened names")
     return frame.select(*(value.alias(name) for name, value in flat))
 
 

@@ -33,7 +33,7 @@ FILTER = Step("filter")
 OUTPUT_BATCH_ROWS = 1_000
 
 # What a predicate raises on a record that lacks a field or has it in another type.
-_CANNOT_JUDGE = (KeyError, TypeError, ValueError)
+_CANNOT_DECIDE = (KeyError, TypeError, ValueError)
 # What Arrow raises on a value that its type can't hold.
 _CANNOT_ENCODE = (pa.ArrowException, OverflowError, TypeError, ValueError)
 
@@ -64,7 +64,7 @@ def filter_records(
     """Keep the records for which a predicate holds, and those that are errors already.
 
     A record on which a Python predicate raises ``KeyError``, ``TypeError`` or ``ValueError`` can't
-    be judged and is dropped. On any other exception it stays, as an error.
+    be decided and is dropped. On any other exception it stays, as an error.
     """
     if isinstance(predicate, Column):
         return frame.where(error_of(frame).isNotNull() | predicate)
@@ -72,19 +72,19 @@ def filter_records(
     verdict_type = as_schema("keep boolean, message string")
     arrow_type = to_arrow_type(verdict_type)
 
-    def judge(record: Record) -> tuple[bool, str | None]:
+    def decide(record: Record) -> tuple[bool, str | None]:
         try:
             return bool(record.pop(ERROR, None) or predicate(record)), None
-        except _CANNOT_JUDGE:
+        except _CANNOT_DECIDE:
             return False, None
         except Exception as error:
             return True, _describe(error)
 
-    def judge_batch(records: pa.Array) -> pa.Array:
-        return pa.array(map(judge, codec.decode(records)), arrow_type)
+    def decide_batch(records: pa.Array) -> pa.Array:
+        return pa.array(map(decide, codec.decode(records)), arrow_type)
 
     # Only the verdicts come back from Python. The rows wait in the JVM, unchanged.
-    verdict = F.arrow_udf(judge_batch, verdict_type)(F.struct(*_wire_columns(frame.schema)))
+    verdict = F.arrow_udf(decide_batch, verdict_type)(F.struct(*_wire_columns(frame.schema)))
     kept = with_column_once(frame, "_verdict", verdict).where("_verdict.keep")
     return mark_errors(kept, step, F.col("_verdict.message"), kind="raised").drop("_verdict")
 

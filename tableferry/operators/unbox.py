@@ -53,8 +53,8 @@ def json_objects(frame: DataFrame, path: str, into: str | None = None) -> DataFr
 
 def _parse_objects(frame: DataFrame, path: str) -> DataFrame:
     # Spark's parser stops after the first value and ignores what follows. So the text is parsed
-    # as "[text, seal]", where the seal is its own hash and can't be part of it. The seal comes out
-    # as the second element only if the text is exactly one value.
+    # as "[text, seal]", where the seal is its own hash and so isn't part of it. The seal comes
+    # out as the second element only if the text is exactly one value.
     text = get_field(frame, path)
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))

@@ -69,7 +69,8 @@ class StoredTable:
     def copy_of(cls, spark: SparkSession, parquet_path: str, path: str) -> StoredTable:
         """A new table that starts with the rows of unpartitioned Parquet data.
 
-        Files are never changed, so the copy shares them with the original at no cost.
+        A table never changes files, so the copy shares them with the original at no cost. They must
+        stay as they are until the table's content has been replaced.
         """
         table = cls(spark, path)
         if table.exists:

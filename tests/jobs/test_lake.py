@@ -1,4 +1,4 @@
-"""Snapshots, retention and crawls, judged by what the catalog and the store hold afterwards."""
+"""Snapshots, retention and crawls, checked by what the catalog and the store hold afterwards."""
 
 from datetime import datetime, timedelta
 

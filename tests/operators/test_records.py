@@ -75,7 +75,7 @@ def test_functions_see_variants_and_maps_as_python_values():
     assert_rows(mapped.select(F.to_json("v"), "m"), ('[1,"x",2]', {"k": 2}), (None, None))
 
 
-def test_a_filter_drops_what_it_cannot_judge_and_keeps_other_failures():
+def test_a_filter_drops_what_it_cannot_decide_and_keeps_other_failures():
     documents = [{"n": 1}, {"n": 50}, {"n": 0}, {"n": "1"}, {"n": None}, {}]
     rows = frame("v string", *map(json.dumps, documents)).select(F.parse_json("v").alias("v"))
     kept = records.filter_records(rows, lambda record: 100 / record["v"]["n"] > 5)

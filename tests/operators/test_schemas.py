@@ -16,7 +16,7 @@ from tableferry.operators.sets import union_frames
 from tableferry.operators.unbox import json_objects, unbox_json
 from tableferry.sources.catalog import register_table
 from tests.brute_force import DOCUMENTS, nodes, type_of
-from tests.support import assert_rows, frame, physical_plan
+from tests.support import assert_rows, frame, physical_plan, settings
 
 VERY_DEEP = json.loads('{"a":[[' * 40 + '"]}"' + "]]}" * 40)
 
@@ -117,6 +117,16 @@ def test_an_inferred_schema_has_variants_only_where_types_vary():
     assert_rows(resolved, (None, [1, 2], 1, (1,)), (None, None, None, (None,)))
 
 
+def test_keys_that_differ_only_in_case_become_columns_of_their_own(spark):
+    document = {"n": 1, "N": "x", "l": [{"v": 1}, {"v": "2"}]}
+    with settings(spark, {"spark.sql.caseSensitive": "true"}):
+        typed = unbox_json(texts(document), "doc", profile.infer_schema(records(document), "doc"))
+        resolved = resolve_choice(typed.select("id", "doc.*"), default="cast:int")
+        tables = flatten.relationalize(resolved, "id")
+        assert_rows(tables["roottable"].select("n", "N"), (1, "x"))
+        assert_rows(tables["roottable_l"], (0, 0, 1), (0, 1, 2))
+
+
 def test_inference_refuses_more_fields_than_a_schema_should_have():
     with pytest.raises(ValueError, match="more than 3 fields"):
         profile.infer_schema(records(dict.fromkeys("abcd")), "doc", max_fields=3)
