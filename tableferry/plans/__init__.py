@@ -1,7 +1,7 @@
 """Ready-made runs over a folder of case, trial, device and lake tables.
 
-Each plan is a function of ``(spark, data_dir)`` that returns a frame. It reads the tables
-``<data_dir>/<name>.parquet`` and never changes them: whatever it writes goes to a new working
+Each plan is a function of ``(spark, data_dir)`` that returns a frame. It reads the tables that
+the module ``tables`` describes and never changes them: whatever it writes goes to a new working
 folder. The constant below a plan states its result in DuckDB's SQL, and the tests compare the two.
 """
 
@@ -14,7 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-_SUPPORT_MODULES = ("sql_fragments", "workbench")
+_SUPPORT_MODULES = ("sql_fragments", "tables", "workbench")
 
 
 def find_plans() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

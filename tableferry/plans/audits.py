@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tableferry.operators.joins import keep_matching
 from tableferry.plans.sql_fragments import BY_NIGHTLY
-from tableferry.plans.workbench import load
+from tableferry.plans.tables import load
 from tableferry.sources.definitions import CRAWLER_PARAM, PARTITION_KEY, TABLE_KEY, written_by
 
 

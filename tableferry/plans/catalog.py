@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.plans.sql_fragments import RECORD
-from tableferry.plans.workbench import RECORD_COLUMNS, Workbench
+from tableferry.plans.tables import RECORD_COLUMNS
+from tableferry.plans.workbench import Workbench
 from tableferry.sources.catalog import append_to_table, read_table, table_properties, write_table
 
 

@@ -12,7 +12,8 @@ from tableferry.operators.layout import spread
 from tableferry.operators.resolve import resolve_choice, resolve_values
 from tableferry.operators.unbox import json_objects
 from tableferry.plans.sql_fragments import DISTINCT_MESSAGES, MESSAGES, kind, number, text, whole
-from tableferry.plans.workbench import Workbench, load, valid_messages
+from tableferry.plans.tables import load, valid_messages
+from tableferry.plans.workbench import Workbench
 from tableferry.sources.catalog import register_table, table_schema
 from tableferry.sources.files import write_stacked
 
@@ -24,8 +25,8 @@ _LEVEL = "doc->'$.level'"
 
 def _fields(spark: SparkSession, data_dir: str, **paths: str) -> DataFrame:
     """Each valid message's id and some payload fields, still as variants."""
-    payload = F.col("payload")
-    chosen = {name: variants.member(payload, *path.split(".")) for name, path in paths.items()}
+    body = F.col("body")
+    chosen = {name: variants.member(body, *path.split(".")) for name, path in paths.items()}
     return valid_messages(spark, data_dir).withColumns(chosen).select("message_id", *chosen)
 
 
@@ -70,7 +71,7 @@ PROJECTED_FIELDS_SQL = f"""
 
 def resolve_make_struct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every ``level`` unconverted, in a column per type."""
-    messages = json_objects(spread(load(spark, data_dir, "device_messages")), "payload", "body")
+    messages = valid_messages(spark, data_dir)
     messages = messages.withColumn("level", variants.member(F.col("body"), "level"))
     resolved = resolve_choice(messages, [("level", "make_struct")])
     level, names = F.col("level"), resolved.schema["level"].dataType.names
@@ -108,7 +109,7 @@ DEVICE_HEALTH_SQL = f"""
 def resolve_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every payload path whose type varies, and cast each value there to a number."""
     messages = valid_messages(spark, data_dir)
-    return resolve_values(messages, "payload", default="cast:double", keep=["message_id"])
+    return resolve_values(messages, "body", default="cast:double", keep=["message_id"])
 
 
 RESOLVED_VALUES_SQL = f"""
@@ -126,7 +127,7 @@ RESOLVED_VALUES_SQL = f"""
 
 def profile_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every path in the payloads, at any depth, with the types seen there and how often."""
-    return profile.profile_schema(valid_messages(spark, data_dir), "payload")
+    return profile.profile_schema(valid_messages(spark, data_dir), "body")
 
 
 PAYLOAD_PROFILE_SQL = f"""

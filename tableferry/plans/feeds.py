@@ -17,7 +17,8 @@ from tableferry.plans.sql_fragments import (
     text,
     whole,
 )
-from tableferry.plans.workbench import RECORD_COLUMNS, Workbench, load
+from tableferry.plans.tables import RECORD_COLUMNS, load
+from tableferry.plans.workbench import Workbench
 from tableferry.sources.catalog import read_table
 
 

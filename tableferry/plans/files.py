@@ -23,7 +23,8 @@ from tableferry.plans.sql_fragments import (
     text,
     whole,
 )
-from tableferry.plans.workbench import RECORD_COLUMNS, Workbench
+from tableferry.plans.tables import RECORD_COLUMNS
+from tableferry.plans.workbench import Workbench
 from tableferry.session import run_together
 from tableferry.sources.checked_write import write_with_rejects
 from tableferry.sources.connections import Connection

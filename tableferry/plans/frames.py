@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tableferry.operators import fields, joins, sets
 from tableferry.operators.collection import flat_map_frames, map_frames, select_frame, stack_frames
 from tableferry.plans.sql_fragments import RECORD
-from tableferry.plans.workbench import RECORD_COLUMNS, Workbench, load
+from tableferry.plans.tables import RECORD_COLUMNS, load
+from tableferry.plans.workbench import Workbench
 from tableferry.sources.files import write_collection
 
 

@@ -11,7 +11,8 @@ from tableferry.functions.arrays import explode_indexed, named_struct, replace_e
 from tableferry.functions.times import utc_literal
 from tableferry.operators import fields, flatten, mapping
 from tableferry.operators.collection import stack_frames
-from tableferry.plans.workbench import Workbench, load
+from tableferry.plans.tables import load
+from tableferry.plans.workbench import Workbench
 from tableferry.session import materialize
 from tableferry.sources.files import write_collection, write_files
 

@@ -11,7 +11,8 @@ from tableferry.operators.errors import Step
 from tableferry.operators.layout import spread
 from tableferry.operators.unbox import unbox_json
 from tableferry.plans.sql_fragments import MESSAGES, number
-from tableferry.plans.workbench import RECORD_COLUMNS, Workbench, load
+from tableferry.plans.tables import RECORD_COLUMNS, load
+from tableferry.plans.workbench import Workbench
 from tableferry.session import small_frame
 from tableferry.sources.files import read_files
 

@@ -17,7 +17,7 @@ from tableferry.operators.errors import ERROR
 from tableferry.operators.layout import spread
 from tableferry.operators.records import Record
 from tableferry.plans.sql_fragments import MESSAGES, number
-from tableferry.plans.workbench import load, valid_messages
+from tableferry.plans.tables import load, valid_messages
 
 CHECKSUM_SCHEMA = (
     "object_key string, content_sha256 string, partition_index int, row_in_partition bigint"
@@ -59,7 +59,7 @@ def is_low_level(message: Record) -> bool:
 
 def filter_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the messages of low level by a Python predicate. A level of zero makes an error."""
-    level = variants.member(F.col("payload"), "level").alias("level")
+    level = variants.member(F.col("body"), "level").alias("level")
     messages = valid_messages(spark, data_dir).select("message_id", level)
     return records.filter_records(messages, is_low_level).select(
         "message_id",

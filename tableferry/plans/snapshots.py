@@ -10,7 +10,8 @@ from tableferry.operators import envelopes
 from tableferry.operators.collection import stack_frames
 from tableferry.operators.keyed import versions_as_of
 from tableferry.plans.sql_fragments import BY_NIGHTLY
-from tableferry.plans.workbench import Workbench, load
+from tableferry.plans.tables import load
+from tableferry.plans.workbench import Workbench
 from tableferry.sources.definitions import CRAWLER_PARAM, TABLE_KEY, StoredCatalog
 from tableferry.sources.files import write_files
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tableferry.plans.workbench import RECORD_COLUMNS
+from tableferry.plans.tables import RECORD_COLUMNS
 
 RECORD = ", ".join(RECORD_COLUMNS)
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tableferry.jobs.replication import LAST_SEQ, Replica
 from tableferry.operators.collection import stack_frames
 from tableferry.plans.sql_fragments import MESSAGES, RECORD, text
-from tableferry.plans.workbench import RECORD_COLUMNS, Workbench
+from tableferry.plans.tables import RECORD_COLUMNS, SCHEMAS
+from tableferry.plans.workbench import Workbench
 from tableferry.sources import catalog
 from tableferry.sources.connections import Connection
 from tableferry.sources.stored_table import BatchId
@@ -37,7 +38,7 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     bench = Workbench(spark, data_dir, "ingest")
     # As a glob, the path may name a single file as well as a folder.
     broker_dump = Connection("parquet", {"path": f"{data_dir}/{{device_messages.parquet}}"})
-    schema = bench.load("device_messages").schema
+    schema = SCHEMAS["device_messages"]
     stream = broker_dump.read_stream(spark, schema, maxBytesPerTrigger=MAX_BATCH_BYTES)
     landed = jobs.ingest_json(
         stream,

@@ -12,7 +12,7 @@ from tableferry.operators import unbox
 from tableferry.operators.errors import ERROR
 from tableferry.operators.layout import spread
 from tableferry.plans.sql_fragments import MESSAGES, PARTNER_FIELDS, text, whole
-from tableferry.plans.workbench import load
+from tableferry.plans.tables import load
 
 PAYLOAD_SCHEMA = (
     "kind string, uptime bigint, device struct<model: string, os: struct<name: string>>,"

@@ -4,40 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tableferry.operators.layout import spread
-from tableferry.operators.unbox import json_objects
+from tableferry.plans.tables import SCHEMAS, load, table_path
 from tableferry.session import new_workspace, unique_name
 from tableferry.sources.catalog import create_database
 from tableferry.sources.definitions import StoredCatalog
 from tableferry.sources.object_store import ObjectTable
 from tableferry.sources.stored_table import StoredTable
 
-RECORD_COLUMNS = [
-    "record_id",
-    "created_at",
-    "updated_at",
-    "org_id",
-    "case_status",
-    "risk_score",
-    "amount",
-    "note",
-]
-
-
-def table_path(data_dir: str, name: str) -> str:
-    """Where an input table lies, as a file or as a folder."""
-    return f"{data_dir}/{name}.parquet"
-
-
-def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table."""
-    return spark.read.parquet(table_path(data_dir, name))
-
-
-def valid_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The device messages whose payload is a JSON object, with ``payload`` as a variant."""
-    return json_objects(spread(load(spark, data_dir, "device_messages")), "payload")
-
 
 class Workbench:
     """One run's view of the inputs, with working copies of those that it changes."""
@@ -60,7 +33,8 @@ class Workbench:
 
     def copy_of(self, name: str) -> StoredTable:
         """A working copy of an input table."""
-        return StoredTable.copy_of(self.spark, table_path(self.data_dir, name), self.folder(name))
+        original = table_path(self.data_dir, name)
+        return StoredTable.copy_of(self.spark, original, self.folder(name), SCHEMAS[name])
 
     def store(self) -> ObjectTable:
         """A working copy of the object store."""

@@ -51,12 +51,9 @@ class StoredCatalog:
 
     @classmethod
     def copy_of(cls, spark: SparkSession, tables: str, partitions: str, path: str) -> StoredCatalog:
-        """A working copy of definitions that were exported as Parquet."""
-        run_together(
-            spark,
-            partial(StoredTable.copy_of, spark, tables, f"{path}/tables"),
-            partial(StoredTable.copy_of, spark, partitions, f"{path}/partitions"),
-        )
+        """A working copy of definitions that were exported as Parquet in the schemas above."""
+        StoredTable.copy_of(spark, tables, f"{path}/tables", TABLE_SCHEMA)
+        StoredTable.copy_of(spark, partitions, f"{path}/partitions", PARTITION_SCHEMA)
         return cls(spark, path)
 
     def tables(self) -> DataFrame:

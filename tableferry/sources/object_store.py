@@ -18,6 +18,7 @@ LISTING_SCHEMA = (
     "object_key string, size_bytes bigint, modified_at timestamp_ntz, storage_class string,"
     " legal_hold boolean"
 )
+OBJECT_SCHEMA = f"{LISTING_SCHEMA}, {CONTENT} binary"
 
 
 class ObjectStore(Protocol):
@@ -55,8 +56,8 @@ class ObjectTable:
 
     @classmethod
     def copy_of(cls, spark: SparkSession, parquet_path: str, path: str) -> ObjectTable:
-        """A working copy of Parquet data that has the listing's columns and ``content_bytes``."""
-        StoredTable.copy_of(spark, parquet_path, f"{path}/contents")
+        """A working copy of Parquet data that has the columns of ``OBJECT_SCHEMA``."""
+        StoredTable.copy_of(spark, parquet_path, f"{path}/contents", OBJECT_SCHEMA)
         return cls(spark, path)
 
     def listing(self) -> DataFrame:
@@ -117,4 +118,4 @@ class ObjectTable:
         return self._stored().select(*identity, CONTENT).join(self._listing.read(), identity)
 
     def _stored(self) -> DataFrame:
-        return self._contents.read(f"{LISTING_SCHEMA}, {CONTENT} binary")
+        return self._contents.read(OBJECT_SCHEMA)

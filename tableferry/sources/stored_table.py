@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from tableferry.functions.paths import columns
 from tableferry.functions.types import as_schema
 from tableferry.session import small_frame, unique_name
-from tableferry.sources.files import group_for_writing
+from tableferry.sources.files import group_for_writing, read_files
 from tableferry.sources.filesystem import Folder
 
 MERGE_BATCHES_AT = 256
@@ -66,7 +66,9 @@ class StoredTable:
         self.version = self._load(latest) if latest else Version(partition_by=tuple(partition_by))
 
     @classmethod
-    def copy_of(cls, spark: SparkSession, parquet_path: str, path: str) -> StoredTable:
+    def copy_of(
+        cls, spark: SparkSession, original: str, path: str, schema: StructType | str | None = None
+    ) -> StoredTable:
         """A new table that starts with the rows of unpartitioned Parquet data.
 
         A table never changes files, so the copy shares them with the original at no cost. They must
@@ -75,7 +77,8 @@ class StoredTable:
         table = cls(spark, path)
         if table.exists:
             raise FileExistsError(f"there is a table at {path} already")
-        table.commit([Folder(spark, parquet_path).path], spark.read.parquet(parquet_path).schema)
+        rows = read_files(spark, original, "parquet", schema)
+        table.commit([Folder(spark, original).path], rows.schema)
         return table
 
     @property

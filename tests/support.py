@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tableferry.session import small_frame, unique_name
-from tableferry.sources.object_store import LISTING_SCHEMA, ObjectTable
+from tableferry.sources.object_store import OBJECT_SCHEMA, ObjectTable
 
 
 def frame(schema, *rows):
@@ -28,7 +28,7 @@ def object_table(folder, objects):
         state = details.get("storage_class"), details.get("legal_hold")
         rows.append((key, len(content or b""), modified_at, *state, content))
     path = f"{folder}/{unique_name('store')}"
-    frame(f"{LISTING_SCHEMA}, content_bytes binary", *rows).write.parquet(f"{path}/export")
+    frame(OBJECT_SCHEMA, *rows).write.parquet(f"{path}/export")
     return ObjectTable.copy_of(SparkSession.active(), f"{path}/export", path)
 
 

@@ -20,6 +20,7 @@ from tableferry.plans import (
     snapshots,
     streams,
     sync,
+    tables,
     unbox,
 )
 from tests.support import assert_matches_sql
@@ -122,6 +123,12 @@ PLANS_WITH_SQL = {
 }
 
 
+@pytest.mark.parametrize("name", tables.SCHEMAS)
+def test_declared_schema_is_that_of_the_files(spark, data_dir, name):
+    in_files = spark.read.parquet(tables.table_path(data_dir, name)).schema
+    assert tables.load(spark, data_dir, name).schema == in_files
+
+
 @pytest.mark.parametrize("plan", PLANS_WITH_SQL)
 def test_plan_matches_sql(spark, any_tables, plan):
     if plan is assets.asset_copy_to_folder and "hostile" in any_tables:

@@ -6,7 +6,7 @@ import math
 from collections import Counter, defaultdict
 
 from tableferry.plans import choices, files, quality, records, streams, unbox
-from tableferry.plans.workbench import RECORD_COLUMNS, load
+from tableferry.plans.tables import RECORD_COLUMNS, load
 from tests.brute_force import sensor_frame, strict_object, type_of
 from tests.support import assert_same
 
