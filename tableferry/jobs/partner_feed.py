@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tableferry.functions.delimited import CLOCK_PATTERN, DATE_PATTERN, DelimitedFormat
 from tableferry.functions.types import as_schema
-from tableferry.jobs.sync import ACTION, upsert_rows
+from tableferry.jobs.sync import ACTION, upsert_rows, with_retained
 from tableferry.operators.keyed import latest_per_key
+from tableferry.operators.skew import isolate_changes
 from tableferry.session import run_together
 from tableferry.sources.stored_table import StoredTable, require_apart
 from tableferry.sources.text_files import parse_delimited_lines
@@ -42,9 +43,10 @@ def merge_feed(
     require_apart(target, quarantine)
     accepted, refused = parse_delimited_lines(lines, layout)
     fields = as_schema(layout.schema).names
-    candidates = accepted.select(*fields, "received_at", F.col("line_id").alias(SOURCE_LINE))
-    latest = latest_per_key(candidates, key, "received_at", SOURCE_LINE).drop("received_at")
-    merged = upsert_rows(target.read(), latest, key, audit_columns=[SOURCE_LINE])
+    updates = accepted.select(*fields, "received_at", F.col("line_id").alias(SOURCE_LINE))
+    candidates, bystanders, updates = isolate_changes(target.read(), updates, key)
+    latest = latest_per_key(updates, key, "received_at", SOURCE_LINE).drop("received_at")
+    merged = with_retained(upsert_rows(candidates, latest, key, [SOURCE_LINE]), bystanders)
     stored, _ = run_together(
         target.spark,
         lambda: target.replace(merged, audit_columns=[SOURCE_LINE, ACTION]),

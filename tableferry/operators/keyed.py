@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.paths import as_list, column, columns
+from tableferry.operators.skew import narrow_to_keys
 
 
 def has_key(keys: str | Iterable[str]) -> Column:
@@ -58,7 +59,7 @@ def split_unique(frame: DataFrame, keys: str | Iterable[str]) -> tuple[DataFrame
     unique = counted.where("_n = 1").select(*columns(keys), "_row.*")
 
     repeated_keys = lookup_table(frame, keys, _n=F.count("*")).where("_n > 1")
-    repeated = frame.join(repeated_keys, keys, "left_semi")
+    repeated = narrow_to_keys(frame, repeated_keys, keys).join(repeated_keys, keys, "left_semi")
     rejected = frame.where(~has_key(keys)).withColumn("reject_reason", F.lit("null_key"))
     rejected = rejected.unionByName(repeated.withColumn("reject_reason", F.lit("repeated_key")))
     return unique.select(*columns(frame.columns)), rejected

@@ -21,6 +21,7 @@ HOT_KEYS_PER_SIDE = 32
 MAX_SLICES = 4_096
 FILTER_WORDS = 2**20
 MAX_ISOLATED_CHANGES = 16 * FILTER_WORDS
+MAX_ISOLATED_SHARE = 0.125
 
 Slices = dict[int, tuple[int, int]]
 
@@ -70,9 +71,9 @@ def isolate_changes(table: DataFrame, changes: DataFrame, keys: str | Iterable[s
     """Split a large table that gets few changes, so that most of it can bypass the join.
 
     This reads the table twice in place of shuffling it. It uses the filter of ``narrow_to_keys``,
-    so it is done only if the changes are few enough to leave most bits of that unset.
+    so it is done only if the changes leave most of its bits, and most of the table, untouched.
     """
-    if layout.is_small(table) or changes.count() > MAX_ISOLATED_CHANGES:
+    if layout.is_small(table) or not _are_few(changes, table):
         return Isolated(table, table.where(F.lit(False)), changes)
     # The filter and the join must see the same changes, even if their source is live.
     changes = materialize(changes, "changes")
@@ -81,11 +82,16 @@ def isolate_changes(table: DataFrame, changes: DataFrame, keys: str | Iterable[s
     return Isolated(near, far, changes)
 
 
+def _are_few(changes: DataFrame, table: DataFrame) -> bool:
+    count = changes.count()
+    return count <= MAX_ISOLATED_CHANGES and count <= table.count() * MAX_ISOLATED_SHARE
+
+
 def _key_filter(frame: DataFrame, other: DataFrame, keys: list[str]) -> tuple[DataFrame, Column]:
     """The bits that the other's keys set, and the join condition that a row's own bit is set."""
     key_hash = _key_hash(frame, other, keys)
-    word = F.pmod(F.shiftright(key_hash, 6), FILTER_WORDS)
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(key_hash, 64).cast("int"))
+    word = F.shiftright(key_hash, 6).bitwiseAND(FILTER_WORDS - 1)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), key_hash.bitwiseAND(63).cast("int"))
     words = other.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     return F.broadcast(words), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
 

@@ -72,6 +72,7 @@ class ObjectTable:
 
     def with_size(self, frame: DataFrame, key: str, name: str) -> DataFrame:
         sizes = self.listing().select(F.col(KEY).alias("_key"), F.col("size_bytes").alias(name))
+        sizes = narrow_to_keys(sizes, frame.select(column(key).alias("_key")), "_key")
         return frame.join(sizes, column(key) == F.col("_key"), "left").drop("_key")
 
     def copy_from(self, source: ObjectStore, keys: DataFrame, key_prefix: str) -> None:

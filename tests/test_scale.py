@@ -89,8 +89,7 @@ def test_a_hot_key_is_reduced_before_the_shuffle(hot):
         assert "partial_" in plan and "Window" not in plan and plan.count("Exchange") == 1
 
 
-def test_an_upsert_of_many_rows_shuffles_each_side_once(hot, cool, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_ISOLATED_CHANGES", 1_000)
+def test_an_upsert_shuffles_each_side_once(hot, cool):
     merged = sync.upsert_rows(cool, keyed.split_unique(hot.drop("v"), "k")[0], "k")
     assert physical_plan(merged).count("Exchange") == 2
 
@@ -103,6 +102,18 @@ def test_few_changes_leave_almost_all_of_a_table_out_of_the_join(spark, cool):
     assert "SortMergeJoin" not in physical_plan(isolated.bystanders)
 
 
+def test_many_changes_are_joined_to_the_whole_table(hot, cool):
+    isolated = skew.isolate_changes(cool, hot, "k")
+    assert isolated.candidates is cool and isolated.changes is hot
+    assert isolated.bystanders.isEmpty()
+
+
+def test_repeated_keys_are_counted_once_for_both_the_filter_and_the_join(hot):
+    _, rejected = keyed.split_unique(hot, "k")
+    rejected.collect()
+    assert "ReusedExchange" in physical_plan(rejected)
+
+
 def test_the_envelopes_of_a_large_parent_are_made_by_many_tasks(hot):
     for nest in (envelopes.nest_bounded, envelopes.nest_ordered):
         nested_rows = nest(hot, "k", "v", F.col("v"), "m").withColumn(
@@ -138,7 +149,8 @@ def test_narrowing_keeps_every_match_and_shuffles_nothing_of_the_large_side(spar
         "stream_replicate_changes",
     ],
 )
-def test_the_plans_for_large_data_give_the_same_rows(spark, data_root, name):
+def test_the_plans_for_large_data_give_the_same_rows(spark, data_root, monkeypatch, name):
+    monkeypatch.setattr(skew, "MAX_ISOLATED_SHARE", 100)
     plan, data_dir = find_plans()[name], f"{data_root}/sf0.001"
     assert_matches_sql(plan(spark, data_dir), PLANS_WITH_SQL[plan], data_dir)
 
