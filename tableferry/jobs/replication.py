@@ -80,7 +80,7 @@ class Replica:
         if load is not None:
             rows = _tracked(load)
         else:
-            rows = self._settled() if self.table.exists else changes.limit(0)
+            rows = self._settled() if self.table.exists else changes.where(F.lit(False))
         self.table.replace(self._merge(rows, changes), {**(state or {}), _PENDING: 0})
 
     def apply_batch(self, changes: DataFrame, batch: BatchId) -> None:
@@ -172,7 +172,7 @@ def run_task(
     if captured_before is not None:
         due = due.where(captured < utc_literal(captured_before))
     # The last moment seen is read again next time, since more may yet be captured within it.
-    if last_seen := due.agg(F.max(captured)).first()[0]:
+    if last_seen := due.agg(F.max(captured).cast("timestamp_ntz")).first()[0]:
         progress["resume_at"] = last_seen.isoformat()
 
     changes, rejected = target.screen(due)

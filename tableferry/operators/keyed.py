@@ -38,7 +38,7 @@ def lookup_table(frame: DataFrame, keys: str | Iterable[str], /, **values: Colum
     if not values:
         return rows.select(key).distinct().select("_key.*")
     aggregates = [value.alias(name) for name, value in values.items()]
-    return rows.groupBy(key).agg(*aggregates).select("_key.*", *values)
+    return rows.groupBy(key).agg(*aggregates).select("_key.*", *columns(values))
 
 
 def latest_per_key(frame: DataFrame, keys: str | Iterable[str], *order: Column | str) -> DataFrame:

@@ -45,7 +45,8 @@ def apply_mapping(
     target, target type)``. Sources and targets are paths, and targets with a common parent form a
     struct. The source type picks the branch of a choice; in JSON, ``double`` picks any number. A
     source that crosses an array gives an array, with the types applying to its elements. A missing
-    source or a failed cast gives null. Keys of maps and variants are data and always match exactly.
+    source or a value that fails its cast gives null; types that can never be cast are an error.
+    Keys of maps and variants are data and always match exactly.
     """
     row = F.struct(*columns(frame.columns))
     targets = []

@@ -220,7 +220,13 @@ class _RecordMapper:
 
 
 def _map_batches(frame: DataFrame, function: Callable, outputs: StructType) -> DataFrame:
-    mapped = frame.select(*_wire_columns(frame.schema)).mapInArrow(function, _wire_schema(outputs))
+    # mapInArrow reads column names as paths, so the columns cross under their positions.
+    names = frame.columns
+    numbered = frame.select(*_wire_columns(frame.schema)).toDF(*map(str, range(len(names))))
+    mapped = numbered.mapInArrow(
+        lambda batches: function(batch.rename_columns(names) for batch in batches),
+        _wire_schema(outputs),
+    )
     parsed = {name: F.parse_json(column(name)) for name in _variant_names(outputs)}
     return mapped.withColumns(parsed)
 

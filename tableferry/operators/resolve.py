@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, VariantType
 
 from tableferry.functions import choices
-from tableferry.functions.paths import FieldPath, format_path, parse_path
+from tableferry.functions.paths import FieldPath, columns, format_path, parse_path
 from tableferry.functions.types import as_type
 from tableferry.operators.fields import element_type, leaves, type_at, update_fields
 from tableferry.operators.profile import nested_fields
@@ -91,7 +91,7 @@ def resolve_values(
             *(F.when(path == p, _resolver(action)(value, VariantType())) for p, action in specs)
         )
     source_type = F.col("field_type").alias("source_type")
-    return values.select(*keep, path, source_type, resolved.alias("resolved"))
+    return values.select(*columns(keep), path, source_type, resolved.alias("resolved"))
 
 
 def choice_paths(frame: DataFrame) -> list[FieldPath]:

@@ -50,8 +50,8 @@ def difference(
 ) -> DataFrame:
     """The distinct rows that only one of two frames has, with that frame's name as ``only_in``.
 
-    Columns match by name and nulls are equal. One aggregate serves both directions, where two
-    ``subtract`` calls would scan and shuffle each frame twice.
+    Columns match by name, nulls are equal, and variants must be resolved first. One aggregate
+    serves both directions, where two ``subtract`` calls would scan and shuffle each frame twice.
     """
     sides = left.withColumn("_side", F.lit(0)).unionByName(right.withColumn("_side", F.lit(1)))
     shared = columns(left.columns)

@@ -19,7 +19,7 @@ from pyspark.sql.types import (
 
 from tableferry.functions.choices import cast_any, is_choice
 from tableferry.functions.paths import column
-from tableferry.functions.types import as_schema, cast_text, comparable
+from tableferry.functions.types import as_schema, as_type, cast_text, comparable
 
 
 def write_with_rejects(
@@ -31,7 +31,7 @@ def write_with_rejects(
     cast to the target's type unchanged. Refused rows stay as they came, with ``error_column``
     naming the target's first column that they don't fit.
     """
-    target = as_schema(target)
+    target = StructType([_as_declared(field) for field in as_schema(target)])
     types = {field.name: field.dataType for field in frame.schema}
     unmatched = sorted(set(types) ^ set(target.names))
     if unmatched:
@@ -44,6 +44,14 @@ def write_with_rejects(
     return {f"{name}_errors": checked.where(F.col("error_column").isNotNull())}
 
 
+def _as_declared(field: StructField) -> StructField:
+    """A catalog table shows its ``varchar`` columns as strings, with the real type in metadata."""
+    declared = field.metadata.get("__CHAR_VARCHAR_TYPE_STRING")
+    if declared and isinstance(field.dataType, StringType):
+        return StructField(field.name, as_type(declared), field.nullable)
+    return field
+
+
 def _stored(value: Column, source: DataType, target: DataType) -> Column:
     if isinstance(target, CharType | VarcharType):
         target = StringType()

@@ -9,9 +9,9 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NullType, StructType
 
-from tableferry.functions.paths import as_list, column
+from tableferry.functions.paths import as_list, column, columns
 from tableferry.operators.collection import for_each_frame
 from tableferry.operators.layout import resize
 
@@ -46,7 +46,11 @@ def read_files(
     options: Mapping[str, str] | None = None,
     predicate: str | None = None,
 ) -> DataFrame:
-    """Read files or folders. With a schema none is inferred; a predicate prunes partitions."""
+    """Read files or folders. With a schema none is inferred; a predicate prunes partitions.
+
+    CSV values may hold line breaks, so a CSV file is read by one task. For very large files without
+    such values, set the option ``multiLine`` to false.
+    """
     options = _READ_OPTIONS.get(file_format, {}) | dict(options or {})
     frame = spark.read.load(as_list(paths), file_format, schema, **options)
     return frame.where(predicate) if predicate else frame
@@ -62,6 +66,8 @@ def write_files(
 ) -> None:
     """Write a new folder, or add files to one."""
     options = _WRITE_OPTIONS.get(file_format, {}) | dict(options or {})
+    if file_format == "csv":
+        frame = _fit_for_csv(frame, options, partition_by)
     mode = "append" if append else "errorifexists"
     writer = group_for_writing(frame, partition_by).write
     writer.save(path, file_format, mode, list(partition_by), **options)
@@ -113,9 +119,22 @@ def group_for_writing(frame: DataFrame, partition_by: Sequence[str]) -> DataFram
 
     Rebalancing splits a folder that is too large for one task, which a repartition wouldn't.
     """
-    return frame.hint("rebalance", *partition_by) if partition_by else frame
+    return frame.hint("rebalance", *columns(partition_by)) if partition_by else frame
 
 
 def table_options(file_format: str) -> dict[str, str]:
     """One set of options for reading and writing without loss, as a catalog table needs."""
     return _WRITE_OPTIONS.get(file_format, {}) | _READ_OPTIONS.get(file_format, {})
+
+
+def _fit_for_csv(
+    frame: DataFrame, options: Mapping[str, str], partition_by: Sequence[str]
+) -> DataFrame:
+    """Give columns of nulls a type, and refuse a row that would be a blank line and so be lost."""
+    untyped = [field.name for field in frame.schema if isinstance(field.dataType, NullType)]
+    frame = frame.withColumns({name: column(name).cast("string") for name in untyped})
+    written = [name for name in frame.columns if name not in partition_by]
+    if len(written) > 1 or options.get("nullValue"):
+        return frame
+    refusal = F.raise_error("a null in the only column of a CSV file needs the option nullValue")
+    return frame.withColumns({name: F.coalesce(column(name), refusal) for name in written})

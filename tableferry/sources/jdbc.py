@@ -8,12 +8,14 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import closing, contextmanager
+from contextlib import ExitStack, closing, contextmanager
 from datetime import date, timedelta
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tableferry.functions.paths import as_list
 from tableferry.functions.times import day_bounds
@@ -180,24 +182,24 @@ class Database:
             self.execute(f"DROP TABLE {self.dialect.table(staging)}")
 
     def _load(self, frame: DataFrame, table: str) -> None:
-        """Create and fill a table with each row exactly once.
+        """Create a table and fill it with each row exactly once, or leave no table behind.
 
         A task that commits and is then lost runs again and doubles its rows. That shows in the row
         count, and the table, which this call made, is then dropped and loaded anew.
         """
         name = self.dialect.table(table)
         options = {"numPartitions": str(DEFAULT_WRITERS)} | self._options
+        fill = partial(frame.write.jdbc, self._url, name, "append", options)
         for _ in range(LOAD_ATTEMPTS):
-            expected, _ = run_together(
-                self.spark,
-                frame.count,
-                lambda: frame.write.jdbc(self._url, name, "errorifexists", options),
-            )
-            (loaded,) = self.read(f"SELECT COUNT(*) AS row_count FROM {name}").first()
-            if loaded == expected:
-                return
-            log.warning("%s got %d rows instead of %d; loading it again", table, loaded, expected)
-            self.execute(f"DROP TABLE {name}")
+            frame.where(F.lit(False)).write.jdbc(self._url, name, "errorifexists", options)
+            with ExitStack() as undo:
+                undo.callback(self.execute, f"DROP TABLE {name}")
+                expected, _ = run_together(self.spark, frame.count, fill)
+                (loaded,) = self.read(f"SELECT COUNT(*) AS row_count FROM {name}").first()
+                if loaded == expected:
+                    undo.pop_all()
+                    return
+            log.warning("%s got %d rows instead of %d", table, loaded, expected)
         raise RuntimeError(f"{table} could not be loaded with exactly {expected} rows")
 
 

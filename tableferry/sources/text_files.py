@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from tableferry.functions import variants
 from tableferry.functions.delimited import DelimitedFormat
 from tableferry.functions.object_keys import is_under, is_visible
-from tableferry.functions.paths import as_list
+from tableferry.functions.paths import as_list, columns
 from tableferry.functions.types import as_schema
 from tableferry.operators.errors import ERROR, Step
 from tableferry.operators.layout import spread
@@ -101,9 +101,10 @@ def parse_delimited_lines(lines: DataFrame, layout: DelimitedFormat) -> tuple[Da
         lines = lines.where(F.col("line_no") != 1)
     parsed = unbox_csv(lines, "line_text", layout, into="_fields", step=READ)
     error = F.col(ERROR)
-    accepted = parsed.where(error.isNull()).select(*lines.drop("line_text").columns, "_fields.*")
+    accepted = parsed.where(error.isNull()).select("*", "_fields.*")
     reason = error["error_message"].alias("reason")
-    return accepted, parsed.where(error.isNotNull()).select(*lines.columns, reason)
+    refused = parsed.where(error.isNotNull()).select(*columns(lines.columns), reason)
+    return accepted.drop("line_text", "_fields", ERROR), refused
 
 
 def _with_file_name(text: DataFrame) -> DataFrame:

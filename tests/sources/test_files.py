@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from tableferry.functions.delimited import DelimitedFormat
@@ -45,6 +45,17 @@ def test_times_and_decimals_read_back_exactly(spark, tmp_path, file_format):
     assert_rows(files.read_files(spark, f"{tmp_path}/out", file_format, schema), *rows.collect())
 
 
+def test_csv_takes_untyped_nulls_and_never_loses_a_row_as_a_blank_line(spark, tmp_path):
+    files.write_files(spark.range(1).withColumn("void", F.lit(None)), f"{tmp_path}/void", "csv")
+    assert_rows(files.read_files(spark, f"{tmp_path}/void", "csv"), ("0", None))
+
+    texts = frame("text string", "", " ", None)
+    with pytest.raises(PySparkException, match="nullValue"):
+        files.write_files(texts, f"{tmp_path}/blank", "csv")
+    stored = files.write_collection({"texts": texts}, str(tmp_path), "csv", {"nullValue": "NULL"})
+    assert_rows(stored["texts"], "", " ", None)
+
+
 def test_an_existing_folder_is_never_overwritten(spark, tmp_path):
     files.write_files(spark.range(1), f"{tmp_path}/out", "json")
     with pytest.raises(AnalysisException):

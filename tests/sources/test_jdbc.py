@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -106,13 +106,21 @@ def test_rows_that_a_repeated_task_doubled_are_loaded_anew(db, name, monkeypatch
 
     def write_twice_at_first(writer, url, target, mode, options):
         write(writer, url, target, mode, options)
-        calls.append(target)
-        if len(calls) == 1:
-            write(writer, url, target, "append", options)
+        calls.append(mode)
+        if mode == "append" and calls.count(mode) == 1:
+            write(writer, url, target, mode, options)
 
     monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_at_first)
     db.create(frame("id int", 1, 2), name)
     assert_rows(db.read(db.select(name)), 1, 2)
+    assert calls.count("append") == 2
+
+
+def test_a_failed_load_leaves_no_table_in_the_way_of_the_next(spark, db, name):
+    with pytest.raises(PySparkException):
+        db.create(spark.range(8).selectExpr("if(id = 7, raise_error('lost'), id) AS id"), name)
+    db.create(frame("id int", 1), name)
+    assert_rows(db.read(db.select(name)), 1)
 
 
 def test_a_collection_becomes_a_table_per_frame(db, name):
