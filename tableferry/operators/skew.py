@@ -15,10 +15,15 @@ from tableferry.functions.paths import as_list, column, columns
 from tableferry.operators import layout
 from tableferry.session import materialize
 
+# Bounds on how finely hot keys are cut. They affect only where rows are joined.
 MIN_PAIRS_PER_TASK = 10_000
 MAX_PAIRS_PER_TASK = 20_000_000
 HOT_KEYS_PER_SIDE = 32
 MAX_SLICES = 4_096
+SAMPLE_BYTES = 256 * 2**20
+MIN_SAMPLE_FRACTION = 1e-5
+
+# The key filter has 64 bits per word, so the most changes that are isolated set under a quarter.
 FILTER_WORDS = 2**20
 MAX_ISOLATED_CHANGES = 16 * FILTER_WORDS
 MAX_ISOLATED_SHARE = 0.125
@@ -40,7 +45,7 @@ def salt_hot_keys(
     """The sides and keys of an inner join with the same result, in which no key floods a task.
 
     Spark's own skew handling goes by a partition's input size, so it misses a key that is merely
-    frequent on both sides and makes a vast number of pairs. One pass over the keys finds the keys
+    frequent on both sides and makes a vast number of pairs. A sample of the keys shows those
     with more pairs than a task's fair share. Their rows are cut into slices on either side, and
     each two slices meet in a task of their own. The counts are estimates, which decide where rows
     meet and never whether they do.
@@ -104,17 +109,11 @@ def _key_hash(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
 
 def _plan_slices(hashes: DataFrame, pairs_per_task: int | None) -> Slices:
     """For each key hash that makes too many pairs, the number of left and of right slices."""
-    frequent = F.expr(f"approx_top_k(key, {HOT_KEYS_PER_SIDE})")
-    sides = hashes.groupBy("side").agg(F.count("*").alias("total"), frequent).collect()
-    rows = defaultdict(lambda: [1, 1])
-    for side, _, found in sides:
-        for key, count in found:
-            rows[key][side] = count
+    total, rows = _frequent_keys(hashes)
     if pairs_per_task is None:
         tasks = int(hashes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         # Slices are a fraction of a task's share, since several may land in the same task.
-        share = sum(side.total for side in sides) // (4 * tasks)
-        pairs_per_task = min(max(share, MIN_PAIRS_PER_TASK), MAX_PAIRS_PER_TASK)
+        pairs_per_task = min(max(total / (4 * tasks), MIN_PAIRS_PER_TASK), MAX_PAIRS_PER_TASK)
 
     slices = {}
     for key, (on_left, on_right) in rows.items():
@@ -126,6 +125,19 @@ def _plan_slices(hashes: DataFrame, pairs_per_task: int | None) -> Slices:
     return slices
 
 
+def _frequent_keys(hashes: DataFrame) -> tuple[float, dict[int, list[float]]]:
+    """Estimates of all rows, and of the left and right rows of either side's most frequent keys."""
+    fraction = SAMPLE_BYTES / max(layout.estimated_bytes(hashes), 1)
+    fraction = min(max(fraction, MIN_SAMPLE_FRACTION), 1.0)
+    frequent = F.expr(f"approx_top_k(key, {HOT_KEYS_PER_SIDE})")
+    sides = hashes.sample(fraction, 0).groupBy("side").agg(F.count("*"), frequent).collect()
+    rows = defaultdict(lambda: [1, 1])
+    for side, _, found in sides:
+        for key, count in found:
+            rows[key][side] = count / fraction
+    return sum(count for _, count, _ in sides) / fraction, rows
+
+
 def _slice_count(key_hash: Column, slices: Slices, side: int) -> Column:
     return F.coalesce(*(F.when(key_hash == key, n[side]) for key, n in slices.items()), F.lit(1))
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tableferry.jobs.replication import LAST_SEQ, Replica
 from tableferry.operators.collection import stack_frames
+from tableferry.operators.layout import partitions_for_size
 from tableferry.plans.sql_fragments import MESSAGES, RECORD, text
 from tableferry.plans.tables import RECORD_COLUMNS, SCHEMAS
 from tableferry.plans.workbench import Workbench
@@ -20,7 +21,7 @@ from tableferry.streaming import jobs
 from tableferry.streaming.batches import METRICS_SCHEMA, StreamOptions, run_batches
 from tableferry.streaming.sources import replay, stream_table
 
-BATCHES = 3
+MIN_BATCHES = 3
 MAX_BATCH_BYTES = 64 * 2**30
 
 
@@ -30,7 +31,9 @@ def _options(bench: Workbench, **settings: Any) -> StreamOptions:
 
 def _replayed(bench: Workbench, name: str) -> DataFrame:
     """A table in batches of mixed rows, so that late and repeated rows span batches."""
-    return replay(bench.load(name), bench.folder("inbox"), BATCHES)
+    table = bench.load(name)
+    batches = max(MIN_BATCHES, partitions_for_size(table, MAX_BATCH_BYTES))
+    return replay(table, bench.folder("inbox"), batches)
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
