@@ -20,6 +20,7 @@ from tableferry.operators.layout import with_column_once
 
 UNBOX = Step("unbox")
 
+_NOT_ASCII = "é"
 _PARSED = "_parsed"
 _TEXTS = "_texts"
 
@@ -56,14 +57,18 @@ def _parse_objects(frame: DataFrame, path: str) -> DataFrame:
     # as "[text, seal]", where the seal is its own hash and so isn't part of it. The seal comes
     # out as the second element only if the text is exactly one value.
     text = get_field(frame, path)
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit(f'{_NOT_ASCII}"]'))
     readable = error_of(frame).isNull() & F.is_valid_utf8(text)
     frame = with_column_once(frame, _PARSED, F.when(readable, F.try_parse_json(sealed)))
-    whole = F.try_variant_get(_PARSED, "$[1]", "bigint") == seal
+
+    second = F.try_variant_get(_PARSED, "$[1]", "string")
     is_object = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
-    value = F.when(whole & is_object, F.try_variant_get(_PARSED, "$[0]", "variant"))
-    return with_column_once(frame, _PARSED, value)
+    value = F.when(is_object, F.try_variant_get(_PARSED, "$[0]", "variant"))
+    checked = F.when(second == F.concat(seal, F.lit(_NOT_ASCII)), value)
+    # A JVM that garbles the seal's last letter would silently garble the records' text as well.
+    garbled = F.raise_error("parsing JSON needs JVMs that run with -Dfile.encoding=UTF-8")
+    return with_column_once(frame, _PARSED, checked.when(second.startswith(seal), garbled))
 
 
 def unbox_csv(

@@ -29,6 +29,11 @@ def _options(bench: Workbench, **settings: Any) -> StreamOptions:
     return StreamOptions("10 seconds", bench.folder("checkpoint"), drain=True, **settings)
 
 
+def _uncached(bench: Workbench, **settings: Any) -> StreamOptions:
+    """Options for a step that reads its batch only once, so that a cache would be wasted."""
+    return _options(bench, storage_level=None, **settings)
+
+
 def _replayed(bench: Workbench, name: str) -> DataFrame:
     """A table in batches of mixed rows, so that late and repeated rows span batches."""
     table = bench.load(name)
@@ -75,7 +80,7 @@ def stream_retry(spark: SparkSession, data_dir: str) -> DataFrame:
             raise RuntimeError(f"drill: batch {batch.number} fails after its write")
 
     # The failures are staged, so there is nothing to wait out before a restart.
-    run_batches(stream, write_then_fail, _options(bench, retry_waits=[0]))
+    run_batches(stream, write_then_fail, _uncached(bench, retry_waits=[0]))
     return target.read(stream.schema)
 
 
@@ -94,7 +99,7 @@ def stream_catalog_join(spark: SparkSession, data_dir: str) -> DataFrame:
         return reports.join(trials, F.col("trial_id") == F.col("id")).drop("id")
 
     stream = stream_table(spark, database, "reports", maxBytesPerTrigger=MAX_BATCH_BYTES)
-    location, options = bench.folder(target), _options(bench)
+    location, options = bench.folder(target), _uncached(bench)
     jobs.append_to_catalog(stream, add_trials, database, target, location, options)
     return catalog.read_table(spark, database, target).drop(jobs.BATCH_KEY)
 
@@ -109,7 +114,7 @@ def stream_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     bench = Workbench(spark, data_dir, "metrics")
     archive, metrics = bench.table("archive"), bench.table("metrics")
     stream = _replayed(bench, "device_messages")
-    run_batches(stream, archive.append_once, _options(bench, metrics=metrics))
+    run_batches(stream, archive.append_once, _uncached(bench, metrics=metrics))
     return metrics.read(METRICS_SCHEMA).agg(
         F.zeroifnull(F.sum("record_count")).alias("total_records"),
         F.count_if(F.col("record_count") > 0).alias("batch_count"),
@@ -175,7 +180,7 @@ def stream_schema_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register each payload field and type on the message stream, with when it was seen."""
     bench = Workbench(spark, data_dir, "schema_watch")
     stream, register = _replayed(bench, "device_messages"), bench.table("register")
-    return jobs.watch_schema(stream, "payload", "received_at", register, _options(bench))
+    return jobs.watch_schema(stream, "payload", "received_at", register, _uncached(bench))
 
 
 FIELD_REGISTER_SQL = f"""

@@ -19,7 +19,12 @@ from tableferry.functions.types import as_schema
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
 
+# Spark reads the text in variants, and passes times to JDBC, by the JVM's own defaults.
+JVM_OPTIONS = "-Dfile.encoding=UTF-8 -Duser.timezone=UTC"
+
 DEFAULT_SETTINGS = {
+    "spark.driver.defaultJavaOptions": JVM_OPTIONS,
+    "spark.executorEnv.JDK_JAVA_OPTIONS": JVM_OPTIONS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",

@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import ExitStack, closing, contextmanager
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
@@ -127,7 +127,8 @@ class Database:
         seconds = int((end - start).total_seconds())
         cuts = sorted({start + timedelta(seconds=seconds * i // ranges) for i in range(ranges + 1)})
         name = self.dialect.name(time_column)
-        windows = [f"{name} >= {{ts '{a}'}} AND {name} < {{ts '{b}'}}" for a, b in pairwise(cuts)]
+        bounds = pairwise(map(self._time_literal, cuts))
+        windows = [f"{name} >= {low} AND {name} < {high}" for low, high in bounds]
         return self.read(query, windows)
 
     def create(self, frame: DataFrame, table: str, primary_key: str | Iterable[str] = ()) -> None:
@@ -169,6 +170,13 @@ class Database:
                 raise
             connection.commit()
 
+    def _time_literal(self, moment: datetime) -> str:
+        """A time as SQL, converted as Spark converts the values that it reads and writes here."""
+        jvm = self.spark._jvm
+        converter = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self._url)
+        local = jvm.java.time.LocalDateTime.parse(moment.isoformat())
+        return f"{{ts '{converter.convertTimestampNTZToJavaTimestamp(local)}'}}"
+
     @contextmanager
     def _staged(self, frame: DataFrame, table: str) -> Iterator[str]:
         """A new table beside another that holds a frame's rows while they are applied."""

@@ -98,7 +98,8 @@ def test_records_of_mixed_types_get_a_choice(spark):
 
 
 def test_a_record_that_the_sample_did_not_foresee_is_an_error(spark):
-    typed = from_records(spark, [{"v": 1}] * 999 + [{"v": "x"}], sample_ratio=0.02)
+    records = spark.sparkContext.parallelize([{"v": 1}] * 999 + [{"v": "x"}], numSlices=2)
+    typed = from_records(spark, records, sample_ratio=0.02)
     assert_rows(typed.where("v IS NULL").select("_error.refused_value"), '{"v": "x"}')
 
 
