@@ -56,7 +56,7 @@ def add_new_tables(crawler: Crawler, catalog: StoredCatalog) -> DataFrame:
         "storage_descriptor": _descriptor(F.col("folder")),
         "params": F.create_map(F.lit(CRAWLER_PARAM), F.lit(crawler.name)),
     }
-    catalog.change_tables(put=found.where("is_new").withColumns(definition))
+    catalog.change(put_tables=found.where("is_new").withColumns(definition))
     return found
 
 
@@ -82,9 +82,9 @@ def sync_partitions(crawler: Crawler, catalog: StoredCatalog, scope: str = "true
         "create_time": _now(),
         "storage_descriptor": _descriptor(F.concat("folder", name, F.lit("/"))),
     }
-    catalog.change_partitions(
-        put=both.where("crawl_action = 'add'").withColumns(definition),
-        delete=both.where("crawl_action = 'delete'"),
+    catalog.change(
+        put_partitions=both.where("crawl_action = 'add'").withColumns(definition),
+        delete_partitions=both.where("crawl_action = 'delete'"),
     )
     totals = ["file_count", "total_bytes"]
     return both.select(*PARTITION_KEY, *totals, "crawl_action").fillna(0, totals)
@@ -105,7 +105,7 @@ def sync_columns(
     compared = materialize(compared.observe(tally, F.count("drift").alias("drifted")), "drift")
     log.info("%s found %d columns that differ from the catalog", crawler.name, tally.get["drifted"])
     if behavior == UpdateBehavior.UPDATE_IN_DATABASE:
-        catalog.change_tables(put=_with_found_columns(catalog.tables(), compared))
+        catalog.change(put_tables=_with_found_columns(catalog.tables(), compared))
     return compared.where(F.col("drift").isNotNull()).drop("position")
 
 
@@ -130,14 +130,14 @@ def retire_tables(
 
     if behavior == DeleteBehavior.DELETE_FROM_DATABASE:
         gone = tables.where(own & ~has_data)
-        catalog.change_partitions(delete=catalog.partitions().join(gone, TABLE_KEY, "left_semi"))
-        catalog.change_tables(delete=gone)
+        their_partitions = catalog.partitions().join(gone, TABLE_KEY, "left_semi")
+        catalog.change(delete_tables=gone, delete_partitions=their_partitions)
     elif behavior == DeleteBehavior.DEPRECATE_IN_DATABASE:
         unmarked = F.map_filter("params", lambda key, _: key != DEPRECATED_PARAM)
         mark = F.create_map(F.lit(DEPRECATED_PARAM), _now().cast("string"))
         params = F.when(has_data, unmarked).otherwise(F.map_concat(unmarked, mark))
         outdated = tables.where(own & (has_data == is_deprecated()))
-        catalog.change_tables(put=outdated.withColumn("params", params))
+        catalog.change(put_tables=outdated.withColumn("params", params))
     return tables.select(*TABLE_KEY, "has_data")
 
 

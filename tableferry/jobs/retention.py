@@ -111,7 +111,7 @@ def purge_tables(
     )
     run_together(
         catalog.spark,
-        partial(catalog.change_partitions, delete=partitions.where("partition_dropped")),
+        partial(catalog.change, delete_partitions=partitions.where("partition_dropped")),
         partial(_write_manifests, outcomes, manifests),
     )
     return files.where(F.col("outcome").isin(PURGED, FAILED)).join(partitions, "folder")

@@ -88,8 +88,12 @@ def restore(catalog: StoredCatalog, database: str, folder: str) -> DataFrame:
     def of_type(entity_type: str) -> DataFrame:
         return replayed.where(F.col(ENTITY_TYPE) == entity_type)
 
-    catalog.change_tables(put=of_type("table"), delete=of_type("tableToDelete"))
-    catalog.change_partitions(put=of_type("partition"), delete=of_type("partitionToDelete"))
+    catalog.change(
+        put_tables=of_type("table"),
+        delete_tables=of_type("tableToDelete"),
+        put_partitions=of_type("partition"),
+        delete_partitions=of_type("partitionToDelete"),
+    )
     return replayed
 
 
@@ -128,9 +132,11 @@ def roll_back(
     if backup_folder is not None:
         preparations.append(partial(back_up, catalog, database, crawler, backup_folder))
     plan = Rollback(*run_together(catalog.spark, *preparations)[: len(plan)])
-    restored = latest_per_key(plan.restores, TABLE_KEY, "version_id")
-    catalog.change_tables(put=restored, delete=plan.table_deletes)
-    catalog.change_partitions(delete=plan.partition_deletes)
+    catalog.change(
+        put_tables=latest_per_key(plan.restores, TABLE_KEY, "version_id"),
+        delete_tables=plan.table_deletes,
+        delete_partitions=plan.partition_deletes,
+    )
     return plan
 
 

@@ -8,6 +8,7 @@ scans read only the fields that remain.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from os.path import commonprefix
 from typing import NamedTuple
 
@@ -94,7 +95,7 @@ def update_fields(
     def update_one(field: Field, path: FieldPath) -> Field:
         if path in updates:
             return Field(updates[path](*field), field.type)
-        if any(other[: len(path)] == path for other in updates):
+        if any(_is_under(other, [path]) for other in updates):
             return _within(field, lambda record: update(record, path))
         return field
 
@@ -190,20 +191,32 @@ def _edit(record: Record, parent: FieldPath, change: Callable[[Record], Record])
 
 
 def _prune(record: Record, paths: set[FieldPath], keep: bool) -> Record:
-    """Keep the leaves that lie under some paths, or those that don't."""
+    """Keep the leaves that lie under some paths, or those that don't.
+
+    A field stays whole if all its leaves stay, goes if none does, and is rebuilt otherwise.
+    """
     pruned = {}
     for name, field in record.items():
         below = {path[1:] for path in paths if path[0] == name}
-        inner = element_type(field.type)
-        ends = [path for path, _ in leaves(inner)] if isinstance(inner, StructType) else []
-        stays = [any(end[: len(path)] == path for path in below) == keep for end in ends or [()]]
+        stays = [_is_under(leaf, below) == keep for leaf in _leaf_paths(field.type)]
         if all(stays):
             pruned[name] = field
         elif any(stays):
-            pruned[name] = _within(field, lambda child, below=below: _prune(child, below, keep))
+            pruned[name] = _within(field, partial(_prune, paths=below, keep=keep))
     return pruned
 
 
+def _leaf_paths(data_type: DataType) -> list[FieldPath]:
+    """The paths from a field to its leaves. A leaf has one, the empty path."""
+    inner = element_type(data_type)
+    found = [path for path, _ in leaves(inner)] if isinstance(inner, StructType) else []
+    return found or [()]
+
+
+def _is_under(path: FieldPath, parents: Iterable[FieldPath]) -> bool:
+    return any(path[: len(parent)] == parent for parent in parents)
+
+
 def _get(record: Record, path: FieldPath) -> Field:
     if path[0] not in record:
         raise ValueError(f"no field {path[0]!r} among {list(record)}")

@@ -57,13 +57,14 @@ def bookmark_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
             read = load_new_rows(JOB, MESSAGES, visible, "received_at", output, mode)
         bookmark = current_bookmark(output, JOB, MESSAGES)
         runs.append((number, read.count, read.first, read.last, bookmark))
-        outputs[number] = output.read(messages.schema)
+        outputs[str(number)] = output.read(messages.schema)
 
     times = ["first_received", "last_received", "bookmark_after"]
     schema = "run_no int, rows_read bigint, " + ", ".join(f"{name} string" for name in times)
     log = small_frame(spark, runs, schema)
     log = log.withColumns({name: F.col(name).cast("timestamp_ntz") for name in times})
-    sizes = stack_frames(outputs, "run_no").groupBy("run_no").count()
+    stored = stack_frames(outputs, "run_no")
+    sizes = stored.groupBy(F.col("run_no").cast("int").alias("run_no")).count()
     committed_rows = F.zeroifnull("count").alias("committed_rows")
     return log.join(sizes, "run_no", "left").select(*log.columns, committed_rows)
 

@@ -6,7 +6,7 @@ format and its columns.
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,8 +18,6 @@ from tableferry.operators.keyed import latest_per_key
 from tableferry.session import run_together
 from tableferry.sources.stored_table import StoredTable
 
-log = logging.getLogger(__name__)
-
 TABLE_KEY = ["db_name", "table_name"]
 PARTITION_KEY = [*TABLE_KEY, "partition_name"]
 
@@ -71,19 +69,34 @@ class StoredCatalog:
         commits = commits.withColumn("version_id", F.col("version_id").cast("bigint"))
         return latest_per_key(commits, [*TABLE_KEY, "update_time"], "version_id")
 
-    def change_tables(self, put: DataFrame | None = None, delete: DataFrame | None = None) -> None:
-        """Insert or wholly replace some tables, then delete some, in one commit.
+    def change(
+        self,
+        *,
+        put_tables: DataFrame | None = None,
+        delete_tables: DataFrame | None = None,
+        put_partitions: DataFrame | None = None,
+        delete_partitions: DataFrame | None = None,
+    ) -> None:
+        """Apply changes in the order of the arguments, skipping those that have no rows.
 
-        Either frame names a table at most once, and is skipped if it has no rows. Fields that
-        ``put`` lacks become null.
+        A put inserts or wholly replaces, and the fields that it lacks become null. Each frame names
+        a definition at most once. A partition needs no table. All files are written before anything
+        is committed, so a failure in computing the changes leaves the catalog as it was.
         """
-        _change(self._tables, self.tables(), TABLE_KEY, put, delete)
-
-    def change_partitions(
-        self, put: DataFrame | None = None, delete: DataFrame | None = None
-    ) -> None:
-        """Like ``change_tables``, for partitions. A partition needs no table."""
-        _change(self._partitions, self.partitions(), PARTITION_KEY, put, delete)
+        staged = run_together(
+            self.spark,
+            partial(_stage, self._tables, self.tables(), TABLE_KEY, put_tables, delete_tables),
+            partial(
+                _stage,
+                self._partitions,
+                self.partitions(),
+                PARTITION_KEY,
+                put_partitions,
+                delete_partitions,
+            ),
+        )
+        for commit in filter(None, staged):
+            commit()
 
 
 def written_by(crawler: str) -> Column:
@@ -96,25 +109,25 @@ def data_folder() -> Column:
     return as_folder(F.col("storage_descriptor.folder"))
 
 
-def _change(
+def _stage(
     table: StoredTable,
     rows: DataFrame,
     key: list[str],
     put: DataFrame | None,
     delete: DataFrame | None,
-) -> None:
+) -> Callable[[], None] | None:
+    """Write a table's changed rows, and return the call that commits them if anything changes."""
     has_puts, has_deletes = run_together(
         table.spark, partial(_has_rows, put), partial(_has_rows, delete)
     )
     if not has_puts and not has_deletes:
-        log.info("nothing to change in %s", table.path)
-        return
+        return None
     schema = rows.schema
     if has_puts:
         rows = rows.join(put, key, "left_anti").unionByName(put.to(schema))
     if has_deletes:
         rows = rows.join(delete, key, "left_anti")
-    table.replace(rows.select(*schema.names))
+    return partial(table.commit, [table.stage(rows, "replace")], schema)
 
 
 def _has_rows(frame: DataFrame | None) -> bool:

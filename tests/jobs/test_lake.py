@@ -35,8 +35,8 @@ def partition_row(table, name, folder=None, created=None):
 def catalog_of(spark, tmp_path):
     def build(tables=(), partitions=()):
         catalog = StoredCatalog(spark, f"{tmp_path}/catalog")
-        catalog.change_tables(put=frame(TABLE_SCHEMA, *tables))
-        catalog.change_partitions(put=frame(PARTITION_SCHEMA, *partitions))
+        catalog.change(put_tables=frame(TABLE_SCHEMA, *tables))
+        catalog.change(put_partitions=frame(PARTITION_SCHEMA, *partitions))
         return catalog
 
     return build
@@ -96,7 +96,7 @@ def test_a_rollback_is_applied_and_its_backup_redoes_it(catalog_of, tmp_path):
 def test_the_catalog_remembers_the_definitions_that_it_held(catalog_of):
     assert catalog_of().versions().isEmpty()
     catalog = catalog_of([table_row("t", "first", updated=1), table_row("u", updated=1)])
-    catalog.change_tables(put=frame(TABLE_SCHEMA, table_row("t", "second", updated=20)))
+    catalog.change(put_tables=frame(TABLE_SCHEMA, table_row("t", "second", updated=20)))
     versions = catalog.versions()
     assert_rows(versions.select("version_id", "table_name"), (1, "t"), (2, "t"), (2, "u"))
 
