@@ -13,7 +13,12 @@ MIN_TASK_BYTES = 256 * 2**10
 
 
 def estimated_bytes(frame: DataFrame) -> int:
-    """The planner's estimate of a frame's size. It is close for scans and far off after joins."""
+    """The planner's estimate of a frame's size. It is close for scans and far off after joins.
+
+    A stream has no size, and counts as empty so that nothing is rearranged for it.
+    """
+    if frame.isStreaming:
+        return 0
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 

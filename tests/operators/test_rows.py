@@ -130,6 +130,11 @@ def test_resizing(members):
         layout.resize(members, 0)
 
 
+def test_an_estimate_may_pass_the_range_of_a_long(spark):
+    huge = spark.range(10**13)
+    assert layout.estimated_bytes(huge.join(huge, "id")) > 2**63
+
+
 def test_only_inputs_of_middling_size_are_spread(spark):
     tiny, huge = spark.range(10), spark.range(10**13)
     assert layout.spread(tiny) is tiny and layout.spread(huge) is huge
