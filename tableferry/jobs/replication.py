@@ -21,6 +21,7 @@ from tableferry.functions.paths import as_list
 from tableferry.functions.times import utc_literal
 from tableferry.operators.joins import keep_missing
 from tableferry.operators.keyed import has_key, latest_per_key
+from tableferry.operators.layout import estimated_bytes
 from tableferry.operators.skew import isolate_changes
 from tableferry.session import run_together
 from tableferry.sources.stored_table import BatchId, StoredTable, require_apart
@@ -33,9 +34,11 @@ LAST_SEQ = "last_seq"
 RUN = "written_by_run"
 
 _DELETED = "_deleted"
-_PENDING = "replication:pending_batches"
 _TASK = "replication:task"
 
+# The table's size before batches were appended to it, or None if none were since its last rewrite.
+_SETTLED_BYTES = "replication:settled_bytes"
+
 
 class StartType(StrEnum):
     """How a run of a replication task begins."""
@@ -48,12 +51,21 @@ class StartType(StrEnum):
 class Replica:
     """A stored table that changes are applied to by key.
 
-    Rewriting a large table for each small batch would cost far more than the batch. So batches
-    are appended, ``read`` settles them, and every ``settle_every`` batches the table is rewritten.
+    Rewriting a large table for each small batch would cost far more than the batch. So batches are
+    appended, and ``read`` settles them. Every ``check_every`` batches the table is measured, and it
+    is rewritten once they have grown it by ``max_growth``. That keeps the cost of all rewrites in
+    proportion to the changes, however large the table is.
     """
 
-    def __init__(self, table: StoredTable, keys: str | Iterable[str], settle_every: int = 16):
-        self.table, self.keys, self.settle_every = table, as_list(keys), settle_every
+    def __init__(
+        self,
+        table: StoredTable,
+        keys: str | Iterable[str],
+        check_every: int = 16,
+        max_growth: float = 0.25,
+    ):
+        self.table, self.keys = table, as_list(keys)
+        self.check_every, self.max_growth = check_every, max_growth
 
     def read(self) -> DataFrame:
         """The rows that exist, with ``last_seq``, which is null if no change has touched them."""
@@ -81,27 +93,34 @@ class Replica:
             rows = _tracked(load)
         else:
             rows = self._settled() if self.table.exists else changes.where(F.lit(False))
-        self.table.replace(self._merge(rows, changes), {**(state or {}), _PENDING: 0})
+        self.table.replace(self._merge(rows, changes), {**(state or {}), _SETTLED_BYTES: None})
 
     def apply_batch(self, changes: DataFrame, batch: BatchId) -> None:
         """Apply one batch of screened changes, at a cost that mostly goes by the batch's size."""
         if self.table.has_batch(batch):
             return
-        pending = self.table.state.get(_PENDING, 0) + 1
-        if pending >= self.settle_every or not self.table.exists:
+        if not self.table.exists or self._has_outgrown(batch):
             self.apply(changes, batch.as_state())
             return
-        if _DELETED not in self.table.version.schema.names:
-            self.table.commit(self.table.version.folders, _tracked(self.table.read()).schema)
+        if self.table.state.get(_SETTLED_BYTES) is None:
+            rows = self.table.read()
+            state = {_SETTLED_BYTES: estimated_bytes(rows)}
+            self.table.commit(self.table.version.folders, _tracked(rows).schema, state)
         latest = latest_per_key(changes, self.keys, LAST_SEQ)
         if RUN in self.table.version.schema.names:
             latest = latest.withColumn(RUN, F.lit(None).cast("int"))
-        self.table.append(latest, {**batch.as_state(), _PENDING: pending})
+        self.table.append_once(latest, batch)
+
+    def _has_outgrown(self, batch: BatchId) -> bool:
+        settled_bytes = self.table.state.get(_SETTLED_BYTES)
+        if settled_bytes is None or batch.number % self.check_every:
+            return False
+        return estimated_bytes(self.table.read()) > settled_bytes * (1 + self.max_growth)
 
     def _settled(self) -> DataFrame:
         """The stored rows with each changed key once, deleted ones included."""
         rows, untouched = _tracked(self.table.read()), F.col(LAST_SEQ).isNull()
-        if not self.table.state.get(_PENDING):
+        if self.table.state.get(_SETTLED_BYTES) is None:
             return rows
         return self._merge(rows.where(untouched), rows.where(~untouched))
 
@@ -135,7 +154,7 @@ def load_in_full(source: DataFrame, target: StoredTable, start_type: StartType |
     """
     start_type, earlier = _check_start(start_type, target)
     if start_type != StartType.RESUME or not earlier:
-        target.replace(source, {_TASK: _next_run(earlier), _PENDING: 0})
+        target.replace(source, {_TASK: _next_run(earlier), _SETTLED_BYTES: None})
 
 
 def run_task(

@@ -1,8 +1,9 @@
 """Retention: purging expired files from a store, or moving them to a colder storage class.
 
 Only the store's listing is read. Every run records what it did in two manifests, ``Success.csv``
-and ``Failed.csv``, which are folders of CSV files. A file under legal hold fails, and the run goes
-on. Files are matched to tables and partitions by an equal join on the folders that enclose them.
+and ``Failed.csv``, which are folders of CSV files. They are written after the store has changed, so
+they never list what didn't happen. A file under legal hold fails, and the run goes on. Files are
+matched to tables and partitions by an equal join on the folders that enclose them.
 """
 
 from __future__ import annotations

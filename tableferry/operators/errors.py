@@ -123,6 +123,15 @@ def count_errors(frame: DataFrame, steps: Sequence[Step]) -> list[StepCounts]:
     return counts
 
 
+def check_limits(frame: DataFrame, steps: Sequence[Step]) -> list[StepCounts]:
+    """``count_errors``, raising ``ErrorLimitExceeded`` if any step is over its limits."""
+    counts = count_errors(frame, steps)
+    log.info("errors per step: %s", {step.step_name: step.stage_errors for step in counts})
+    if any(step.over_limit for step in counts):
+        raise ErrorLimitExceeded(counts)
+    return counts
+
+
 def write_guarded(
     frame: DataFrame, steps: Sequence[Step], write: Callable[[DataFrame], object]
 ) -> list[StepCounts]:
@@ -131,10 +140,7 @@ def write_guarded(
     The frame is computed once to count and once to write. Materialize it first if that is costly
     or if its steps aren't repeatable.
     """
-    counts = count_errors(frame, steps)
-    log.info("errors per step: %s", {step.step_name: step.stage_errors for step in counts})
-    if any(step.over_limit for step in counts):
-        raise ErrorLimitExceeded(counts)
+    counts = check_limits(frame, steps)
     good, _ = split_errors(frame)
     write(good)
     return counts

@@ -95,7 +95,7 @@ CHANGES = st.lists(st.tuples(st.sampled_from("IUDx"), st.none() | st.integers(0,
 
 
 @given(CHANGES, st.randoms(), st.sampled_from([1, 2, 16]))
-def test_changes_give_the_same_replica_in_any_order_and_batching(table, ops, random, settle_every):
+def test_changes_give_the_same_replica_in_any_order_and_batching(table, ops, random, check_every):
     changes = [(seq, day(1), day(1), op, key, seq) for seq, (op, key) in enumerate(ops)]
     expected = loaded = [(0, -1), (0, -2), (None, -3), (9, -4), (9, -4)]
     for *_, op, key, value in changes:
@@ -105,12 +105,34 @@ def test_changes_give_the_same_replica_in_any_order_and_batching(table, ops, ran
     deliveries, name = random.sample(changes * 2, len(changes) * 2), unique_name("target")
     table(name, frame("k int, v int", *loaded))
     for number in range(3):
-        replica = Replica(table(name), "k", settle_every)
+        replica = Replica(table(name), "k", check_every)
         accepted, _ = replica.screen(frame(LOG, *deliveries[number::3]))
         replica.apply_batch(accepted, BatchId("log", number))
     assert_rows(Replica(table(name), "k").read().drop("last_seq"), *expected)
 
 
+def test_a_replica_is_rewritten_only_once_batches_have_grown_it(spark, table):
+    rows = spark.range(50_000).selectExpr("id AS k", "hash(id) AS v")
+    replica = Replica(table("target", rows), "k", check_every=1)
+    folders = []
+    for number, size in enumerate([1, 1, 30_000, 1]):
+        updates = spark.range(size).selectExpr("id AS k", f"hash(id, {number}) AS v")
+        change_log = updates.selectExpr("*", f"{number} AS change_seq", "'U' AS op")
+        replica.apply_batch(replica.screen(change_log)[0], BatchId("log", number))
+        folders.append(len(replica.table.version.folders))
+
+    assert folders == [2, 3, 4, 1]
+    assert_rows(replica.read().groupBy("last_seq").count(), (None, 20_000), (2, 29_999), (3, 1))
+
+
+def test_a_stream_can_take_over_from_a_task(table):
+    replica, source = Replica(table("target"), "k"), frame("k int, v int", (1, 0), (2, 0))
+    replication.run_task("start-replication", replica, frame(LOG), table("bad"), source, day(1))
+    changes, _ = replica.screen(frame(LOG, (7, day(2), day(2), "U", 2, 5)))
+    replica.apply_batch(changes, BatchId("log", 0))
+    assert_rows(replica.read(), (1, 0, None, 1), (2, 5, 7, None))
+
+
 def test_a_change_log_counts_from_its_start_time_and_can_be_applied_again(table):
     ops = [(1, day(9), "D", 1), (2, day(10), "U", 2), (3, day(11), "u", 1), (4, day(11), "I", None)]
     change_log = frame(LOG, *((seq, at, at, op, key, None) for seq, at, op, key in ops))
