@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tableferry.functions.paths import column
 from tableferry.functions.times import utc_now
-from tableferry.operators.skew import narrow_to_keys
+from tableferry.operators.skew import isolate_changes, narrow_to_keys
 from tableferry.sources.stored_table import StoredTable
 
 KEY = "object_key"
@@ -102,9 +102,9 @@ class ObjectTable:
         self._set_listing(listing.drop("_class"))
 
     def reclaim(self) -> None:
-        """Rewrite the contents without the removed objects, whose files are then out of use."""
+        """Rewrite the contents to match the listing. The removed objects' files go out of use."""
         if self._listing.exists:
-            self._contents.replace(self._objects().select(*self._stored().columns))
+            self._contents.replace(self._objects())
 
     def _set_listing(self, listing: DataFrame) -> None:
         if not self._contents.exists:
@@ -115,8 +115,12 @@ class ObjectTable:
         """The listing with each object's content. A key that was stored anew has two contents."""
         if not self._listing.exists:
             return self._stored()
-        identity = [KEY, "modified_at"]
-        return self._stored().select(*identity, CONTENT).join(self._listing.read(), identity)
+        stored, listing, identity = self._stored(), self._listing.read(), [KEY, "modified_at"]
+        # Objects that are listed just as they were stored needn't take their bytes to the join.
+        altered = stored.select(*listing.columns).exceptAll(listing)
+        candidates, unaltered, _ = isolate_changes(stored, altered, KEY)
+        relisted = candidates.select(*identity, CONTENT).join(listing, identity)
+        return unaltered.unionByName(relisted)
 
     def _stored(self) -> DataFrame:
         return self._contents.read(OBJECT_SCHEMA)

@@ -166,6 +166,17 @@ def test_a_file_under_several_tables_counts_for_each_and_moves_once(catalog_of,
     assert_rows(store.read(F.col("storage_class") == "cold"), ("a/b/c", b"123"))
 
 
+def test_a_partition_predicate_narrows_a_transition(catalog_of, tmp_path):
+    store = object_table(tmp_path, {"t/old/f": {}, "t/new/f": {}})
+    catalog = catalog_of([], [partition_row("t", name, f"t/{name}") for name in ("old", "new")])
+    totals = retention.transition_tables(
+        store, catalog, "true", "cold", POLICY, f"{tmp_path}/m", "partition_name = 'old'"
+    )
+    assert_rows(totals.select("partition_name", "moved_count"), ("old", 1))
+    classes = store.listing().select("object_key", "storage_class")
+    assert_rows(classes, ("t/old/f", "cold"), ("t/new/f", None))
+
+
 def test_a_second_crawl_finds_the_catalog_in_line(catalog_of, tmp_path):
     data = ["l/db/t/y=1/x=a=b/f.json", "l/db/t/x=2/plain/f.json", "l/db/t/f.json", "l/db/u/f.json"]
     ignored = [

@@ -86,6 +86,16 @@ def test_an_upsert_lets_nulls_overwrite_and_compares_maps(table):
     assert_rows(table("target").read(), *new, old[2])
 
 
+def test_an_upsert_compares_variants_by_value():
+    def documents(*texts):
+        rows = frame("k int, text string", *enumerate(texts))
+        return rows.selectExpr("k", "struct(parse_json(text) AS v) AS s")
+
+    old, new = documents('{"a": 1, "b": 2}', "1"), documents('{"b":2,"a":1}', '"1"')
+    merged = sync.upsert_rows(old, new, "k")
+    assert_rows(merged.select("k", "sync_action"), (0, "unchanged"), (1, "updated"))
+
+
 def test_an_upsert_refuses_a_column_that_the_target_lacks(table):
     with pytest.raises(ValueError, match="extra"):
         sync.upsert(frame("k int, extra int"), table("target", frame("k int")), "k", table("bad"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tableferry.operators import fields
 from tableferry.operators.errors import Step, require
 from tableferry.operators.mapping import apply_mapping
+from tableferry.operators.sets import union_frames
 from tests.support import assert_rows, frame, physical_plan
 
 SCHEMA = "`a.b` int, s struct<x: int, t: struct<y: int, z: int>>, l array<struct<p: int, q: int>>"
@@ -93,6 +94,11 @@ def test_the_source_type_picks_the_branch_of_a_choice():
     mappings = [("v.n", "string", "from_text", "int"), ("v.n", "from_any", "int")]
     assert_rows(apply_mapping(rows, mappings), (None, 1), (2, 2))
 
+    typed = union_frames(
+        frame("v map<string, int>", {"n": 1}), frame("v map<string, string>", {"n": "2"})
+    )
+    assert_rows(apply_mapping(typed, mappings), (None, 1), (2, 2))
+
 
 @pytest.mark.parametrize(
     "mappings", [[("s",)], ["ab"], [tuple("abcde")], [("s", "a"), ("l", "a.b")]]

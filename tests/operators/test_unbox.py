@@ -2,7 +2,7 @@
 
 import json
 import struct
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
@@ -133,6 +133,14 @@ def test_typed_fields_are_exact_and_the_error_names_the_first_misfit():
     assert_rows(parsed.where(~is_error()).select("line.*"), expected)
 
 
+def test_dates_and_times_must_be_written_in_full():
+    lines = frame("line string", "2024-02-29,2024-02-29T01:02:03.4", "2024,", ",2024-02-29")
+    parsed = unbox_csv(lines, "line", DelimitedFormat("day date, at timestamp_ntz"))
+    written = (date(2024, 2, 29), datetime(2024, 2, 29, 1, 2, 3, 400_000))
+    shown = parsed.select("line", "_error.error_message")
+    assert_rows(shown, (written, None), (None, "bad day"), (None, "bad at"))
+
+
 def test_marks_must_differ():
     with pytest.raises(ValueError):
         DelimitedFormat("a string", separator='"')

@@ -6,7 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tableferry.jobs.incremental import load_new_files, load_new_rows
+from tableferry.plans.databases import sandbox
+from tableferry.session import unique_name
 from tableferry.sources.bookmarks import BookmarkedRun, bookmark_history, files_read
+from tableferry.sources.object_folder import ObjectFolder
 from tests.support import assert_rows, frame, object_table
 
 
@@ -88,3 +91,34 @@ def test_each_file_is_loaded_once_even_if_it_turns_up_late_or_was_unreadable(tab
     assert_rows(
         files_read(table("out"), "job", "lake"), ("a", 1), ("empty", 1), ("locked", 2), ("old", 2)
     )
+
+
+def test_new_files_of_a_real_folder_are_loaded_and_can_be_replayed(spark, table, tmp_path):
+    def folder():
+        return ObjectFolder(spark, f"{tmp_path}/in")
+
+    for name in ("a", "b"):
+        (tmp_path / "in" / name).mkdir(parents=True)
+        (tmp_path / "in" / name / "f.txt").write_text(name)
+        load_new_files("job", "drop", folder(), F.lit(True), table("out"))
+    assert_rows(table("out").read(), ("a/f.txt", "a"), ("b/f.txt", "b"))
+
+    replay = BookmarkedRun(table("out"), "job", "pause", replay_from=1, replay_to=2)
+    assert_rows(replay.read_files("drop", folder(), F.lit(True)), ("b/f.txt", b"b"))
+
+
+def test_rows_that_reach_a_database_during_a_run_are_left_to_the_next(spark, table):
+    database, name = sandbox(spark), unique_name("events")
+    early, late = datetime(2024, 1, 1, 0, 0, 0, 1), datetime(2024, 1, 1, 0, 0, 0, 2)
+    database.create(frame("at timestamp_ntz", early), name)
+    events = database.read(database.select(name))
+
+    run = BookmarkedRun(table("output"), "job", "enable")
+    increment = run.read_rows("events", events, "at")
+    database.append(frame("at timestamp_ntz", late), name)
+    run.write(increment.rows)
+    run.commit()
+    assert_rows(table("output").read(), early)
+
+    load_new_rows("job", "events", events, "at", table("output"), "enable")
+    assert_rows(table("output").read(), early, late)

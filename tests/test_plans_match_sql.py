@@ -134,3 +134,9 @@ def test_plan_matches_sql(spark, any_tables, plan):
     if plan is assets.asset_copy_to_folder and "hostile" in any_tables:
         pytest.skip("one clip's key is another's folder, and a file system can hold only one")
     assert_matches_sql(plan(spark, any_tables), PLANS_WITH_SQL[plan], any_tables)
+
+
+def test_error_threshold_matches_sql_when_a_limit_is_passed(spark, data_dir):
+    report = quality.error_threshold(spark, data_dir)
+    assert not report.first().output_written
+    assert_matches_sql(report, quality.ERRORS_PER_STEP_SQL, data_dir)

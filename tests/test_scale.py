@@ -12,7 +12,14 @@ from tableferry.jobs import sync
 from tableferry.operators import envelopes, joins, keyed, layout, skew
 from tableferry.plans import assets, choices, files, find_plans, nested, unbox
 from tableferry.sources.files import write_files
-from tests.support import assert_matches_sql, physical_plan, settings
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    frame,
+    object_table,
+    physical_plan,
+    settings,
+)
 from tests.test_plans_match_sql import PLANS_WITH_SQL
 
 ROWS = 240_000
@@ -114,6 +121,16 @@ def test_repeated_keys_are_counted_once_for_both_the_filter_and_the_join(hot):
     assert "ReusedExchange" in physical_plan(rejected)
 
 
+def test_a_large_store_reads_right_after_a_few_removals_and_moves(tmp_path):
+    contents = {f"k{number}": bytes([number]) for number in range(40)}
+    store = object_table(tmp_path, contents)
+    store.remove(frame("object_key string", "k0"))
+    store.set_storage_class(frame("object_key string", "k1"), "cold")
+    assert_rows(store.read(F.lit(True)), *list(contents.items())[1:])
+    assert_rows(store.read(F.col("storage_class") == "cold"), ("k1", b"\1"))
+    assert "Union" in physical_plan(store.read(F.lit(True)))
+
+
 def test_the_envelopes_of_a_large_parent_are_made_by_many_tasks(hot):
     for nest in (envelopes.nest_bounded, envelopes.nest_ordered):
         nested_rows = nest(hot, "k", "v", F.col("v"), "m").withColumn(
