@@ -96,20 +96,20 @@ class BookmarkedRun:
         New files are found by key rather than by time, so a file that shows up late is still read.
         Each run's keys are stored as a table, and the bookmark lists those tables.
         """
-        listed = store.listing().where(where).select(KEY)
+        done = self._after.get(source, [])
         if self._up_to is not None:
-            listed = listed.join(_file_keys(self.output, self._up_to.get(source)), KEY, "left_semi")
-        if source in self._after:
-            listed = listed.join(_file_keys(self.output, self._after[source]), KEY, "left_anti")
-        keys = store.fetch(listed, where).where(F.col(CONTENT).isNotNull()).select(KEY)
+            keys = _file_keys(self.output, self._up_to.get(source, [])[len(done) :])
+        else:
+            unread = store.read(where, except_keys=_file_keys(self.output, done))
+            keys = unread.where(F.col(CONTENT).isNotNull()).select(KEY)
         if keys.isEmpty():
             return None
         if self.mode == BookmarkMode.ENABLE:
             folder = f"files_read/{unique_name('run')}"
             numbered = keys.withColumn("run_no", F.lit(self.number))
             numbered.write.parquet(self.output.absolute(folder))
-            self._marks[source] = [*self._after.get(source, []), folder]
-            keys = _file_keys(self.output, [folder]).select(KEY)
+            self._marks[source] = [*done, folder]
+            keys = _file_keys(self.output, [folder])
         else:
             keys = materialize(keys, "new_files")
         lost = F.raise_error(F.concat(F.col(KEY), F.lit(" became unreadable during the run")))

@@ -27,7 +27,7 @@ class ObjectStore(Protocol):
     def listing(self) -> DataFrame:
         """One row of ``LISTING_SCHEMA`` per object."""
 
-    def read(self, where: Column) -> DataFrame:
+    def read(self, where: Column, except_keys: DataFrame | None = None) -> DataFrame:
         """``object_key`` and ``content_bytes`` of the objects whose listing meets a condition."""
 
     def fetch(self, keys: DataFrame, within: Column | None = None) -> DataFrame:
@@ -63,8 +63,8 @@ class ObjectTable:
     def listing(self) -> DataFrame:
         return self._listing.read() if self._listing.exists else self._stored().drop(CONTENT)
 
-    def read(self, where: Column) -> DataFrame:
-        return self._objects().where(where).select(KEY, CONTENT)
+    def read(self, where: Column, except_keys: DataFrame | None = None) -> DataFrame:
+        return without_keys(self._objects().where(where), except_keys).select(KEY, CONTENT)
 
     def fetch(self, keys: DataFrame, within: Column | None = None) -> DataFrame:
         objects = self.read(F.lit(True) if within is None else within)
@@ -92,7 +92,7 @@ class ObjectTable:
 
     def remove(self, keys: DataFrame) -> None:
         """Take the objects of some distinct keys out of the store."""
-        self._set_listing(self.listing().join(keys, KEY, "left_anti"))
+        self._set_listing(without_keys(self.listing(), keys))
 
     def set_storage_class(self, keys: DataFrame, storage_class: str) -> None:
         """Move the objects of some distinct keys to another class. Nothing else changes."""
@@ -124,3 +124,8 @@ class ObjectTable:
 
     def _stored(self) -> DataFrame:
         return self._contents.read(OBJECT_SCHEMA)
+
+
+def without_keys(objects: DataFrame, keys: DataFrame | None) -> DataFrame:
+    """The objects other than those of some distinct keys, if any are given."""
+    return objects if keys is None else objects.join(keys, KEY, "left_anti")
