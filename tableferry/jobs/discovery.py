@@ -45,24 +45,28 @@ class Crawler:
 
     def find_tables(self) -> DataFrame:
         """Each table's ``folder``, file totals, ``partition_count`` and ``partition_keys``."""
-        folders = self._data_folders()
-        totals = folders.groupBy(*TABLE_KEY, "folder").agg(
-            F.sum("file_count").alias("file_count"),
-            F.sum("total_bytes").alias("total_bytes"),
-            F.max("last_modified").alias("last_modified"),
-            F.count_if(F.col("partition_name") != "").alias("partition_count"),
-        )
-        levels = explode_indexed(F.split("partition_name", "/"), "depth", "level")
-        partition_keys = (
-            folders.select(*TABLE_KEY, levels)
-            .where(F.col("level").contains("="))
-            .groupBy(*TABLE_KEY, F.substring_index("level", "=", 1).alias("key"))
-            .agg(F.min("depth").alias("depth"))
-            .groupBy(*TABLE_KEY)
-            .agg(F.sort_array(F.collect_list(F.struct("depth", "key")))["key"].alias("keys"))
+        level = F.col("level")
+        key = F.when(level.contains("="), F.substring_index(level, "=", 1)).alias("key")
+        totals = {
+            "file_count": F.sum,
+            "total_bytes": F.sum,
+            "last_modified": F.max,
+            "partition_count": F.sum,
+        }
+        # A folder gives a row per level, and only its first row brings its figures along.
+        first = {name: F.when(F.col("depth") == 0, F.col(name)) for name in totals}
+        figures = [total(name).alias(name) for name, total in totals.items()]
+        ranked = F.collect_list(F.when(F.col("key").isNotNull(), F.struct("depth", "key")))
+        return (
+            self._data_folders()
+            .withColumn("partition_count", (F.col("partition_name") != "").cast("int"))
+            .select("*", explode_indexed(F.split("partition_name", "/"), "depth", "level"))
+            .withColumns(first)
+            .groupBy(*TABLE_KEY, "folder", key)
+            .agg(*figures, F.min("depth").alias("depth"))
+            .groupBy(*TABLE_KEY, "folder")
+            .agg(*figures, F.sort_array(ranked)["key"].alias("partition_keys"))
         )
-        tables = totals.join(partition_keys, TABLE_KEY, "left")
-        return tables.withColumn("partition_keys", F.coalesce("keys", F.array())).drop("keys")
 
     def find_partitions(self) -> DataFrame:
         """Each partition that holds data, with its table's ``folder`` and its file totals."""
