@@ -40,6 +40,19 @@ def adopt(spark: SparkSession, source: str, target: str) -> None:
     StoredTable.copy_of(spark, source, target)
 
 
+def export(
+    spark: SparkSession,
+    table: str,
+    output: str,
+    file_format: str = "parquet",
+    replica_keys: Sequence[str] = (),
+) -> None:
+    """Write a stored table's rows as plain files. A replication target needs its keys given."""
+    stored = StoredTable(spark, table)
+    rows = Replica(stored, replica_keys).read() if replica_keys else stored.read()
+    write_files(rows, output, file_format)
+
+
 def insert_missing(
     spark: SparkSession,
     source: str,
@@ -50,7 +63,7 @@ def insert_missing(
     target_connection: str | None = None,
 ) -> None:
     """Append the rows that the target lacks. A side with a connection is a database table."""
-    rows, rejects = _export(spark, source, source_connection, keys), StoredTable(spark, quarantine)
+    rows, rejects = _source(spark, source, source_connection, keys), StoredTable(spark, quarantine)
     if target_connection:
         database = Database(spark, target_connection)
         sync.insert_missing_database(rows, database, target, keys, rejects)
@@ -68,7 +81,7 @@ def upsert(
     target_connection: str | None = None,
 ) -> None:
     """Upsert the source into the target. A side with a connection is a database table."""
-    rows, rejects = _export(spark, source, source_connection, keys), StoredTable(spark, quarantine)
+    rows, rejects = _source(spark, source, source_connection, keys), StoredTable(spark, quarantine)
     if target_connection:
         database = Database(spark, target_connection)
         sync.upsert_database(rows, database, target, keys, rejects)
@@ -245,6 +258,7 @@ def plan(spark: SparkSession, name: str, data_dir: str, output: str | None = Non
 
 COMMANDS = (
     adopt,
+    export,
     insert_missing,
     upsert,
     load_full,
@@ -278,7 +292,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     command(build_session(f"tableferry {command.__name__}"), **options)
 
 
-def _export(
+def _source(
     spark: SparkSession, source: str, connection: str | None, keys: Sequence[str]
 ) -> DataFrame:
     """Parquet data, or a database table that is read once, in ranges of its first key."""

@@ -6,7 +6,6 @@ from datetime import datetime
 import pytest
 
 from tableferry.cli import main
-from tableferry.jobs.replication import Replica
 from tableferry.plans.databases import sandbox
 from tableferry.session import unique_name
 from tableferry.sources.catalog import read_table
@@ -70,12 +69,15 @@ def test_syncing_between_database_tables(spark, run):
         assert_rows(database.read(database.select(replica)), (1, kept), (2, 2))
 
 
-def test_replicating(run, table):
+def test_replicating(spark, run, tmp_path):
     task = "replicate --change-log %record_changes.parquet --keys record_id"
     task += " --target @r --quarantine @q --start-type"
     run(f"{task} start-replication --source %master_records.parquet --start-time 2024-02-10")
     run(f"{task} resume-processing")
-    assert not Replica(table("r"), "record_id").read().where("last_seq > 0").isEmpty()
+    run("export --table @r --output @files --file-format orc --replica-keys record_id")
+    changed = spark.read.orc(f"{tmp_path}/files").where("last_seq > 0")
+    assert changed.columns[-2:] == ["last_seq", "written_by_run"]
+    assert changed.count() == changed.select("record_id").distinct().count() > 0
 
 
 def test_merging_the_partner_feed(run, table):
