@@ -197,7 +197,7 @@ def crawl(
     definitions = StoredCatalog(spark, catalog)
     catalog_sync.add_new_tables(lake, definitions)
     catalog_sync.sync_partitions(lake, definitions, partition_scope)
-    catalog_sync.sync_columns(lake, definitions, on_update)
+    catalog_sync.sync_columns(lake, definitions, on_update, only_own=True)
     catalog_sync.retire_tables(lake, definitions, on_delete)
 
 

@@ -91,21 +91,23 @@ def sync_partitions(crawler: Crawler, catalog: StoredCatalog, scope: str = "true
 
 
 def sync_columns(
-    crawler: Crawler, catalog: StoredCatalog, behavior: UpdateBehavior | str
+    crawler: Crawler, catalog: StoredCatalog, behavior: UpdateBehavior | str, only_own: bool = False
 ) -> DataFrame:
     """Find the columns that were added, removed or retyped, and log or apply the changes.
 
-    Tables without records are skipped, and a column that holds only nulls keeps its type.
+    Tables without records are skipped, and a column that holds only nulls keeps its type. Tables
+    are matched by name. If crawlers of other paths share the catalog, set ``only_own``.
     """
     behavior = UpdateBehavior(behavior)
-    found = crawler.find_columns(keep_keyless=True).join(catalog.tables(), TABLE_KEY, "left_semi")
+    tables = catalog.tables().where(written_by(crawler.name)) if only_own else catalog.tables()
+    found = crawler.find_columns(keep_keyless=True).join(tables, TABLE_KEY, "left_semi")
     found = materialize(found, "columns")
-    compared = _compare_columns(keep_matching(catalog.tables(), found, TABLE_KEY), found)
+    compared = _compare_columns(keep_matching(tables, found, TABLE_KEY), found)
     tally = Observation()
     compared = materialize(compared.observe(tally, F.count("drift").alias("drifted")), "drift")
     log.info("%s found %d columns that differ from the catalog", crawler.name, tally.get["drifted"])
     if behavior == UpdateBehavior.UPDATE_IN_DATABASE:
-        catalog.change(put_tables=_with_found_columns(catalog.tables(), compared))
+        catalog.change(put_tables=_with_found_columns(tables, compared))
     return compared.where(F.col("drift").isNotNull()).drop("position")
 
 
@@ -130,14 +132,15 @@ def retire_tables(
 
     if behavior == DeleteBehavior.DELETE_FROM_DATABASE:
         gone = tables.where(own & ~has_data)
-        their_partitions = catalog.partitions().join(gone, TABLE_KEY, "left_semi")
-        catalog.change(delete_tables=gone, delete_partitions=their_partitions)
+        # Partitions go first, as a repeated run finds them only through their table.
+        catalog.change(delete_partitions=catalog.partitions().join(gone, TABLE_KEY, "left_semi"))
+        catalog.change(delete_tables=gone)
     elif behavior == DeleteBehavior.DEPRECATE_IN_DATABASE:
         unmarked = F.map_filter("params", lambda key, _: key != DEPRECATED_PARAM)
         mark = F.create_map(F.lit(DEPRECATED_PARAM), _now().cast("string"))
         params = F.when(has_data, unmarked).otherwise(F.map_concat(unmarked, mark))
         outdated = tables.where(own & (has_data == is_deprecated()))
-        catalog.change(put_tables=outdated.withColumn("params", params))
+        catalog.change(put_tables=outdated.withColumns({"params": params, "update_time": _now()}))
     return tables.select(*TABLE_KEY, "has_data")
 
 

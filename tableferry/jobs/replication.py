@@ -72,11 +72,12 @@ class Replica:
         return self._settled().where(~F.col(_DELETED).eqNullSafe(True)).drop(_DELETED)
 
     def screen(self, change_log: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The changes that can be applied, and those with a null key or an unknown operation."""
+        """The changes that can be applied, and the others with a ``reject_reason``."""
         keyed = has_key([*self.keys, "change_seq"])
-        usable = keyed & F.col("op").isNotNull() & F.col("op").isin(*OPERATIONS)
+        dated = F.isnotnull("committed_at") if "committed_at" in change_log.columns else F.lit(True)
+        usable = keyed & dated & F.col("op").isNotNull() & F.col("op").isin(*OPERATIONS)
         tracking = {LAST_SEQ: F.col("change_seq").cast("bigint"), _DELETED: F.col("op") == "D"}
-        reason = F.when(keyed, "unknown_op").otherwise("null_key")
+        reason = F.when(~keyed, "null_key").when(~dated, "null_time").otherwise("unknown_op")
         return (
             change_log.where(usable).withColumns(tracking).drop(*LOG_COLUMNS),
             change_log.where(~usable).withColumn("reject_reason", reason),
@@ -195,7 +196,7 @@ def run_task(
         progress["resume_at"] = last_seen.isoformat()
 
     changes, rejected = target.screen(due)
-    quarantine.append(keep_missing(rejected, quarantine.read(rejected.schema), "change_seq"))
+    _append_unseen(rejected, quarantine)
     run = F.lit(progress["run"])
     load = None if source is None else _tracked(source).withColumn(RUN, run)
     target.apply(changes.withColumn(RUN, run), {_TASK: progress}, load)
@@ -215,7 +216,17 @@ def _next_run(earlier: Mapping[str, Any]) -> dict[str, Any]:
 
 
 def _committed_since(change_log: DataFrame, start_time: datetime) -> DataFrame:
-    return change_log.where(F.col("committed_at") >= utc_literal(start_time))
+    """Changes without a time stay, so that they reach the quarantine."""
+    committed = F.col("committed_at")
+    return change_log.where(committed.isNull() | (committed >= utc_literal(start_time)))
+
+
+def _append_unseen(rejected: DataFrame, quarantine: StoredTable) -> None:
+    """Add the rejects that no earlier run has, known by their content as they may lack a key."""
+    digest = F.sha2(F.to_json(F.struct("*")), 256)
+    seen = quarantine.read(rejected.schema).select(digest.alias("_digest"))
+    unseen = keep_missing(rejected.withColumn("_digest", digest), seen, "_digest")
+    quarantine.append(unseen.drop("_digest"))
 
 
 def _tracked(rows: DataFrame) -> DataFrame:

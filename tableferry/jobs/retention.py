@@ -51,7 +51,7 @@ class RetentionPolicy:
         """
         expiry = utc_literal(self.now - timedelta(hours=self.hours))
         outcome = (
-            F.when(F.col("modified_at") >= expiry, "retained")
+            F.when(F.isnull("modified_at") | (F.col("modified_at") >= expiry), "retained")
             .when(F.col("storage_class").isin(*self.excluded_classes), "excluded")
             .when(F.col("legal_hold"), FAILED)
             .otherwise(success)

@@ -104,6 +104,7 @@ def plan_rollback(
 
     Each of its tables goes back to the crawler's last version at or before the cutoff, with ties
     all listed, or is deleted if it had none. Their partitions from after the cutoff are deleted.
+    Versions don't tell when a table was dropped, so one that was dropped earlier comes back too.
     """
     own = versions.where((F.col("db_name") == database) & written_by(crawler))
     tables = lookup_table(own, TABLE_KEY, first_written=F.min("update_time"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tableferry.operators.errors import Step, split_errors
+from tableferry.operators.errors import Step, error_of, split_errors
 from tableferry.operators.flatten import relationalize
 from tableferry.operators.mapping import apply_mapping
 from tableferry.operators.unbox import unbox_json
@@ -41,7 +41,9 @@ def load_messages(raw: DataFrame, database: str, location: str, quarantine: Stor
     fields are shuffled to find the repeats.
     """
     typed = apply_mapping(unbox_json(raw, "payload", step=PARSE), MESSAGE_MAPPINGS)
-    good, errors = split_errors(materialize(typed.dropDuplicates(["message_id"]), "typed"))
+    # A damaged delivery must not stand in for an intact one of the same message.
+    once = typed.withColumn("_ok", error_of(typed).isNull()).dropDuplicates(["message_id", "_ok"])
+    good, errors = split_errors(materialize(once.drop("_ok"), "typed"))
     tables = relationalize(good, "message_id", root="messages")
     samples = apply_mapping(tables["messages_samples"], SAMPLE_MAPPINGS)
 

@@ -78,7 +78,7 @@ class BookmarkedRun:
         """The rows of a growing table that lie past the bookmark in a column that only rises."""
         at, data_type = column(position), frame.schema[position].dataType
         if source in self._after:
-            frame = frame.where(at > F.lit(self._after[source]).cast(data_type))
+            frame = frame.where(at.isNull() | (at > F.lit(self._after[source]).cast(data_type)))
         if self._up_to is not None:
             frame = frame.where(at <= F.lit(self._up_to.get(source)).cast(data_type))
         ends = (_as_text(end, data_type) for end in (F.min(at), F.max(at)))
@@ -98,7 +98,8 @@ class BookmarkedRun:
         """
         done = self._after.get(source, [])
         if self._up_to is not None:
-            keys = _file_keys(self.output, self._up_to.get(source, [])[len(done) :])
+            replayed = _file_keys(self.output, self._up_to.get(source, [])[len(done) :])
+            keys = replayed.join(store.listing().where(where), KEY, "left_semi")
         else:
             unread = store.read(where, except_keys=_file_keys(self.output, done))
             keys = unread.where(F.col(CONTENT).isNotNull()).select(KEY)

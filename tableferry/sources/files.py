@@ -98,8 +98,9 @@ def write_stacked(frame: DataFrame, name_column: str, path: str) -> DataFrame:
     name = column(name_column)
     plain = F.substring(F.regexp_replace(name, r"\W", ""), 1, MAX_FOLDER_NAME)
     folder = F.when(plain == name, name).otherwise(F.concat(plain, F.lit("-"), F.md5(name)))
-    frame.withColumn("table", folder).write.partitionBy("table").parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path).drop("table")
+    key = f"by_{name_column}"
+    frame.select("*", folder.alias(key)).write.partitionBy(key).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path).drop(key)
 
 
 def write_resized(

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import uuid
+from contextlib import suppress
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -13,18 +15,19 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._root = self._new_path(path)
-        self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        given = self._new_path(path)
+        self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._root = self._files.makeQualified(given)
 
     @property
     def path(self) -> str:
         """The folder's full path with its scheme, which means the same in any process."""
-        return self._files.makeQualified(self._root).toString()
+        return self._root.toString()
 
     @property
     def uri(self) -> str:
         """The full path with its special characters escaped."""
-        return self._files.makeQualified(self._root).toUri().toASCIIString()
+        return self._root.toUri().toASCIIString()
 
     def exists(self, name: str) -> bool:
         """Whether the folder holds something of this name."""
@@ -46,8 +49,20 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(final) or not self._files.rename(draft, final):
+        if not self._publish(draft, final):
             raise FileExistsError(final.toString())
 
+    def _publish(self, draft: Any, final: Any) -> bool:
+        """Give a draft its final name, unless that is taken.
+
+        A local rename would overwrite the file of a writer who came just before, so a hard link is
+        used where there are any. Object stores offer neither, and only the check protects them.
+        """
+        if self.path.startswith("file:"):
+            with suppress(OSError):
+                os.link(draft.toUri().getPath(), final.toUri().getPath())
+                return True
+        return not self._files.exists(final) and self._files.rename(draft, final)
+
     def _child(self, name: str) -> Any:
         return self._new_path(self._root, name)

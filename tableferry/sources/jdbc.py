@@ -16,8 +16,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType, IntegralType, StringType
 
-from tableferry.functions.paths import as_list
+from tableferry.functions.paths import as_list, quote
 from tableferry.functions.times import day_bounds
 from tableferry.session import materialize, run_together, unique_name
 from tableferry.sources.connections import Connection
@@ -29,6 +30,7 @@ DEFAULT_OPTIONS = {"preferTimestampNTZ": "true", "fetchsize": "10000", "batchsiz
 DEFAULT_RANGES = 5
 DEFAULT_WRITERS = 16
 LOAD_ATTEMPTS = 3
+TEXT_KEY_TYPE = "VARCHAR(768)"
 HISTOGRAM_BUCKETS = 256
 HISTOGRAM_PASSES = 8
 
@@ -84,8 +86,12 @@ class Database:
 
         Steps of equal width would leave most ranges empty when ids have gaps. So the database
         counts keys in buckets, and then again, more finely, within the buckets that are too full.
+        A key that isn't a whole number gives no bounds.
         """
         name = self.dialect.name(key)
+        if not _is_whole_number(self.read(query).schema[key].dataType):
+            log.warning("%s is not a whole number, so its rows are read by one task", key)
+            return []
         figures = f"MIN({name}) AS low_key, MAX({name}) AS high_key, COUNT({name}) AS key_rows"
 
         def count(statement: str) -> list[KeyBucket]:
@@ -133,8 +139,9 @@ class Database:
 
     def create(self, frame: DataFrame, table: str, primary_key: str | Iterable[str] = ()) -> None:
         """Create a table, which must be new, and fill it."""
-        self._load(frame, table)
-        if keys := as_list(primary_key):
+        keys = as_list(primary_key)
+        self._load(frame, table, keys)
+        if keys:
             self.execute(*self.dialect.add_primary_key(table, keys))
 
     def append(self, frame: DataFrame, table: str) -> None:
@@ -145,13 +152,13 @@ class Database:
     def upsert(self, frame: DataFrame, table: str, keys: str | Iterable[str]) -> None:
         """Insert rows of distinct keys. Where a key exists, overwrite the other columns."""
         keys, values = _keys_and_values(frame, keys)
-        with self._staged(frame, table) as staging:
+        with self._staged(frame, table, keys) as staging:
             self.execute(self.dialect.upsert(table, staging, keys, values))
 
     def update(self, frame: DataFrame, table: str, keys: str | Iterable[str]) -> None:
         """Set the frame's other columns in the rows of its distinct keys. No row is added."""
         keys, values = _keys_and_values(frame, keys)
-        with self._staged(frame, table) as staging:
+        with self._staged(frame, table, keys) as staging:
             self.execute(self.dialect.update(table, staging, keys, values))
 
     def execute(self, *statements: str) -> None:
@@ -178,18 +185,18 @@ class Database:
         return f"{{ts '{converter.convertTimestampNTZToJavaTimestamp(local)}'}}"
 
     @contextmanager
-    def _staged(self, frame: DataFrame, table: str) -> Iterator[str]:
+    def _staged(self, frame: DataFrame, table: str, keys: Sequence[str] = ()) -> Iterator[str]:
         """A new table beside another that holds a frame's rows while they are applied."""
         staging = ".".join([*table.split(".")[:-1], unique_name("staging")])
         # Once stored, the rows are computed with full parallelism rather than by the few writing
         # tasks, and a lost shuffle can't make those tasks run again after they have committed.
-        self._load(materialize(frame, "staging"), staging)
+        self._load(materialize(frame, "staging"), staging, keys)
         try:
             yield staging
         finally:
             self.execute(f"DROP TABLE {self.dialect.table(staging)}")
 
-    def _load(self, frame: DataFrame, table: str) -> None:
+    def _load(self, frame: DataFrame, table: str, keys: Sequence[str]) -> None:
         """Create a table and fill it with each row exactly once, or leave no table behind.
 
         A task that commits and is then lost runs again and doubles its rows. That shows in the row
@@ -197,6 +204,10 @@ class Database:
         """
         name = self.dialect.table(table)
         options = {"numPartitions": str(DEFAULT_WRITERS)} | self._options
+        # Spark stores text as a large object, which some databases can neither compare nor index.
+        if text_keys := [key for key in keys if frame.schema[key].dataType == StringType()]:
+            declared = (f"{quote(key)} {TEXT_KEY_TYPE}" for key in text_keys)
+            options["createTableColumnTypes"] = ", ".join(declared)
         fill = partial(frame.write.jdbc, self._url, name, "append", options)
         for _ in range(LOAD_ATTEMPTS):
             frame.where(F.lit(False)).write.jdbc(self._url, name, "errorifexists", options)
@@ -211,6 +222,11 @@ class Database:
         raise RuntimeError(f"{table} could not be loaded with exactly {expected} rows")
 
 
+def _is_whole_number(data_type: DataType) -> bool:
+    is_whole_decimal = isinstance(data_type, DecimalType) and data_type.scale == 0
+    return is_whole_decimal or isinstance(data_type, IntegralType)
+
+
 def _keys_and_values(frame: DataFrame, keys: str | Iterable[str]) -> tuple[list[str], list[str]]:
     keys = as_list(keys)
     values = [name for name in frame.columns if name not in keys]

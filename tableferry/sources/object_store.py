@@ -31,9 +31,10 @@ class ObjectStore(Protocol):
         """``object_key`` and ``content_bytes`` of the objects whose listing meets a condition."""
 
     def fetch(self, keys: DataFrame, within: Column | None = None) -> DataFrame:
-        """``object_key`` and ``content_bytes`` for those of some distinct keys that exist.
+        """``object_key`` and ``content_bytes`` for some distinct keys.
 
-        ``within`` is a condition that all of them meet, by which the store can skip other objects.
+        A key that isn't listed gives no row or null content. ``within`` is a condition that all of
+        the objects meet, by which the store can skip others.
         """
 
     def with_size(self, frame: DataFrame, key: str, name: str) -> DataFrame:
@@ -115,12 +116,13 @@ class ObjectTable:
         """The listing with each object's content. A key that was stored anew has two contents."""
         if not self._listing.exists:
             return self._stored()
-        stored, listing, identity = self._stored(), self._listing.read(), [KEY, "modified_at"]
+        stored, listing = self._stored(), self._listing.read()
         # Objects that are listed just as they were stored needn't take their bytes to the join.
         altered = stored.select(*listing.columns).exceptAll(listing)
         candidates, unaltered, _ = isolate_changes(stored, altered, KEY)
-        relisted = candidates.select(*identity, CONTENT).join(listing, identity)
-        return unaltered.unionByName(relisted)
+        identity = F.struct(KEY, "modified_at").alias("_id")
+        relisted = candidates.select(identity, CONTENT).join(listing.select("*", identity), "_id")
+        return unaltered.unionByName(relisted.drop("_id"))
 
     def _stored(self) -> DataFrame:
         return self._contents.read(OBJECT_SCHEMA)

@@ -117,6 +117,7 @@ def test_a_purge_spares_new_excluded_and_held_files(spark, tmp_path):
         "p/boundary": {"at": boundary},
         "p/archived": {"storage_class": "archive"},
         "p/held": {"legal_hold": True},
+        "p/of unknown age": {"at": None},
         "p-2/outside": {},
     }
     expired = {'p/a/"b", c': {"at": boundary - timedelta(microseconds=1)}, "p/empty": b""}
@@ -218,6 +219,10 @@ def test_drift_is_logged_or_applied(catalog_of, tmp_path):
     assert_rows(drift, *changes, ("bare", "n", "removed"))
     assert_rows(catalog.tables(), *tables)
 
+    stranger = Crawler("other", store, "")
+    catalog_sync.sync_columns(stranger, catalog, "UPDATE_IN_DATABASE", only_own=True)
+    assert_rows(catalog.tables(), *tables)
+
     catalog_sync.sync_columns(crawler, catalog, "UPDATE_IN_DATABASE")
     updated = [("n", "double|long"), ("kept", "string"), ("N", "string")]
     assert_rows(catalog.tables().select("storage_descriptor.cols"), updated, [], cols[:1])
@@ -238,7 +243,9 @@ def test_tables_without_data_are_logged_deprecated_or_deleted(catalog_of, tmp_pa
     assert_rows(deprecated_after("LOG"))
     assert_rows(deprecated_after("DEPRECATE_IN_DATABASE"), "gone")
     assert_rows(deprecated_after("DEPRECATE_IN_DATABASE", "b/back.json"))
-    assert_rows(catalog.tables(), *tables)
+    unmarked = frame(TABLE_SCHEMA, *tables).drop("update_time")
+    assert_rows(catalog.tables().drop("update_time"), *unmarked.collect())
+    assert_rows(catalog.versions().select("table_name"), "full", "foreign", *["gone"] * 3)
     deprecated_after("DELETE_FROM_DATABASE")
     assert_rows(catalog.tables().select("table_name"), "full", "foreign")
     assert_rows(catalog.partitions().select("table_name"), "full")

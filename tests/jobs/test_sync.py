@@ -175,6 +175,15 @@ def test_a_task_resumes_from_its_stored_state_and_reloads_from_scratch(table):
     assert_rows(run("reload-target", [], **start), (1, 0, None, 4), (2, 0, None, 4))
 
 
+def test_changes_without_a_number_or_a_time_are_quarantined_once(table):
+    change_log = frame(LOG, (None, day(2), day(2), "U", 1, 1), (5, None, day(2), "D", 1, None))
+    replica, source = Replica(table("target"), "k"), frame("k int, v int", (1, 0))
+    for start_type in ("start-replication", "resume-processing"):
+        replication.run_task(start_type, replica, change_log, table("bad"), source, day(1))
+    assert_rows(table("bad").read().select("reject_reason"), "null_key", "null_time")
+    assert_rows(replica.read().select("k", "v"), (1, 0))
+
+
 def test_a_full_load_goes_by_its_start_type(table):
     steps = [("resume-processing", 1), ("resume-processing", 1), ("reload-target", 3)]
     for number, (start_type, expected) in enumerate(steps, start=1):
@@ -214,6 +223,7 @@ def test_loading_the_warehouse_again_doubles_no_row(spark, table, database, tmp_
     payload = '{"kind": 1, "level": 2, "samples": [{"ch": 1.0, "val": 3}, null, 4]}'
     raw = frame(
         "message_id bigint, device_id bigint, received_at timestamp_ntz, payload string",
+        (1, None, day(1), payload[:9]),
         *[(1, None, day(1), payload), (2, 5, day(2), '{"samples": {}}'), (3, 5, day(2), "[]")] * 2,
     )
     for _ in range(2):
@@ -223,4 +233,4 @@ def test_loading_the_warehouse_again_doubles_no_row(spark, table, database, tmp_
     assert_rows(messages.select("message_id", "kind", "level"), (1, None, 2.0), (2, None, None))
     assert_rows(samples, (1, 0, None, 3.0), (1, 1, None, None), (1, 2, None, None))
     errors = table("bad").read().select("step_name", "refused_value", "input_record.message_id")
-    assert_rows(errors, ("unbox", "[]", 3))
+    assert_rows(errors, ("unbox", "[]", 3), ("unbox", payload[:9], 1))

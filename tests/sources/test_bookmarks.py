@@ -3,6 +3,7 @@
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tableferry.jobs.incremental import load_new_files, load_new_rows
@@ -64,8 +65,10 @@ def test_unusable_modes_and_ranges_are_refused(table, arguments):
 
 
 def test_a_position_with_nulls_is_refused(table):
-    with pytest.raises(ValueError, match="holds nulls"):
-        load(table, 1, None, mode="enable")
+    for _ in range(2):
+        with pytest.raises(ValueError, match="holds nulls"):
+            load(table, 1, None, mode="enable")
+        load(table, 1, mode="enable")
 
 
 def test_a_zoned_bookmark_survives_the_hour_that_the_clock_repeats(table):
@@ -105,6 +108,17 @@ def test_new_files_of_a_real_folder_are_loaded_and_can_be_replayed(spark, table,
 
     replay = BookmarkedRun(table("out"), "job", "pause", replay_from=1, replay_to=2)
     assert_rows(replay.read_files("drop", folder(), F.lit(True)), ("b/f.txt", b"b"))
+    assert replay.read_files("drop", folder(), F.col("object_key").endswith(".csv")) is None
+
+
+def test_a_file_that_vanishes_during_a_run_fails_it(spark, table, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/f").write_text("line")
+    run = BookmarkedRun(table("out"), "job", "enable")
+    files = run.read_files("drop", ObjectFolder(spark, f"{tmp_path}/in"), F.lit(True))
+    (tmp_path / "in/f").unlink()
+    with pytest.raises(PySparkException, match="became unreadable"):
+        run.write(files)
 
 
 def test_rows_that_reach_a_database_during_a_run_are_left_to_the_next(spark, table):

@@ -66,7 +66,7 @@ def test_names_from_data_stay_whole_and_inside_the_folder(tmp_path):
     names = ["plain", "Plain", "../up", "a.b", "ab", "é" * 300, "n" * 300, ""]
     stored = files.write_stacked(frame("name string", *names), "name", f"{tmp_path}/out")
     assert_rows(stored, *names)
-    assert len(list(tmp_path.glob("out/table=*"))) == len(names)
+    assert len(list(tmp_path.glob("out/by_name=*"))) == len(names)
 
     collection = files.write_collection({"../up": frame("n int", 1)}, f"{tmp_path}/frames")
     assert_rows(collection["../up"], 1)
@@ -142,7 +142,8 @@ def test_objects_are_copied_between_real_folders_byte_for_byte(spark, tmp_path):
     for _ in range(2):
         second.copy_from(first, keys, "new/")
 
-    assert_rows(first.fetch(keys), *contents.items())
+    absent = dict.fromkeys(["absent", "../outside", "a//b"])
+    assert_rows(first.fetch(keys), *(contents | absent).items())
     assert_rows(second.read(F.lit(True)), *((f"new/{k}", data) for k, data in contents.items()))
     assert_rows(
         first.with_size(keys, "object_key", "size").select("size"), 2, 0, 1, None, None, None

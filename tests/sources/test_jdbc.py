@@ -86,6 +86,12 @@ def test_missing_rows_are_inserted_once(db, name, table):
     assert_rows(table("quarantine").read(), (7, None))
 
 
+def test_a_table_may_have_a_text_key(db, name):
+    db.create(frame("code string, n int", ("a", 1), ("b", 1)), name, "code")
+    db.upsert(frame("code string, n int", ("b", 2), ("it's", 3)), name, "code")
+    assert_rows(db.read_key_ranges(db.select(name), "code"), ("a", 1), ("b", 2), ("it's", 3))
+
+
 def test_an_update_adds_no_row_and_touches_no_other_column(db, name):
     db.create(frame("id int, a string, b string", (1, "a", None), (2, "a", "b")), name, "id")
     db.update(frame("id int, b string", (1, "it's"), (3, "new")), name, "id")
