@@ -142,7 +142,12 @@ def keep_one(value: Column, data_type: DataType, kept: DataType) -> Column:
 
 
 def cast_any(value: Column, data_type: DataType, target: DataType) -> Column:
-    """Convert a value, or every branch of a choice, to one type. A failed cast gives null."""
+    """Convert a value, or every branch of a choice, to one type. A failed cast gives null.
+
+    Structs are matched by field name, where Spark's own cast would go by position.
+    """
+    if data_type == target:
+        return value
     if isinstance(data_type, VariantType):
         return variants.convert(value, target)
     if has_branches(data_type):
@@ -150,13 +155,31 @@ def cast_any(value: Column, data_type: DataType, target: DataType) -> Column:
         return F.coalesce(*(_cast_branch(part, part_type, target) for part, part_type in parts))
     if isinstance(data_type, StringType):
         return cast_text(value, target)
+    match data_type, target:
+        case ArrayType(elementType=old), ArrayType(elementType=new):
+            return F.transform(value, lambda item: cast_any(item, old, new))
+        case MapType(valueType=old), MapType(valueType=new):
+            return F.transform_values(value, lambda _, v: cast_any(v, old, new)).try_cast(target)
+        case StructType(), StructType():
+            return _cast_struct(value, data_type, target)
     return value.try_cast(target)
 
 
+def _cast_struct(value: Column, source: StructType, target: StructType) -> Column:
+    exact = _fields(value, source)
+    any_case = {name.lower(): part for name, part in exact.items()}
+
+    def cast_field(field: StructField) -> Column:
+        part = exact.get(field.name) or any_case.get(field.name.lower(), (F.lit(None), NullType()))
+        return cast_any(*part, field.dataType).alias(field.name)
+
+    return F.when(value.isNotNull(), F.struct(*map(cast_field, target.fields)))
+
+
 def _cast_branch(value: Column, data_type: DataType, target: DataType) -> Column:
     """Cast one branch. Going through a variant makes an impossible cast null, not a plan error."""
     if type_name(data_type) == type_name(target):
-        return value.try_cast(target)
+        return cast_any(value, data_type, target)
     boxed = F.to_variant_object(value) if isinstance(data_type, _NESTED) else value.cast("variant")
     return variants.convert(boxed, target)
 

@@ -25,11 +25,14 @@ def utc_literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def in_utc(moment: Column) -> Column:
+    """A timestamp with a zone as one without, in UTC."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(moment), utc_literal(datetime(1970, 1, 1)))
+
+
 def utc_now() -> Column:
     """The time at which the query started, in UTC."""
-    return F.timestamp_add(
-        "MICROSECOND", F.unix_micros(F.current_timestamp()), utc_literal(datetime(1970, 1, 1))
-    )
+    return in_utc(F.current_timestamp())
 
 
 def day_bounds(first_day: date, last_day: date) -> tuple[datetime, datetime]:

@@ -85,11 +85,18 @@ def mark_errors(
     refused_value: Column | None = None,
     kind: str = "invalid",
 ) -> DataFrame:
-    """Mark the good rows for which a message isn't null."""
+    """Mark the good rows for which a message isn't null.
+
+    A step that replaces a field passes its text as ``refused_value``. Earlier errors that hold no
+    value take it too, so that it isn't lost for their rows either.
+    """
     value = F.lit(None) if refused_value is None else refused_value
     error = F.struct(F.lit(step.name), F.lit(step.info), F.lit(kind), message, value)
     new_error = F.when(message.isNotNull(), error.cast(ERROR_TYPE))
-    return frame.withColumn(ERROR, F.coalesce(error_of(frame), new_error))
+    earlier = error_of(frame)
+    if refused_value is not None and ERROR in frame.columns:
+        earlier = earlier.withField("refused_value", F.coalesce(earlier["refused_value"], value))
+    return frame.withColumn(ERROR, F.coalesce(earlier, new_error))
 
 
 def require(frame: DataFrame, condition: Column, step: Step, message: str) -> DataFrame:

@@ -74,7 +74,7 @@ def relationalize_json(
     without a shuffle. Each record and each array element gives a row of:
 
     - ``frame_name``: the root's name, then ``_`` and each key on the way to the array, with
-      ``_val`` for an array directly inside an array.
+      ``_val`` for an array directly inside an array. Arrays that get the same name share a table.
     - The keys, and ``positions``, the indexes from the outermost array down.
     - ``val``: the element, unless it is an object or an array; ``val_type`` names its type.
     - ``fields``: for an object, its values outside arrays by path; ``field_count`` counts its keys.

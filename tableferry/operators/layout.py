@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 PARTITION_BYTES = 128 * 2**20
 SMALL_INPUT_BYTES = 4 * PARTITION_BYTES
 MIN_TASK_BYTES = 256 * 2**10
+UNKNOWN_BYTES = 2**54  # Spark gives sizes beyond this to sources that it can't measure.
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -50,8 +51,10 @@ def resize(frame: DataFrame, partitions: int, shuffle: bool = True) -> DataFrame
 
 def useful_tasks(frame: DataFrame, share: float = 1.0) -> int:
     """How many tasks suit a share of a scanned frame: one per core, unless it is tiny or vast."""
-    size = estimated_bytes(frame) * share
-    cores = frame.sparkSession.sparkContext.defaultParallelism
+    size, cores = estimated_bytes(frame), frame.sparkSession.sparkContext.defaultParallelism
+    if size >= UNKNOWN_BYTES:
+        return cores
+    size *= share
     return max(1, min(cores, int(size / MIN_TASK_BYTES)), math.ceil(size / PARTITION_BYTES))
 
 

@@ -46,7 +46,8 @@ def apply_mapping(
     struct. The source type picks the branch of a choice; in JSON, ``double`` picks any number. A
     source that crosses an array gives an array, with the types applying to its elements. A missing
     source or a value that fails its cast gives null; types that can never be cast are an error.
-    Keys of maps and variants are data and always match exactly.
+    Keys of maps and variants are data and always match exactly. To reach into an array inside a
+    variant, map the array itself with a source type that declares its elements.
     """
     row = F.struct(*columns(frame.columns))
     targets = []

@@ -1,8 +1,9 @@
 """Running a caller's own Python functions over records.
 
 Rows cross to Python in Arrow batches, and a function sees each as a dict. Variant columns arrive
-as parsed JSON. This is the slow path: select only the columns that the function needs, and prefer
-a column expression wherever one will do.
+as parsed JSON, so their fractions have the precision of a float and 10.0 is 10. This is the slow
+path: select only the columns that the function needs, and prefer a column expression where one
+will do.
 """
 
 from __future__ import annotations
@@ -119,15 +120,20 @@ def derive_column(
 ) -> DataFrame:
     """Add a column that a Python function computes from some columns, with None for null.
 
-    The function may run more than once for a row, so it must have no side effects.
+    The function may run more than once for a row, so it must have no side effects. It isn't called
+    for error rows, which get null.
     """
     return_type = as_type(return_type)
-    arrow_type = to_arrow_type(return_type)
+    arrow_type, arguments = to_arrow_type(return_type), frame.select(*columns(inputs)).schema
+    codec = _Codec(arguments)
 
-    def run(*values: pa.Array) -> pa.Array:
-        return pa.array(map(function, *(array.to_pylist() for array in values)), arrow_type)
+    def run(is_good: pa.Array, rows: pa.Array) -> pa.Array:
+        pairs = zip(is_good.to_pylist(), codec.decode(rows), strict=True)
+        results = [function(*row.values()) if good else None for good, row in pairs]
+        return pa.array(results, arrow_type)
 
-    return frame.withColumn(name, F.arrow_udf(run, return_type)(*columns(inputs)))
+    row = F.struct(*_wire_columns(arguments))
+    return frame.withColumn(name, F.arrow_udf(run, return_type)(error_of(frame).isNull(), row))
 
 
 def apply_steps(frame: DataFrame, *steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -142,21 +148,27 @@ class _Codec:
 
     def __init__(self, schema: StructType):
         self.arrow_schema = to_arrow_schema(_wire_schema(schema))
-        self._variants = _variant_names(schema)
+        self.variants = _variant_names(schema)
 
     def decode(self, batch: pa.RecordBatch | pa.Array) -> list[Record]:
         records = batch.to_pylist(maps_as_pydicts="strict")
-        for name in self._variants:
+        for name in self.variants:
             for record in records:
                 record[name] = json.loads(record[name] or "null")
         return records
 
     def encode(self, records: Iterable[Record]) -> pa.RecordBatch:
-        rows = map(self._with_json, records) if self._variants else records
+        rows = map(self._with_json, records) if self.variants else records
         return pa.RecordBatch.from_pylist(list(rows), self.arrow_schema)
 
+    def shared_with(self, other: _Codec) -> list[str]:
+        """The names of the fields that another schema has in the same type."""
+        retyped = set(self.variants) ^ set(other.variants)
+        same_on_wire = (field.name for field in self.arrow_schema if field in other.arrow_schema)
+        return [name for name in same_on_wire if name not in retyped]
+
     def _with_json(self, record: Record) -> Record:
-        filled = (name for name in self._variants if record.get(name) is not None)
+        filled = (name for name in self.variants if record.get(name) is not None)
         return record | {name: json.dumps(record[name], allow_nan=False) for name in filled}
 
 
@@ -206,7 +218,7 @@ class _RecordMapper:
         failed = [index for index, result in enumerate(results) if isinstance(result, _Failure)]
         # Failed records are read anew, as the function may have changed them before it failed.
         originals = self.inputs.decode(batch.take(pa.array(failed, pa.int64())))
-        kept = [f.name for f in self.outputs.arrow_schema if f in self.inputs.arrow_schema]
+        kept = self.outputs.shared_with(self.inputs)
         rows = list(results)
         for index, record in zip(failed, originals, strict=True):
             error = record.pop(ERROR) or self._error(results[index], record)

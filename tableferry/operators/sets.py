@@ -8,13 +8,13 @@ from datetime import datetime
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NullType
+from pyspark.sql.types import NullType, TimestampType
 
 from tableferry.functions.choices import merge_schemas, widen
 from tableferry.functions.paths import column, columns
-from tableferry.functions.times import utc_literal
+from tableferry.functions.times import in_utc, utc_literal
 
 _COMPARISONS = {
     "=": operator.eq,
@@ -74,7 +74,15 @@ def split_rows(
         for symbol, value in bounds.items():
             if symbol not in _COMPARISONS:
                 raise ValueError(f"comparison must be one of {list(_COMPARISONS)}, got {symbol!r}")
-            bound = utc_literal(value) if isinstance(value, datetime) else F.lit(value)
-            tests.append(_COMPARISONS[symbol](F.col(path), bound))
+            tests.append(_COMPARISONS[symbol](*_operands(frame, path, value)))
     meets = reduce(operator.and_, tests, F.lit(True))
     return {names[0]: frame.where(meets), names[1]: frame.where(~meets.eqNullSafe(True))}
+
+
+def _operands(frame: DataFrame, path: str, value: Any) -> tuple[Column, Column]:
+    """A field and its bound. Times are compared in UTC."""
+    field = F.col(path)
+    if not isinstance(value, datetime):
+        return field, F.lit(value)
+    is_zoned = isinstance(frame.select(field).schema[0].dataType, TimestampType)
+    return in_utc(field) if is_zoned else field, utc_literal(value)

@@ -110,7 +110,8 @@ def unbox_csv_by_header(
 ) -> DataFrame:
     """Parse a header line and one record, without a schema, into a map from name to text."""
     text, parsed = get_field(frame, path), F.col(_PARSED)
-    lines = F.split(F.when(error_of(frame).isNull(), text), r"\r?\n", 2)
+    unended = F.regexp_replace(text, r"\r?\n\z", "")
+    lines = F.split(F.when(error_of(frame).isNull(), unended), r"\r?\n", 2)
     fields = F.transform(lines, lambda line: F.transform(quoting.split(line), quoting.unquote))
     names, values = F.get(parsed, 0), F.get(parsed, 1)
     usable_names = F.array_size(F.array_distinct(F.array_compact(names)))

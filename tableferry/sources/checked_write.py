@@ -55,7 +55,7 @@ def _as_declared(field: StructField) -> StructField:
 def _stored(value: Column, source: DataType, target: DataType) -> Column:
     if isinstance(target, CharType | VarcharType):
         target = StringType()
-    return value if source == target else cast_any(value, source, target)
+    return cast_any(value, source, target)
 
 
 def _fits(value: Column, source: DataType, target: StructField) -> Column:
@@ -69,5 +69,6 @@ def _fits(value: Column, source: DataType, target: StructField) -> Column:
     elif isinstance(source, StringType) or is_choice(source):
         intact = stored.isNotNull()
     else:
-        intact = comparable(stored.try_cast(source), source) == comparable(value, source)
+        restored = cast_any(stored, target.dataType, source)
+        intact = comparable(restored, source) == comparable(value, source)
     return F.when(value.isNull(), target.nullable).otherwise(intact.eqNullSafe(True))

@@ -11,10 +11,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType, TimestampType
 
 from tableferry.functions.paths import as_list, column, columns
-from tableferry.functions.times import ingestion_columns
+from tableferry.functions.times import in_utc, ingestion_columns
 from tableferry.jobs.replication import Replica
 from tableferry.operators.errors import Step, split_errors
 from tableferry.operators.flatten import ROOT_NAME, relationalize
@@ -43,10 +43,14 @@ def ingest_json(
 ) -> DataFrame:
     """Land messages in a table partitioned by ingestion time, and return it when the stream stops.
 
-    The payload's ``fields`` become columns. ``clock`` names the column that gives the time; the
-    default is the time of the batch. Messages whose payload isn't a JSON object are quarantined.
+    The payload's ``fields`` become columns, so they must not be named like the stream's. ``clock``
+    names the column that gives the time; the default is the time of the batch. Messages whose
+    payload isn't a JSON object are quarantined.
     """
-    partitions = ingestion_columns(granularity, column(clock) if clock else None)
+    moment = column(clock) if clock else None
+    if clock and isinstance(stream.schema[clock].dataType, TimestampType):
+        moment = in_utc(moment)
+    partitions = ingestion_columns(granularity, moment)
     target = StoredTable(stream.sparkSession, path, partition_by=list(partitions))
 
     def parse(rows: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -89,6 +89,15 @@ def test_mappings_rename_cast_and_nest(nested):
     assert_rows(apply_mapping(nested, [("S.X", "x", "int")], case_sensitive=True), None, None, None)
 
 
+def test_structs_are_cast_by_name_and_choices_within_arrays_by_element():
+    place = frame("p struct<lon: int, LAT: string>", ((1, "2"),))
+    mapped = apply_mapping(place, [("p", "p", "struct<lat: int, lon: int, height: int>")])
+    assert_rows(mapped, ((2, 1, None),))
+
+    lists = union_frames(frame("l array<int>", [1]), frame("l array<string>", ["x"]))
+    assert_rows(apply_mapping(lists, [("l", "l", "array<string>")]), ["1"], ["x"])
+
+
 def test_the_source_type_picks_the_branch_of_a_choice():
     rows = frame("text string", '{"n": 1}', '{"n": "2"}').select(F.parse_json("text").alias("v"))
     mappings = [("v.n", "string", "from_text", "int"), ("v.n", "from_any", "int")]

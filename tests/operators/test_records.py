@@ -106,6 +106,18 @@ def test_a_scalar_function_gets_none_for_null_and_exact_integers():
     assert_rows(derived.select("c"), f"{2**60 + 1}/None", "None/x")
 
 
+def test_a_scalar_function_skips_error_rows_and_gets_parsed_variants():
+    rows = checked(2, None).withColumn("v", F.parse_json(F.lit('{"a": 1}')))
+    derived = records.derive_column(rows, "sum", lambda n, v: n + v["a"], ["n", "v"], "int")
+    assert_rows(derived.select("sum"), 3, None)
+
+
+def test_a_failing_record_may_have_a_variant_where_the_result_has_text():
+    rows = frame("v string", "[1]").select(F.parse_json("v").alias("v"))
+    mapped = records.map_records(rows, lambda _: None, "v string")
+    assert_rows(mapped.select("v", "_error.refused_value"), (None, '{"v": [1]}'))
+
+
 def test_taps_write_aside_and_pass_the_frame_on(spark, tmp_path):
     rows = spark.range(50).select((49 - F.col("id")).alias("n"))
     assert taps.preview(rows).count() == 20

@@ -1,5 +1,6 @@
 """Joins, unions, splits, keyed choices, collections and envelopes."""
 
+from datetime import UTC, datetime
 from itertools import batched
 
 import pytest
@@ -71,6 +72,12 @@ def test_rows_with_a_null_in_a_comparison_go_to_the_second_frame():
         sets.split_rows(rows, {"s.n": {"like": 1}})
 
 
+def test_zoned_times_are_split_in_utc():
+    rows = frame("at timestamp", datetime(2024, 1, 1, 2, tzinfo=UTC))
+    bounds = {">": datetime(2024, 1, 1, 1), "<": datetime(2024, 1, 1, 3)}
+    assert sets.split_rows(rows, {"at": bounds})["frame1"].count() == 1
+
+
 def test_null_and_repeated_keys_are_rejected_even_in_identical_rows():
     rows = frame("k int, v int", (1, None), (2, 5), (2, 5), (None, 6))
     unique, rejected = keyed.split_unique(rows, "k")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tableferry.functions.delimited import DelimitedFormat, Quoting
 from tableferry.jobs.partner_feed import PARTNER_FORMAT
+from tableferry.operators.errors import Step, require
 from tableferry.operators.unbox import (
     json_objects,
     unbox_avro,
@@ -58,6 +59,12 @@ def test_a_nested_field_is_parsed_in_place_and_its_error_keeps_the_text():
     assert_rows(parsed, ((1, (2,)), None), ((2, None), "{"), (None, None))
 
 
+def test_the_text_of_a_row_that_was_refused_earlier_is_not_lost():
+    refused = require(frame("text string", "{}"), F.lit(False), Step("first"), "never")
+    shown = unbox_json(refused, "text").select("_error.step_name", "_error.refused_value")
+    assert_rows(shown, ("first", "{}"))
+
+
 def test_a_payload_is_parsed_once_however_often_it_is_used(spark):
     texts = spark.range(3).select(F.to_json(F.struct("id")).alias("text"))
     used = unbox_json(texts, "text", "id long, b long").where("text.id > 0 AND _error IS NULL")
@@ -102,7 +109,7 @@ def test_escape_character_and_header_line_in_the_value():
 
 def test_each_value_may_name_its_own_fields():
     bad = ["a,a\n1,2", "a,\n1,2", "a,b\n1", "a", 'a\n"', None]
-    rows = frame("text string", 'a,"b,c"\r\n,"x\ny"', "d\n1", *bad)
+    rows = frame("text string", 'a,"b,c"\r\n,"x\ny"', "d\n1\n", *bad)
     parsed = unbox_csv_by_header(rows, "text", Quoting()).select("text", is_error())
     good = [({"a": None, "b,c": "x\ny"}, False), ({"d": "1"}, False)]
     assert_rows(parsed, *good, *[(None, True)] * len(bad))
