@@ -29,8 +29,10 @@ PROBE_RATE = 256
 MIN_PROBES = 4
 MAX_CROWDED_COLUMNS = 2**20
 
-_FIELDS = {"fingerprint": np.int64, "size": np.int32, "column": np.int64, "rank": np.int32}
-_ENTRY_PACKETS = "block int, fingerprint binary, size binary, column binary"
+# A packet names a row once for a run of its entries, with the run's length in one byte.
+_RUN_FIELDS = {"fingerprint": np.int64, "size": np.int32}
+_ENTRY_FIELDS = {"column": np.int64, "rank": np.uint8}
+_ENTRY_PACKETS = "block int, run binary, fingerprint binary, size binary, column binary"
 
 
 class Entries(NamedTuple):
@@ -76,7 +78,7 @@ def shared_columns(
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entries in entries_of(batches):
-            salt = np.where(crowded.value.ranks(entries.column) > 0, entries.fingerprint, 0)
+            salt = np.where(crowded.value.rows_of(entries.column) > 0, entries.fingerprint, 0)
             yield _pack((entries.column ^ salt) % blocks, entries._asdict())
 
     def count(packets: pa.Table) -> pa.Table:
@@ -100,7 +102,7 @@ class _Crowded(NamedTuple):
     columns: np.ndarray
     rows: np.ndarray
 
-    def ranks(self, columns: np.ndarray) -> np.ndarray:
+    def rows_of(self, columns: np.ndarray) -> np.ndarray:
         """The estimated rows of each column, or zero if it isn't crowded."""
         if not len(self.columns):
             return np.zeros(len(columns), np.int32)
@@ -119,18 +121,19 @@ def _find_crowded(probes: DataFrame) -> tuple[int, _Crowded]:
 
 
 def _count_columns(entries: Entries, crowded: _Crowded) -> dict[str, np.ndarray]:
-    """A block's distinct entries in shared columns, each with its column's number of rows."""
+    """A block's distinct entries in shared columns, ranked by the logarithm of their rows."""
     order = np.argsort(entries.column)
     ordered = entries.column[order]
-    order = order[is_repeated(ordered) | (crowded.ranks(ordered) > 0)]
+    order = order[is_repeated(ordered) | (crowded.rows_of(ordered) > 0)]
     order = order[np.lexsort([field[order] for field in entries])]
     order = order[run_starts(*(field[order] for field in entries))]
 
     ordered = entries.column[order]
-    lengths, estimates = np.diff(run_offsets(ordered)), crowded.ranks(ordered)
-    ranks = np.zeros(len(entries.column), np.int32)
-    ranks[order] = np.where(estimates > 0, estimates, np.repeat(lengths, lengths))
-    shared = np.flatnonzero(ranks > 1)
+    lengths, estimates = np.diff(run_offsets(ordered)), crowded.rows_of(ordered)
+    rows = np.where(estimates > 0, estimates, np.repeat(lengths, lengths))
+    ranks = np.zeros(len(entries.column), np.uint8)
+    ranks[order] = 8 * np.log2(rows)
+    shared = np.flatnonzero(ranks)
     return {name: field[shared] for name, field in (entries._asdict() | {"rank": ranks}).items()}
 
 
@@ -157,13 +160,25 @@ def _gather_rows(
 
 
 def _pack(blocks: np.ndarray, fields: dict[str, np.ndarray]) -> pa.RecordBatch:
-    """One packet per block. Entries keep their order, so that a row's repeated name compresses."""
+    """One packet per block. Entries keep their order, so those of a row stay together."""
     order = np.argsort(blocks.astype(np.min_scalar_type(blocks.max(initial=0))), kind="stable")
-    offsets = run_offsets(blocks[order])
-    packed = {name: Ragged(values[order], offsets).to_binary() for name, values in fields.items()}
-    return pa.record_batch({"block": blocks[order[offsets[:-1]]].astype(np.int32), **packed})
+    blocks, fields = blocks[order], {name: values[order] for name, values in fields.items()}
+    runs = run_offsets(blocks, np.arange(len(order)) // 255, *map(fields.get, _RUN_FIELDS))
+    packets = run_offsets(blocks[runs[:-1]])
+    packed = {"run": Ragged(np.diff(runs).astype(np.uint8), packets)}
+    for name, values in fields.items():
+        if name in _RUN_FIELDS:
+            packed[name] = Ragged(values[runs[:-1]], packets)
+        else:
+            packed[name] = Ragged(values, runs[packets])
+    packed = {name: values.to_binary() for name, values in packed.items()}
+    return pa.record_batch({"block": blocks[runs[packets[:-1]]].astype(np.int32), **packed})
 
 
 def _unpack(packets: pa.Table) -> dict[str, np.ndarray]:
-    names = packets.column_names[1:]
-    return {name: Ragged.from_binary(packets[name], _FIELDS[name]).values for name in names}
+    def field(name: str, dtype: type) -> np.ndarray:
+        return Ragged.from_binary(packets[name], dtype).values
+
+    runs, names = field("run", np.uint8), packets.column_names
+    rows = {name: np.repeat(field(name, dtype), runs) for name, dtype in _RUN_FIELDS.items()}
+    return rows | {name: field(name, _ENTRY_FIELDS[name]) for name in _ENTRY_FIELDS.keys() & names}
