@@ -3,31 +3,19 @@
 from __future__ import annotations
 
 import math
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PARTITION_BYTES = 128 * 2**20
-SMALL_INPUT_BYTES = 4 * PARTITION_BYTES
-MIN_TASK_BYTES = 256 * 2**10
-UNKNOWN_BYTES = 2**54  # Spark gives sizes beyond this to sources that it can't measure.
 
 
 def estimated_bytes(frame: DataFrame) -> int:
-    """The planner's estimate of a frame's size. It is close for scans and far off after joins.
-
-    A stream has no size, and counts as empty so that nothing is rearranged for it.
-    """
-    if frame.isStreaming:
-        return 0
+    """The planner's estimate of a frame's size. It is close for scans and far off after joins."""
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def is_small(frame: DataFrame) -> bool:
-    """Whether a frame is known to fill only a few partitions, so that a shuffle costs little."""
-    return estimated_bytes(frame) < SMALL_INPUT_BYTES
-
-
 def partition_count(frame: DataFrame) -> int:
     """How many partitions a frame has."""
     return frame.rdd.getNumPartitions()
@@ -49,25 +37,22 @@ def resize(frame: DataFrame, partitions: int, shuffle: bool = True) -> DataFrame
     return frame.repartition(partitions) if shuffle else frame.coalesce(partitions)
 
 
-def useful_tasks(frame: DataFrame, share: float = 1.0) -> int:
-    """How many tasks suit a share of a scanned frame: one per core, unless it is tiny or vast."""
-    size, cores = estimated_bytes(frame), frame.sparkSession.sparkContext.defaultParallelism
-    if size >= UNKNOWN_BYTES:
-        return cores
-    size *= share
-    return max(1, min(cores, int(size / MIN_TASK_BYTES)), math.ceil(size / PARTITION_BYTES))
+def with_partition_hints(
+    scan: DataFrame, min_partitions: int | None = None, target_partitions: int | None = None
+) -> DataFrame:
+    """A scan dealt evenly over ``target_partitions`` if fewer than ``min_partitions`` have rows.
 
-
-def spread(frame: DataFrame) -> DataFrame:
-    """Share a small scan among the cores before costly work on each row, such as parsing.
-
-    A Parquet row group can't be split, so an input of a few row groups leaves most cores idle.
-    An input that is larger, or that has a file for every task, is returned as it is.
+    A Parquet row group or a compressed file can't be split, so an input of a few leaves most cores
+    idle in the steps that follow. A hint that is given alone stands for both. Without any, and for
+    an input that has enough partitions, nothing is shuffled.
     """
-    tasks = useful_tasks(frame)
-    if tasks == 1 or not is_small(frame) or len(frame.inputFiles()) >= tasks:
-        return frame
-    return frame.repartition(tasks)
+    hints = [hint for hint in (min_partitions, target_partitions) if hint is not None]
+    if not hints:
+        return scan
+    minimum, target = hints[0], max(hints)
+    if min(hints) < 1:
+        raise ValueError(f"partition hints must be positive, got {hints}")
+    return scan if _fills_partitions(scan, minimum) else scan.repartition(target)
 
 
 def with_column_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
@@ -77,3 +62,11 @@ def with_column_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     or a Python call multiplies the cost. It never does so for the output of a generator.
     """
     return frame.withColumn(name, F.explode(F.array(value)))
+
+
+def _fills_partitions(scan: DataFrame, count: int) -> bool:
+    """Whether so many partitions have a row. Only as many are opened as it takes to tell."""
+    marks = scan.select(F.lit(True)).rdd
+    if marks.getNumPartitions() < count:
+        return False
+    return len(marks.mapPartitions(lambda rows: islice(rows, 1)).take(count)) == count

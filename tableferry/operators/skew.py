@@ -1,42 +1,18 @@
-"""Preparing the sides of a large join: salting hot keys, and dropping rows that can't match."""
+"""Salting the keys of a join that would give one task too many pairs."""
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
-from collections.abc import Iterable
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
-from tableferry.functions.paths import as_list, column, columns
-from tableferry.operators import layout
+from tableferry.functions.paths import columns
 from tableferry.session import materialize
 
-# Bounds on how finely hot keys are cut. They affect only where rows are joined.
+# The bounds of a task's fair share of pairs. They affect only where rows are joined.
 MIN_PAIRS_PER_TASK = 10_000
 MAX_PAIRS_PER_TASK = 20_000_000
-HOT_KEYS_PER_SIDE = 32
-MAX_SLICES = 4_096
-SAMPLE_BYTES = 256 * 2**20
-MIN_SAMPLE_FRACTION = 1e-5
-
-# The key filter has 64 bits per word, so the most changes that are isolated set under a quarter.
-FILTER_WORDS = 2**20
-MAX_ISOLATED_CHANGES = 16 * FILTER_WORDS
-MAX_ISOLATED_SHARE = 0.125
-
-Slices = dict[int, tuple[int, int]]
-
-
-class Isolated(NamedTuple):
-    """A table's rows that may have a changed key, those that can't, and the changes to join."""
-
-    candidates: DataFrame
-    bystanders: DataFrame
-    changes: DataFrame
+MAX_BROADCAST_KEYS = 100_000
 
 
 def salt_hot_keys(
@@ -45,109 +21,50 @@ def salt_hot_keys(
     """The sides and keys of an inner join with the same result, in which no key floods a task.
 
     Spark's own skew handling goes by a partition's input size, so it misses a key that is merely
-    frequent on both sides and makes a vast number of pairs. A sample of the keys shows those
-    with more pairs than a task's fair share. Their rows are cut into slices on either side, and
-    each two slices meet in a task of their own. The counts are estimates, which decide where rows
-    meet and never whether they do.
+    frequent on both sides and makes a vast number of pairs. Here all keys are counted. Every key
+    with more pairs than a task's share is cut into slices on either side, as many as it needs, and
+    each two slices meet in a task of their own.
     """
-    key_hash = _key_hash(left, right, keys)
-    hashes = left.select(F.lit(0), key_hash).union(right.select(F.lit(1), key_hash))
-    slices = _plan_slices(hashes.toDF("side", "key"), pairs_per_task)
-    if not slices:
+    slices = materialize(_plan_slices(left, right, keys, pairs_per_task), "hot_keys")
+    hot_keys = slices.count()
+    if not hot_keys:
         return left, right, keys
-    across, down = (_slice_count(key_hash, slices, side) for side in (0, 1))
-    left = left.withColumn("_i", _own_slice(left, across)).withColumn("_j", _every_slice(down))
-    right = right.withColumn("_j", _own_slice(right, down)).withColumn("_i", _every_slice(across))
-    return left, right, [*keys, "_i", "_j"]
-
-
-def narrow_to_keys(frame: DataFrame, other: DataFrame, keys: str | Iterable[str]) -> DataFrame:
-    """Drop most rows of a large frame whose key another lacks, so that a join needn't shuffle them.
-
-    Each of the other's keys sets a bit in a table of at most ``FILTER_WORDS`` longs, which is
-    therefore safe to broadcast however many keys there are. No row that matches is ever dropped.
-    """
-    if layout.is_small(frame):
-        return frame
-    return frame.join(*_key_filter(frame, other, as_list(keys)), "left_semi")
-
-
-def isolate_changes(table: DataFrame, changes: DataFrame, keys: str | Iterable[str]) -> Isolated:
-    """Split a large table that gets few changes, so that most of it can bypass the join.
-
-    This reads the table twice in place of shuffling it. It uses the filter of ``narrow_to_keys``,
-    so it is done only if the changes leave most of its bits, and most of the table, untouched.
-    """
-    if layout.is_small(table) or not _are_few(changes, table):
-        return Isolated(table, table.where(F.lit(False)), changes)
-    # The filter and the join must see the same changes, even if their source is live.
-    changes = materialize(changes, "changes")
-    key_filter = _key_filter(table, changes, as_list(keys))
-    near, far = (table.join(*key_filter, how) for how in ("left_semi", "left_anti"))
-    return Isolated(near, far, changes)
-
-
-def _are_few(changes: DataFrame, table: DataFrame) -> bool:
-    count = changes.count()
-    return count <= MAX_ISOLATED_CHANGES and count <= table.count() * MAX_ISOLATED_SHARE
-
-
-def _key_filter(frame: DataFrame, other: DataFrame, keys: list[str]) -> tuple[DataFrame, Column]:
-    """The bits that the other's keys set, and the join condition that a row's own bit is set."""
-    key_hash = _key_hash(frame, other, keys)
-    word = F.shiftright(key_hash, 6).bitwiseAND(FILTER_WORDS - 1)
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), key_hash.bitwiseAND(63).cast("int"))
-    words = other.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    return F.broadcast(words), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    if hot_keys <= MAX_BROADCAST_KEYS:
+        slices = F.broadcast(slices)
 
+    def salted(side: DataFrame, own: str, other: str) -> DataFrame:
+        own_slice = F.pmod(_row_hash(side), F.coalesce(own, F.lit(1)))
+        every_slice = F.explode(F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1))
+        side = side.join(slices, keys, "left")
+        return side.withColumn(own, own_slice).withColumn(other, every_slice)
 
-def _key_hash(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    """A hash of the keys that is the same on both sides, even if their types differ."""
-    common = left.select(*columns(keys)).union(right.select(*columns(keys))).schema
-    return F.xxhash64(*(column(field.name).cast(field.dataType) for field in common))
+    return salted(left, "_i", "_j"), salted(right, "_j", "_i"), [*keys, "_i", "_j"]
 
 
-def _plan_slices(hashes: DataFrame, pairs_per_task: int | None) -> Slices:
-    """For each key hash that makes too many pairs, the number of left and of right slices."""
-    total, rows = _frequent_keys(hashes)
+def _plan_slices(
+    left: DataFrame, right: DataFrame, keys: list[str], pairs_per_task: int | None
+) -> DataFrame:
+    """Each key that makes too many pairs, with its numbers of left and right slices."""
+    sides = left.select(*columns(keys), F.lit(True).alias("_is_left"))
+    sides = sides.union(right.select(*columns(keys), F.lit(False)))
     if pairs_per_task is None:
-        tasks = int(hashes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         # Slices are a fraction of a task's share, since several may land in the same task.
-        pairs_per_task = min(max(total / (4 * tasks), MIN_PAIRS_PER_TASK), MAX_PAIRS_PER_TASK)
+        share = sides.count() / (4 * tasks)
+        pairs_per_task = min(max(share, MIN_PAIRS_PER_TASK), MAX_PAIRS_PER_TASK)
 
-    slices = {}
-    for key, (on_left, on_right) in rows.items():
-        cells = min(math.ceil(on_left * on_right / pairs_per_task), MAX_SLICES)
-        if cells > 1:
-            # Slices of equal length on both sides copy the fewest rows.
-            across = min(math.ceil(math.sqrt(cells * on_left / on_right)), cells)
-            slices[key] = across, math.ceil(cells / across)
-    return slices
+    on_left, on_right = F.count_if("_is_left"), F.count_if(~F.col("_is_left"))
+    cells = F.ceil(on_left / pairs_per_task * on_right).alias("_cells")
+    ratio = F.try_divide(on_left, on_right).alias("_ratio")
+    counts = sides.groupBy(*columns(keys)).agg(cells, ratio)
+    # Slices of equal length on both sides copy the fewest rows.
+    across = F.least(F.ceil(F.sqrt(F.col("_cells") * F.col("_ratio"))), "_cells")
+    down = F.ceil(F.col("_cells") / across)
+    return counts.where("_cells > 1").select(*columns(keys), across.alias("_i"), down.alias("_j"))
 
 
-def _frequent_keys(hashes: DataFrame) -> tuple[float, dict[int, list[float]]]:
-    """Estimates of all rows, and of the left and right rows of either side's most frequent keys."""
-    fraction = SAMPLE_BYTES / max(layout.estimated_bytes(hashes), 1)
-    fraction = min(max(fraction, MIN_SAMPLE_FRACTION), 1.0)
-    frequent = F.expr(f"approx_top_k(key, {HOT_KEYS_PER_SIDE})")
-    sides = hashes.sample(fraction, 0).groupBy("side").agg(F.count("*"), frequent).collect()
-    rows = defaultdict(lambda: [1, 1])
-    for side, _, found in sides:
-        for key, count in found:
-            rows[key][side] = count / fraction
-    return sum(count for _, count, _ in sides) / fraction, rows
-
-
-def _slice_count(key_hash: Column, slices: Slices, side: int) -> Column:
-    return F.coalesce(*(F.when(key_hash == key, n[side]) for key, n in slices.items()), F.lit(1))
-
-
-def _own_slice(frame: DataFrame, count: Column) -> Column:
+def _row_hash(frame: DataFrame) -> Column:
     # Content and partition, unlike a random number, give a row the same slice if its task is rerun.
     plain = (field for field in frame.schema if isinstance(field.dataType, AtomicType))
     hashable = columns(field.name for field in plain if field.dataType != VariantType())
-    return F.pmod(F.hash(F.spark_partition_id(), *hashable), count)
-
-
-def _every_slice(count: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), count - 1))
+    return F.hash(F.spark_partition_id(), *hashable)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tableferry.functions.times import ingestion_columns
 from tableferry.jobs.partner_feed import SOURCE_LINE, merge_feed
 from tableferry.jobs.warehouse import load_messages
-from tableferry.operators.layout import spread
 from tableferry.plans.sql_fragments import (
     DISTINCT_MESSAGES,
     PARTNER_ROWS,
@@ -17,7 +16,7 @@ from tableferry.plans.sql_fragments import (
     text,
     whole,
 )
-from tableferry.plans.tables import RECORD_COLUMNS, load
+from tableferry.plans.tables import RECORD_COLUMNS, load, load_for_all_cores
 from tableferry.plans.workbench import Workbench
 from tableferry.sources.catalog import read_table
 
@@ -25,7 +24,7 @@ from tableferry.sources.catalog import read_table
 def messages_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the warehouse tables of messages and samples, and read them back joined."""
     bench = Workbench(spark, data_dir, "warehouse")
-    raw, database = spread(bench.load("device_messages")), bench.new_database()
+    raw, database = load_for_all_cores(spark, data_dir, "device_messages"), bench.new_database()
     load_messages(raw, database, bench.folder("tables"), bench.table("quarantine"))
     messages, samples = (read_table(spark, database, name) for name in ("messages", "samples"))
     messages = messages.select("message_id", "device_id", "received_date", "kind", "model", "level")

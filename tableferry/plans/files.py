@@ -23,7 +23,7 @@ from tableferry.plans.sql_fragments import (
     text,
     whole,
 )
-from tableferry.plans.tables import RECORD_COLUMNS
+from tableferry.plans.tables import RECORD_COLUMNS, table_path
 from tableferry.plans.workbench import Workbench
 from tableferry.session import run_together
 from tableferry.sources.checked_write import write_with_rejects
@@ -45,7 +45,8 @@ _LAKE_LINES = strict_json(lines_of(_JSON_FILES), "line")
 
 def scan_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the lake without a schema, and show each line's ``qty`` in the type that it has."""
-    lines = read_json_objects(Workbench(spark, data_dir, "scan_json").store(), ["lake/"])
+    store = Workbench(spark, data_dir, "scan_json").store(for_all_cores=True)
+    lines = read_json_objects(store, ["lake/"])
     qty = variants.member(F.col("record"), "qty")
     return lines.select(
         "object_key",
@@ -67,7 +68,7 @@ LAKE_QUANTITIES_SQL = f"""
 
 def scan_with_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the lake by a declared schema, and flag the lines that don't fit it."""
-    store = Workbench(spark, data_dir, "scan_typed").store()
+    store = Workbench(spark, data_dir, "scan_typed").store(for_all_cores=True)
     lines = read_json_objects(store, ["lake/"], LAKE_SCHEMA)
     return lines.select("object_key", "record.*", "read_state")
 
@@ -218,3 +219,10 @@ def connector_passthrough(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ALL_MESSAGES_SQL = "SELECT * FROM device_messages"
+
+
+def scan_partition_hints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the messages in at least twenty partitions, and show which each row came in."""
+    path = table_path(data_dir, "device_messages")
+    messages = read_files(spark, path, "parquet", min_partitions=20, target_partitions=40)
+    return messages.withColumn("partition_index", F.spark_partition_id())

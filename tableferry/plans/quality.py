@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from tableferry.functions import variants
 from tableferry.operators import errors, taps
 from tableferry.operators.errors import Step
-from tableferry.operators.layout import spread
 from tableferry.operators.unbox import unbox_json
 from tableferry.plans.sql_fragments import MESSAGES, number
-from tableferry.plans.tables import RECORD_COLUMNS, load
+from tableferry.plans.tables import RECORD_COLUMNS, load, load_for_all_cores
 from tableferry.plans.workbench import Workbench
 from tableferry.session import small_frame
 from tableferry.sources.files import read_files
@@ -26,8 +25,7 @@ def check_messages(messages: DataFrame) -> DataFrame:
     """Mark the messages that don't parse, have no numeric level or name no device."""
     level = variants.project(variants.member(F.col("body"), "level"), "double")
     return (
-        spread(messages)
-        .transform(unbox_json, "payload", into="body", step=UNBOX)
+        messages.transform(unbox_json, "payload", into="body", step=UNBOX)
         .transform(errors.require, level.isNotNull(), LEVEL, "level is not a number")
         .transform(errors.require, F.col("device_id").isNotNull(), DEVICE, "device_id is null")
         .drop("body")
@@ -47,7 +45,7 @@ _CHECKED = f"""{MESSAGES},
 
 def error_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that any of three checks refuses, each nested with the step that refused it."""
-    checked = check_messages(load(spark, data_dir, "device_messages"))
+    checked = check_messages(load_for_all_cores(spark, data_dir, "device_messages"))
     _, failed = errors.split_errors(checked, ["message_id", "device_id", "payload"])
     return failed.select("step_name", "info", "error_message", "input_record")
 
@@ -62,7 +60,8 @@ FAILED_MESSAGES_SQL = f"""
 def error_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the good messages unless too many fail, and report each step's counts either way."""
     bench = Workbench(spark, data_dir, "guarded")
-    checked, output = check_messages(bench.load("device_messages")), bench.table("messages")
+    checked = check_messages(load_for_all_cores(spark, data_dir, "device_messages"))
+    output = bench.table("messages")
     try:
         counts = errors.write_guarded(checked, [UNBOX, LEVEL, DEVICE], output.append)
     except errors.ErrorLimitExceeded as refusal:

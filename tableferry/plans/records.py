@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 from tableferry.functions import variants
 from tableferry.operators import records
 from tableferry.operators.errors import ERROR
-from tableferry.operators.layout import spread
 from tableferry.operators.records import Record
 from tableferry.plans.sql_fragments import MESSAGES, number
-from tableferry.plans.tables import load, valid_messages
+from tableferry.plans.tables import load_for_all_cores, valid_messages
 
 CHECKSUM_SCHEMA = (
     "object_key string, content_sha256 string, partition_index int, row_in_partition bigint"
@@ -34,7 +33,7 @@ def amount_per_risk_point(case: Record) -> Record | None:
 def map_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate each case with a Python function. The cases that it fails on stay, as errors."""
     kept = ["record_id", "case_status", "risk_score", "amount", "note"]
-    cases = spread(load(spark, data_dir, "master_records").select(*kept))
+    cases = load_for_all_cores(spark, data_dir, "master_records").select(*kept)
     schema = f"{cases.schema.toDDL()}, per_point double"
     rated = records.map_records(cases, amount_per_risk_point, schema)
     return rated.select(*kept, "per_point", f"{ERROR}.error_kind")
@@ -88,7 +87,8 @@ def checksums(partition_index: int, objects: Iterable[Record]) -> Iterator[Recor
 
 def map_partitions_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checksum the stored objects with a Python function that runs once per partition."""
-    objects = spread(load(spark, data_dir, "stored_objects").select("object_key", "content_bytes"))
+    objects = load_for_all_cores(spark, data_dir, "stored_objects")
+    objects = objects.select("object_key", "content_bytes")
     return records.map_partitions(objects, checksums, CHECKSUM_SCHEMA, with_index=True)
 
 
@@ -102,7 +102,7 @@ def split_uris(trials: Iterable[Record]) -> Iterator[Record]:
 
 def clip_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find where clips were recorded to, with a function that sets up once per partition."""
-    trials = spread(load(spark, data_dir, "trial_assets").select("id", "video_file"))
+    trials = load_for_all_cores(spark, data_dir, "trial_assets").select("id", "video_file")
     return records.map_partitions(trials, split_uris, "id bigint, scheme string, host string")
 
 
@@ -129,8 +129,9 @@ def label_cases(cases: DataFrame, prefix: str) -> DataFrame:
 
 def custom_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label the cases through a caller's own parameterised step."""
-    cases = load(spark, data_dir, "master_records").select("record_id", "created_at", "updated_at")
-    return records.apply_steps(cases, spread, partial(label_cases, prefix="case"))
+    cases = load_for_all_cores(spark, data_dir, "master_records")
+    cases = cases.select("record_id", "created_at", "updated_at")
+    return records.apply_steps(cases, partial(label_cases, prefix="case"))
 
 
 LABELLED_CASES_SQL = """

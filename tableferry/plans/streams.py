@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from typing import Any
 
@@ -34,22 +35,26 @@ def _uncached(bench: Workbench, **settings: Any) -> StreamOptions:
     return _options(bench, storage_level=None, **settings)
 
 
+def _streamed(bench: Workbench, name: str) -> DataFrame:
+    """A table's own files as a stream, in batches of bounded size."""
+    # As a glob, the path may name a single file as well as a folder.
+    files = Connection("parquet", {"path": f"{bench.data_dir}/{{{name}.parquet}}"})
+    return files.read_stream(bench.spark, SCHEMAS[name], maxBytesPerTrigger=MAX_BATCH_BYTES)
+
+
 def _replayed(bench: Workbench, name: str) -> DataFrame:
-    """A table in batches of mixed rows, so that late and repeated rows span batches."""
+    """A table in several batches, however few files it has."""
     table = bench.load(name)
     batches = max(MIN_BATCHES, partitions_for_size(table, MAX_BATCH_BYTES))
-    return replay(table, bench.folder("inbox"), batches)
+    files_per_batch = math.ceil(partitions_for_size(table) / batches)
+    return replay(table, bench.folder("inbox"), batches, files_per_batch)
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the valid device messages in a folder per hour of receipt, and quarantine the rest."""
     bench = Workbench(spark, data_dir, "ingest")
-    # As a glob, the path may name a single file as well as a folder.
-    broker_dump = Connection("parquet", {"path": f"{data_dir}/{{device_messages.parquet}}"})
-    schema = SCHEMAS["device_messages"]
-    stream = broker_dump.read_stream(spark, schema, maxBytesPerTrigger=MAX_BATCH_BYTES)
     landed = jobs.ingest_json(
-        stream,
+        _streamed(bench, "device_messages"),
         payload="payload",
         fields="kind string",
         path=bench.folder("messages"),
@@ -127,7 +132,7 @@ def stream_replicate_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the whole change log to the replica as a stream that arrives out of order."""
     bench = Workbench(spark, data_dir, "stream_changes")
     replica = Replica(bench.copy_of("replica_records"), "record_id")
-    stream = _replayed(bench, "record_changes")
+    stream = _streamed(bench, "record_changes")
     jobs.replicate_changes(stream, replica, bench.table("quarantine"), _options(bench))
     return replica.read().select(*RECORD_COLUMNS, LAST_SEQ)
 
@@ -144,7 +149,7 @@ REPLICA_AFTER_STREAM_SQL = f"""
 def stream_insert_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each message once, although the broker delivers some again in later batches."""
     bench = Workbench(spark, data_dir, "stream_once")
-    stream, target = _replayed(bench, "device_messages"), bench.table("messages")
+    stream, target = _streamed(bench, "device_messages"), bench.table("messages")
     jobs.insert_missing(stream, target, "message_id", bench.table("quarantine"), _options(bench))
     return target.read(stream.schema)
 
@@ -155,7 +160,7 @@ DISTINCT_MESSAGES_SQL = "SELECT DISTINCT * FROM device_messages"
 def stream_relationalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the reports into four linked tables, and count each report's stored child rows."""
     bench = Workbench(spark, data_dir, "stream_tables")
-    stream = _replayed(bench, "trial_reports")
+    stream = _streamed(bench, "trial_reports")
     tables = jobs.relationalize_stream(stream, "report_id", bench.folder("tables"), _options(bench))
     frame = F.col("frame_name")
     per_report = stack_frames(tables).groupBy("report_id")
@@ -179,7 +184,7 @@ CHILD_ROWS_PER_REPORT_SQL = """
 def stream_schema_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register each payload field and type on the message stream, with when it was seen."""
     bench = Workbench(spark, data_dir, "schema_watch")
-    stream, register = _replayed(bench, "device_messages"), bench.table("register")
+    stream, register = _streamed(bench, "device_messages"), bench.table("register")
     return jobs.watch_schema(stream, "payload", "received_at", register, _uncached(bench))
 
 

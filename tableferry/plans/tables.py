@@ -7,9 +7,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tableferry.operators.layout import spread
 from tableferry.operators.unbox import json_objects
 from tableferry.sources.definitions import DESCRIPTOR_SCHEMA, PARTITION_SCHEMA, TABLE_SCHEMA
+from tableferry.sources.files import read_files
 from tableferry.sources.object_store import OBJECT_SCHEMA
 
 RECORD_COLUMNS = [
@@ -86,6 +86,13 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def load_for_all_cores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table with the hint that each core should have a partition, for costly work on each row."""
+    path, cores = table_path(data_dir, name), spark.sparkContext.defaultParallelism
+    return read_files(spark, path, "parquet", SCHEMAS[name], min_partitions=cores)
+
+
 def valid_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The device messages whose payload is a JSON object, with that as the variant ``body``."""
-    return json_objects(spread(load(spark, data_dir, "device_messages")), "payload", into="body")
+    messages = load_for_all_cores(spark, data_dir, "device_messages")
+    return json_objects(messages, "payload", into="body")

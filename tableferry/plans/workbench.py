@@ -36,10 +36,11 @@ class Workbench:
         original = table_path(self.data_dir, name)
         return StoredTable.copy_of(self.spark, original, self.folder(name), SCHEMAS[name])
 
-    def store(self) -> ObjectTable:
-        """A working copy of the object store."""
+    def store(self, for_all_cores: bool = False) -> ObjectTable:
+        """A working copy of the object store, which can deal its texts to all cores for parsing."""
         objects = table_path(self.data_dir, "stored_objects")
-        return ObjectTable.copy_of(self.spark, objects, self.folder("store"))
+        cores = self.spark.sparkContext.defaultParallelism if for_all_cores else None
+        return ObjectTable.copy_of(self.spark, objects, self.folder("store"), cores)
 
     def catalog(self) -> StoredCatalog:
         """A working copy of the lake's table and partition definitions."""

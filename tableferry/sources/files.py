@@ -13,7 +13,7 @@ from pyspark.sql.types import NullType, StructType
 
 from tableferry.functions.paths import as_list, column, columns
 from tableferry.operators.collection import for_each_frame
-from tableferry.operators.layout import resize
+from tableferry.operators.layout import resize, with_partition_hints
 
 log = logging.getLogger(__name__)
 
@@ -45,15 +45,18 @@ def read_files(
     schema: StructType | str | None = None,
     options: Mapping[str, str] | None = None,
     predicate: str | None = None,
+    min_partitions: int | None = None,
+    target_partitions: int | None = None,
 ) -> DataFrame:
     """Read files or folders. With a schema none is inferred; a predicate prunes partitions.
 
     CSV values may hold line breaks, so a CSV file is read by one task. For very large files without
-    such values, set the option ``multiLine`` to false.
+    such values, set the option ``multiLine`` to false. See ``with_partition_hints`` for the hints.
     """
     options = _READ_OPTIONS.get(file_format, {}) | dict(options or {})
     frame = spark.read.load(as_list(paths), file_format, schema, **options)
-    return frame.where(predicate) if predicate else frame
+    frame = frame.where(predicate) if predicate else frame
+    return with_partition_hints(frame, min_partitions, target_partitions)
 
 
 def write_files(
@@ -99,7 +102,7 @@ def write_stacked(frame: DataFrame, name_column: str, path: str) -> DataFrame:
     plain = F.substring(F.regexp_replace(name, r"\W", ""), 1, MAX_FOLDER_NAME)
     folder = F.when(plain == name, name).otherwise(F.concat(plain, F.lit("-"), F.md5(name)))
     key = f"by_{name_column}"
-    frame.select("*", folder.alias(key)).write.partitionBy(key).parquet(path)
+    write_files(frame.select("*", folder.alias(key)), path, "parquet", partition_by=[key])
     return frame.sparkSession.read.schema(frame.schema).parquet(path).drop(key)
 
 

@@ -19,9 +19,7 @@ from tableferry.jobs.replication import Replica
 from tableferry.operators.errors import Step, split_errors
 from tableferry.operators.flatten import ROOT_NAME, relationalize
 from tableferry.operators.keyed import has_key
-from tableferry.operators.layout import spread
 from tableferry.operators.profile import flag_choices, top_level_fields
-from tableferry.operators.skew import narrow_to_keys
 from tableferry.operators.unbox import json_objects, unbox_json
 from tableferry.session import run_together, small_frame
 from tableferry.sources import catalog
@@ -53,17 +51,18 @@ def ingest_json(
     partitions = ingestion_columns(granularity, moment)
     target = StoredTable(stream.sparkSession, path, partition_by=list(partitions))
 
-    def parse(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        parsed = unbox_json(rows, payload, fields, into="_fields", step=Step("ingest"))
-        good, errors = split_errors(parsed, rows.columns)
-        return good.select(*columns(rows.columns), "_fields.*").withColumns(partitions), errors
+    def split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        good, errors = split_errors(rows, stream.columns)
+        return good.select(*columns(stream.columns), "_fields.*").withColumns(partitions), errors
 
     def step(rows: DataFrame, batch: BatchId) -> None:
-        landed, errors = parse(spread(rows))
+        landed, errors = split(rows)
         _append_all({target: landed, quarantine: errors}, batch)
 
-    run_batches(stream, step, options)
-    return target.read(parse(stream)[0].schema)
+    # Payloads are parsed ahead of the batch's cache, so that both writes share one parse.
+    parsed = unbox_json(stream, payload, fields, into="_fields", step=Step("ingest"))
+    run_batches(parsed, step, options)
+    return target.read(split(parsed)[0].schema)
 
 
 def append_to_catalog(
@@ -130,7 +129,7 @@ def insert_missing(
         known = target.read(rows.schema)
         if has_range:
             known = known.where(leading.between(low, high))
-        known = narrow_to_keys(known.select(*columns(keys)), rows, keys)
+        known = known.select(*columns(keys))
         # Both sides hold each key once, so no key can be hot in this join.
         new = rows.where(has_key(keys)).dropDuplicates(keys).join(known, keys, "left_anti")
         rejected = {quarantine: rows.where(~has_key(keys))} if keyless else {}

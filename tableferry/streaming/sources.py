@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tableferry.operators.layout import useful_tasks
 from tableferry.sources.catalog import full_name
 from tableferry.sources.connections import Connection
 
@@ -14,12 +13,11 @@ def stream_table(spark: SparkSession, database: str, table: str, **options: obje
     return spark.readStream.options(**options).table(full_name(database, table))
 
 
-def replay(frame: DataFrame, folder: str, batches: int) -> DataFrame:
+def replay(frame: DataFrame, folder: str, batches: int, files_per_batch: int = 1) -> DataFrame:
     """Deliver a stored table as a stream, to backfill or rehearse a streaming job.
 
     The rows are dealt over files in a new folder, in no order, and arrive in some equal batches.
     """
-    files_per_batch = useful_tasks(frame, share=1 / batches)
     inbox = Connection("parquet", {"path": folder})
     inbox.write(frame.repartition(batches * files_per_batch))
     return inbox.read_stream(frame.sparkSession, frame.schema, maxFilesPerTrigger=files_per_batch)

@@ -142,9 +142,15 @@ def test_an_estimate_may_pass_the_range_of_a_long(spark):
     assert layout.estimated_bytes(huge.join(huge, "id")) > 2**63
 
 
-def test_only_inputs_of_middling_size_are_spread(spark):
-    tiny, huge = spark.range(10), spark.range(10**13)
-    assert layout.spread(tiny) is tiny and layout.spread(huge) is huge
-    cores = spark.sparkContext.defaultParallelism
-    one_task = spark.range(cores * layout.MIN_TASK_BYTES // 8, numPartitions=1)
-    assert layout.partition_count(layout.spread(one_task)) == cores
+@pytest.mark.parametrize(
+    ("hints", "partitions"),
+    [((None, None), 5), ((5, 9), 5), ((6, 9), 9), ((7, None), 7), ((None, 8), 8), ((None, 2), 5)],
+)
+def test_partition_hints_deal_only_a_scan_of_too_few_partitions(members, hints, partitions):
+    assert layout.partition_count(layout.with_partition_hints(members, *hints)) == partitions
+
+
+def test_partitions_without_rows_do_not_meet_a_hint(members):
+    assert layout.partition_count(layout.with_partition_hints(members.where("id < 9"), 2, 3)) == 3
+    with pytest.raises(ValueError):
+        layout.with_partition_hints(members, 0)

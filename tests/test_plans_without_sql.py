@@ -102,3 +102,10 @@ def test_resized_layouts_hold_the_input_in_even_files(spark, data_dir):
         assert row.message_count == len({message.message_id for message in messages})
         assert row.payload_bytes == sum(len((m.payload or "").encode()) for m in messages)
         assert row.largest_file_rows <= 1.2 * len(messages) / row.file_count
+
+
+def test_partition_hints_spread_one_file_and_change_no_row(spark, data_dir):
+    rows = files.scan_partition_hints(spark, data_dir).collect()
+
+    assert_same([row[:-1] for row in rows], load(spark, data_dir, "device_messages").collect())
+    assert len({row.partition_index for row in rows}) >= 20

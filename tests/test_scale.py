@@ -9,17 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tableferry.jobs import sync
-from tableferry.operators import envelopes, joins, keyed, layout, skew
+from tableferry.operators import envelopes, joins, keyed, skew
 from tableferry.plans import assets, choices, files, find_plans, nested, unbox
 from tableferry.sources.files import write_files
-from tests.support import (
-    assert_matches_sql,
-    assert_rows,
-    frame,
-    object_table,
-    physical_plan,
-    settings,
-)
+from tests.support import assert_matches_sql, physical_plan, settings
 from tests.test_plans_match_sql import PLANS_WITH_SQL
 
 ROWS = 240_000
@@ -35,8 +28,7 @@ LARGE_DATA_SETTINGS = {
 
 
 @pytest.fixture(autouse=True)
-def as_if_large(spark, monkeypatch):
-    monkeypatch.setattr(layout, "SMALL_INPUT_BYTES", 0)
+def as_if_large(spark):
     with settings(spark, LARGE_DATA_SETTINGS):
         yield
 
@@ -55,6 +47,16 @@ def cool(spark):
     return spark.range(0, ROWS, 2).selectExpr("id AS k", "id AS t")
 
 
+@pytest.fixture(scope="module")
+def tables_of_many_files(spark, data_root, tmp_path_factory):
+    """Tables with a file for each core, as large ones have."""
+    folder, cores = tmp_path_factory.mktemp("many_files"), spark.sparkContext.defaultParallelism
+    for name in ("device_messages", "partner_lines", "stored_objects", "trial_reports"):
+        rows = spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet")
+        rows.repartition(cores).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
 def largest_task(rows):
     return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
@@ -90,6 +92,16 @@ def test_a_join_spreads_the_pairs_of_a_key_that_is_frequent_on_both_sides(spark)
     assert largest_task(joined) < 100_000
 
 
+@pytest.mark.parametrize("broadcast_keys", [0, skew.MAX_BROADCAST_KEYS])
+def test_each_of_many_equally_hot_keys_is_split(spark, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", broadcast_keys)
+    side = spark.range(100 * 60).selectExpr("id % 100 AS k", "id")
+    joined = joins.join_equi(side, side, "k", pairs_per_task=300)
+    tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("k")
+    per_key = tasks.agg(F.count("*"), F.count_distinct("task") > 3).drop("k")
+    assert [tuple(row) for row in per_key.collect()] == [(3_600, True)] * 100
+
+
 def test_a_hot_key_is_reduced_before_the_shuffle(hot):
     for reduced in (keyed.latest_per_key(hot, "k", "v"), keyed.split_unique(hot, "k")[0]):
         plan = physical_plan(reduced)
@@ -101,36 +113,6 @@ def test_an_upsert_shuffles_each_side_once(hot, cool):
     assert physical_plan(merged).count("Exchange") == 2
 
 
-def test_few_changes_leave_almost_all_of_a_table_out_of_the_join(spark, cool):
-    isolated = skew.isolate_changes(cool, spark.range(100).toDF("k"), "k")
-    assert 50 <= isolated.candidates.count() < 60
-    assert isolated.candidates.count() + isolated.bystanders.count() == cool.count()
-    assert isolated.bystanders.where("k < 100").isEmpty()
-    assert "SortMergeJoin" not in physical_plan(isolated.bystanders)
-
-
-def test_many_changes_are_joined_to_the_whole_table(hot, cool):
-    isolated = skew.isolate_changes(cool, hot, "k")
-    assert isolated.candidates is cool and isolated.changes is hot
-    assert isolated.bystanders.isEmpty()
-
-
-def test_repeated_keys_are_counted_once_for_both_the_filter_and_the_join(hot):
-    _, rejected = keyed.split_unique(hot, "k")
-    rejected.collect()
-    assert "ReusedExchange" in physical_plan(rejected)
-
-
-def test_a_large_store_reads_right_after_a_few_removals_and_moves(tmp_path):
-    contents = {f"k{number}": bytes([number]) for number in range(40)}
-    store = object_table(tmp_path, contents)
-    store.remove(frame("object_key string", "k0"))
-    store.set_storage_class(frame("object_key string", "k1"), "cold")
-    assert_rows(store.read(F.lit(True)), *list(contents.items())[1:])
-    assert_rows(store.read(F.col("storage_class") == "cold"), ("k1", b"\1"))
-    assert "Union" in physical_plan(store.read(F.lit(True)))
-
-
 def test_the_envelopes_of_a_large_parent_are_made_by_many_tasks(hot):
     for nest in (envelopes.nest_bounded, envelopes.nest_ordered):
         nested_rows = nest(hot, "k", "v", F.col("v"), "m").withColumn(
@@ -146,14 +128,6 @@ def test_a_large_partition_is_written_by_many_tasks(hot, tmp_path):
     assert len(list(tmp_path.glob("out/day=0/*.parquet"))) > 4
 
 
-def test_narrowing_keeps_every_match_and_shuffles_nothing_of_the_large_side(spark):
-    wanted = spark.range(-500, 500).selectExpr("CAST(id * 7 AS int) AS id")
-    kept = skew.narrow_to_keys(spark.range(ROWS), wanted, "id")
-    ids = {row.id for row in kept.collect()}
-    assert ids >= set(range(0, 3_500, 7)) and len(ids) < 550
-    assert "SortMergeJoin" not in physical_plan(kept)
-
-
 @pytest.mark.parametrize(
     "name",
     [
@@ -166,8 +140,7 @@ def test_narrowing_keeps_every_match_and_shuffles_nothing_of_the_large_side(spar
         "stream_replicate_changes",
     ],
 )
-def test_the_plans_for_large_data_give_the_same_rows(spark, data_root, monkeypatch, name):
-    monkeypatch.setattr(skew, "MAX_ISOLATED_SHARE", 100)
+def test_the_plans_for_large_data_give_the_same_rows(spark, data_root, name):
     plan, data_dir = find_plans()[name], f"{data_root}/sf0.001"
     assert_matches_sql(plan(spark, data_dir), PLANS_WITH_SQL[plan], data_dir)
 
@@ -182,5 +155,5 @@ def test_the_window_of_pending_trials_reaches_the_scan(spark, data_root):
     "plan",
     [unbox.unbox_json, unbox.unbox_csv, files.scan_json, choices.resolve_cast, nested.drop_fields],
 )
-def test_work_on_single_rows_needs_neither_python_nor_a_shuffle(spark, data_root, plan):
-    assert not re.search("Python|Arrow|Exchange", physical_plan(plan(spark, f"{data_root}/sf0.1")))
+def test_work_on_single_rows_needs_neither_python_nor_a_shuffle(spark, tables_of_many_files, plan):
+    assert not re.search("Python|Arrow|Exchange", physical_plan(plan(spark, tables_of_many_files)))
