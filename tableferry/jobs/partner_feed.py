@@ -9,7 +9,6 @@ from tableferry.functions.delimited import CLOCK_PATTERN, DATE_PATTERN, Delimite
 from tableferry.functions.types import as_schema
 from tableferry.jobs.sync import ACTION, upsert_rows, with_retained
 from tableferry.operators.keyed import latest_per_key
-from tableferry.operators.skew import isolate_changes
 from tableferry.session import run_together
 from tableferry.sources.stored_table import StoredTable, require_apart
 from tableferry.sources.text_files import parse_delimited_lines
@@ -41,15 +40,17 @@ def merge_feed(
     stored target with ``sync_action`` and the ``source_line_id`` that wrote each row.
     """
     require_apart(target, quarantine)
-    accepted, refused = parse_delimited_lines(lines, layout)
+    accepted, refused = parse_delimited_lines(lines, layout, parse_once=True)
     fields = as_schema(layout.schema).names
     updates = accepted.select(*fields, "received_at", F.col("line_id").alias(SOURCE_LINE))
-    candidates, bystanders, updates = isolate_changes(target.read(), updates, key)
     latest = latest_per_key(updates, key, "received_at", SOURCE_LINE).drop("received_at")
-    merged = with_retained(upsert_rows(candidates, latest, key, [SOURCE_LINE]), bystanders)
+    if not target.exists:
+        raise FileNotFoundError(f"there is no table at {target.path}")
+    affected, spared, latest = target.affected_by(latest, key)
+    merged = upsert_rows(affected, latest, key, [SOURCE_LINE])
     stored, _ = run_together(
         target.spark,
-        lambda: target.replace(merged, audit_columns=[SOURCE_LINE, ACTION]),
+        lambda: target.replace(merged, audit_columns=[SOURCE_LINE, ACTION], spared=spared),
         lambda: quarantine.replace(refused),
     )
-    return stored
+    return with_retained(stored, target, spared)

@@ -21,8 +21,6 @@ from tableferry.functions.paths import as_list
 from tableferry.functions.times import utc_literal
 from tableferry.operators.joins import keep_missing
 from tableferry.operators.keyed import has_key, latest_per_key
-from tableferry.operators.layout import estimated_bytes
-from tableferry.operators.skew import isolate_changes
 from tableferry.session import run_together
 from tableferry.sources.stored_table import BatchId, StoredTable, require_apart
 
@@ -36,9 +34,6 @@ RUN = "written_by_run"
 _DELETED = "_deleted"
 _TASK = "replication:task"
 
-# The table's size before batches were appended to it, or None if none were since its last rewrite.
-_SETTLED_BYTES = "replication:settled_bytes"
-
 
 class StartType(StrEnum):
     """How a run of a replication task begins."""
@@ -51,25 +46,16 @@ class StartType(StrEnum):
 class Replica:
     """A stored table that changes are applied to by key.
 
-    Rewriting a large table for each small batch would cost far more than the batch. So batches are
-    appended, and ``read`` settles them. Every ``check_every`` batches the table is measured, and it
-    is rewritten once they have grown it by ``max_growth``. That keeps the cost of all rewrites in
-    proportion to the changes, however large the table is.
+    Only the partitions that hold a changed key are rewritten. So partition a large replica by
+    something that recent changes have in common, such as the month of creation.
     """
 
-    def __init__(
-        self,
-        table: StoredTable,
-        keys: str | Iterable[str],
-        check_every: int = 16,
-        max_growth: float = 0.25,
-    ):
+    def __init__(self, table: StoredTable, keys: str | Iterable[str]):
         self.table, self.keys = table, as_list(keys)
-        self.check_every, self.max_growth = check_every, max_growth
 
     def read(self) -> DataFrame:
         """The rows that exist, with ``last_seq``, which is null if no change has touched them."""
-        return self._settled().where(~F.col(_DELETED).eqNullSafe(True)).drop(_DELETED)
+        return _tracked(self.table.read()).where(~F.col(_DELETED).eqNullSafe(True)).drop(_DELETED)
 
     def screen(self, change_log: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The changes that can be applied, and the others with a ``reject_reason``."""
@@ -89,51 +75,26 @@ class Replica:
         state: Mapping[str, Any] | None = None,
         load: DataFrame | None = None,
     ) -> None:
-        """Rewrite the table with screened changes, applied to its rows or to a full load."""
-        if load is not None:
-            rows = _tracked(load)
+        """Apply screened changes to the table's rows, or to a full load that replaces them."""
+        if load is None:
+            rows, spared, changes = self.table.affected_by(changes, self.keys)
         else:
-            rows = self._settled() if self.table.exists else changes.where(F.lit(False))
-        self.table.replace(self._merge(rows, changes), {**(state or {}), _SETTLED_BYTES: None})
+            rows, spared = load, ()
+        self.table.replace(self._merge(_tracked(rows), changes), state, spared=spared)
 
     def apply_batch(self, changes: DataFrame, batch: BatchId) -> None:
-        """Apply one batch of screened changes, at a cost that mostly goes by the batch's size."""
-        if self.table.has_batch(batch):
-            return
-        if not self.table.exists or self._has_outgrown(batch):
+        """Apply one batch of screened changes, unless it is being repeated."""
+        if not self.table.has_batch(batch):
             self.apply(changes, batch.as_state())
-            return
-        if self.table.state.get(_SETTLED_BYTES) is None:
-            rows = self.table.read()
-            state = {_SETTLED_BYTES: estimated_bytes(rows)}
-            self.table.commit(self.table.version.folders, _tracked(rows).schema, state)
-        latest = latest_per_key(changes, self.keys, LAST_SEQ)
-        if RUN in self.table.version.schema.names:
-            latest = latest.withColumn(RUN, F.lit(None).cast("int"))
-        self.table.append_once(latest, batch)
-
-    def _has_outgrown(self, batch: BatchId) -> bool:
-        settled_bytes = self.table.state.get(_SETTLED_BYTES)
-        if settled_bytes is None or batch.number % self.check_every:
-            return False
-        return estimated_bytes(self.table.read()) > settled_bytes * (1 + self.max_growth)
-
-    def _settled(self) -> DataFrame:
-        """The stored rows with each changed key once, deleted ones included."""
-        rows, untouched = _tracked(self.table.read()), F.col(LAST_SEQ).isNull()
-        if self.table.state.get(_SETTLED_BYTES) is None:
-            return rows
-        return self._merge(rows.where(untouched), rows.where(~untouched))
 
     def _merge(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         """Untouched rows, which may repeat a key, only meet the changed keys and aren't grouped."""
-        rows, bystanders, changes = isolate_changes(rows, changes, self.keys)
         untouched = F.col(LAST_SEQ).isNull()
         # On equal numbers the stored row wins, so a repeated change leaves no trace.
         contenders = rows.where(~untouched).withColumn("_stored", F.lit(True))
         contenders = contenders.unionByName(changes, allowMissingColumns=True)
         winners = latest_per_key(contenders, self.keys, LAST_SEQ, "_stored").drop("_stored")
-        kept = keep_missing(rows.where(untouched), changes, self.keys).unionByName(bystanders)
+        kept = keep_missing(rows.where(untouched), changes, self.keys)
         return kept.unionByName(winners, allowMissingColumns=True)
 
 
@@ -155,7 +116,7 @@ def load_in_full(source: DataFrame, target: StoredTable, start_type: StartType |
     """
     start_type, earlier = _check_start(start_type, target)
     if start_type != StartType.RESUME or not earlier:
-        target.replace(source, {_TASK: _next_run(earlier), _SETTLED_BYTES: None})
+        target.replace(source, {_TASK: _next_run(earlier)})
 
 
 def run_task(

@@ -15,7 +15,7 @@ from tableferry.plans.workbench import Workbench
 from tableferry.session import small_frame
 from tableferry.sources.bookmarks import (
     BookmarkedRun,
-    bookmark_history,
+    bookmarks_after,
     current_bookmark,
     files_read,
 )
@@ -98,7 +98,7 @@ def bookmark_range_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
     replay = BookmarkedRun(output, JOB, "pause", replay_from=1, replay_to=3)
     rows = replay.read_rows(MESSAGES, messages, "received_at").rows
-    second_mark = F.lit(bookmark_history(output, JOB)[2].get(MESSAGES)).cast("timestamp_ntz")
+    second_mark = F.lit(bookmarks_after(output, JOB, 2).get(MESSAGES)).cast("timestamp_ntz")
     first_run = F.when(F.col("received_at") <= second_mark, 2).otherwise(3).alias("first_run")
     return rows.select("message_id", "device_id", "received_at", "payload", first_run)
 

@@ -6,6 +6,8 @@ stops before the commit leaves neither behind, so the next run reads the same ro
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections.abc import Mapping
 from dataclasses import dataclass
 from enum import StrEnum
 from typing import Any
@@ -61,16 +63,16 @@ class BookmarkedRun:
             raise ValueError("a replay needs both of its bounds")
         if replay_from is not None and self.mode != BookmarkMode.PAUSE:
             raise ValueError("a replay is possible only in pause mode")
-        saved = output.state.get(_state_key(job), {"run": 0, "marks": {}})
+        saved = _progress(output.state, job)
         self.number: int = saved["run"] + 1
         self._marks: Marks = dict(saved["marks"])
         self._after: Marks = {} if self.mode == BookmarkMode.DISABLE else saved["marks"]
         self._up_to: Marks | None = None
         if replay_from is not None:
-            history = {0: {}} | bookmark_history(output, job)
-            if not {replay_from, replay_to} <= set(history) or replay_from > replay_to:
+            if not 0 <= replay_from <= replay_to < self.number:
                 raise ValueError(f"{job} has no committed runs from {replay_from} to {replay_to}")
-            self._after, self._up_to = history[replay_from], history[replay_to]
+            self._after = bookmarks_after(output, job, replay_from)
+            self._up_to = bookmarks_after(output, job, replay_to)
         self._staged: list[str] = []
         self._schema = output.version.schema
 
@@ -91,30 +93,28 @@ class BookmarkedRun:
         return Increment(frame.where(at <= F.lit(last).cast(data_type)), count, first, last)
 
     def read_files(self, source: str, store: ObjectStore, where: Column) -> DataFrame | None:
-        """The readable objects that meet a condition and that no committed run has read, if any.
+        """The text of the readable objects that meet a condition and are new to the job, if any.
 
         New files are found by key rather than by time, so a file that shows up late is still read.
-        Each run's keys are stored as a table, and the bookmark lists those tables.
+        The bookmark names one table of all keys that have been read so far.
         """
-        done = self._after.get(source, [])
-        if self._up_to is not None:
-            replayed = _file_keys(self.output, self._up_to.get(source, [])[len(done) :])
-            keys = replayed.join(store.listing().where(where), KEY, "left_semi")
+        done = _file_keys(self.output, self._after.get(source))
+        if self._up_to is None:
+            keys = store.readable(where, except_keys=done)
         else:
-            unread = store.read(where, except_keys=_file_keys(self.output, done))
-            keys = unread.where(F.col(CONTENT).isNotNull()).select(KEY)
+            keys = _file_keys(self.output, self._up_to.get(source)).join(done, KEY, "left_anti")
+            keys = keys.join(store.listing().where(where), KEY, "left_semi").select(KEY)
         if keys.isEmpty():
             return None
         if self.mode == BookmarkMode.ENABLE:
-            folder = f"files_read/{unique_name('run')}"
-            numbered = keys.withColumn("run_no", F.lit(self.number))
-            numbered.write.parquet(self.output.absolute(folder))
-            self._marks[source] = [*done, folder]
-            keys = _file_keys(self.output, [folder])
+            self._marks[source] = folder = f"files_read/{unique_name('run')}"
+            so_far = done.union(keys.withColumn("run_no", F.lit(self.number)))
+            so_far.write.parquet(self.output.absolute(folder))
+            keys = _file_keys(self.output, folder).where(F.col("run_no") == self.number)
         else:
             keys = materialize(keys, "new_files")
         lost = F.raise_error(F.concat(F.col(KEY), F.lit(" became unreadable during the run")))
-        return store.fetch(keys, where).withColumn(CONTENT, F.coalesce(CONTENT, lost))
+        return store.read_text(where, keys).withColumn(CONTENT, F.coalesce(CONTENT, lost))
 
     def write(self, rows: DataFrame) -> None:
         """Write rows that will join the output when the run commits."""
@@ -133,7 +133,7 @@ class BookmarkedRun:
 
 def current_bookmark(output: StoredTable, job: str, source: str) -> Any:
     """How far a job's committed runs have read a source, or None."""
-    return output.state.get(_state_key(job), {}).get("marks", {}).get(source)
+    return _progress(output.state, job)["marks"].get(source)
 
 
 def files_read(output: StoredTable, job: str, source: str) -> DataFrame:
@@ -141,21 +141,32 @@ def files_read(output: StoredTable, job: str, source: str) -> DataFrame:
     return _file_keys(output, current_bookmark(output, job, source))
 
 
-def bookmark_history(output: StoredTable, job: str) -> dict[int, Marks]:
-    """For each committed run of a job, the bookmark of each source after it."""
-    saved = (version.state.get(_state_key(job)) for version in output.history())
-    return {entry["run"]: entry["marks"] for entry in saved if entry}
+def bookmarks_after(output: StoredTable, job: str, run: int) -> Marks:
+    """The bookmark of each source after a committed run, found by bisecting the commits."""
+
+    def progress(commit: int) -> dict[str, Any]:
+        return _progress(output.state_at(commit) if commit else {}, job)
+
+    commits = range(output.version.number + 1)
+    commit = bisect_left(commits, run, key=lambda commit: progress(commit)["run"])
+    if commit not in commits:
+        raise ValueError(f"{job} has no committed run {run}")
+    return progress(commit)["marks"]
+
+
+def _progress(state: Mapping[str, Any], job: str) -> dict[str, Any]:
+    return state.get(_state_key(job), {"run": 0, "marks": {}})
 
 
 def _state_key(job: str) -> str:
     return f"bookmark:{job}"
 
 
-def _file_keys(output: StoredTable, folders: list[str] | None) -> DataFrame:
+def _file_keys(output: StoredTable, folder: str | None) -> DataFrame:
     schema = f"{KEY} string, run_no int"
-    if not folders:
+    if not folder:
         return small_frame(output.spark, [], schema)
-    return output.spark.read.schema(schema).parquet(*map(output.absolute, folders))
+    return output.spark.read.schema(schema).parquet(output.absolute(folder))
 
 
 def _as_text(position: Column, data_type: DataType) -> Column:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 import uuid
+from collections.abc import Callable
 from contextlib import suppress
 from typing import Any
 
@@ -52,6 +54,21 @@ class Folder:
         if not self._publish(draft, final):
             raise FileExistsError(final.toString())
 
+    def create_folder(self, name: str, write: Callable[[str], object]) -> None:
+        """Let a function write a subfolder under a draft name, so that it appears only whole."""
+        draft, final = self._child(f"draft-{uuid.uuid4().hex}"), self._child(name)
+        if not self._files.exists(final):
+            write(draft.toString())
+        if self._files.exists(final) or not self._files.rename(draft, final):
+            raise FileExistsError(final.toString())
+
+    def subfolders(self, depth: int) -> list[str]:
+        """The full paths of the folders named like ``key=value`` at some depth below this one."""
+        if not depth:
+            return [self.path]
+        found = self._files.globStatus(self._new_path(literal_path(self.path) + "/*=*" * depth))
+        return [entry.getPath().toString() for entry in found or ()]
+
     def _publish(self, draft: Any, final: Any) -> bool:
         """Give a draft its final name, unless that is taken.
 
@@ -66,3 +83,8 @@ class Folder:
 
     def _child(self, name: str) -> Any:
         return self._new_path(self._root, name)
+
+
+def literal_path(path: str) -> str:
+    """A path with the characters escaped that Spark's readers would take for wildcards."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)

@@ -3,30 +3,30 @@
 Each write goes to a new folder under ``data/``. It takes effect when a small file under
 ``versions/`` lists the folders that now make up the table. A job that stops before that leaves the
 table as it was, and a frame that was read earlier keeps showing its own version, so a job can
-replace the very table that it reads. Folders that no version in use lists any more are left for
-the storage's own clean-up.
+replace the very table that it reads. Nothing is deleted; ``unused_folders`` tells what may go.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
+import posixpath
+import re
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any, NamedTuple
-from urllib.parse import urlsplit
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tableferry.functions.paths import columns
+from tableferry.functions.object_keys import parent_folder
+from tableferry.functions.paths import as_list, columns
 from tableferry.functions.types import as_schema
-from tableferry.session import small_frame, unique_name
+from tableferry.operators.keyed import lookup_table
+from tableferry.session import materialize, small_frame, unique_name
 from tableferry.sources.files import group_for_writing, read_files
-from tableferry.sources.filesystem import Folder
-
-MERGE_BATCHES_AT = 256
-
-_BATCH = "batch"
+from tableferry.sources.filesystem import Folder, literal_path
 
 
 class BatchId(NamedTuple):
@@ -51,6 +51,14 @@ class Version:
     state: Mapping[str, Any] = field(default_factory=dict)
 
 
+class Affected(NamedTuple):
+    """The rows that some changes call for rewriting, the folders that can stay, and the changes."""
+
+    rows: DataFrame
+    spared: Sequence[str]
+    changes: DataFrame
+
+
 class ConcurrentWriteError(RuntimeError):
     """Another writer changed the table after it was opened."""
 
@@ -98,9 +106,28 @@ class StoredTable:
             raise FileNotFoundError(f"there is no table at {self.path}")
         return self._scan(self.version.folders, as_schema(schema))
 
-    def read_version(self, version: Version) -> DataFrame:
-        """The rows of a version from ``history``, unless its folders have been cleaned up."""
-        return self._scan(version.folders, version.schema)
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of the table's folders."""
+        return self._scan(folders, self.version.schema)
+
+    def affected_by(self, changes: DataFrame, keys: str | Iterable[str]) -> Affected:
+        """Find the partitions and appended folders that hold a key of some changes.
+
+        Only the table's keys are read for this. Merge the changes that come back, which are then
+        stored, so that a live source can't bring up a key that wasn't looked for.
+        """
+        keys, folders = as_list(keys), self._partition_folders(self.version.folders)
+        if len(folders) < 2:
+            return Affected(self.read(changes.schema), (), changes)
+        changes = materialize(changes, "changes")
+        folder = parent_folder(F.col("_metadata.file_path")).alias("_folder")
+        held = self.read().select(*columns(keys), folder)
+        hit = held.join(lookup_table(changes, keys), keys, "left_semi").select("_folder").distinct()
+        touched = {_plain_path(unquote(uri)) for (uri,) in hit.collect()}
+        # An adopted original may be a single file, which is known by the folder that it lies in.
+        rewritten = [f for f in folders if {_plain_path(f), _plain_path(f"{f}/..")} & touched]
+        spared = sorted({*folders} - {*rewritten})
+        return Affected(self.read_folders(rewritten), spared, changes)
 
     def append(self, rows: DataFrame, state: Mapping[str, Any] | None = None) -> DataFrame:
         """Add rows, matching columns by name, and return them as stored."""
@@ -109,19 +136,10 @@ class StoredTable:
         return self._scan([folder], self.version.schema)
 
     def append_once(self, rows: DataFrame, batch: BatchId) -> None:
-        """Append, unless the table has this batch already because it is being repeated.
-
-        Now and then the folders of recent batches are merged into one, so that a stream that runs
-        for months leaves neither a mass of small files nor a long list of folders.
-        """
-        if self.has_batch(batch):
-            return
-        folders = [*self.version.folders, self.stage(rows, _BATCH)]
-        self.commit(folders, self.version.schema or rows.schema, batch.as_state())
-        recent = {folder for folder in folders if folder.startswith(self._folder(_BATCH))}
-        if len(recent) >= MERGE_BATCHES_AT:
-            merged = self._write(self._scan(sorted(recent), self.version.schema), "merged")
-            self.commit([*(f for f in folders if f not in recent), merged], self.version.schema)
+        """Append, unless the table has this batch already because it is being repeated."""
+        if not self.has_batch(batch):
+            folders = [*self.version.folders, self.stage(rows)]
+            self.commit(folders, self.version.schema or rows.schema, batch.as_state())
 
     def has_batch(self, batch: BatchId) -> bool:
         """Whether a write was committed with the state of this batch or of a later one."""
@@ -132,13 +150,14 @@ class StoredTable:
         rows: DataFrame,
         state: Mapping[str, Any] | None = None,
         audit_columns: Sequence[str] = (),
+        spared: Sequence[str] = (),
     ) -> DataFrame:
-        """Make some rows the whole content, and return them as stored.
+        """Put some rows in the place of all but the ``spared`` folders, and return them as stored.
 
         ``audit_columns`` are written and returned, but don't become columns of the table.
         """
         folder = self._write(rows, "replace")
-        self.commit([folder], rows.drop(*audit_columns).schema, state)
+        self.commit([*spared, folder], rows.drop(*audit_columns).schema, state)
         return self._scan([folder], rows.schema)
 
     def stage(self, rows: DataFrame, label: str = "append") -> str:
@@ -166,9 +185,18 @@ class StoredTable:
             raise ConcurrentWriteError(f"{self.path} has a version {number} already") from error
         self.version = self._version(number, content)
 
-    def history(self) -> Iterator[Version]:
-        """All versions, the latest first."""
-        return map(self._load, range(self.version.number, 0, -1))
+    def state_at(self, number: int) -> Mapping[str, Any]:
+        """The progress that jobs had saved as of an earlier commit."""
+        return self._load(number).state
+
+    def unused_folders(self) -> list[str]:
+        """The data folders that the table no longer lists, or that a stopped job left behind.
+
+        They can be deleted once no job is writing to the table or reading an earlier version.
+        """
+        written = Folder(self.spark, f"{self.path}/data").subfolders(1)
+        in_use = self._partition_folders(self.version.folders)
+        return sorted({*self._partition_folders(written)} - {*in_use})
 
     def relative(self, folder: str) -> str:
         """A folder as it is saved: those of the table's own stay valid if the table is moved."""
@@ -182,6 +210,14 @@ class StoredTable:
         """Named like a partition, so that the partitions of several writes can be read together."""
         return f"{self.path}/data/_write={name}"
 
+    def _partition_folders(self, folders: Sequence[str]) -> list[str]:
+        """The folders that directly hold the files of some writes or partitions."""
+        depth, found = len(self.version.partition_by), []
+        for folder in folders:
+            is_whole_write = depth and posixpath.dirname(folder) == f"{self.path}/data"
+            found += Folder(self.spark, folder).subfolders(depth) if is_whole_write else [folder]
+        return found
+
     def _write(self, rows: DataFrame, label: str) -> str:
         folder, keys = self._folder(unique_name(label)), self.version.partition_by
         group_for_writing(rows, keys).write.partitionBy(*keys).parquet(folder)
@@ -190,7 +226,7 @@ class StoredTable:
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         if not folders:
             return small_frame(self.spark, [], schema)
-        reader = self.spark.read.schema(schema)
+        reader, folders = self.spark.read.schema(schema), map(literal_path, folders)
         if not self.version.partition_by:
             return reader.parquet(*folders)
         rows = reader.option("basePath", f"{self.path}/data").parquet(*folders)
@@ -232,5 +268,10 @@ def match_columns(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.to(schema.toNullable())
 
 
+def _plain_path(path: str) -> str:
+    """A full path without its scheme and host, which can be spelled in several ways."""
+    return posixpath.normpath(re.sub(r"^[\w+.-]+:(//[^/]*)?", "", path))
+
+
 def _file_name(number: int) -> str:
     return f"{number:012d}.json"

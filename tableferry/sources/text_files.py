@@ -20,8 +20,8 @@ from tableferry.functions.object_keys import is_under, is_visible
 from tableferry.functions.paths import as_list, columns
 from tableferry.functions.types import as_schema
 from tableferry.operators.errors import ERROR, Step
-from tableferry.operators.layout import spread
 from tableferry.operators.unbox import unbox_csv, unbox_json
+from tableferry.session import materialize
 from tableferry.sources.object_store import CONTENT, KEY, ObjectStore
 
 READ = Step("read", "parse line")
@@ -44,8 +44,8 @@ def read_json_objects(
 ) -> DataFrame:
     """``parse_json_lines`` of the visible ``.json`` objects under some paths of a store."""
     key = F.col(KEY)
-    files = store.read(is_under(key, paths) & key.endswith(".json") & is_visible(key))
-    return parse_json_lines(object_lines(spread(files)), schema)
+    files = store.read_text(is_under(key, paths) & key.endswith(".json") & is_visible(key))
+    return parse_json_lines(object_lines(files), schema)
 
 
 def read_delimited_files(
@@ -91,16 +91,22 @@ def parse_json_lines(lines: DataFrame, schema: StructType | str | None = None) -
     return parsed.withColumns({"read_state": state.otherwise("clean"), "record": record})
 
 
-def parse_delimited_lines(lines: DataFrame, layout: DelimitedFormat) -> tuple[DataFrame, DataFrame]:
+def parse_delimited_lines(
+    lines: DataFrame, layout: DelimitedFormat, parse_once: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """Split lines into typed rows and refused lines.
 
     Typed rows have the fields in place of ``line_text``. Refused lines stay as they came, with a
-    ``reason``. If the format has a header, the lines whose ``line_no`` is 1 are skipped.
+    ``reason``. If the format has a header, the lines whose ``line_no`` is 1 are skipped. With
+    ``parse_once`` the parsed lines are stored, for a job that goes on to use both results.
     """
     if layout.header:
         lines = lines.where(F.col("line_no") != 1)
     parsed = unbox_csv(lines, "line_text", layout, into="_fields", step=READ)
     error = F.col(ERROR)
+    if parse_once:
+        refused_text = F.when(error.isNotNull(), F.col("line_text"))
+        parsed = materialize(parsed.withColumn("line_text", refused_text), "parsed_lines")
     accepted = parsed.where(error.isNull()).select("*", "_fields.*")
     reason = error["error_message"].alias("reason")
     refused = parsed.where(error.isNotNull()).select(*columns(lines.columns), reason)

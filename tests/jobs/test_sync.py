@@ -104,8 +104,10 @@ def test_an_upsert_refuses_a_column_that_the_target_lacks(table):
 CHANGES = st.lists(st.tuples(st.sampled_from("IUDx"), st.none() | st.integers(0, 5)), min_size=12)
 
 
-@given(CHANGES, st.randoms(), st.sampled_from([1, 2, 16]))
-def test_changes_give_the_same_replica_in_any_order_and_batching(table, ops, random, check_every):
+@given(CHANGES, st.randoms(), st.sampled_from([[], ["v"]]))
+def test_changes_give_the_same_replica_in_any_order_and_batching(
+    spark, table, tmp_path, ops, random, partition_by
+):
     changes = [(seq, day(1), day(1), op, key, seq) for seq, (op, key) in enumerate(ops)]
     expected = loaded = [(0, -1), (0, -2), (None, -3), (9, -4), (9, -4)]
     for *_, op, key, value in changes:
@@ -113,26 +115,38 @@ def test_changes_give_the_same_replica_in_any_order_and_batching(table, ops, ran
             expected = [row for row in expected if row[0] != key] + [(key, value)] * (op != "D")
 
     deliveries, name = random.sample(changes * 2, len(changes) * 2), unique_name("target")
-    table(name, frame("k int, v int", *loaded))
+    StoredTable(spark, f"{tmp_path}/{name}", partition_by).replace(frame("k int, v int", *loaded))
     for number in range(3):
-        replica = Replica(table(name), "k", check_every)
+        replica = Replica(table(name), "k")
         accepted, _ = replica.screen(frame(LOG, *deliveries[number::3]))
         replica.apply_batch(accepted, BatchId("log", number))
     assert_rows(Replica(table(name), "k").read().drop("last_seq"), *expected)
 
 
-def test_a_replica_is_rewritten_only_once_batches_have_grown_it(spark, table):
-    rows = spark.range(50_000).selectExpr("id AS k", "hash(id) AS v")
-    replica = Replica(table("target", rows), "k", check_every=1)
-    folders = []
-    for number, size in enumerate([1, 1, 30_000, 1]):
-        updates = spark.range(size).selectExpr("id AS k", f"hash(id, {number}) AS v")
-        change_log = updates.selectExpr("*", f"{number} AS change_seq", "'U' AS op")
-        replica.apply_batch(replica.screen(change_log)[0], BatchId("log", number))
-        folders.append(len(replica.table.version.folders))
-
-    assert folders == [2, 3, 4, 1]
-    assert_rows(replica.read().groupBy("last_seq").count(), (None, 20_000), (2, 29_999), (3, 1))
+def test_a_small_upsert_leaves_the_files_of_other_partitions_untouched(spark, table, tmp_path):
+    schema, odd = "k int, v int, region string", "a/b 100%+é"
+    target = StoredTable(spark, f"{tmp_path}/the target", partition_by=["region"])
+    target.replace(frame(schema, (1, 0, odd), (2, 0, odd), (3, 0, "south"), (4, 0, None)))
+    untouched = {file for file in target.read().inputFiles() if "region=a" not in file}
+
+    result = sync.upsert(frame(schema, (1, 1, "south"), (5, 1, "west")), target, "k", table("bad"))
+    expected = [(1, 1, "south"), (2, 0, odd), (3, 0, "south"), (4, 0, None), (5, 1, "west")]
+    assert_rows(target.read(), *expected)
+    assert_rows(result.rows.drop("sync_action"), *expected)
+    assert result.counts == dict(inserted=1, updated=1, unchanged=0, retained=3, rejected=0)
+    assert len(untouched) == 2 and untouched < set(target.read().inputFiles())
+    (unused,) = target.unused_folders()
+    assert "region=a" in unused
+
+
+def test_an_upsert_finds_keys_in_an_adopted_file_and_in_later_appends(spark, table, tmp_path):
+    frame("k int, v int", (1, 0)).coalesce(1).write.parquet(f"{tmp_path}/old")
+    original = str(next(tmp_path.glob("old/*.parquet")))
+    target = StoredTable.copy_of(spark, original, f"{tmp_path}/target")
+    target.append(frame("k int, v int", (2, 0)))
+    for key in (2, 1):
+        sync.upsert(frame("k int, v int", (key, 9)), target, "k", table("bad"))
+    assert_rows(target.read(), (1, 9), (2, 9))
 
 
 def test_a_stream_can_take_over_from_a_task(table):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tableferry.jobs.incremental import load_new_files, load_new_rows
 from tableferry.plans.databases import sandbox
 from tableferry.session import unique_name
-from tableferry.sources.bookmarks import BookmarkedRun, bookmark_history, files_read
+from tableferry.sources.bookmarks import BookmarkedRun, bookmarks_after, files_read
 from tableferry.sources.object_folder import ObjectFolder
 from tests.support import assert_rows, frame, object_table
 
@@ -40,13 +40,14 @@ def test_bookmarks_are_kept_per_job_and_source(table):
 def test_a_replay_reads_between_two_runs_and_leaves_the_history(table):
     for last in (0, 2, 4, 6):
         load(table, *range(1, last + 1), mode="enable")
-    history, everything = bookmark_history(table("output"), "job"), frame("n int", *range(1, 9))
+    everything = frame("n int", *range(1, 9))
 
     for bounds, expected in {(2, 3): [3, 4], (1, 2): [1, 2], (0, 1): [], (4, 4): []}.items():
         replay = BookmarkedRun(table("output"), "job", "pause", *bounds)
         assert_rows(replay.read_rows("numbers", everything, "n").rows, *expected)
         replay.commit()
-    assert bookmark_history(table("output"), "job") == history
+    marks = [bookmarks_after(table("output"), "job", run).get("numbers") for run in range(5)]
+    assert marks == [None, None, "2", "4", "6"] and table("output").version.number == 4
 
 
 @pytest.mark.parametrize(
