@@ -7,13 +7,13 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableferry.functions.paths import column
 from tableferry.functions.times import utc_now
-from tableferry.operators.skew import isolate_changes, narrow_to_keys
-from tableferry.sources.stored_table import StoredTable
+from tableferry.operators.layout import with_partition_hints
+from tableferry.sources.stored_table import BatchId, StoredTable
 
 KEY = "object_key"
 CONTENT = "content_bytes"
+CHECKSUM = "checksum"
 LISTING_SCHEMA = (
     "object_key string, size_bytes bigint, modified_at timestamp_ntz, storage_class string,"
     " legal_hold boolean"
@@ -22,112 +22,124 @@ OBJECT_SCHEMA = f"{LISTING_SCHEMA}, {CONTENT} binary"
 
 
 class ObjectStore(Protocol):
-    """What jobs need of a store. Keys are unique, and unreadable objects have null content."""
+    """What jobs need of a store.
+
+    Keys are unique. An object that the store refuses to read has null content, and any other
+    failure to read is raised. ``where`` is a condition on the listing, by which a store skips what
+    it needn't read. ``keys`` narrows that to some distinct keys; an absent one gives no row.
+    """
+
+    @property
+    def address(self) -> str:
+        """A text by which the store can be opened again."""
 
     def listing(self) -> DataFrame:
         """One row of ``LISTING_SCHEMA`` per object."""
 
-    def read(self, where: Column, except_keys: DataFrame | None = None) -> DataFrame:
-        """``object_key`` and ``content_bytes`` of the objects whose listing meets a condition."""
+    def readable(self, where: Column, except_keys: DataFrame) -> DataFrame:
+        """The ``object_key`` of the objects that can be read, other than some."""
 
-    def fetch(self, keys: DataFrame, within: Column | None = None) -> DataFrame:
-        """``object_key`` and ``content_bytes`` for some distinct keys.
+    def read(self, where: Column, keys: DataFrame | None = None) -> DataFrame:
+        """``object_key`` and the whole ``content_bytes``."""
 
-        A key that isn't listed gives no row or null content. ``within`` is a condition that all of
-        the objects meet, by which the store can skip others.
-        """
+    def read_text(self, where: Column, keys: DataFrame | None = None) -> DataFrame:
+        """Like ``read``, but a large object may come in several rows, each of whole lines."""
+
+    def checksums(self, keys: DataFrame, within: Column) -> DataFrame:
+        """``object_key`` and ``checksum``: ``size`` and ``sha256``, or null if unreadable.
 
-    def with_size(self, frame: DataFrame, key: str, name: str) -> DataFrame:
-        """Add the size of the object that a column names, or null if there is none."""
+        ``within`` is a condition that all of the keys meet.
+        """
 
-    def copy_from(self, source: ObjectStore, keys: DataFrame, key_prefix: str) -> None:
-        """Store the readable objects of some distinct keys under a prefix, where they are new."""
+    def copy_from(self, source: ObjectStore, keys: DataFrame, within: Column, prefix: str) -> None:
+        """Store the readable objects of some keys under a prefix, each whole or not at all."""
 
 
 class ObjectTable:
     """A store kept in Parquet, a row per object, which suits very many small objects.
 
-    Contents are only ever added to. Removing objects or changing their class rewrites just the
-    listing, which from then on is a table of its own and decides what the store holds.
+    ``min_partitions`` is a partition hint for reading objects as text, which is then parsed.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._contents = StoredTable(spark, f"{path}/contents")
-        self._listing = StoredTable(spark, f"{path}/listing")
+    SCHEME = "table"
+
+    def __init__(self, spark: SparkSession, path: str, min_partitions: int | None = None):
+        self._table, self._min_partitions = StoredTable(spark, path), min_partitions
 
     @classmethod
-    def copy_of(cls, spark: SparkSession, parquet_path: str, path: str) -> ObjectTable:
+    def copy_of(
+        cls, spark: SparkSession, parquet_path: str, path: str, min_partitions: int | None = None
+    ) -> ObjectTable:
         """A working copy of Parquet data that has the columns of ``OBJECT_SCHEMA``."""
-        StoredTable.copy_of(spark, parquet_path, f"{path}/contents", OBJECT_SCHEMA)
-        return cls(spark, path)
+        StoredTable.copy_of(spark, parquet_path, path, OBJECT_SCHEMA)
+        return cls(spark, path, min_partitions)
+
+    @property
+    def address(self) -> str:
+        return f"{self.SCHEME}:{self._table.path}"
 
     def listing(self) -> DataFrame:
-        return self._listing.read() if self._listing.exists else self._stored().drop(CONTENT)
-
-    def read(self, where: Column, except_keys: DataFrame | None = None) -> DataFrame:
-        return without_keys(self._objects().where(where), except_keys).select(KEY, CONTENT)
-
-    def fetch(self, keys: DataFrame, within: Column | None = None) -> DataFrame:
-        objects = self.read(F.lit(True) if within is None else within)
-        return narrow_to_keys(objects, keys, KEY).join(keys, KEY, "left_semi")
-
-    def with_size(self, frame: DataFrame, key: str, name: str) -> DataFrame:
-        sizes = self.listing().select(F.col(KEY).alias("_key"), F.col("size_bytes").alias(name))
-        sizes = narrow_to_keys(sizes, frame.select(column(key).alias("_key")), "_key")
-        return frame.join(sizes, column(key) == F.col("_key"), "left").drop("_key")
-
-    def copy_from(self, source: ObjectStore, keys: DataFrame, key_prefix: str) -> None:
-        readable = source.fetch(keys).where(F.col(CONTENT).isNotNull())
-        added = self._contents.append(
-            readable.select(
-                F.concat(F.lit(key_prefix), KEY).alias(KEY),
-                F.octet_length(CONTENT).cast("bigint").alias("size_bytes"),
-                utc_now().alias("modified_at"),
-                F.lit("standard").alias("storage_class"),
-                F.lit(False).alias("legal_hold"),
-                CONTENT,
-            )
+        return self._objects().drop(CONTENT)
+
+    def readable(self, where: Column, except_keys: DataFrame) -> DataFrame:
+        keys = self._objects().where(where & F.col(CONTENT).isNotNull()).select(KEY)
+        return keys.join(except_keys, KEY, "left_anti")
+
+    def read(self, where: Column, keys: DataFrame | None = None) -> DataFrame:
+        return with_keys(self._objects().where(where), keys).select(KEY, CONTENT)
+
+    def read_text(self, where: Column, keys: DataFrame | None = None) -> DataFrame:
+        return with_keys(with_partition_hints(self.read(where), self._min_partitions), keys)
+
+    def checksums(self, keys: DataFrame, within: Column) -> DataFrame:
+        size, digest = F.octet_length(CONTENT).cast("bigint"), F.sha2(CONTENT, 256)
+        checksum = F.when(size.isNotNull(), F.struct(size.alias("size"), digest.alias("sha256")))
+        return self.read(within, keys).select(KEY, checksum.alias(CHECKSUM))
+
+    def copy_from(self, source: ObjectStore, keys: DataFrame, within: Column, prefix: str) -> None:
+        """Other content under a key is replaced, in the same commit."""
+        readable = source.read(within, keys).where(F.col(CONTENT).isNotNull())
+        copies = readable.select(
+            F.concat(F.lit(prefix), KEY).alias(KEY),
+            F.octet_length(CONTENT).cast("bigint").alias("size_bytes"),
+            utc_now().alias("modified_at"),
+            F.lit("standard").alias("storage_class"),
+            F.lit(False).alias("legal_hold"),
+            CONTENT,
         )
-        if self._listing.exists:
-            self._listing.append(added.drop(CONTENT))
-
-    def remove(self, keys: DataFrame) -> None:
-        """Take the objects of some distinct keys out of the store."""
-        self._set_listing(without_keys(self.listing(), keys))
-
-    def set_storage_class(self, keys: DataFrame, storage_class: str) -> None:
+        added, folders = self._table.stage(copies), self._table.version.folders
+        if folders:
+            new_keys = self._table.read_folders([added]).select(KEY)
+            if not with_keys(self.listing(), new_keys).isEmpty():
+                stale, spared, _ = self._table.affected_by(new_keys, KEY)
+                folders = [*spared, self._table.stage(stale.join(new_keys, KEY, "left_anti"))]
+        self._table.commit([*folders, added], copies.schema)
+
+    def remove(self, keys: DataFrame, batch: BatchId) -> None:
+        """Take the objects of some keys out of the store, bytes and all."""
+        objects, spared, keys = self._affected_by(keys)
+        self._table.replace(objects.join(keys, KEY, "left_anti"), batch.as_state(), spared=spared)
+
+    def set_storage_class(self, keys: DataFrame, storage_class: str, batch: BatchId) -> None:
         """Move the objects of some distinct keys to another class. Nothing else changes."""
-        moves = keys.select(KEY, F.lit(storage_class).alias("_class"))
-        listing = self.listing().join(moves, KEY, "left")
-        listing = listing.withColumn("storage_class", F.coalesce("_class", "storage_class"))
-        self._set_listing(listing.drop("_class"))
+        objects, spared, keys = self._affected_by(keys)
+        moved = objects.join(keys.withColumn("_class", F.lit(storage_class)), KEY, "left")
+        moved = moved.withColumn("storage_class", F.coalesce("_class", "storage_class"))
+        self._table.replace(moved.drop("_class"), batch.as_state(), spared=spared)
 
-    def reclaim(self) -> None:
-        """Rewrite the contents to match the listing. The removed objects' files go out of use."""
-        if self._listing.exists:
-            self._contents.replace(self._objects())
+    def has_batch(self, batch: BatchId) -> bool:
+        """Whether the removal or move of this name has taken effect."""
+        return self._table.has_batch(batch)
 
-    def _set_listing(self, listing: DataFrame) -> None:
-        if not self._contents.exists:
-            raise FileNotFoundError(f"there are no objects at {self._contents.path}")
-        self._listing.replace(listing)
+    def _affected_by(self, keys: DataFrame) -> tuple:
+        if not self._table.exists:
+            raise FileNotFoundError(f"there are no objects at {self._table.path}")
+        return self._table.affected_by(keys.select(KEY), KEY)
 
     def _objects(self) -> DataFrame:
-        """The listing with each object's content. A key that was stored anew has two contents."""
-        if not self._listing.exists:
-            return self._stored()
-        stored, listing = self._stored(), self._listing.read()
-        # Objects that are listed just as they were stored needn't take their bytes to the join.
-        altered = stored.select(*listing.columns).exceptAll(listing)
-        candidates, unaltered, _ = isolate_changes(stored, altered, KEY)
-        identity = F.struct(KEY, "modified_at").alias("_id")
-        relisted = candidates.select(identity, CONTENT).join(listing.select("*", identity), "_id")
-        return unaltered.unionByName(relisted.drop("_id"))
-
-    def _stored(self) -> DataFrame:
-        return self._contents.read(OBJECT_SCHEMA)
-
-
-def without_keys(objects: DataFrame, keys: DataFrame | None) -> DataFrame:
-    """The objects other than those of some distinct keys, if any are given."""
-    return objects if keys is None else objects.join(keys, KEY, "left_anti")
+        return self._table.read(OBJECT_SCHEMA)
+
+
+def with_keys(objects: DataFrame, keys: DataFrame | None) -> DataFrame:
+    """The objects of some distinct keys, or all if none are given."""
+    return objects if keys is None else objects.join(keys.select(KEY), KEY, "left_semi")
