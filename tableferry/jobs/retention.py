@@ -1,14 +1,16 @@
 """Retention: purging expired files from a store, or moving them to a colder storage class.
 
-Only the store's listing is read. Every run records what it did in two manifests, ``Success.csv``
-and ``Failed.csv``, which are folders of CSV files. They are written after the store has changed, so
-they never list what didn't happen. A file under legal hold fails, and the run goes on. Files are
-matched to tables and partitions by an equal join on the folders that enclose them.
+What goes is decided from the listing alone, and files are matched to tables and partitions by an
+equal join on the folders that enclose them. A file under legal hold fails, and the run goes on.
+
+A run first stores its plan in a journal in the manifests' folder. It then changes the store and the
+catalog, and last writes ``run=<number>/Success.csv`` and ``Failed.csv``, which are folders of CSV
+files. A run that stopped after it changed the store is completed from its plan by the next one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from functools import partial
@@ -20,10 +22,12 @@ from tableferry.functions.object_keys import enclosing_folders, is_under
 from tableferry.functions.times import utc_literal
 from tableferry.operators.joins import keep_matching
 from tableferry.operators.keyed import lookup_table
-from tableferry.session import materialize, run_together
+from tableferry.session import run_together
 from tableferry.sources.definitions import PARTITION_KEY, TABLE_KEY, StoredCatalog, data_folder
 from tableferry.sources.files import write_files
+from tableferry.sources.filesystem import Folder
 from tableferry.sources.object_store import KEY, ObjectTable
+from tableferry.sources.stored_table import BatchId, StoredTable
 
 DEFAULT_HOURS = 168
 
@@ -63,11 +67,48 @@ class RetentionPolicy:
         return replace(self, excluded_classes=(*self.excluded_classes, storage_class))
 
 
+class _Run:
+    """A new run, or the last one of a journal if that changed the store and then stopped."""
+
+    def __init__(self, store: ObjectTable, manifests: str, *request: object):
+        self._store, self._manifests, self._request = store, manifests, repr(request)
+        self._journal = StoredTable(store.listing().sparkSession, f"{manifests}/journal")
+        last = {"run": 0, "done": True, **self._journal.state}
+        stopped = BatchId(self._journal.path, last["run"])
+        self._resumes = not last["done"] and store.has_batch(stopped)
+        if self._resumes and last["request"] != self._request:
+            raise RuntimeError(f"first complete the run that stopped: {last['request']}")
+        self._batch = stopped._replace(number=last["run"] + last["done"])
+
+    def change_store(self, plan: DataFrame, change: Callable[..., None]) -> DataFrame:
+        """Save the outcome of each file, apply those that succeed, and return them all as saved."""
+        if self._resumes:
+            return self._journal.read()
+        state = {"run": self._batch.number, "request": self._request, "done": False}
+        plan = self._journal.replace(plan, state)
+        change(_listed(plan, PURGED, MOVED), batch=self._batch)
+        return plan
+
+    def finish(self) -> None:
+        """Write the manifests that are still missing, and close the run."""
+        journal, plan = self._journal, self._journal.read()
+        folder = Folder(journal.spark, f"{self._manifests}/run={self._batch.number}")
+        lists = {"Success.csv": _listed(plan, PURGED, MOVED), "Failed.csv": _listed(plan, FAILED)}
+        writes = [
+            partial(folder.create_folder, name, partial(write_files, rows, file_format="csv"))
+            for name, rows in lists.items()
+            if not folder.exists(name)
+        ]
+        run_together(journal.spark, *writes)
+        journal.commit(journal.version.folders, plan.schema, {"done": True})
+
+
 def purge_path(store: ObjectTable, path: str, policy: RetentionPolicy, manifests: str) -> DataFrame:
     """Purge the expired files at any depth under a path. Returns every file's outcome."""
-    outcomes = policy.assess(store.listing().where(is_under(F.col(KEY), path)), PURGED)
-    store.remove(_succeeded(outcomes))
-    _write_manifests(outcomes, manifests)
+    run = _Run(store, manifests, "purge", path)
+    files = store.listing().where(is_under(F.col(KEY), path))
+    outcomes = run.change_store(policy.assess(files, PURGED), store.remove)
+    run.finish()
     return outcomes
 
 
@@ -75,10 +116,11 @@ def transition_path(
     store: ObjectTable, path: str, storage_class: str, policy: RetentionPolicy, manifests: str
 ) -> DataFrame:
     """Move the expired files under a path to a class. Returns every file's outcome."""
+    run = _Run(store, manifests, "transition", path, storage_class)
     files = store.listing().where(is_under(F.col(KEY), path))
-    outcomes = policy.sparing(storage_class).assess(files, MOVED)
-    store.set_storage_class(_succeeded(outcomes), storage_class)
-    _write_manifests(outcomes, manifests)
+    move = partial(store.set_storage_class, storage_class=storage_class)
+    outcomes = run.change_store(policy.sparing(storage_class).assess(files, MOVED), move)
+    run.finish()
     return outcomes
 
 
@@ -95,26 +137,18 @@ def purge_tables(
     ``tables`` is a condition on ``db_name`` and ``table_name``. Without a partition predicate,
     files that lie in a table's folder but in none of its partitions are purged too. Returns a row
     per partition and purged or failed file, with ``partition_dropped``.
-
-    Files go first, so a run that stops may leave empty partitions, which the next crawl deletes.
     """
+    run = _Run(store, manifests, "purge tables", tables, partition_predicate)
     partitions = _partition_folders(catalog, tables, partition_predicate)
     folders = partitions.select("folder")
     if partition_predicate is None:
         folders = folders.union(_table_folders(catalog, tables).select("folder"))
     files = _files_in(folders, policy.assess(store.listing(), PURGED))
-    outcomes = _each_file_once(files)
+    files = run.change_store(files, store.remove)
     emptied = lookup_table(files, "folder", partition_dropped=F.every(F.col("outcome") == PURGED))
-    partitions, _ = run_together(
-        catalog.spark,
-        partial(materialize, partitions.join(emptied, "folder"), "partitions"),
-        partial(store.remove, _succeeded(outcomes)),
-    )
-    run_together(
-        catalog.spark,
-        partial(catalog.change, delete_partitions=partitions.where("partition_dropped")),
-        partial(_write_manifests, outcomes, manifests),
-    )
+    partitions = partitions.join(emptied, "folder")
+    catalog.change(delete_partitions=partitions.where("partition_dropped"))
+    run.finish()
     return files.where(F.col("outcome").isin(PURGED, FAILED)).join(partitions, "folder")
 
 
@@ -136,10 +170,10 @@ def transition_tables(
         owners = _table_folders(catalog, tables)
     else:
         owners = _partition_folders(catalog, tables, partition_predicate)
+    run = _Run(store, manifests, "transition tables", tables, partition_predicate, storage_class)
     files = _files_in(owners, policy.sparing(storage_class).assess(store.listing(), MOVED))
-    outcomes = _each_file_once(files)
-    store.set_storage_class(_succeeded(outcomes), storage_class)
-    _write_manifests(outcomes, manifests)
+    files = run.change_store(files, partial(store.set_storage_class, storage_class=storage_class))
+    run.finish()
 
     moved = F.col("outcome") == MOVED
     figures = {
@@ -169,21 +203,10 @@ def _partition_folders(
 def _files_in(folders: DataFrame, files: DataFrame) -> DataFrame:
     """A row for each file and each of some folders that it lies in."""
     candidates = files.withColumn("folder", F.explode(enclosing_folders(F.col(KEY))))
-    return materialize(keep_matching(candidates, folders, "folder"), "files")
-
-
-def _each_file_once(files: DataFrame) -> DataFrame:
-    return files.where(F.col("outcome").isin(PURGED, MOVED, FAILED)).drop("folder").distinct()
-
-
-def _succeeded(outcomes: DataFrame) -> DataFrame:
-    return outcomes.where(F.col("outcome").isin(PURGED, MOVED))
+    return keep_matching(candidates, folders, "folder")
 
 
-def _write_manifests(outcomes: DataFrame, folder: str) -> None:
-    failed = outcomes.where(F.col("outcome") == FAILED)
-    writes = (
-        partial(write_files, rows, f"{folder}/{name}", "csv", append=True)
-        for name, rows in {"Success.csv": _succeeded(outcomes), "Failed.csv": failed}.items()
-    )
-    run_together(outcomes.sparkSession, *writes)
+def _listed(plan: DataFrame, *outcomes: str) -> DataFrame:
+    """The files that have one of some outcomes, each once however many folders it lies in."""
+    chosen = plan.where(F.col("outcome").isin(*outcomes))
+    return chosen.select(KEY, "size_bytes", "outcome").distinct()

@@ -6,6 +6,7 @@ A backup is a folder of JSON envelopes, each with an ``entity_type``, a ``db_nam
 
 from __future__ import annotations
 
+import json
 from functools import partial
 from typing import NamedTuple
 
@@ -21,6 +22,7 @@ from tableferry.operators.keyed import has_key, latest_per_key, lookup_table, ve
 from tableferry.session import materialize, run_together
 from tableferry.sources.definitions import PARTITION_KEY, TABLE_KEY, StoredCatalog, written_by
 from tableferry.sources.files import read_files, write_files
+from tableferry.sources.filesystem import Folder
 
 # The entity types of the backup format, and the parent name of envelopes that have no parent.
 ENTITY_TYPES = (
@@ -33,6 +35,8 @@ ENTITY_TYPES = (
 )
 NO_PARENT = "empty"
 
+_ROLLBACK_NOTE = "_rollback.json"
+
 
 class Rollback(NamedTuple):
     """What undoes a crawler's work: versions to restore, and tables and partitions to delete."""
@@ -126,21 +130,40 @@ def roll_back(
 ) -> Rollback:
     """Carry out ``plan_rollback``, after a backup from which ``restore`` can redo the work.
 
-    Of versions that tie, the one with the highest ``version_id`` is restored.
+    Of versions that tie, the one with the highest ``version_id`` is restored. A rollback that
+    stopped can be run again with the same arguments. It then keeps its first backup, provided that
+    nothing else has changed the catalog since; any other folder that exists is refused.
     """
+    job = json.dumps(["rollback", database, crawler, cutoff])
     plan = plan_rollback(versions, catalog.partitions(), database, crawler, cutoff)
     preparations = [partial(materialize, rows, name) for name, rows in plan._asdict().items()]
     if backup_folder is not None:
-        preparations.append(partial(back_up, catalog, database, crawler, backup_folder))
+        preparations.append(partial(_back_up_once, catalog, database, crawler, backup_folder, job))
     plan = Rollback(*run_together(catalog.spark, *preparations)[: len(plan)])
     catalog.change(
         put_tables=latest_per_key(plan.restores, TABLE_KEY, "version_id"),
         delete_tables=plan.table_deletes,
         delete_partitions=plan.partition_deletes,
+        job=job,
     )
     return plan
 
 
+def _back_up_once(
+    catalog: StoredCatalog, database: str, crawler: str, folder: str, job: str
+) -> None:
+    backup, note = Folder(catalog.spark, folder), json.dumps([job, catalog.position(job)])
+    if backup.exists(_ROLLBACK_NOTE) and backup.read(_ROLLBACK_NOTE) == note:
+        return
+
+    def write(draft: str) -> None:
+        back_up(catalog, database, crawler, draft)
+        Folder(catalog.spark, draft).create(_ROLLBACK_NOTE, note)
+
+    parent, _, name = backup.path.rpartition("/")
+    Folder(catalog.spark, f"{parent}/").create_folder(name, write)
+
+
 def _entity_schema(catalog: StoredCatalog) -> StructType:
     """One struct for tables and partitions alike. The database is named by the envelope."""
     tables, partitions = catalog.tables().drop("db_name"), catalog.partitions().drop("db_name")

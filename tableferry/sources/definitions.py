@@ -7,13 +7,12 @@ format and its columns.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.functions.object_keys import as_folder
-from tableferry.operators.collection import stack_frames
 from tableferry.operators.keyed import latest_per_key
 from tableferry.session import run_together
 from tableferry.sources.stored_table import StoredTable
@@ -24,6 +23,11 @@ PARTITION_KEY = [*TABLE_KEY, "partition_name"]
 # The entry of ``params`` that names the crawler which wrote a definition.
 CRAWLER_PARAM = "UPDATED_BY_CRAWLER"
 
+# The entries that tell a reader where a table is: in a store, under a crawled path less a JSON list
+# of excluded globs, or behind a named connection.
+STORE_PARAM, PATH_PARAM, EXCLUSIONS_PARAM = "store", "crawled_path", "exclusions"
+CONNECTION_PARAM = "connection"
+
 DESCRIPTOR_SCHEMA = (
     "struct<folder: string, file_format: string,"
     " cols: array<struct<col_name: string, col_type: string>>>"
@@ -43,9 +47,10 @@ class StoredCatalog:
     """The definitions kept under one folder. A new folder is an empty catalog."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
+        self.spark, self.path = spark, path
         self._tables = StoredTable(spark, f"{path}/tables")
         self._partitions = StoredTable(spark, f"{path}/partitions")
+        self._superseded = StoredTable(spark, f"{path}/superseded")
 
     @classmethod
     def copy_of(cls, spark: SparkSession, tables: str, partitions: str, path: str) -> StoredCatalog:
@@ -64,10 +69,13 @@ class StoredCatalog:
 
     def versions(self) -> DataFrame:
         """Every definition that a table has had here. Its id is the last commit that held it."""
-        held = {str(v.number): self._tables.read_version(v) for v in self._tables.history()}
-        commits = stack_frames(held or {"0": self.tables()}, "version_id")
-        commits = commits.withColumn("version_id", F.col("version_id").cast("bigint"))
-        return latest_per_key(commits, [*TABLE_KEY, "update_time"], "version_id")
+        current = self._numbered(self.tables())
+        held = current.unionByName(self._superseded.read(current.schema))
+        return latest_per_key(held, [*TABLE_KEY, "update_time"], "version_id")
+
+    def position(self, before_job: str | None = None) -> list[int]:
+        """The commits of tables and partitions, less the last ones if a certain job made those."""
+        return [_position(table, before_job) for table in (self._tables, self._partitions)]
 
     def change(
         self,
@@ -76,6 +84,7 @@ class StoredCatalog:
         delete_tables: DataFrame | None = None,
         put_partitions: DataFrame | None = None,
         delete_partitions: DataFrame | None = None,
+        job: str | None = None,
     ) -> None:
         """Apply changes in the order of the arguments, skipping those that have no rows.
 
@@ -83,21 +92,30 @@ class StoredCatalog:
         a definition at most once. A partition needs no table. All files are written before anything
         is committed, so a failure in computing the changes leaves the catalog as it was.
         """
+        edits = put_tables, delete_tables, put_partitions, delete_partitions
+        edits = run_together(self.spark, *(partial(_unless_empty, rows) for rows in edits))
+        # The old definitions are saved first, so that no stop between the commits loses one.
         staged = run_together(
             self.spark,
-            partial(_stage, self._tables, self.tables(), TABLE_KEY, put_tables, delete_tables),
-            partial(
-                _stage,
-                self._partitions,
-                self.partitions(),
-                PARTITION_KEY,
-                put_partitions,
-                delete_partitions,
-            ),
+            partial(self._stage_superseded, [rows for rows in edits[:2] if rows is not None]),
+            partial(_stage, self._tables, self.tables(), TABLE_KEY, *edits[:2], job),
+            partial(_stage, self._partitions, self.partitions(), PARTITION_KEY, *edits[2:], job),
         )
         for commit in filter(None, staged):
             commit()
 
+    def _numbered(self, definitions: DataFrame) -> DataFrame:
+        number = F.lit(self._tables.version.number).cast("bigint")
+        return definitions.select(number.alias("version_id"), "*")
+
+    def _stage_superseded(self, edits: list[DataFrame]) -> Callable[[], None] | None:
+        if not edits or not self._tables.exists:
+            return None
+        names = reduce(DataFrame.union, (rows.select(*TABLE_KEY) for rows in edits))
+        old = self._numbered(self.tables().join(names, TABLE_KEY, "left_semi"))
+        folders = [*self._superseded.version.folders, self._superseded.stage(old)]
+        return partial(self._superseded.commit, folders, old.schema)
+
 
 def written_by(crawler: str) -> Column:
     """Whether a crawler of exactly this name wrote a table definition."""
@@ -115,20 +133,25 @@ def _stage(
     key: list[str],
     put: DataFrame | None,
     delete: DataFrame | None,
+    job: str | None,
 ) -> Callable[[], None] | None:
     """Write a table's changed rows, and return the call that commits them if anything changes."""
-    has_puts, has_deletes = run_together(
-        table.spark, partial(_has_rows, put), partial(_has_rows, delete)
-    )
-    if not has_puts and not has_deletes:
+    if put is None and delete is None:
         return None
     schema = rows.schema
-    if has_puts:
+    if put is not None:
         rows = rows.join(put, key, "left_anti").unionByName(put.to(schema))
-    if has_deletes:
+    if delete is not None:
         rows = rows.join(delete, key, "left_anti")
-    return partial(table.commit, [table.stage(rows, "replace")], schema)
+    state = {"last_job": job, "before_last_job": _position(table, job)}
+    return partial(table.commit, [table.stage(rows, "replace")], schema, state)
+
+
+def _position(table: StoredTable, before_job: str | None) -> int:
+    if before_job and table.state.get("last_job") == before_job:
+        return table.state["before_last_job"]
+    return table.version.number
 
 
-def _has_rows(frame: DataFrame | None) -> bool:
-    return frame is not None and not frame.isEmpty()
+def _unless_empty(frame: DataFrame | None) -> DataFrame | None:
+    return None if frame is None or frame.isEmpty() else frame

@@ -1,6 +1,8 @@
 """Snapshots, retention and crawls, checked by what the catalog and the store hold afterwards."""
 
+from contextlib import contextmanager
 from datetime import datetime, timedelta
+from itertools import count
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -17,6 +19,8 @@ from tableferry.sources.definitions import (
     written_by,
 )
 from tableferry.sources.files import read_files
+from tableferry.sources.filesystem import Folder
+from tableferry.sources.object_store import ObjectTable
 from tests.support import assert_rows, frame, object_table
 
 NOW = datetime(2024, 3, 2)
@@ -42,6 +46,29 @@ def catalog_of(spark, tmp_path):
     return build
 
 
+@pytest.fixture
+def stopping_after(monkeypatch):
+    """A context in which a job fails once it has made a number of files or folders take effect."""
+
+    @contextmanager
+    def stopping(steps):
+        taken = count()
+
+        def guarded(step):
+            return lambda *arguments: step(*arguments) if next(taken) < steps else 1 / 0
+
+        with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+            for name in ("create", "create_folder"):
+                patched.setattr(Folder, name, guarded(getattr(Folder, name)))
+            yield
+
+    return stopping
+
+
+def manifest(spark, folder, run, name):
+    return read_files(spark, f"{folder}/manifests/run={run}/{name}.csv", "csv").select("object_key")
+
+
 def test_a_restore_into_an_empty_catalog_loses_no_field(spark, data_dir, tmp_path):
     original = Workbench(spark, data_dir, "test").catalog()
     empty = StoredCatalog(spark, f"{tmp_path}/new")
@@ -93,6 +120,29 @@ def test_a_rollback_is_applied_and_its_backup_redoes_it(catalog_of, tmp_path):
     assert catalog.partitions().count() == len(created)
 
 
+@pytest.mark.parametrize("steps", range(5))
+def test_a_rollback_that_stops_after_any_step_keeps_its_first_backup(
+    catalog_of, tmp_path, stopping_after, steps
+):
+    table, partition = table_row("t", updated=11), partition_row("t", "p", created=11)
+    catalog_of([table], [partition])
+
+    def roll_back():
+        catalog = catalog_of()
+        snapshots.roll_back(catalog, catalog.versions(), "db", "c", 10, f"{tmp_path}/backup")
+        return catalog
+
+    with stopping_after(steps):
+        roll_back()
+    catalog = roll_back()
+    assert catalog.tables().isEmpty() and catalog.partitions().isEmpty()
+    snapshots.restore(catalog, "db", f"{tmp_path}/backup")
+    assert_rows(catalog.tables(), table)
+    assert_rows(catalog.partitions(), partition)
+    with pytest.raises(FileExistsError):
+        roll_back()
+
+
 def test_the_catalog_remembers_the_definitions_that_it_held(catalog_of):
     assert catalog_of().versions().isEmpty()
     catalog = catalog_of([table_row("t", "first", updated=1), table_row("u", updated=1)])
@@ -126,10 +176,42 @@ def test_a_purge_spares_new_excluded_and_held_files(spark, tmp_path):
         retention.purge_path(store, "p", POLICY, f"{tmp_path}/manifests")
 
     assert_rows(store.read(F.lit(True)).select("object_key"), *spared)
-    for name, keys in {"Success.csv": expired, "Failed.csv": ["p/held"] * 2}.items():
-        assert_rows(
-            read_files(spark, f"{tmp_path}/manifests/{name}", "csv").select("object_key"), *keys
-        )
+    assert_rows(manifest(spark, tmp_path, 1, "Success"), *expired)
+    assert_rows(manifest(spark, tmp_path, 2, "Success"))
+    for run in (1, 2):
+        assert_rows(manifest(spark, tmp_path, run, "Failed"), "p/held")
+
+
+@pytest.mark.parametrize("steps", range(6))
+def test_a_purge_that_stops_after_any_step_is_completed_by_a_rerun(
+    spark, catalog_of, tmp_path, stopping_after, steps
+):
+    files = {"t/gone/a": {}, "t/held/a": {"legal_hold": True}}
+    path = object_table(tmp_path, files).address.partition(":")[2]
+    catalog_of([], [partition_row("t", name, f"t/{name}") for name in ("gone", "held")])
+
+    def purge():
+        store, manifests = ObjectTable(spark, path), f"{tmp_path}/manifests"
+        retention.purge_tables(store, catalog_of(), F.col("db_name") == "db", POLICY, manifests)
+
+    with stopping_after(steps):
+        purge()
+    purge()
+    assert_rows(ObjectTable(spark, path).listing().select("object_key"), "t/held/a")
+    assert_rows(catalog_of().partitions().select("partition_name"), "held")
+    assert_rows(manifest(spark, tmp_path, "*", "Success"), "t/gone/a")
+    assert_rows(manifest(spark, tmp_path, "*", "Failed"), "t/held/a")
+
+
+def test_a_stopped_run_is_completed_before_another_kind_starts(spark, tmp_path, stopping_after):
+    store, manifests = object_table(tmp_path, {"p/a": {}}), f"{tmp_path}/manifests"
+    with stopping_after(2):
+        retention.transition_path(store, "p", "cold", POLICY, manifests)
+    with pytest.raises(RuntimeError, match="first complete"):
+        retention.purge_path(store, "p", POLICY, manifests)
+    outcomes = retention.transition_path(store, "p", "cold", POLICY, manifests)
+    assert_rows(outcomes, ("p/a", 1, "moved"))
+    assert_rows(manifest(spark, tmp_path, "*", "Success"), "p/a")
 
 
 def test_only_partitions_that_lost_all_their_files_are_dropped(catalog_of, tmp_path):
