@@ -7,7 +7,8 @@ because it can't tell an int from a long. The struct's fields carry a mark in th
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from itertools import count
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,6 +32,7 @@ from tableferry.functions.arrays import named_struct
 from tableferry.functions.types import cast_text, type_name
 
 BRANCH_MARK = {"choice_branch": True}
+KEY_MARK = "json_key"
 MAX_DECIMAL_DIGITS = 38
 
 JSON_SCALARS = {
@@ -58,6 +60,48 @@ def is_choice(data_type: DataType) -> bool:
     return isinstance(data_type, VariantType) or has_branches(data_type)
 
 
+def struct_of_keys(types: Mapping[str, DataType], taken: Iterable[str] = ()) -> StructType:
+    """A struct with a field for each key of a JSON object.
+
+    Spark and its file formats ignore case in names. So a key that differs only in case from an
+    earlier or a ``taken`` one gets a number after its name, and ``json_key`` tells the original.
+    """
+    used, keys, fields = {name.lower() for name in taken}, {key.lower() for key in types}, []
+    for key, data_type in types.items():
+        name = key
+        if not key or key.lower() in used:
+            numbered = (f"{key}_{number}" for number in count(2))
+            name = next(name for name in numbered if name.lower() not in used | keys)
+        used.add(name.lower())
+        fields.append(StructField(name, data_type, metadata={KEY_MARK: key} if name != key else {}))
+    return StructType(fields)
+
+
+def json_key(field: StructField) -> str:
+    """The key that a field of ``struct_of_keys`` stands for."""
+    return field.metadata.get(KEY_MARK, field.name)
+
+
+def from_variant(value: Column, target: DataType) -> Column:
+    """A variant as a type that may have branches and renamed keys. Nothing is converted."""
+    if isinstance(target, ArrayType):
+        return F.transform(variants.elements(value), lambda v: from_variant(v, target.elementType))
+    if not isinstance(target, StructType):
+        return keep_one(value, VariantType(), target)
+    if has_branches(target):
+        present, parts = ~F.is_variant_null(value) & value.isNotNull(), [value] * len(target)
+    else:
+        present = variants.is_object(value)
+        parts = [variants.member(value, json_key(field)) for field in target]
+
+    def read(part: Column, field: StructField) -> Column:
+        if field.metadata == BRANCH_MARK and isinstance(field.dataType, VariantType):
+            part = F.when(variants.json_type(part) == field.name, part)
+        return from_variant(part, field.dataType).alias(field.name, metadata=field.metadata)
+
+    return F.when(present, F.struct(*map(read, parts, target)))
+
+
 def merge_types(left: DataType, right: DataType) -> DataType:
     """The type that holds the values of two types without converting any.
 

@@ -45,6 +45,11 @@ def type_name(data_type: DataType) -> str:
     return "int" if isinstance(data_type, IntegerType) else data_type.typeName()
 
 
+def type_family(data_type: DataType) -> str:
+    """Like ``type_name``, but times with and without a zone are both ``timestamp``."""
+    return type_name(data_type).removesuffix("_ntz")
+
+
 def matches_whole(text: Column, pattern: str) -> Column:
     """Whether a regular expression matches all of a text, a final line feed included."""
     return text.rlike(rf"\A(?:{pattern})\z")

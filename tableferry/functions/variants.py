@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import operator
 import re
+import uuid
 from collections.abc import Callable
 from functools import reduce
 
@@ -30,6 +31,8 @@ from tableferry.functions.types import as_type, cast_text
 
 VALUE_TYPES = ("array", "boolean", "double", "long", "string", "struct")
 
+JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
 # The first three letters of what schema_of_variant reports, and the type that they stand for.
 _TYPE_NAMES = (
     "map('BIG', 'long', 'STR', 'string', 'OBJ', 'struct', 'DEC', 'double',"
@@ -38,12 +41,17 @@ _TYPE_NAMES = (
 
 
 def json_type(value: Column) -> Column:
-    """The name of a value's type. JSON null gives ``'null'``; an absent value gives SQL null."""
-    return F.expr(_TYPE_NAMES)[F.substring(F.schema_of_variant(value), 1, 3)]
+    """The name of a value's type. JSON null gives ``'null'``; an absent value gives SQL null.
+
+    Objects and arrays are told first, because their schema would describe all that is in them.
+    """
+    of_leaf = F.expr(_TYPE_NAMES)[F.substring(F.schema_of_variant(value), 1, 3)]
+    has_element = F.try_variant_get(value, "$[0]", "variant").isNotNull()
+    return F.when(is_object(value), "struct").when(has_element, "array").otherwise(of_leaf)
 
 
 def is_object(value: Column) -> Column:
-    """Whether a value is a JSON object. Unlike ``json_type`` this doesn't look inside it."""
+    """Whether a value is a JSON object."""
     return F.try_variant_get(value, "$", "struct<>").isNotNull()
 
 
@@ -54,6 +62,17 @@ def member(value: Column, *keys: str) -> Column:
     return reduce(lambda parent, key: members(parent)[key], keys, value)
 
 
+def member_as_written(document: Column, *keys: str) -> Column:
+    """The JSON text under some keys of a valid JSON text, with each number spelled as it was.
+
+    A variant would print 12.0 as 12 and 1e400 as infinity, so numbers pass through it as strings.
+    """
+    mark = uuid.uuid4().hex
+    up_to_number = rf'\G((?:{JSON_STRING}|[^"0-9-]++)*+)([-+.0-9eE]++)'
+    guarded = F.try_parse_json(F.regexp_replace(document, up_to_number, f'$1"{mark}$2"'))
+    return F.regexp_replace(F.to_json(member(guarded, *keys)), f'"{mark}([^"]*)"', "$1")
+
+
 def members(value: Column) -> Column:
     """An object as a map from key to value. Null for anything else."""
     return F.try_variant_get(value, "$", "map<string,variant>")

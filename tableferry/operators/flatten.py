@@ -11,6 +11,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 from tableferry.functions import variants
 from tableferry.functions.arrays import explode_indexed
+from tableferry.functions.choices import JSON_SCALARS, has_branches, json_key
 from tableferry.functions.paths import as_list, column, columns, in_backticks
 from tableferry.functions.walk import Walk, node
 from tableferry.operators.errors import ERROR
@@ -86,7 +87,7 @@ def relationalize_json(
         _member_place,
         _element_place,
         emit=lambda found: _only_if(found["place"]["is_row"], found),
-        visits=lambda member: F.schema_of_variant(member).contains("ARRAY<"),
+        visits=lambda member: variants.json_type(member).isin("struct", "array"),
     )
     return (
         frame.select(*keys, top.alias("_row"))
@@ -103,6 +104,38 @@ def relationalize_json(
     )
 
 
+def list_scalars(value: Column, schema: StructType) -> Column:
+    """An array of the non-null scalars in a struct of JSON's types, with where each lies.
+
+    ``column_path`` joins the keys by dots, with ``[]`` for an element and ``:`` and the type for
+    the branch of a choice. ``positions`` joins the indexes of the enclosing elements. The value is
+    in ``long_value``, ``double_value``, ``string_value`` or ``boolean_value``.
+    """
+    values = ", ".join(f"{name}_value: {name}" for name in JSON_SCALARS)
+    nothing = F.array().cast(f"array<struct<column_path: string, positions: string, {values}>>")
+
+    def found_in(value: Column, data_type: DataType, path: str | None, at: list[Column]) -> Column:
+        if isinstance(data_type, ArrayType):
+            inner = data_type.elementType, f"{path}[]"
+            found = F.flatten(F.transform(value, lambda v, i: found_in(v, *inner, [*at, i])))
+        elif isinstance(data_type, StructType):
+            start = "" if path is None else path + (":" if has_branches(data_type) else ".")
+            parts = ((value[f.name], f.dataType, start + json_key(f)) for f in data_type)
+            found = F.concat(nothing, *(found_in(*part, at) for part in parts))
+        elif data_type in JSON_SCALARS.values():
+            typed = [
+                (value if kind == data_type else F.lit(None).cast(kind)).alias(f"{name}_value")
+                for name, kind in JSON_SCALARS.items()
+            ]
+            positions = F.concat_ws(".", *(index.cast("string") for index in at)).alias("positions")
+            found = F.array(F.struct(F.lit(path).alias("column_path"), positions, *typed))
+        else:
+            return nothing
+        return F.when(value.isNotNull(), found).otherwise(nothing)
+
+    return found_in(value, schema, None, [])
+
+
 def _place(table: Column, positions: Column, is_row: bool) -> Column:
     return F.struct(table.alias("name"), positions.alias("at"), F.lit(is_row).alias("is_row"))
 

@@ -1,9 +1,9 @@
 """Running a caller's own Python functions over records.
 
 Rows cross to Python in Arrow batches, and a function sees each as a dict. Variant columns arrive
-as parsed JSON, so their fractions have the precision of a float and 10.0 is 10. This is the slow
-path: select only the columns that the function needs, and prefer a column expression where one
-will do.
+as JSON values, whose numbers keep their type and digits unless the function changes them. This is
+the slow path: select only the columns that the function needs, and prefer a column expression where
+one will do.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StringType, StructField, StructType, VariantType
 
+from tableferry.functions.json_values import from_binary, to_exact_json
 from tableferry.functions.paths import column, columns
 from tableferry.functions.types import as_schema, as_type
 from tableferry.operators.errors import ERROR, ERROR_FIELDS, ERROR_TYPE, Step, error_of, mark_errors
@@ -85,7 +86,7 @@ def filter_records(
         return pa.array(map(decide, codec.decode(records)), arrow_type)
 
     # Only the verdicts come back from Python. The rows wait in the JVM, unchanged.
-    verdict = F.arrow_udf(decide_batch, verdict_type)(F.struct(*_wire_columns(frame.schema)))
+    verdict = F.arrow_udf(decide_batch, verdict_type)(F.struct(*columns(frame.columns)))
     kept = with_column_once(frame, "_verdict", verdict).where("_verdict.keep")
     return mark_errors(kept, step, F.col("_verdict.message"), kind="raised").drop("_verdict")
 
@@ -132,7 +133,7 @@ def derive_column(
         results = [function(*row.values()) if good else None for good, row in pairs]
         return pa.array(results, arrow_type)
 
-    row = F.struct(*_wire_columns(arguments))
+    row = F.struct(*columns(arguments.names))
     return frame.withColumn(name, F.arrow_udf(run, return_type)(error_of(frame).isNull(), row))
 
 
@@ -144,7 +145,7 @@ def apply_steps(frame: DataFrame, *steps: Callable[[DataFrame], DataFrame]) -> D
 
 
 class _Codec:
-    """Turns Arrow batches of one schema into records and back. Variants travel as JSON text."""
+    """Turns Arrow batches of one schema into records and back. Variants return as JSON text."""
 
     def __init__(self, schema: StructType):
         self.arrow_schema = to_arrow_schema(_wire_schema(schema))
@@ -154,7 +155,7 @@ class _Codec:
         records = batch.to_pylist(maps_as_pydicts="strict")
         for name in self.variants:
             for record in records:
-                record[name] = json.loads(record[name] or "null")
+                record[name] = record[name] and from_binary(**record[name])
         return records
 
     def encode(self, records: Iterable[Record]) -> pa.RecordBatch:
@@ -169,7 +170,7 @@ class _Codec:
 
     def _with_json(self, record: Record) -> Record:
         filled = (name for name in self.variants if record.get(name) is not None)
-        return record | {name: json.dumps(record[name], allow_nan=False) for name in filled}
+        return record | {name: to_exact_json(record[name]) for name in filled}
 
 
 class _Failure(NamedTuple):
@@ -234,7 +235,7 @@ class _RecordMapper:
 def _map_batches(frame: DataFrame, function: Callable, outputs: StructType) -> DataFrame:
     # mapInArrow reads column names as paths, so the columns cross under their positions.
     names = frame.columns
-    numbered = frame.select(*_wire_columns(frame.schema)).toDF(*map(str, range(len(names))))
+    numbered = frame.toDF(*map(str, range(len(names))))
     mapped = numbered.mapInArrow(
         lambda batches: function(batch.rename_columns(names) for batch in batches),
         _wire_schema(outputs),
@@ -244,18 +245,13 @@ def _map_batches(frame: DataFrame, function: Callable, outputs: StructType) -> D
 
 
 def _wire_schema(schema: StructType) -> StructType:
-    """A schema as it crosses to and from Python: all nullable, with variants as JSON text."""
+    """A schema as it comes back from Python: all nullable, with variants as JSON text."""
     as_text = _variant_names(schema)
     return StructType(
         [StructField(f.name, StringType()) if f.name in as_text else f for f in schema.toNullable()]
     )
 
 
-def _wire_columns(schema: StructType) -> list[Column]:
-    as_text = _variant_names(schema)
-    return [F.to_json(column(n)).alias(n) if n in as_text else column(n) for n in schema.names]
-
-
 def _variant_names(schema: StructType) -> list[str]:
     return [field.name for field in schema if isinstance(field.dataType, VariantType)]
 

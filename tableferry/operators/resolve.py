@@ -17,11 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, VariantType
 
-from tableferry.functions import choices
-from tableferry.functions.paths import FieldPath, columns, format_path, parse_path
+from tableferry.functions import choices, variants
+from tableferry.functions.paths import FieldPath, column, columns, format_path, parse_path
 from tableferry.functions.types import as_type
 from tableferry.operators.fields import element_type, leaves, type_at, update_fields
 from tableferry.operators.profile import nested_fields
+from tableferry.operators.unbox import json_objects
 from tableferry.session import materialize
 from tableferry.sources.catalog import table_schema
 
@@ -94,6 +95,20 @@ def resolve_values(
     return values.select(*columns(keep), path, source_type, resolved.alias("resolved"))
 
 
+def make_struct_as_written(frame: DataFrame, document: str, path: str, into: str) -> DataFrame:
+    """The rows whose JSON text is valid, with a field of it as a struct of one branch per type.
+
+    The branches for objects and arrays are JSON text in which no number has lost a digit.
+    """
+    keys, parsed = parse_path(path), json_objects(frame, document, into="_document")
+    resolved = choices.keep_all(variants.member(F.col("_document"), *keys), VariantType())
+    parsed, value = parsed.withColumn("_document", resolved), F.col("_document")
+    written = variants.member_as_written(column(document), *keys)
+    for branch in ("struct", "array"):
+        value = value.withField(branch, F.when(F.col("_document")[branch].isNotNull(), written))
+    return parsed.withColumn(into, value).drop("_document")
+
+
 def choice_paths(frame: DataFrame) -> list[FieldPath]:
     """The paths of a frame's choices."""
     ends = leaves(frame.schema, stop_at=choices.is_choice)

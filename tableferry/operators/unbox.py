@@ -6,20 +6,31 @@ error keeps what was refused.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, VariantType
 
 from tableferry.functions import variants
 from tableferry.functions.avro import decode_avro
+from tableferry.functions.choices import from_variant
 from tableferry.functions.delimited import DelimitedFormat, Quoting
 from tableferry.functions.types import as_schema
 from tableferry.operators.errors import Step, error_of, mark_errors
 from tableferry.operators.fields import get_field, put_field
 from tableferry.operators.layout import with_column_once
+from tableferry.operators.profile import MAX_SCHEMA_FIELDS, infer_schema
 
 UNBOX = Step("unbox")
 
+# Set to "mark", JSON beyond the parser's limits counts as unparsable instead of failing the job.
+OVER_LIMIT_SETTING = "spark.tableferry.json.overLimit"
+
+# What Spark's JSON parser takes: levels of nesting, and characters in a number, a key and a string.
+MAX_DEPTH, MAX_NUMBER, MAX_KEY, MAX_STRING = 999, 1_000, 50_000, 20_000_000
+
+_SHALLOW_LEVELS = 24
 _NOT_ASCII = "é"
 _PARSED = "_parsed"
 _TEXTS = "_texts"
@@ -36,7 +47,8 @@ def unbox_json(
     """Parse text that must be one strict JSON object without repeated keys.
 
     Without a schema the result is a variant, in which every value keeps its own type. With one it
-    is a struct, in which a value of another type is null and no error.
+    is a struct, in which a value of another type is null and no error. An object that may be valid
+    but is beyond the limits of Spark's parser fails the job, lest it pass for a malformed one.
     """
     text, parsed = get_field(frame, path), F.col(_PARSED)
     data_type = VariantType() if schema is None else as_schema(schema)
@@ -46,6 +58,19 @@ def unbox_json(
     return put_field(marked, into or path, value).drop(_PARSED)
 
 
+def unbox_json_inferred(
+    frame: DataFrame, path: str, *, max_fields: int = MAX_SCHEMA_FIELDS, step: Step = UNBOX
+) -> DataFrame:
+    """Parse JSON into typed nested columns, by a schema that a first pass infers from all rows.
+
+    Nothing is converted or left as text: where types vary, a field is a struct with a branch each.
+    """
+    documents = json_objects(frame, path, into="_document")
+    schema = infer_schema(documents, "_document", max_fields, with_branches=True)
+    parsed = unbox_json(frame, path, step=step)
+    return put_field(parsed, path, from_variant(get_field(parsed, path), schema))
+
+
 def json_objects(frame: DataFrame, path: str, into: str | None = None) -> DataFrame:
     """Only the rows that ``unbox_json`` accepts, for jobs that have no use for the others."""
     parsed = _parse_objects(frame, path).where(F.col(_PARSED).isNotNull())
@@ -68,7 +93,29 @@ def _parse_objects(frame: DataFrame, path: str) -> DataFrame:
     checked = F.when(second == F.concat(seal, F.lit(_NOT_ASCII)), value)
     # A JVM that garbles the seal's last letter would silently garble the records' text as well.
     garbled = F.raise_error("parsing JSON needs JVMs that run with -Dfile.encoding=UTF-8")
-    return with_column_once(frame, _PARSED, checked.when(second.startswith(seal), garbled))
+    checked = checked.when(second.startswith(seal), garbled)
+    if frame.sparkSession.conf.get(OVER_LIMIT_SETTING, "fail") != "mark":
+        message = f"{path} is beyond the JSON parser's limits; see {OVER_LIMIT_SETTING}: "
+        refusal = F.raise_error(F.concat(F.lit(message), F.left(text, F.lit(80))))
+        is_suspect = F.col(_PARSED).isNull() & is_object & readable & _is_over_limits(text)
+        checked = checked.when(is_suspect, refusal)
+    return with_column_once(frame, _PARSED, checked)
+
+
+def _is_over_limits(text: Column) -> Column:
+    """Whether a text whose brackets all close is too deep, or has too long a token, to parse."""
+    bare = F.regexp_replace(text, variants.JSON_STRING, "")
+    brackets = F.translate(F.regexp_replace(bare, r"[^\[\]{}]++", ""), "[]{}", "<><>")
+    is_whole = F.length(F.replace(brackets, F.lit("<"))) * 2 == F.length(brackets)
+    shallow = reduce(lambda inner, _: f"<(?:{inner})*+>", range(_SHALLOW_LEVELS - 1), "<>")
+    too_deep = F.length(F.regexp_replace(brackets, shallow, "")) > 2 * (MAX_DEPTH - _SHALLOW_LEVELS)
+    long_number = bare.rlike(f"(?<![-+.0-9eE])[-+.0-9eE]{{{MAX_NUMBER + 1}}}")
+    key_or_other = rf'({variants.JSON_STRING})\s*+:|{variants.JSON_STRING}|[^"]++'
+    keys = F.regexp_replace(text, key_or_other, "$1\n")
+    long_key = keys.rlike(f"(?<![^\\n])[^\\n]{{{MAX_KEY + 3}}}")
+    long_string = F.octet_length(text) > MAX_STRING
+    over_limits = too_deep | long_number | long_key | long_string
+    return (F.octet_length(text) > MAX_NUMBER) & is_whole & over_limits
 
 
 def unbox_csv(

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from tableferry.functions import variants
 from tableferry.functions.types import as_schema
 from tableferry.operators import flatten, profile
-from tableferry.operators.layout import spread
-from tableferry.operators.resolve import resolve_choice, resolve_values
+from tableferry.operators.resolve import make_struct_as_written, resolve_choice, resolve_values
 from tableferry.operators.unbox import json_objects
 from tableferry.plans.sql_fragments import DISTINCT_MESSAGES, MESSAGES, kind, number, text, whole
-from tableferry.plans.tables import load, valid_messages
+from tableferry.plans.tables import load, load_for_all_cores, valid_messages
 from tableferry.plans.workbench import Workbench
 from tableferry.sources.catalog import register_table, table_schema
 from tableferry.sources.files import write_stacked
@@ -71,19 +70,13 @@ PROJECTED_FIELDS_SQL = f"""
 
 def resolve_make_struct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every ``level`` unconverted, in a column per type."""
-    messages = valid_messages(spark, data_dir)
-    messages = messages.withColumn("level", variants.member(F.col("body"), "level"))
-    resolved = resolve_choice(messages, [("level", "make_struct")])
+    messages = load_for_all_cores(spark, data_dir, "device_messages")
+    resolved = make_struct_as_written(messages, "payload", "level", into="level")
     level, names = F.col("level"), resolved.schema["level"].dataType.names
-
-    # Objects and arrays are shown as they were sent, because a variant prints 12.0 as 12.
-    as_sent = F.get_json_object("payload", "$.level")
-    values = {name: level[name] for name in names}
-    values |= {name: F.when(level[name].isNotNull(), as_sent) for name in ("struct", "array")}
     return resolved.select(
         "message_id",
         F.coalesce(*(F.when(level[name].isNotNull(), name) for name in names)).alias("branch"),
-        *(value.alias(f"level_{name}") for name, value in values.items()),
+        *(level[name].alias(f"level_{name}") for name in names),
     )
 
 
@@ -157,7 +150,7 @@ def relationalize_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a table per array found in the payloads, and list the elements that they hold."""
     bench = Workbench(spark, data_dir, "json_tables")
     messages = bench.load("device_messages").select("message_id", "payload")
-    records = json_objects(spread(messages.distinct()), "payload")
+    records = json_objects(messages.distinct(), "payload")
     tables = flatten.relationalize_json(records, "payload", "message_id")
     stored = write_stacked(tables, "frame_name", bench.folder("tables"))
     return stored.where(F.col("frame_name") != flatten.ROOT_NAME).select(

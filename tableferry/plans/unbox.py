@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tableferry.functions.delimited import DelimitedFormat
 from tableferry.operators import unbox
 from tableferry.operators.errors import ERROR
-from tableferry.operators.layout import spread
-from tableferry.plans.sql_fragments import MESSAGES, PARTNER_FIELDS, text, whole
-from tableferry.plans.tables import load
+from tableferry.operators.flatten import list_scalars
+from tableferry.plans.sql_fragments import MESSAGES, PARTNER_FIELDS, number, text, whole
+from tableferry.plans.tables import load_for_all_cores
+from tableferry.session import materialize
 
 PAYLOAD_SCHEMA = (
     "kind string, uptime bigint, device struct<model: string, os: struct<name: string>>,"
@@ -41,7 +42,7 @@ def _is_error() -> Column:
 
 def unbox_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse each message's payload by a declared schema, keeping unparsable ones as errors."""
-    messages = spread(load(spark, data_dir, "device_messages"))
+    messages = load_for_all_cores(spark, data_dir, "device_messages")
     return unbox.unbox_json(messages, "payload", PAYLOAD_SCHEMA).select(
         "message_id",
         _is_error(),
@@ -63,9 +64,45 @@ PAYLOAD_FIELDS_SQL = f"""
     FROM parsed"""
 
 
+def unbox_json_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the payloads as typed nested columns by an inferred schema, and list their scalars."""
+    messages = load_for_all_cores(spark, data_dir, "device_messages")
+    typed = materialize(unbox.unbox_json_inferred(messages, "payload"), "typed_messages")
+    scalars = list_scalars(F.col("payload"), typed.schema["payload"].dataType)
+    return typed.select("message_id", _is_error(), F.inline_outer(scalars))
+
+
+PAYLOAD_SCALARS_SQL = f"""
+    WITH RECURSIVE {MESSAGES},
+    places AS (
+        SELECT doc_no, id, kind, ['.' || key] AS steps FROM nodes WHERE parent = 0
+        UNION ALL
+        SELECT n.doc_no, n.id, n.kind, list_append(steps, if(p.kind = 'array', '[]', '.' || n.key))
+        FROM places p JOIN nodes n ON n.doc_no = p.doc_no AND n.parent = p.id),
+    named AS MATERIALIZED (
+        SELECT *, steps[-1] || if(count(DISTINCT kind) OVER (PARTITION BY steps) > 1,
+                                  ':' || kind, '') AS step
+        FROM places JOIN nodes USING (doc_no, id, kind) WHERE kind <> 'null'),
+    paths AS (
+        SELECT doc_no, id, kind, value, step[2:] AS path, []::VARCHAR[] AS indexes
+        FROM named WHERE parent = 0
+        UNION ALL
+        SELECT n.doc_no, n.id, n.kind, n.value, path || step,
+               if(p.kind = 'array', list_append(indexes, n.key), indexes)
+        FROM paths p JOIN named n ON n.doc_no = p.doc_no AND n.parent = p.id)
+    SELECT message_id, doc IS NULL AS is_error, path AS column_path,
+           if(path IS NULL, NULL, coalesce(array_to_string(indexes, '.'), '')) AS positions,
+           {whole("value")} AS long_value,
+           if(kind = 'double', {number("value")}, NULL) AS double_value,
+           {text("value")} AS string_value,
+           if(kind = 'boolean', value::VARCHAR = 'true', NULL) AS boolean_value
+    FROM parsed
+    LEFT JOIN (SELECT * FROM paths WHERE kind NOT IN ('struct', 'array')) USING (doc_no)"""
+
+
 def unbox_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each partner line into its five text fields, keeping malformed ones as errors."""
-    lines = spread(load(spark, data_dir, "partner_lines")).where(F.col("line_no") != 1)
+    lines = load_for_all_cores(spark, data_dir, "partner_lines").where(F.col("line_no") != 1)
     parsed = unbox.unbox_csv(lines, "line_text", PARTNER_TEXT)
     return parsed.select("line_id", _is_error(), "line_text.*")
 
@@ -79,6 +116,7 @@ PARTNER_TEXT_FIELDS_SQL = f"""
 
 def unbox_avro(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode each report's sensor frame, keeping damaged ones as errors."""
-    frames = spread(load(spark, data_dir, "trial_reports").select("report_id", "sensor_frame"))
+    reports = load_for_all_cores(spark, data_dir, "trial_reports")
+    frames = reports.select("report_id", "sensor_frame")
     decoded = unbox.unbox_avro(frames, "sensor_frame", SENSOR_FRAME_SCHEMA)
     return decoded.select("report_id", _is_error(), "sensor_frame.*")

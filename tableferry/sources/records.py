@@ -2,34 +2,45 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from datetime import date, datetime, timedelta
+from decimal import Decimal
+from functools import partial, reduce
+from typing import Any
 
 from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import types as T
 
-from tableferry.functions import variants
-from tableferry.operators.errors import ERROR, Step, mark_errors
-from tableferry.operators.profile import infer_schema
+from tableferry.functions.choices import MAX_DECIMAL_DIGITS, has_branches, merge_types
+from tableferry.functions.types import type_name
+from tableferry.operators.errors import ERROR, ERROR_TYPE, Step
 from tableferry.operators.records import Record
-from tableferry.operators.unbox import json_objects, unbox_json
 
 FROM_RECORDS = Step("from_records", "fit the inferred schema")
 
+_PLAIN_TYPES = {
+    type(None): T.NullType(),
+    bool: T.BooleanType(),
+    float: T.DoubleType(),
+    str: T.StringType(),
+    (bytes, bytearray): T.BinaryType(),
+    date: T.DateType(),
+    timedelta: T.DayTimeIntervalType(),
+}
+
 
 def from_records(
     spark: SparkSession,
     records: RDD[Record] | Iterable[Record],
-    schema: StructType | str | None = None,
+    schema: T.StructType | str | None = None,
     sample_ratio: float = 1.0,
 ) -> DataFrame:
-    """A frame of dicts, by a given schema or by one inferred from a share of them.
+    """A frame of dicts, by a given schema or by one inferred from the types in a share of them.
 
-    Inference keeps a field of several types as a choice, where Spark's own would fail. A record
-    whose types the sample didn't foresee is marked as an error, and fields it didn't see are left
-    out.
+    Values keep their types: decimals, times, bytes and NaN too. A field of several types becomes a
+    choice, where Spark's own inference would fail. A record with a field or a type that the sample
+    didn't foresee is marked as an error, which keeps the whole record as text.
     """
     if schema is not None:
         return spark.createDataFrame(records, schema)
@@ -37,12 +48,63 @@ def from_records(
         raise ValueError(f"the sample ratio must be above 0 and at most 1, got {sample_ratio}")
     if not isinstance(records, RDD):
         records = spark.sparkContext.parallelize(records)
-    texts = records.map(lambda record: (json.dumps(record, default=str),)).toDF("text string")
-    inferred = infer_schema(json_objects(texts.sample(float(sample_ratio), 0), "text"), "text")
-
-    record = F.col("record")
-    misfit = F.when(~variants.fits(record, inferred), "a value has a type that the sample lacked")
-    parsed = unbox_json(texts, "text", into="record", step=FROM_RECORDS)
-    checked = mark_errors(parsed, FROM_RECORDS, misfit, F.col("text"))
-    typed = checked.withColumn("record", variants.project(record, inferred))
-    return typed.select("record.*", ERROR)
+    types = records.sample(False, sample_ratio, 0).map(_type_of)
+    inferred = types.treeAggregate(T.StructType(), _merge_if_new, _merge_if_new)
+    marked = T.StructType([*inferred, T.StructField(ERROR, ERROR_TYPE)])
+    return spark.createDataFrame(records.map(partial(_row, inferred)), marked, verifySchema=False)
+
+
+def _type_of(value: Any) -> T.DataType:
+    if isinstance(value, Mapping):
+        return T.StructType([T.StructField(key, _type_of(item)) for key, item in value.items()])
+    if isinstance(value, list | tuple):
+        return T.ArrayType(reduce(_merge_if_new, map(_type_of, value), T.NullType()))
+    if isinstance(value, datetime):
+        return T.TimestampType() if value.tzinfo else T.TimestampNTZType()
+    for kind, data_type in _PLAIN_TYPES.items():
+        if isinstance(value, kind):
+            return data_type
+    if isinstance(value, int) and -(2**63) <= value < 2**63:
+        return T.LongType()
+    if isinstance(value, int | Decimal) and Decimal(value).is_finite():
+        _, digits, exponent = Decimal(value).as_tuple()
+        if (precision := max(len(digits) + max(exponent, 0), -exponent)) <= MAX_DECIMAL_DIGITS:
+            return T.DecimalType(precision, max(-exponent, 0))
+    raise TypeError(f"no type of Spark's holds {value!r}")
+
+
+def _merge_if_new(known: T.DataType, found: T.DataType) -> T.DataType:
+    return known if known == found else merge_types(known, found)
+
+
+def _row(schema: T.StructType, record: Record) -> tuple:
+    try:
+        return (*_fitted(record, schema), None)
+    except TypeError as misfit:
+        error = FROM_RECORDS.name, FROM_RECORDS.info, "invalid", str(misfit), repr(record)
+        return (*[None] * len(schema), error)
+
+
+def _fitted(value: Any, target: T.DataType) -> Any:
+    """A value in the shape of a type. Raises ``TypeError`` if any part of it would be lost."""
+    if value is None:
+        return None
+    if has_branches(target):
+        return _fitted({type_name(_type_of(value)): value}, _without_marks(target))
+    if isinstance(value, Mapping) and isinstance(target, T.StructType):
+        if unknown := value.keys() - target.names:
+            raise TypeError(f"the sample lacked {sorted(map(str, unknown))}")
+        return tuple(_fitted(value.get(field.name), field.dataType) for field in target)
+    if isinstance(value, list | tuple) and isinstance(target, T.ArrayType):
+        return [_fitted(item, target.elementType) for item in value]
+    found = _type_of(value)
+    if isinstance(found, T.DecimalType) and isinstance(target, T.DecimalType):
+        if 0 <= target.scale - found.scale <= target.precision - found.precision:
+            return Decimal(value)
+    elif found == target:
+        return value
+    raise TypeError(f"the sample lacked {found.simpleString()} in place of {target.simpleString()}")
+
+
+def _without_marks(choice: T.StructType) -> T.StructType:
+    return T.StructType([T.StructField(branch.name, branch.dataType) for branch in choice])

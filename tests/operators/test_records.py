@@ -75,6 +75,14 @@ def test_functions_see_variants_and_maps_as_python_values():
     assert_rows(mapped.select(F.to_json("v"), "m"), ('[1,"x",2]', {"k": 2}), (None, None))
 
 
+def test_numbers_that_a_function_leaves_alone_keep_their_type_and_digits():
+    text = '{"a": 10.0, "b": [0.12345678901234567890123, 1e400, 7, 92233720368547758080], "c": "é"}'
+    rows = frame("v string", text, "10.0").select(F.parse_json("v").alias("v"))
+    shown = F.schema_of_variant("v"), F.to_json("v")
+    mapped = records.map_records(rows, lambda record: record)
+    assert_rows(mapped.select(*shown), *rows.select(*shown).collect())
+
+
 def test_a_filter_drops_what_it_cannot_decide_and_keeps_other_failures():
     documents = [{"n": 1}, {"n": 50}, {"n": 0}, {"n": "1"}, {"n": None}, {}]
     rows = frame("v string", *map(json.dumps, documents)).select(F.parse_json("v").alias("v"))

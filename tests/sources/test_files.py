@@ -1,5 +1,6 @@
 """Files, connections, records and object stores. The damaged lines are made up for the tests."""
 
+import math
 from datetime import UTC, datetime
 from decimal import Decimal
 
@@ -10,12 +11,14 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from tableferry.functions.delimited import DelimitedFormat
+from tableferry.operators.resolve import resolve_choice
 from tableferry.session import unique_name
 from tableferry.sources import files, text_files
 from tableferry.sources.connections import Connection
 from tableferry.sources.object_folder import ObjectFolder
 from tableferry.sources.object_store import ObjectTable
 from tableferry.sources.records import from_records
+from tableferry.sources.stored_table import BatchId
 from tests.support import assert_rows, frame, object_table
 
 TEXTS = st.none() | st.text(st.sampled_from(' \t\r\n",\\#\0\ufeffa🧭'), max_size=5)
@@ -92,15 +95,26 @@ def test_a_named_connection_passes_its_options_on_and_hides_them(spark, tmp_path
 
 def test_records_of_mixed_types_get_a_choice(spark):
     typed = from_records(spark, [{"id": 1, "v": 2}, {"id": 2, "v": "x"}, {"id": 3}])
-    assert typed.dtypes[:2] == [("id", "bigint"), ("v", "variant")]
-    assert_rows(typed.select(F.to_json("v"), "_error"), ("2", None), ('"x"', None), (None, None))
+    assert typed.dtypes[:2] == [("id", "bigint"), ("v", "struct<long:bigint,string:string>")]
+    as_text = resolve_choice(typed, default="cast:string")
+    assert_rows(as_text, (1, "2", None), (2, "x", None), (3, None, None))
     assert from_records(spark, [{"id": 1}], "id int").dtypes == [("id", "int")]
 
 
-def test_a_record_that_the_sample_did_not_foresee_is_an_error(spark):
-    records = spark.sparkContext.parallelize([{"v": 1}] * 999 + [{"v": "x"}], numSlices=2)
+def test_python_values_keep_their_types(spark):
+    moment, big = datetime(2024, 3, 10, 2, 30, 0, 7), 2**70
+    record = {"sum": Decimal("0.10"), "at": moment, "raw": b"a\xff", "in": [{"n": big}]}
+    records = [record | {"x": math.nan}, {"sum": Decimal("123")}]
+    first, second = from_records(spark, records).collect()
+    assert first[:4] == (Decimal("0.10"), moment, b"a\xff", [(big,)]) and math.isnan(first.x)
+    assert second["sum"] == 123 and first["_error"] is second["_error"] is None
+
+
+def test_a_field_or_a_type_that_the_sample_did_not_foresee_is_an_error(spark):
+    rare = [{"v": "x"}, {"v": {"n": 1}, "w": 2}, {"v": {"n": 1, "m": 2}}]
+    records = spark.sparkContext.parallelize([{"v": {"n": 1}}] * 999 + rare, numSlices=2)
     typed = from_records(spark, records, sample_ratio=0.02)
-    assert_rows(typed.where("v IS NULL").select("_error.refused_value"), '{"v": "x"}')
+    assert_rows(typed.where("v IS NULL").select("_error.refused_value"), *map(repr, rare))
 
 
 @pytest.mark.parametrize("medium", ["files", "folder", "table"])
@@ -138,16 +152,15 @@ def test_objects_are_copied_between_real_folders_byte_for_byte(spark, tmp_path):
         ObjectFolder(spark, f"{tmp_path}/stores/{name}") for name in ("first", "second")
     )
 
-    first.copy_from(source, keys, "")
+    everything = F.lit(True)
+    first.copy_from(source, keys, everything, "")
     for _ in range(2):
-        second.copy_from(first, keys, "new/")
+        second.copy_from(first, keys, everything, "new/")
 
-    absent = dict.fromkeys(["absent", "../outside", "a//b"])
-    assert_rows(first.fetch(keys), *(contents | absent).items())
-    assert_rows(second.read(F.lit(True)), *((f"new/{k}", data) for k, data in contents.items()))
-    assert_rows(
-        first.with_size(keys, "object_key", "size").select("size"), 2, 0, 1, None, None, None
-    )
+    assert_rows(first.read(everything, keys), *contents.items())
+    assert_rows(second.read(everything), *((f"new/{k}", data) for k, data in contents.items()))
+    checksums = source.checksums(keys, F.col("object_key").isin(*contents))
+    assert_rows(first.checksums(keys, everything), *checksums.collect())
     assert sorted(path.name for path in (tmp_path / "stores").iterdir()) == ["first", "second"]
 
 
@@ -155,15 +168,15 @@ def test_a_store_that_does_not_exist_is_not_taken_for_an_empty_one(spark, tmp_pa
     with pytest.raises(FileNotFoundError):
         ObjectFolder(spark, f"{tmp_path}/mistyped").listing()
     with pytest.raises(FileNotFoundError):
-        ObjectTable(spark, f"{tmp_path}/mistyped").remove(frame("object_key string"))
+        store = ObjectTable(spark, f"{tmp_path}/mistyped")
+        store.remove(frame("object_key string"), BatchId("job", 1))
 
 
 def test_a_removed_object_can_be_stored_again_with_other_content(spark, table, tmp_path):
     store, key = ObjectTable(spark, f"{tmp_path}/store"), frame("object_key string", "k")
-    store.copy_from(object_table(tmp_path, {"k": b"old"}), key, "")
-    store.remove(key)
-    assert store.fetch(key).isEmpty()
-    store.copy_from(object_table(tmp_path, {"k": b"newer"}), key, "")
-    assert_rows(ObjectTable(spark, f"{tmp_path}/store").fetch(key), ("k", b"newer"))
-    store.reclaim()
-    assert_rows(table("store/contents").read().select("content_bytes"), b"newer")
+    store.copy_from(object_table(tmp_path, {"k": b"old"}), key, F.lit(True), "")
+    store.remove(key, BatchId("job", 1))
+    assert table("store").read().isEmpty()
+    for content in (b"newer", b"newest"):
+        store.copy_from(object_table(tmp_path, {"k": content}), key, F.lit(True), "")
+        assert_rows(table("store").read().select("content_bytes"), content)
