@@ -10,15 +10,16 @@ import logging
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import ExitStack, closing, contextmanager
 from datetime import date, datetime, timedelta
+from decimal import Decimal
 from functools import partial
 from itertools import pairwise
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegralType, StringType
 
-from tableferry.functions.paths import as_list, quote
+from tableferry.functions.paths import as_list, column, quote
 from tableferry.functions.times import day_bounds
 from tableferry.session import materialize, run_together, unique_name
 from tableferry.sources.connections import Connection
@@ -30,7 +31,7 @@ DEFAULT_OPTIONS = {"preferTimestampNTZ": "true", "fetchsize": "10000", "batchsiz
 DEFAULT_RANGES = 5
 DEFAULT_WRITERS = 16
 LOAD_ATTEMPTS = 3
-TEXT_KEY_TYPE = "VARCHAR(768)"
+MIN_TEXT_KEY_LENGTH = 768
 HISTOGRAM_BUCKETS = 256
 HISTOGRAM_PASSES = 8
 
@@ -65,33 +66,36 @@ class Database:
             self._url, f"({query}) q", predicates=predicates, properties=self._options
         )
 
-    def read_key_ranges(self, query: str, key: str, ranges: int = DEFAULT_RANGES) -> DataFrame:
-        """Read a query in parallel ranges of an integer key that hold similar numbers of rows.
+    def read_key_ranges(
+        self, query: str, key: str, ranges: int = DEFAULT_RANGES, bounds: Sequence | None = None
+    ) -> DataFrame:
+        """Read a query in parallel ranges of a key that hold similar numbers of rows.
 
-        The outer ranges are open and the first takes null keys, so every row is read exactly once,
-        even if the table changes after the bounds were chosen.
+        The key may be a number, a time or a text. A caller who knows ascending ``bounds`` saves the
+        queries that find them. The outer ranges are open and the first takes null keys, so every
+        row is read exactly once, even if the table changes after the bounds were chosen.
         """
         if ranges < 1:
             raise ValueError(f"need at least one range, got {ranges}")
         name = self.dialect.name(key)
-        bounds = self.key_bounds(query, key, ranges)
+        bounds = self.key_bounds(query, key, ranges) if bounds is None else bounds
+        bounds = [self._literal(bound) for bound in bounds]
         if not bounds:
             return self.read(query)
         inner = [f"{name} >= {low} AND {name} < {high}" for low, high in pairwise(bounds)]
         first, last = f"({name} < {bounds[0]} OR {name} IS NULL)", f"{name} >= {bounds[-1]}"
         return self.read(query, [first, *inner, last])
 
-    def key_bounds(self, query: str, key: str, ranges: int) -> list[int]:
+    def key_bounds(self, query: str, key: str, ranges: int) -> list:
         """Keys that cut a query's rows into ranges of similar size.
 
         Steps of equal width would leave most ranges empty when ids have gaps. So the database
         counts keys in buckets, and then again, more finely, within the buckets that are too full.
-        A key that isn't a whole number gives no bounds.
+        For a key that isn't a whole number, it picks the keys at even steps of its own order.
         """
         name = self.dialect.name(key)
         if not _is_whole_number(self.read(query).schema[key].dataType):
-            log.warning("%s is not a whole number, so its rows are read by one task", key)
-            return []
+            return self._quantiles(query, name, ranges)
         figures = f"MIN({name}) AS low_key, MAX({name}) AS high_key, COUNT({name}) AS key_rows"
 
         def count(statement: str) -> list[KeyBucket]:
@@ -133,7 +137,7 @@ class Database:
         seconds = int((end - start).total_seconds())
         cuts = sorted({start + timedelta(seconds=seconds * i // ranges) for i in range(ranges + 1)})
         name = self.dialect.name(time_column)
-        bounds = pairwise(map(self._time_literal, cuts))
+        bounds = pairwise(map(self._literal, cuts))
         windows = [f"{name} >= {low} AND {name} < {high}" for low, high in bounds]
         return self.read(query, windows)
 
@@ -144,10 +148,10 @@ class Database:
         if keys:
             self.execute(*self.dialect.add_primary_key(table, keys))
 
-    def append(self, frame: DataFrame, table: str) -> None:
-        """Add rows to a table, matching columns by name."""
+    def append(self, frame: DataFrame, table: str) -> int:
+        """Add rows to a table, matching columns by name. Returns how many there were."""
         with self._staged(frame, table) as staging:
-            self.execute(self.dialect.insert(table, staging, frame.columns))
+            return self.execute(self.dialect.insert(table, staging, frame.columns))
 
     def upsert(self, frame: DataFrame, table: str, keys: str | Iterable[str]) -> None:
         """Insert rows of distinct keys. Where a key exists, overwrite the other columns."""
@@ -161,21 +165,57 @@ class Database:
         with self._staged(frame, table, keys) as staging:
             self.execute(self.dialect.update(table, staging, keys, values))
 
-    def execute(self, *statements: str) -> None:
-        """Run statements in one transaction. A failure rolls it back and is raised."""
-        jvm = self.spark._jvm
-        settings = jvm.java.util.Properties()
-        for key in self._options.keys() - {*DEFAULT_OPTIONS, "numPartitions"}:
-            settings.setProperty(key, self._options[key])
-        with closing(jvm.java.sql.DriverManager.getConnection(self._url, settings)) as connection:
+    def execute(self, *statements: str) -> int:
+        """Run statements in one transaction, and count the rows that they changed.
+
+        A failure rolls it back and is raised.
+        """
+        with closing(self._connect()) as connection:
             connection.setAutoCommit(False)
             try:
-                for statement in statements:
-                    connection.createStatement().executeUpdate(statement)
+                changed = sum(map(connection.createStatement().executeLargeUpdate, statements))
             except BaseException:
                 connection.rollback()
                 raise
             connection.commit()
+        return changed
+
+    def table_names(self, schema: str) -> list[str]:
+        """The ordinary tables of a schema, without views and system tables."""
+        with closing(self._connect()) as connection:
+            found, names = connection.getMetaData().getTables(None, None, "%", None), []
+            while found.next():
+                place = found.getString("TABLE_SCHEM") or found.getString("TABLE_CAT")
+                if place == schema and found.getString("TABLE_TYPE") in ("TABLE", "BASE TABLE"):
+                    names.append(found.getString("TABLE_NAME"))
+        return names
+
+    def _connect(self) -> Any:
+        jvm = self.spark._jvm
+        settings = jvm.java.util.Properties()
+        for key in self._options.keys() - {*DEFAULT_OPTIONS, "numPartitions"}:
+            settings.setProperty(key, self._options[key])
+        return jvm.java.sql.DriverManager.getConnection(self._url, settings)
+
+    def _quantiles(self, query: str, name: str, ranges: int) -> list:
+        (rows,) = self.read(f"SELECT COUNT({name}) AS key_rows FROM ({query}) q").first()
+        ordered = f"SELECT {name} FROM ({query}) q WHERE {name} IS NOT NULL ORDER BY {name}"
+        steps = {int(rows) * step // ranges for step in range(ranges)} - {0}
+        if not steps:
+            return []
+        picks = (f"SELECT * FROM ({self.dialect.nth_row(ordered, step)}) p" for step in steps)
+        # The bounds are ranked by the database, whose order of text may differ from Spark's.
+        found = f"({' UNION '.join(picks)})"
+        ranks = f"{found} a JOIN {found} b ON b.{name} <= a.{name} GROUP BY a.{name}"
+        ranked = self.read(f"SELECT COUNT(*) AS place, a.{name} FROM {ranks}").collect()
+        return [bound for _, bound in sorted(ranked)]
+
+    def _literal(self, value: Any) -> str:
+        if isinstance(value, str):
+            return self.dialect.text(value)
+        if isinstance(value, datetime):
+            return self._time_literal(value)
+        return f"{{d '{value}'}}" if isinstance(value, date) else f"{Decimal(str(value)):f}"
 
     def _time_literal(self, moment: datetime) -> str:
         """A time as SQL, converted as Spark converts the values that it reads and writes here."""
@@ -206,7 +246,9 @@ class Database:
         options = {"numPartitions": str(DEFAULT_WRITERS)} | self._options
         # Spark stores text as a large object, which some databases can neither compare nor index.
         if text_keys := [key for key in keys if frame.schema[key].dataType == StringType()]:
-            declared = (f"{quote(key)} {TEXT_KEY_TYPE}" for key in text_keys)
+            longest = frame.agg(*(F.max(F.octet_length(column(key))) for key in text_keys)).first()
+            sizes = (max(size or 0, MIN_TEXT_KEY_LENGTH) for size in longest)
+            declared = (f"{quote(key)} VARCHAR({size})" for key, size in zip(text_keys, sizes))
             options["createTableColumnTypes"] = ", ".join(declared)
         fill = partial(frame.write.jdbc, self._url, name, "append", options)
         for _ in range(LOAD_ATTEMPTS):

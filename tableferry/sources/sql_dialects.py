@@ -1,6 +1,6 @@
 """The statements that apply a staging table to its target, as each database spells them.
 
-They hold only quoted names. Row values never become SQL text.
+They hold only quoted names. The only row values that become SQL text are the bounds of ranges.
 """
 
 from __future__ import annotations
@@ -28,6 +28,12 @@ class Dialect:
     def whole_division(self, number: str, divisor: int) -> str:
         return f"FLOOR({number} / {divisor})"
 
+    def text(self, value: str) -> str:
+        return "'" + value.replace("'", "''") + "'"
+
+    def nth_row(self, ordered_query: str, skipped: int) -> str:
+        return f"{ordered_query} OFFSET {skipped} ROWS FETCH FIRST 1 ROWS ONLY"
+
     def add_primary_key(self, table: str, keys: Names) -> list[str]:
         return [f"ALTER TABLE {self.table(table)} ADD PRIMARY KEY ({self.names(keys)})"]
 
@@ -90,6 +96,13 @@ class MySQL(Dialect):
 
     quote = "`"
 
+    def text(self, value: str) -> str:
+        """In hexadecimal, because whether a backslash escapes depends on the server's mode."""
+        return f"_utf8mb4 X'{value.encode().hex()}'"
+
+    def nth_row(self, ordered_query: str, skipped: int) -> str:
+        return f"{ordered_query} LIMIT 1 OFFSET {skipped}"
+
     def update(self, table: str, staging: str, keys: Names, values: Names) -> str:
         return (
             f"UPDATE {self.table(table)} t JOIN {self.table(staging)} s"

@@ -50,6 +50,24 @@ def test_every_row_is_read_once_from_any_table(db, name, ids, ranges):
     assert read.rdd.getNumPartitions() <= ranges
 
 
+@pytest.mark.parametrize(
+    ("key_type", "key_of"),
+    [
+        ("string", lambda n: f"it's {n}" + "k" * 900),
+        ("date", lambda n: date(2024, 1, n)),
+        ("timestamp_ntz", lambda n: datetime(2024, 1, 1, microsecond=n)),
+        ("decimal(4,2)", lambda n: Decimal(n) / 4),
+    ],
+)
+def test_keys_of_other_types_and_any_length_are_read_in_even_ranges(db, name, key_type, key_of):
+    keys = [key_of(number) for number in range(1, 25)]
+    db.create(frame(f"k {key_type}", *keys), name, "k")
+    read = db.read_key_ranges(db.select(name), "k", 4)
+    assert_rows(read, *keys)
+    assert rows_per_task(read) == [6] * 4
+    assert rows_per_task(db.read_key_ranges(db.select(name), "k", bounds=[max(keys)])) == [1, 23]
+
+
 def test_the_database_filters_the_pending_trials(db, name):
     last = datetime(2024, 3, 1, 23, 59, 59, 999_999)
     inside = [(1, datetime(2024, 2, 29), None), (2, last, None)]
@@ -80,8 +98,9 @@ def test_an_upsert_keeps_values_exact_and_can_be_repeated(db, name, table):
 def test_missing_rows_are_inserted_once(db, name, table):
     db.create(frame("id int, n int", (1, 0)), name)
     source = frame("n int, id int", (5, 1), (6, 2), (6, 2), (7, None))
-    for _ in range(2):
-        sync.insert_missing_database(source, db, name, "id", table("quarantine"))
+    for inserted in (2, 0):
+        counts = sync.insert_missing_database(source, db, name, "id", table("quarantine"))
+        assert counts == {"source": 4, "inserted": inserted, "rejected": 1}
     assert_rows(db.read(db.select(name)), (1, 0), (2, 6), (2, 6))
     assert_rows(table("quarantine").read(), (7, None))
 
