@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tableferry.jobs import catalog_sync, replication, retention, snapshots, sync
 from tableferry.jobs.assets import ClipCopy, Publishing
 from tableferry.jobs.catalog_sync import DeleteBehavior, UpdateBehavior
-from tableferry.jobs.discovery import HIDDEN, Crawler
+from tableferry.jobs.database_export import DatabaseCrawler
+from tableferry.jobs.discovery import ALL_FORMATS, HIDDEN, Crawler
 from tableferry.jobs.incremental import load_new_rows
 from tableferry.jobs.partner_feed import merge_feed
 from tableferry.jobs.replication import Replica, StartType
@@ -25,6 +26,7 @@ from tableferry.jobs.warehouse import load_messages
 from tableferry.plans import find_plans
 from tableferry.session import build_session, materialize
 from tableferry.sources.bookmarks import BookmarkMode
+from tableferry.sources.catalog import read_table
 from tableferry.sources.definitions import StoredCatalog
 from tableferry.sources.files import write_files
 from tableferry.sources.jdbc import Database
@@ -53,6 +55,18 @@ def export(
     write_files(rows, output, file_format)
 
 
+def compact(spark: SparkSession, table: str) -> None:
+    """Rewrite a stored table into one folder, as after the many small appends of a stream."""
+    stored = StoredTable(spark, table)
+    stored.replace(stored.read())
+
+
+def list_unused(spark: SparkSession, table: str) -> None:
+    """Print the folders of a stored table that can be deleted while no job is using it."""
+    for folder in StoredTable(spark, table).unused_folders():
+        print(folder)
+
+
 def insert_missing(
     spark: SparkSession,
     source: str,
@@ -191,14 +205,42 @@ def crawl(
     on_update: UpdateBehavior = UpdateBehavior.UPDATE_IN_DATABASE,
     on_delete: DeleteBehavior = DeleteBehavior.DEPRECATE_IN_DATABASE,
     partition_scope: str = "false",
+    formats: Sequence[str] = ALL_FORMATS,
+    database: str | None = None,
 ) -> None:
     """Crawl a folder into a catalog. Only partitions that meet the scope condition are deleted."""
-    lake = Crawler(crawler, ObjectFolder(spark, folder), path, table_prefix, [*HIDDEN, *exclude])
-    definitions = StoredCatalog(spark, catalog)
-    catalog_sync.add_new_tables(lake, definitions)
-    catalog_sync.sync_partitions(lake, definitions, partition_scope)
-    catalog_sync.sync_columns(lake, definitions, on_update, only_own=True)
-    catalog_sync.retire_tables(lake, definitions, on_delete)
+    files, exclusions = ObjectFolder(spark, folder), [*HIDDEN, *exclude]
+    lake = Crawler(crawler, files, path, table_prefix, exclusions, formats, database)
+    catalog_sync.crawl(lake, StoredCatalog(spark, catalog), on_update, on_delete, partition_scope)
+
+
+def extract(
+    spark: SparkSession,
+    catalog: str,
+    database: str,
+    table: str,
+    output: str,
+    predicate: str | None = None,
+) -> None:
+    """Write a crawled table, or the partitions of it that meet a condition, as Parquet."""
+    rows = read_table(spark, database, table, predicate, catalog=StoredCatalog(spark, catalog))
+    write_files(rows, output, "parquet")
+
+
+def export_database(
+    spark: SparkSession,
+    crawler: str,
+    connection: str,
+    schema: str,
+    catalog: str,
+    database: str,
+    output: str,
+    table_prefix: str = "",
+    exclude: Sequence[str] = (),
+) -> None:
+    """Crawl a schema of a database into a catalog, and copy each of its tables to a stored one."""
+    source = DatabaseCrawler(crawler, connection, schema, database, table_prefix, exclude)
+    source.export(StoredCatalog(spark, catalog), output)
 
 
 def back_up(spark: SparkSession, catalog: str, database: str, crawler: str, backup: str) -> None:
@@ -259,6 +301,8 @@ def plan(spark: SparkSession, name: str, data_dir: str, output: str | None = Non
 COMMANDS = (
     adopt,
     export,
+    compact,
+    list_unused,
     insert_missing,
     upsert,
     load_full,
@@ -269,6 +313,8 @@ COMMANDS = (
     ingest,
     copy_clips,
     crawl,
+    extract,
+    export_database,
     back_up,
     restore,
     roll_back,

@@ -5,17 +5,19 @@ from __future__ import annotations
 import logging
 import time
 from enum import StrEnum
+from functools import partial
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from tableferry.functions.arrays import explode_indexed, named_struct
 from tableferry.functions.types import as_schema
 from tableferry.jobs.discovery import Crawler
 from tableferry.operators.joins import keep_matching
-from tableferry.session import materialize
+from tableferry.session import materialize, run_together, small_frame
+from tableferry.sources.crawled import declared_type, is_file_of, scan_files
 from tableferry.sources.definitions import (
-    CRAWLER_PARAM,
     DESCRIPTOR_SCHEMA,
     PARTITION_KEY,
     TABLE_KEY,
@@ -45,6 +47,31 @@ class DeleteBehavior(StrEnum):
     DEPRECATE_IN_DATABASE = "DEPRECATE_IN_DATABASE"
 
 
+def crawl(
+    crawler: Crawler,
+    catalog: StoredCatalog,
+    on_update: UpdateBehavior | str = UpdateBehavior.UPDATE_IN_DATABASE,
+    on_delete: DeleteBehavior | str = DeleteBehavior.DEPRECATE_IN_DATABASE,
+    partition_scope: str = "false",
+) -> None:
+    """Register all that a crawler finds, so that ``read_table`` can read it by name.
+
+    All files are read before the first change, so a failure to read leaves the catalog as it was.
+    Only partitions that meet the SQL condition ``partition_scope`` are deleted.
+    """
+    on_update, on_delete = UpdateBehavior(on_update), DeleteBehavior(on_delete)
+    found = materialize(_find_all_columns(crawler), "columns")
+    add_new_tables(crawler, catalog)
+    sync_partitions(crawler, catalog, partition_scope)
+    own = catalog.tables().where(written_by(crawler.name))
+    if on_update == UpdateBehavior.LOG:
+        is_new = F.col("storage_descriptor.cols").isNull()
+        _settle_drift(crawler, catalog, own.where(is_new), found, UpdateBehavior.UPDATE_IN_DATABASE)
+        own = own.where(~is_new)
+    _settle_drift(crawler, catalog, own, found, on_update)
+    retire_tables(crawler, catalog, on_delete)
+
+
 def add_new_tables(crawler: Crawler, catalog: StoredCatalog) -> DataFrame:
     """Add the tables that the catalog lacks. Returns all tables found, with ``is_new``."""
     known = catalog.tables().select(*TABLE_KEY, F.lit(False).alias("is_new"))
@@ -53,8 +80,8 @@ def add_new_tables(crawler: Crawler, catalog: StoredCatalog) -> DataFrame:
     definition = {
         "create_time": now,
         "update_time": now,
-        "storage_descriptor": _descriptor(F.col("folder")),
-        "params": F.create_map(F.lit(CRAWLER_PARAM), F.lit(crawler.name)),
+        "storage_descriptor": _descriptor(F.col("folder"), F.col("file_format")),
+        "params": F.create_map(*map(F.lit, chain(*crawler.table_params().items()))),
     }
     catalog.change(put_tables=found.where("is_new").withColumns(definition))
     return found
@@ -77,10 +104,11 @@ def sync_partitions(crawler: Crawler, catalog: StoredCatalog, scope: str = "true
 
     name = F.col("partition_name")
     values = F.transform(F.split(name, "/"), lambda level: F.regexp_replace(level, "^[^=]*=", ""))
+    folder = F.concat("folder", name, F.lit("/"))
     definition = {
         "part_values": values,
         "create_time": _now(),
-        "storage_descriptor": _descriptor(F.concat("folder", name, F.lit("/"))),
+        "storage_descriptor": _descriptor(folder, F.col("newest.file_format")),
     }
     catalog.change(
         put_partitions=both.where("crawl_action = 'add'").withColumns(definition),
@@ -100,15 +128,8 @@ def sync_columns(
     """
     behavior = UpdateBehavior(behavior)
     tables = catalog.tables().where(written_by(crawler.name)) if only_own else catalog.tables()
-    found = crawler.find_columns(keep_keyless=True).join(tables, TABLE_KEY, "left_semi")
-    found = materialize(found, "columns")
-    compared = _compare_columns(keep_matching(tables, found, TABLE_KEY), found)
-    tally = Observation()
-    compared = materialize(compared.observe(tally, F.count("drift").alias("drifted")), "drift")
-    log.info("%s found %d columns that differ from the catalog", crawler.name, tally.get["drifted"])
-    if behavior == UpdateBehavior.UPDATE_IN_DATABASE:
-        catalog.change(put_tables=_with_found_columns(tables, compared))
-    return compared.where(F.col("drift").isNotNull()).drop("position")
+    found = materialize(_find_all_columns(crawler), "columns")
+    return _settle_drift(crawler, catalog, tables, found, behavior)
 
 
 def retire_tables(
@@ -149,6 +170,47 @@ def is_deprecated() -> Column:
     return F.col("params")[DEPRECATED_PARAM].isNotNull()
 
 
+def _find_all_columns(crawler: Crawler) -> DataFrame:
+    """The columns of JSON tables, from one pass over their records, and those that files declare.
+
+    The latter take a small job per table, as Spark reads a schema from one table's files at a time.
+    """
+    of_json = crawler.find_columns(keep_keyless=True).select(*TABLE_KEY, "col_name", "col_type")
+    of_json = of_json.withColumn("found_at", F.lit(0))
+    if set(crawler.formats) == {"json"}:
+        return of_json
+    tables, params = materialize(crawler.find_tables(), "tables"), crawler.table_params()
+
+    def declared(table: Row) -> list[tuple]:
+        files = crawler.store.listing().where(is_file_of(table.folder, table.file_format, params))
+        fields = scan_files(crawler.store, files, table.file_format).schema
+        name = table.db_name, table.table_name
+        return [(*name, field.name, declared_type(field), at) for at, field in enumerate(fields)]
+
+    others = tables.where("file_format != 'json' AND total_bytes > 0").collect()
+    found = run_together(tables.sparkSession, *(partial(declared, table) for table in others))
+    of_json = of_json.join(tables.where("file_format = 'json'"), TABLE_KEY, "left_semi")
+    schema = of_json.schema.toNullable()
+    return of_json.union(small_frame(tables.sparkSession, [*chain(*found)], schema))
+
+
+def _settle_drift(
+    crawler: Crawler,
+    catalog: StoredCatalog,
+    tables: DataFrame,
+    found: DataFrame,
+    behavior: UpdateBehavior,
+) -> DataFrame:
+    found = found.join(tables, TABLE_KEY, "left_semi")
+    compared = _compare_columns(keep_matching(tables, found, TABLE_KEY), found)
+    compared = materialize(compared, "drift")
+    drifted = compared.where(F.col("drift").isNotNull()).drop("position", "found_at")
+    log.info("%s found %d columns that differ from the catalog", crawler.name, drifted.count())
+    if behavior == UpdateBehavior.UPDATE_IN_DATABASE:
+        catalog.change(put_tables=_with_found_columns(tables, compared))
+    return drifted
+
+
 def _compare_columns(tables: DataFrame, found: DataFrame) -> DataFrame:
     """Every declared or found column, with its declared ``position`` and its ``drift``, if any."""
     listed = explode_indexed(F.col("storage_descriptor.cols"), "position", "col")
@@ -160,7 +222,7 @@ def _compare_columns(tables: DataFrame, found: DataFrame) -> DataFrame:
             F.min_by("col.col_type", "position").alias("catalog_type"),
         )
     )
-    found = found.select(*TABLE_KEY, "col_name", F.col("col_type").alias("found_type"))
+    found = found.select(*TABLE_KEY, "col_name", F.col("col_type").alias("found_type"), "found_at")
     found_type = F.col("found_type")
     drift = (
         F.when(F.col("position").isNull(), "added")
@@ -178,6 +240,7 @@ def _with_found_columns(tables: DataFrame, compared: DataFrame) -> DataFrame:
     entry = F.struct(
         F.col("position").isNull().alias("is_new"),
         "position",
+        "found_at",
         F.struct("col_name", col_type.alias("col_type")).alias("col"),
     )
     remaining = F.collect_list(F.when(F.col("found_type").isNotNull(), entry))
@@ -190,11 +253,9 @@ def _with_found_columns(tables: DataFrame, compared: DataFrame) -> DataFrame:
     return changed.withColumns({"storage_descriptor": descriptor, "update_time": _now()})
 
 
-def _descriptor(
-    folder: Column, file_format: Column | str = "json", cols: Column | None = None
-) -> Column:
+def _descriptor(folder: Column, file_format: Column, cols: Column | None = None) -> Column:
     shape = as_schema(DESCRIPTOR_SCHEMA)
-    return named_struct(shape, folder=folder, file_format=F.lit(file_format), cols=F.lit(cols))
+    return named_struct(shape, folder=folder, file_format=file_format, cols=F.lit(cols))
 
 
 def _now() -> Column:

@@ -1,4 +1,4 @@
-"""Crawling a lake of JSON-lines files to find its tables, partitions and columns.
+"""Crawling a lake of JSON-lines, Parquet, ORC or CSV files for its tables, partitions and columns.
 
 Under the crawled path, ``DB/NAME/`` is the folder of a table, and any folders between that and a
 file are the file's partition. Tables and partitions are found from the listing alone.
@@ -6,8 +6,11 @@ file are the file's partition. Tables and partitions are found from the listing
 
 from __future__ import annotations
 
+import json
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,13 +19,18 @@ from tableferry.functions import object_keys as keys
 from tableferry.functions import variants
 from tableferry.functions.arrays import explode_indexed
 from tableferry.operators.keyed import lookup_table
-from tableferry.operators.layout import spread
 from tableferry.operators.unbox import json_objects
-from tableferry.sources.definitions import TABLE_KEY
+from tableferry.sources.definitions import (
+    CRAWLER_PARAM,
+    EXCLUSIONS_PARAM,
+    PATH_PARAM,
+    STORE_PARAM,
+    TABLE_KEY,
+)
 from tableferry.sources.object_store import CONTENT, KEY, ObjectStore
 from tableferry.sources.text_files import object_lines
 
-DATA_SUFFIX = ".json"
+ALL_FORMATS = ("json", "csv", "parquet", "orc")
 
 # Globs for names that start with "_" or ".", which marker and temporary files have.
 HIDDEN = ("**/_**", "**/.**")
@@ -35,6 +43,8 @@ class Crawler:
     Attributes:
         table_prefix: Goes before a folder's name to make its table's name.
         exclusions: Globs, relative to the path, of files to leave out.
+        formats: The formats of data files, which are known by the ends of their names.
+        database: If given, the database of all tables, whose folders lie directly under the path.
     """
 
     name: str
@@ -42,20 +52,26 @@ class Crawler:
     path: str
     table_prefix: str = ""
     exclusions: Sequence[str] = HIDDEN
+    formats: Sequence[str] = ("json",)
+    database: str | None = None
 
     def find_tables(self) -> DataFrame:
-        """Each table's ``folder``, file totals, ``partition_count`` and ``partition_keys``."""
+        """Each table's ``folder``, file totals, ``partition_count`` and ``partition_keys``.
+
+        Its ``file_format`` is that of its newest file.
+        """
         level = F.col("level")
         key = F.when(level.contains("="), F.substring_index(level, "=", 1)).alias("key")
         totals = {
             "file_count": F.sum,
             "total_bytes": F.sum,
-            "last_modified": F.max,
+            "newest": F.max,
             "partition_count": F.sum,
         }
         # A folder gives a row per level, and only its first row brings its figures along.
         first = {name: F.when(F.col("depth") == 0, F.col(name)) for name in totals}
         figures = [total(name).alias(name) for name, total in totals.items()]
+        shown = "file_count", "total_bytes", "newest.last_modified", "partition_count"
         ranked = F.collect_list(F.when(F.col("key").isNotNull(), F.struct("depth", "key")))
         return (
             self._data_folders()
@@ -66,6 +82,7 @@ class Crawler:
             .agg(*figures, F.min("depth").alias("depth"))
             .groupBy(*TABLE_KEY, "folder")
             .agg(*figures, F.sort_array(ranked)["key"].alias("partition_keys"))
+            .select(*TABLE_KEY, "folder", *shown, "partition_keys", "newest.file_format")
         )
 
     def find_partitions(self) -> DataFrame:
@@ -73,12 +90,13 @@ class Crawler:
         return self._data_folders().where(F.col("partition_name") != "")
 
     def find_columns(self, keep_keyless: bool = False) -> DataFrame:
-        """Each table's top-level keys over all its records, with counts and the merged type.
+        """Each table's top-level keys over all its JSON records, with counts and the merged type.
 
         ``col_type`` lists the types other than null, such as ``double|long``, or is ``null``. With
         ``keep_keyless``, records that have no key at all give a row without a ``col_name``.
         """
-        files = spread(self.store.read(self._is_data_file())).withColumns(self._place())
+        is_json = self._is_data_file() & F.col(KEY).endswith(".json")
+        files = self.store.read_text(is_json).withColumns(self._place())
         records = json_objects(object_lines(files.select(*TABLE_KEY, CONTENT)), "line_text")
         explode = F.explode_outer if keep_keyless else F.explode
         members = explode(variants.members(F.col("line_text"))).alias("col_name", "value")
@@ -98,39 +116,54 @@ class Crawler:
     def folders_with_data(self) -> DataFrame:
         """Each ``folder`` of the whole store that leads to a data file through visible names."""
         key, parent = F.col(KEY), F.col("parent")
-        is_data = key.endswith(DATA_SUFFIX) & keys.is_visible(keys.file_name(key))
+        is_data = self._has_format() & keys.is_visible(keys.file_name(key))
         files = self.store.listing().where(is_data).select(keys.parent_folder(key).alias("parent"))
         folders = files.withColumn("folder", F.explode(keys.enclosing_folders(parent)))
         way_down = F.substr(parent, F.length("folder") + 1)
         return lookup_table(folders.where(keys.is_visible(way_down)), "folder")
 
+    def table_params(self) -> dict[str, str]:
+        """What a found table's definition records, so that it can be read by name alone."""
+        return {
+            CRAWLER_PARAM: self.name,
+            STORE_PARAM: self.store.address,
+            PATH_PARAM: keys.folder_prefix(self.path),
+            EXCLUSIONS_PARAM: json.dumps(list(self.exclusions)),
+        }
+
     def _relative_key(self) -> Column:
         return F.substr(F.col(KEY), F.lit(len(keys.folder_prefix(self.path)) + 1))
 
     def _is_data_file(self) -> Column:
         key, relative = F.col(KEY), self._relative_key()
-        in_a_table = relative.rlike(r"\A[^/]++/[^/]++/") & ~relative.contains("//")
+        in_a_table = relative.rlike(self._table_pattern()) & ~relative.contains("//")
         excluded = keys.matches_glob(relative, self.exclusions)
-        return keys.is_under(key, self.path) & key.endswith(DATA_SUFFIX) & in_a_table & ~excluded
+        return keys.is_under(key, self.path) & self._has_format() & in_a_table & ~excluded
 
     def _place(self) -> dict[str, Column]:
         """The table, table folder and partition that a data file's key stands for."""
         relative = self._relative_key()
-        names = F.split(relative, "/")
-        root = F.lit(keys.folder_prefix(self.path))
+        folder = F.regexp_extract(relative, self._table_pattern(), 0)
+        names = F.split(folder, "/")
         return {
-            "db_name": F.get(names, 0),
-            "table_name": F.concat(F.lit(self.table_prefix), F.get(names, 1)),
-            "folder": F.concat(root, F.substring_index(relative, "/", 2), F.lit("/")),
-            "partition_name": F.regexp_extract(relative, r"(?s)\A[^/]++/[^/]++/(.*)/", 1),
+            "db_name": F.lit(self.database) if self.database else F.get(names, 0),
+            "table_name": F.concat(F.lit(self.table_prefix), F.try_element_at(names, F.lit(-2))),
+            "folder": F.concat(F.lit(keys.folder_prefix(self.path)), folder),
+            "partition_name": F.regexp_extract(relative, f"(?s){self._table_pattern()}(.*)/", 1),
         }
 
+    def _table_pattern(self) -> str:
+        return r"\A[^/]++/" if self.database else r"\A[^/]++/[^/]++/"
+
+    def _has_format(self) -> Column:
+        return reduce(operator.or_, (F.col(KEY).endswith(f".{name}") for name in self.formats))
+
     def _data_folders(self) -> DataFrame:
         """File totals for each folder that directly holds data files."""
-        place = self._place()
+        place, suffix = self._place(), F.substring_index(KEY, ".", -1).alias("file_format")
         files = self.store.listing().where(self._is_data_file()).withColumns(place)
         return files.groupBy(*place).agg(
             F.count("*").alias("file_count"),
             F.sum("size_bytes").alias("total_bytes"),
-            F.max("modified_at").alias("last_modified"),
+            F.max(F.struct(F.col("modified_at").alias("last_modified"), suffix)).alias("newest"),
         )

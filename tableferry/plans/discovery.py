@@ -2,15 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableferry.functions.choices import JSON_SCALARS, json_key, keep_one
+from tableferry.functions.paths import column
 from tableferry.jobs import catalog_sync
 from tableferry.jobs.catalog_sync import DeleteBehavior, UpdateBehavior
-from tableferry.jobs.discovery import Crawler
-from tableferry.plans.sql_fragments import BY_NIGHTLY, FOLDER, lines_of, strict_json
+from tableferry.jobs.discovery import ALL_FORMATS, Crawler
+from tableferry.operators.errors import split_errors
+from tableferry.plans.sql_fragments import (
+    BY_NIGHTLY,
+    FOLDER,
+    kind,
+    lines_of,
+    number,
+    strict_json,
+    text,
+    whole,
+)
 from tableferry.plans.workbench import Workbench
-from tableferry.sources.definitions import TABLE_KEY, written_by
+from tableferry.session import small_frame
+from tableferry.sources.catalog import read_table
+from tableferry.sources.crawled import PARTITION_MARK
+from tableferry.sources.definitions import PARTITION_KEY, TABLE_KEY, StoredCatalog, written_by
+from tableferry.sources.object_store import KEY
 
 _DATA_FILES = """
     SELECT *, steps[2] AS db_name, 'raw_' || steps[3] AS table_name, steps[4:-2] AS levels,
@@ -28,15 +46,16 @@ _FOUND_COLUMNS = f"""{strict_json(lines_of(_DATA_FILES), "line")},
         FROM nodes JOIN parsed USING (doc_no) WHERE parent = 0 GROUP BY ALL)"""
 
 
-def _crawler(bench: Workbench) -> Crawler:
-    return Crawler("nightly", bench.store(), "lake/", table_prefix="raw_")
+def _crawler(bench: Workbench, formats: Sequence[str] = ("json",)) -> Crawler:
+    return Crawler("nightly", bench.store(for_all_cores=True), "lake/", "raw_", formats=formats)
 
 
 def dataset_discover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the lake's tables with their sizes and partition keys, and register the new ones."""
     bench = Workbench(spark, data_dir, "discover_tables")
     found = catalog_sync.add_new_tables(_crawler(bench), bench.catalog())
-    return found.withColumn("partition_keys", F.array_join("partition_keys", ","))
+    keys = F.array_join("partition_keys", ",")
+    return found.withColumn("partition_keys", keys).drop("file_format")
 
 
 LAKE_TABLES_SQL = f"""
@@ -128,3 +147,85 @@ DEPRECATION_MARKS_SQL = f"""
               WHERE starts_with(object_key, prefix) AND ends_with(object_key, '.json')
                 AND NOT regexp_matches(object_key[length(prefix):], '/[/_.]')) AS has_data
           FROM (SELECT *, {FOLDER} AS prefix FROM catalog_tables))"""
+
+
+def delete_missing_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete the nightly crawler's tables that have no data in any format, and show what went."""
+    bench = Workbench(spark, data_dir, "delete_tables")
+    crawler, catalog = _crawler(bench, ALL_FORMATS), bench.catalog()
+    tables, partitions = catalog.tables(), catalog.partitions()
+    catalog_sync.retire_tables(crawler, catalog, DeleteBehavior.DELETE_FROM_DATABASE)
+
+    def fates(entity: str, before: DataFrame, after: DataFrame, key: list[str]) -> DataFrame:
+        both = before.join(after.select(*key, F.lit(True).alias("kept")), key, "left")
+        name = F.col("partition_name") if entity == "partition" else F.lit(None).cast("string")
+        place = F.lit(entity).alias("entity_type"), *TABLE_KEY, name.alias("partition_name")
+        return both.select(*place, F.isnull("kept").alias("deleted"))
+
+    of_partitions = fates("partition", partitions, catalog.partitions(), PARTITION_KEY)
+    return fates("table", tables, catalog.tables(), TABLE_KEY).union(of_partitions)
+
+
+DELETED_ENTRIES_SQL = rf"""
+    WITH fates AS (
+        SELECT db_name, table_name, {BY_NIGHTLY} AND NOT EXISTS (
+                   SELECT 1 FROM stored_objects
+                   WHERE starts_with(object_key, prefix)
+                     AND regexp_matches(object_key, '\.(json|csv|parquet|orc)$')
+                     AND NOT regexp_matches(object_key[length(prefix):], '/[/_.]')) AS deleted
+        FROM (SELECT *, {FOLDER} AS prefix FROM catalog_tables))
+    SELECT 'table' AS entity_type, db_name, table_name, NULL::VARCHAR AS partition_name, deleted
+    FROM fates
+    UNION ALL
+    SELECT 'partition', db_name, table_name, partition_name, coalesce(deleted, false)
+    FROM catalog_partitions LEFT JOIN fates USING (db_name, table_name)"""
+
+
+def crawl_then_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crawl the lake into a new catalog, then read the device logs from 10 February on by name."""
+    bench = Workbench(spark, data_dir, "crawl_and_read")
+    catalog = StoredCatalog(spark, bench.folder("catalog"))
+    catalog_sync.crawl(_crawler(bench), catalog)
+    name = "telemetry", "raw_device_logs"
+    is_logs = (F.col("db_name") == name[0]) & (F.col("table_name") == name[1])
+    if catalog.tables().where(is_logs & F.array_contains("partition_keys", "dt")).isEmpty():
+        logs = small_frame(spark, [], f"{KEY} string")
+    else:
+        lines = read_table(spark, *name, "dt >= '2024-02-10'", catalog=catalog)
+        logs, corrupt = split_errors(lines, [KEY])
+        bench.table("corrupt_lines").replace(corrupt)
+    fields = {(PARTITION_MARK in field.metadata, json_key(field)): field for field in logs.schema}
+
+    def typed(key: str, branch: str, is_partition: bool = False) -> Column:
+        """A column's values of one type. The lake decides which columns there are."""
+        if (field := fields.get((is_partition, key))) is None:
+            return F.lit(None).cast(branch).alias(key)
+        return keep_one(column(field.name), field.dataType, JSON_SCALARS[branch]).alias(key)
+
+    return logs.select(
+        KEY,
+        *(typed(key, "string", is_partition=True) for key in ("dt", "device")),
+        *map(typed, ("id", "label", "score", "ok"), ("long", "string", "double", "boolean")),
+        *(typed("qty", name).alias(f"qty_{name}") for name in ("long", "double", "string")),
+    )
+
+
+def _folder_value(key: str) -> str:
+    return f"[level[{len(key) + 2}:] FOR level IN levels IF starts_with(level, '{key}=')][1]"
+
+
+def _fraction(value: str) -> str:
+    return f"if({kind(value)} = 'double', {number(value)}, NULL)"
+
+
+_LOG_LINES = lines_of(f"{_DATA_FILES} AND steps[2:3] = ['telemetry', 'device_logs']")
+
+RECENT_DEVICE_LOGS_SQL = f"""
+    WITH {strict_json(_LOG_LINES, "line")}
+    SELECT object_key, {_folder_value("dt")} AS dt, {_folder_value("device")} AS device,
+           {whole("doc->'$.id'")} AS id, {text("doc->'$.label'")} AS label,
+           {_fraction("doc->'$.score'")} AS score,
+           if(json_type(doc->'$.ok') = 'BOOLEAN', (doc->>'$.ok') = 'true', NULL) AS ok,
+           {whole("doc->'$.qty'")} AS qty_long, {_fraction("doc->'$.qty'")} AS qty_double,
+           {text("doc->'$.qty'")} AS qty_string
+    FROM parsed WHERE doc IS NOT NULL AND dt >= '2024-02-10'"""

@@ -1,4 +1,4 @@
-"""Tables of Spark's catalog, addressed by database and name."""
+"""Tables addressed by database and name: those of Spark's catalog, and those that were crawled."""
 
 from __future__ import annotations
 
@@ -9,10 +9,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tableferry.functions.paths import quote
+from tableferry.operators.layout import with_partition_hints
 from tableferry.session import unique_name
+from tableferry.sources.crawled import CrawledTable
+from tableferry.sources.definitions import StoredCatalog
 from tableferry.sources.files import group_for_writing, table_options, write_files
 from tableferry.sources.stored_table import match_columns
 
+# The folder of a stored catalog, in which names that Spark's own catalog lacks are looked up.
+CATALOG_SETTING = "spark.tableferry.catalog"
+
 
 def full_name(database: str | None, table: str | None) -> str:
     """A table's name as Spark SQL reads it. Both parts are required."""
@@ -32,15 +38,32 @@ def read_table(
     table: str,
     predicate: str | Column | None = None,
     options: Mapping[str, str] | None = None,
+    min_partitions: int | None = None,
+    target_partitions: int | None = None,
+    catalog: StoredCatalog | None = None,
 ) -> DataFrame:
-    """Read a table. Partitions that fail the predicate are neither listed nor opened."""
-    rows = spark.read.options(**(options or {})).table(full_name(database, table))
-    return rows if predicate is None else rows.where(predicate)
+    """Read a table. Partitions that fail the predicate aren't opened.
 
+    The name is sought in ``catalog`` if one is given, and else in Spark's catalog and then in the
+    stored one that the session's setting names. See ``with_partition_hints`` for the hints.
+    """
+    if crawled := _crawled(spark, database, table, catalog):
+        rows = crawled.read(predicate)
+    else:
+        rows = spark.read.options(**(options or {})).table(full_name(database, table))
+        rows = rows if predicate is None else rows.where(predicate)
+    return with_partition_hints(rows, min_partitions, target_partitions)
 
-def table_schema(spark: SparkSession, database: str | None, table: str | None) -> StructType:
-    """A table's columns, from the catalog alone."""
-    return spark.table(full_name(database, table)).schema
+
+def table_schema(
+    spark: SparkSession,
+    database: str | None,
+    table: str | None,
+    catalog: StoredCatalog | None = None,
+) -> StructType:
+    """A table's columns, from the catalog alone. The name is sought as by ``read_table``."""
+    crawled = _crawled(spark, database, table, catalog)
+    return crawled.schema if crawled else spark.table(full_name(database, table)).schema
 
 
 def table_properties(spark: SparkSession, database: str, table: str) -> dict[str, str]:
@@ -81,8 +104,8 @@ def write_table(
 ) -> None:
     """Write a frame to a new folder under a location, and register it with all its partitions.
 
-    An external table of that name is redefined once the files are complete, so a rerun doubles no
-    row. Its old files stay. A managed table is refused, because dropping it would delete its data.
+    The table is completed under a draft name, and only then takes the place of an external one of
+    its name, whose files stay. A managed table is refused, as dropping it would delete its data.
     """
     spark, name = frame.sparkSession, full_name(database, table)
     exists = spark.catalog.tableExists(name)
@@ -90,13 +113,15 @@ def write_table(
         raise ValueError(f"{name} exists and is not an external table")
     folder = f"{location}/{unique_name('load')}"
     write_files(frame, folder, file_format, partition_by=partition_keys)
-    if exists:
-        spark.sql(f"DROP TABLE {name}")
+    draft = unique_name("draft")
     register_table(
-        spark, database, table, frame.schema, folder, file_format, partition_keys, properties
+        spark, database, draft, frame.schema, folder, file_format, partition_keys, properties
     )
     if partition_keys:
-        spark.catalog.recoverPartitions(name)
+        spark.catalog.recoverPartitions(full_name(database, draft))
+    if exists:
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"ALTER TABLE {full_name(database, draft)} RENAME TO {name}")
 
 
 def append_to_table(frame: DataFrame, database: str, table: str) -> None:
@@ -124,6 +149,15 @@ def add_partition_once(frame: DataFrame, database: str, table: str, key: str, va
     spark.sql(f"ALTER TABLE {name} ADD {partition} LOCATION {_text(folder)}")
 
 
+def _crawled(
+    spark: SparkSession, database: str | None, table: str | None, catalog: StoredCatalog | None
+) -> CrawledTable | None:
+    name, folder = full_name(database, table), spark.conf.get(CATALOG_SETTING, None)
+    if catalog is None and folder and not spark.catalog.tableExists(name):
+        catalog = StoredCatalog(spark, folder)
+    return catalog and CrawledTable(catalog, database, table)
+
+
 def _describe(spark: SparkSession, name: str) -> dict:
     return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
 

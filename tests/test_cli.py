@@ -123,10 +123,22 @@ def test_crawling_a_folder_and_undoing_it(spark, run, tmp_path):
     run("restore --catalog @catalog --database db --backup @backup")
     shown = tables().select("table_name", "partition_keys", "storage_descriptor.cols")
     assert_rows(shown, ("t", ["dt"], [("n", "long")]))
+    run("extract --catalog @catalog --database db --table t --predicate dt=1 --output @rows")
+    assert_rows(spark.read.parquet(f"{tmp_path}/rows").select("n", "dt"), (1, "1"))
+
+
+def test_compacting_a_table_frees_its_folders(run, table, capsys):
+    appended = table("t", frame("n int", 1))
+    appended.append(frame("n int", 2), {"progress": 7})
+    run("compact --table @t")
+    run("list-unused --table @t")
+    assert capsys.readouterr().out.splitlines() == sorted(appended.version.folders)
+    assert_rows(table("t").read(), 1, 2)
+    assert table("t").state == {"progress": 7}
 
 
 def test_expiring_objects(spark, run, tmp_path):
-    run("adopt --source %stored_objects.parquet --target @store/contents")
+    run("adopt --source %stored_objects.parquet --target @store")
     run("expire --store @store --path lake --manifests @m --move-to cold")
     run("expire --store @store --path '' --manifests @m --exclude-classes cold")
     free = ObjectTable(spark, f"{tmp_path}/store").listing().where("legal_hold IS NOT TRUE")

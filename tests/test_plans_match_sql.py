@@ -23,6 +23,7 @@ from tableferry.plans import (
     tables,
     unbox,
 )
+from tests import hostile_tables
 from tests.support import assert_matches_sql
 
 PLANS_WITH_SQL = {
@@ -90,6 +91,12 @@ PLANS_WITH_SQL = {
     databases.sink_jdbc: databases.STORED_MASTER_SQL,
     databases.sink_jdbc_upsert: databases.UPSERTED_TABLE_SQL,
     databases.sink_jdbc_update: databases.TRIALS_WITH_URLS_SQL,
+    databases.sync_insert_missing_jdbc: databases.SYNCED_TABLE_SQL,
+    databases.asset_copy_jdbc: databases.TRIALS_WITH_OUTCOMES_SQL,
+    databases.database_to_lake: databases.EXPORTED_COLUMNS_SQL,
+    discovery.delete_missing_tables: discovery.DELETED_ENTRIES_SQL,
+    discovery.crawl_then_read: discovery.RECENT_DEVICE_LOGS_SQL,
+    unbox.unbox_json_inferred: unbox.PAYLOAD_SCALARS_SQL,
     nested.select_fields: nested.SELECTED_FIELDS_SQL,
     nested.drop_fields: nested.REMAINING_FIELDS_SQL,
     nested.rename_field: nested.RENAMED_FIELDS_SQL,
@@ -130,9 +137,13 @@ def test_declared_schema_is_that_of_the_files(spark, data_dir, name):
 
 
 @pytest.mark.parametrize("plan", PLANS_WITH_SQL)
-def test_plan_matches_sql(spark, any_tables, plan):
+def test_plan_matches_sql(spark, any_tables, data_root, tmp_path, plan):
     if plan is assets.asset_copy_to_folder and "hostile" in any_tables:
         pytest.skip("one clip's key is another's folder, and a file system can hold only one")
+    if plan is unbox.unbox_json_inferred and "hostile" in any_tables:
+        # Nearly every path in these payloads is new, and each becomes a column.
+        hostile_tables.write_tables(data_root / "sf0.001", tmp_path, rows=12)
+        any_tables = str(tmp_path)
     assert_matches_sql(plan(spark, any_tables), PLANS_WITH_SQL[plan], any_tables)
 
 
