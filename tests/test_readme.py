@@ -15,3 +15,4 @@ def test_the_examples_run(spark, data_root, table, tmp_path, monkeypatch):
 
     assert names["result"].counts["inserted"] > 0
     assert table("levels").read().dtypes == [("id", "bigint"), ("level", "double")]
+    assert names["recent"].count() == names["by_year"].where("year = 2024").count() > 0
