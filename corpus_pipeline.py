@@ -7,6 +7,8 @@ an empty one, texts of any length are read in full, and an empty table gives an
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.llm import queries
@@ -14,6 +16,7 @@ from tableferry.llm.decontamination import Benchmark
 from tableferry.llm.exact_dedup import drop_exact_copies
 from tableferry.llm.jaccard_join import JaccardJoin
 from tableferry.llm.support.storage import Scratch, stored
+from tableferry.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +61,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = scratch.table(stage(spark, docs, sf_dir))
         return stored(last(spark, docs, sf_dir), name)
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("tables", help="the folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
