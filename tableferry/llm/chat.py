@@ -136,12 +136,12 @@ def trainable_text(template: ChatTemplate = ChatTemplate()) -> Column:
 def audit_examples(examples: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Digests per conversation, read back from its examples, to compare with the source.
 
-    ``n_turns`` and ``turns_sha256`` (of role, line feed, text, line feed per turn) come from parsing
-    the example that has the last turn. ``loss_chars`` and ``loss_sha256`` cover the trainable texts
-    in order, and ``formatted_chars`` all examples.
+    ``n_turns`` and ``turns_sha256`` (of role, line feed, text, line feed per turn) come from the
+    example that has the last turn. ``loss_chars`` and ``loss_sha256`` cover the trainable texts in
+    order, and ``formatted_chars`` all examples.
     """
     turns = F.col("turns")
-    lines = F.transform(turns, lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    lines = F.transform(turns, lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
     parsed = examples.withColumn("turns", F.when(F.col("is_last"), template.parse("formatted")))
     parsed = parsed.select(
         column(examples.columns[0]),

@@ -139,14 +139,15 @@ class LanguageModel:
     def _credit_rare_tokens(self, rows: DataFrame) -> DataFrame:
         """Per row, its known tokens that weren't listed, and what they gain over unknown ones.
 
-        A token is asked for once per batch of rows, so even one that floods the texts is no hot key.
+        A token is asked for once per batch of rows, so even a flood of one makes no hot key.
         """
         asked = rows.select("row", "unlisted")
         asked = asked.mapInArrow(_rows_by_token, "token binary, rows array<bigint>")
         known = asked.join(self.counts, "token").select(
             F.log10(F.col("count") / SMOOTHING + 1).alias("credit"), F.explode("rows").alias("row")
         )
-        return known.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum("credit").alias("credit"))
+        totals = F.count("*").alias("n_rare"), F.sum("credit").alias("credit")
+        return known.groupBy("row").agg(*totals)
 
 
 def _tokens(texts: pa.Array) -> Words:
@@ -178,7 +179,9 @@ def _lexicon(counts: DataFrame, training: Training) -> _Lexicon:
     return _Lexicon(tokens, frequencies, n_units, n_tokens, n_distinct)
 
 
-def _train_share(texts: DataFrame, network: LogBilinear, lexicon: _Lexicon, step: int) -> np.ndarray:
+def _train_share(
+    texts: DataFrame, network: LogBilinear, lexicon: _Lexicon, step: int
+) -> np.ndarray:
     """Let each task train a copy on its texts, and average the copies by their tokens."""
     units = lexicon.tokens.take(np.arange(lexicon.n_units))
     shared = share(texts.sparkSession, (network, units))

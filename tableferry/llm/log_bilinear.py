@@ -108,7 +108,8 @@ class LogBilinear:
         places = np.arange(len(texts.values)) - np.repeat(texts.offsets[:-1], texts.lengths)
         contexts = np.empty((len(places), self.shape.context), np.int32)
         for back in range(1, self.shape.context + 1):
-            contexts[:, back - 1] = np.where(places < back, self._units, np.roll(texts.values, back))
+            earlier = np.roll(texts.values, back)
+            contexts[:, back - 1] = np.where(places < back, self._units, earlier)
         return contexts + self._first_input
 
     def _by_class(self, batch: np.ndarray, units: np.ndarray) -> np.ndarray:

@@ -80,7 +80,8 @@ def pack_best_fit(
 
     fields = [StructField(name, LongType()) for name in _Piece._fields[1:]]
     schema = StructType([items.schema["id"], *fields])
-    return items.groupBy("group").applyInArrow(pack_group, schema).withColumnRenamed("id", id_column)
+    pieces = items.groupBy("group").applyInArrow(pack_group, schema)
+    return pieces.withColumnRenamed("id", id_column)
 
 
 def packed_sequences(pieces: DataFrame, tokens: DataFrame, id_column: str = "doc_id") -> DataFrame:

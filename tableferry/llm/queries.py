@@ -1,8 +1,8 @@
 """Ready-made runs of the corpus operators over a folder of tables.
 
 The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` for some of them
-(doc_id, quality), ``benchmark`` (item_id, text) and ``pages`` (page_id, url). A constant below a run
-states its result in DuckDB's SQL, and the tests compare the two.
+(doc_id, quality), ``benchmark`` (item_id, text) and ``pages`` (page_id, url). A constant below a
+run states its result in DuckDB's SQL, and the tests compare the two.
 """
 
 from __future__ import annotations

@@ -47,7 +47,8 @@ SAMPLE_CHARACTERS = 4096
 DECODED_IDS = 2**21
 
 _MANIFEST = "manifest.json"
-_FRAME_FIELDS = "shard string, offset bigint, length bigint, n_tokens bigint, start bigint, part int"
+_FRAME_FIELDS = """shard string, offset bigint, length bigint, n_tokens bigint, start bigint,
+    part int"""
 
 
 class TokenStore:
@@ -72,7 +73,7 @@ class TokenStore:
         their texts. Other columns are ignored, and an empty table gives a store without shards.
         """
         if self._folder.exists("dictionary.bin"):
-            raise FileExistsError(f"{self._folder.path} already holds a token store, or part of one")
+            raise FileExistsError(f"{self._folder.path} holds a token store, or part of one")
         texts = docs.select(column(id_column).alias("id"), column(text_column).alias("text"))
         samples = _sample_ids(texts, encoder, sample_documents)
         shards = _Shards(self._folder.uri, _train_dictionary(samples), encoder.dtype)
@@ -93,7 +94,7 @@ class TokenStore:
         self._folder.create(_MANIFEST, json.dumps(manifest))
 
     def index(self) -> DataFrame:
-        """A row per document: its id, ``shard``, ``offset``, ``length``, ``n_tokens``, ``start``."""
+        """Each document's id, ``shard``, ``offset``, ``length``, ``n_tokens`` and ``start``."""
         return self._spark.read.parquet(f"{self._folder.path}/index")
 
     def read(self, index: DataFrame | None = None) -> DataFrame:
