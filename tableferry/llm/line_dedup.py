@@ -97,7 +97,7 @@ def dedup_lines(
         roots = matcher.components(_families(candidates, scratch))
         components = candidates.join(roots, "node", "left").groupBy(F.coalesce("root", "node"))
         leaders = components.agg(F.min("first").alias("first")).select("first.*")
-        alone = lines.join(candidates, _LINE, "left_anti").select("first.*")
+        alone = lines.join(candidates, "node", "left_anti").select("first.*")
         kept = leaders.union(alone).groupBy("key").agg(F.collect_list("place"))
         kept = stored(kept, "kept_lines")
     return _rebuild(docs, key, text_column, kept)
@@ -108,7 +108,7 @@ def _lines_of(text: Column) -> Column:
 
 
 def _distinct_lines(texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """Each line that isn't blank once: its name, where it first occurs, and its band keys."""
+    """Each line that isn't blank once, numbered, with where it first occurs and its band keys."""
 
     def sign(lines: pa.Array) -> pa.Array:
         encoded = lines.dictionary_encode()
@@ -125,20 +125,21 @@ def _distinct_lines(texts: DataFrame, minhash: MinHash) -> DataFrame:
         signature.alias("signature"),
     )
     once = F.min("first").alias("first"), F.first("signature").alias("signature")
-    return lines.groupBy(*_LINE).agg(*once).select(*_LINE, "first", "signature.*")
+    node = F.monotonically_increasing_id().alias("node")
+    return lines.groupBy(*_LINE).agg(*once).select(node, *_LINE, "first", "signature.*")
 
 
 def _candidates(lines: DataFrame, scratch: Scratch) -> DataFrame:
-    """The lines that share a band key with another, numbered, with those keys as ``columns``."""
+    """The lines that share a band key with another, with those keys as ``columns``."""
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[Entries]:
         for batch in batches:
             keys = Ragged.from_binary(batch["bands"], np.int64)
-            yield Entries.of(batch["fingerprint"].to_numpy(), batch["size"].to_numpy(), keys)
+            yield Entries.of(batch["node"].to_numpy(), keys.lengths, keys)
 
-    shared = shared_columns(lines.select(*_LINE, "bands"), entries, lines.select("probes"))
-    shared = scratch.table(shared.withColumn("node", F.monotonically_increasing_id()))
-    return scratch.table(shared.join(lines.select(*_LINE, "first"), _LINE))
+    shared = shared_columns(lines.select("node", "bands"), entries, lines.select("probes"))
+    shared = shared.select(F.col("fingerprint").alias("node"), "columns")
+    return scratch.table(shared.join(lines.select("node", *_LINE, "first"), "node"))
 
 
 def _with_text(candidates: DataFrame, texts: DataFrame) -> DataFrame:

@@ -29,6 +29,9 @@ MIN_WEIGHT = 2**9
 SLAB_COLUMNS = 1024
 OUTPUT_ROWS = 50_000
 
+# Most tiles have two or three sets. They are multiplied together, as the diagonal of one matrix.
+SETS_PER_PRODUCT = 32
+
 # Where a set sits in a tile: among its rows, its columns, or both.
 _LEFT, _BOTH, _RIGHT = range(3)
 _TILE = ["pivot", "left_block", "right_block"]
@@ -90,7 +93,8 @@ class SetMatcher:
         def ordered(left: np.ndarray, right: np.ndarray, overlap: np.ndarray) -> list[np.ndarray]:
             return [values[left < right] for values in (left, right, overlap)]
 
-        return self._multiply(seats, ordered, "node bigint, other bigint, overlap bigint").distinct()
+        links = self._multiply(seats, ordered, "node bigint, other bigint, overlap bigint")
+        return links.distinct()
 
     def _weigh(self, families: DataFrame, *more: Column) -> tuple[DataFrame, DataFrame]:
         """The distinct members, and for each family the number of its rows and blocks."""
@@ -121,9 +125,8 @@ class SetMatcher:
 
         def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pending, rows = [], 0
-            for _, tile in groupby(_seated_sets(batches, sets_of), itemgetter(0)):
-                _, sides, nodes, sets = zip(*tile, strict=True)
-                pending.append(report(*_tile_links(sides, np.array(nodes), sets, threshold)))
+            for seated in _products(_seated_sets(batches, sets_of)):
+                pending.append(report(*_links(*zip(*seated, strict=True), threshold)))
                 if (rows := rows + 1 + len(pending[-1][0])) >= OUTPUT_ROWS:
                     yield _as_batch(pending, names)
                     pending, rows = [], 0
@@ -154,13 +157,34 @@ def overlap_counts(sets: Ragged, left: slice, right: slice) -> np.ndarray:
     return counts
 
 
-def _tile_links(
-    sides: Sequence[int], nodes: np.ndarray, sets: Sequence[tuple], threshold: Fraction
+def _products(seated: Iterator[tuple]) -> Iterator[list[tuple]]:
+    """Lists of ``(tile number, side, node, set)``: one tile, or a few small diagonal ones."""
+    small = []
+    for number, (_, seats) in enumerate(groupby(seated, itemgetter(0))):
+        tile = [(number, *seat[1:]) for seat in seats]
+        if tile[0][1] != _BOTH or len(tile) >= SETS_PER_PRODUCT:
+            yield tile
+        elif len(small := small + tile) >= SETS_PER_PRODUCT:
+            yield small
+            small = []
+    if small:
+        yield small
+
+
+def _links(
+    tiles: Sequence[int],
+    sides: Sequence[int],
+    nodes: Sequence[int],
+    sets: Sequence[tuple],
+    threshold: Fraction,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Both nodes and the overlap of the pairs that reach the bound which their sizes set."""
     elements, sizes = zip(*sets, strict=True)
+    elements, nodes = Ragged.of(elements), np.array(nodes)
+    # Elements are hashes, so shifting them by the tile's number gives each tile columns of its own.
+    apart = Ragged(elements.values + np.repeat(tiles, elements.lengths), elements.offsets)
     left, right = slice(0, len(sides) - sides.count(_RIGHT)), slice(sides.count(_LEFT), len(sides))
-    counts = overlap_counts(Ragged.of(elements), left, right)
+    counts = overlap_counts(apart, left, right)
     # overlap / (a + b - overlap) >= p / q is the same as overlap * (p + q) >= (a + b) * p.
     scaled = np.array(sizes, np.int64) * threshold.numerator
     bound = scaled[left, None] + scaled[right]
