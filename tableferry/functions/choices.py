@@ -63,18 +63,19 @@ def is_choice(data_type: DataType) -> bool:
 def struct_of_keys(types: Mapping[str, DataType], taken: Iterable[str] = ()) -> StructType:
     """A struct with a field for each key of a JSON object.
 
-    Spark and its file formats ignore case in names. So a key that differs only in case from an
-    earlier or a ``taken`` one gets a number after its name, and ``json_key`` tells the original.
+    Spark and its file formats ignore case in names. So of keys that differ only in case, all but
+    the most lower-case get a number after their name, as do ``taken`` names. ``json_key`` tells the
+    original.
     """
-    used, keys, fields = {name.lower() for name in taken}, {key.lower() for key in types}, []
-    for key, data_type in types.items():
+    used, keys, fields = {name.lower() for name in taken}, {key.lower() for key in types}, {}
+    for key in sorted(types, key=str.swapcase):
         name = key
         if not key or key.lower() in used:
             numbered = (f"{key}_{number}" for number in count(2))
             name = next(name for name in numbered if name.lower() not in used | keys)
         used.add(name.lower())
-        fields.append(StructField(name, data_type, metadata={KEY_MARK: key} if name != key else {}))
-    return StructType(fields)
+        fields[key] = StructField(name, types[key], metadata={KEY_MARK: key} if name != key else {})
+    return StructType([fields[key] for key in types])
 
 
 def json_key(field: StructField) -> str:
@@ -162,7 +163,7 @@ def branches(value: Column, data_type: DataType) -> dict[str, tuple[Column, Data
     if not isinstance(data_type, VariantType):
         return {type_name(data_type): (value, data_type)}
     types = JSON_SCALARS | {"struct": data_type, "array": data_type}
-    found = variants.json_type(value)
+    found = variants.leaf_type(value)
     return {name: (F.when(found == name, value.try_cast(t)), t) for name, t in types.items()}
 
 

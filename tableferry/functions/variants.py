@@ -45,9 +45,13 @@ def json_type(value: Column) -> Column:
 
     Objects and arrays are told first, because their schema would describe all that is in them.
     """
-    of_leaf = F.expr(_TYPE_NAMES)[F.substring(F.schema_of_variant(value), 1, 3)]
     has_element = F.try_variant_get(value, "$[0]", "variant").isNotNull()
-    return F.when(is_object(value), "struct").when(has_element, "array").otherwise(of_leaf)
+    return F.when(is_object(value), "struct").when(has_element, "array").otherwise(leaf_type(value))
+
+
+def leaf_type(value: Column) -> Column:
+    """``json_type`` in one step, which is faster for a value that is most likely a scalar."""
+    return F.expr(_TYPE_NAMES)[F.substring(F.schema_of_variant(value), 1, 3)]
 
 
 def is_object(value: Column) -> Column:
@@ -144,11 +148,11 @@ def _project_scalar(value: Column, target: DataType) -> Column:
         accepted = ["boolean"]
     else:
         accepted = ["string"]
-    return F.when(json_type(value).isin(accepted), value.try_cast(target))
+    return F.when(leaf_type(value).isin(accepted), value.try_cast(target))
 
 
 def _convert_scalar(value: Column, target: DataType) -> Column:
-    converted = F.when(json_type(value) == "string", cast_text(value.cast("string"), target))
+    converted = F.when(leaf_type(value) == "string", cast_text(value.cast("string"), target))
     if isinstance(target, LongType):
         # Spark's cast takes the double 2^63 for the greatest long, which is one less.
         at_the_edge = value.try_cast("double") == 2.0**63

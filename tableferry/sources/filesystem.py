@@ -9,6 +9,7 @@ from collections.abc import Callable
 from contextlib import suppress
 from typing import Any
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -88,3 +89,8 @@ class Folder:
 def literal_path(path: str) -> str:
     """A path with the characters escaped that Spark's readers would take for wildcards."""
     return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
+def arrow_filesystem(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path by which a task's Python code reaches a folder's ``uri``."""
+    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
