@@ -49,9 +49,9 @@ FEATURE = np.dtype([("index", "<i4"), ("value", "<f4")])
 class Training:
     """How the classifier is fitted.
 
-    It learns in the driver's memory from a sample of the labelled rows, drawn by a hash of the
-    id. The sample has at most ``max_documents`` whole documents and ``max_features`` feature values
-    of eight bytes each.
+    It learns in the memory of the submitting process, from a sample of the labelled rows that is
+    drawn by a hash of the id. The sample has at most ``max_documents`` whole documents and
+    ``max_features`` feature values of eight bytes each.
     """
 
     max_documents: int = 20_000

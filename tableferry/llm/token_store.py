@@ -26,7 +26,6 @@ from itertools import accumulate, chain, groupby
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +38,7 @@ from tableferry.llm.support.storage import Scratch, share
 from tableferry.llm.support.texts import slices
 from tableferry.llm.support.tokens import TextEncoder, token_ids
 from tableferry.session import small_frame
-from tableferry.sources.filesystem import Folder
+from tableferry.sources.filesystem import Folder, arrow_filesystem
 
 DICTIONARY_BYTES = 2**16
 MIN_DICTIONARY_SAMPLES = 16
@@ -137,7 +136,7 @@ class _Shards:
 
     @classmethod
     def open(cls, uri: str, manifest: dict) -> _Shards:
-        files, root = FileSystem.from_uri(uri)
+        files, root = arrow_filesystem(uri)
         with files.open_input_stream(f"{root}/dictionary.bin") as source:
             shards = cls(uri, source.read(), np.dtype(manifest["dtype"]))
         if shards.header.hex() != manifest["dictionary_sha256"]:
@@ -149,7 +148,7 @@ class _Shards:
         return hashlib.sha256(self.dictionary).digest()
 
     def create(self) -> None:
-        files, root = FileSystem.from_uri(self.uri)
+        files, root = arrow_filesystem(self.uri)
         files.create_dir(f"{root}/shards")
         with files.open_output_stream(f"{root}/dictionary.bin") as sink:
             sink.write(self.dictionary)
@@ -158,7 +157,7 @@ class _Shards:
         """Write a task's documents to a new shard, and give its index with starts from zero."""
         if (first := next(documents, None)) is None:
             return
-        files, root = FileSystem.from_uri(self.uri)
+        files, root = arrow_filesystem(self.uri)
         part, written = TaskContext.get().partitionId(), 0
         name = f"{part:07d}-{uuid.uuid4().hex}.bin"
         dictionary = zstandard.ZstdCompressionDict(self.dictionary)
@@ -184,7 +183,7 @@ class _Shards:
 
     def read(self, index: pa.RecordBatch) -> Ragged:
         """The ids of some index rows. Frames that follow each other are fetched in one read."""
-        files, root = FileSystem.from_uri(self.uri)
+        files, root = arrow_filesystem(self.uri)
         codec = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(self.dictionary))
         rows = index.select(["shard", "offset", "length"]).to_pylist()
         documents = []

@@ -9,10 +9,10 @@ from tableferry.llm.support import incidence
 from tests.llm.corpus import (
     documents,
     edited,
+    expected_components,
     prose,
     runs_of,
     similar_pairs,
-    smallest_reachable,
     text,
     words_of,
 )
@@ -32,12 +32,6 @@ def mixed_texts():
     return [*group, *twins, *chain, *framed, *at_the_bound, *odd, *long_ones, *group[:3]]
 
 
-def expected_components(texts, threshold=Fraction(3, 4), width=5):
-    sets = {number: runs_of(words_of(value), width) for number, value in enumerate(texts)}
-    roots = smallest_reachable(sets, similar_pairs(sets, threshold))
-    return [(number, len(sets[number]), roots[number]) for number in sets]
-
-
 @pytest.mark.parametrize(
     ("threshold", "width", "block_weight"),
     [("0.75", 5, 2**19), ("0.75", 5, 2_000), ("0.9", 2, 3_000)],

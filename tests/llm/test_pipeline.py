@@ -4,8 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpus import documents, edited, prose, text
-from tests.llm.test_quality import junk
+from tests.llm.corpus import documents, edited, junk, prose, text
 from tests.support import assert_rows, frame
 
 QUESTION = text(900, 15)
@@ -40,7 +39,7 @@ def test_exactly_the_clean_documents_are_packed(spark, tables):
     assert_rows(corpus_pipeline.run(spark, tables).select("doc_id"), *range(len(CLEAN)))
 
 
-@pytest.mark.parametrize(("stage", "faulty"), enumerate([JUNK[0], COPY, NEAR_COPY, LEAK]))
+@pytest.mark.parametrize(("stage", "faulty"), [*enumerate([JUNK[0], COPY, NEAR_COPY, LEAK])])
 def test_each_filter_takes_odd_rows_and_drops_only_its_own_kind(spark, tables, stage, faulty):
     others = (JUNK[0], COPY, NEAR_COPY, LEAK)[stage + 1 :]
     sound = [*CLEAN[:3], (None, text(300, 80)), (301, text(301, 20_000)), *others]

@@ -9,18 +9,13 @@ from pyspark.sql import functions as F
 
 from tableferry.llm import quality
 from tableferry.llm.quality import FactorisationMachine, QualityClassifier, Training
-from tests.llm.corpus import documents, prose, text, with_clashes
+from tests.llm.corpus import documents, junk, text, with_clashes
 from tests.support import assert_rows, frame
 
 LABELS = "doc_id bigint, quality int"
 QUICK = Training(steps=120)
 
 
-def junk(seed):
-    words = prose(seed, 40)
-    return [" | ".join(words), "!! ".join(words).upper(), f"{words[0]} " * 40][seed % 3]
-
-
 @pytest.fixture
 def machine():
     weights = np.random.default_rng(0).normal(0, 0.1, (quality.N_FEATURES, 4))

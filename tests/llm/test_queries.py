@@ -9,9 +9,7 @@ from pathlib import Path
 import pytest
 
 from tableferry.llm import queries
-from tests.llm.corpus import words_of
-from tests.llm.test_jaccard_join import expected_components
-from tests.llm.test_token_store import plain_ids
+from tests.llm.corpus import expected_components, plain_ids, words_of
 from tests.support import assert_matches_sql, assert_rows
 
 

@@ -2,20 +2,17 @@
 
 import hashlib
 import json
-import os
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 import zstandard
 from pyspark.errors import PySparkException
-from tokenizers import Tokenizer
 
 from tableferry.llm.support import tokens
 from tableferry.llm.support.tokens import TextEncoder
 from tableferry.llm.token_store import TokenStore
-from tests.llm.corpus import documents, text
+from tests.llm.corpus import documents, plain_ids, text, tokenizer_file
 from tests.support import assert_rows, settings
 
 ODD_TEXTS = [
@@ -28,15 +25,6 @@ ODD_TEXTS = [
 ]
 
 
-def tokenizer_file(name="word_bpe_49k.json"):
-    return str(Path(os.environ["TOKENIZER_DIR"], name))
-
-
-def plain_ids(texts, name="word_bpe_49k.json", end_id=2):
-    tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    return [[*tokenizer.encode(t or "", add_special_tokens=False).ids, end_id] for t in texts]
-
-
 @pytest.fixture
 def encoder():
     return TextEncoder(tokenizer_file(), 2, by_word=True)
