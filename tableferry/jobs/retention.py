@@ -144,7 +144,10 @@ def purge_tables(
     if partition_predicate is None:
         folders = folders.union(_table_folders(catalog, tables).select("folder"))
     files = _files_in(folders, policy.assess(store.listing(), PURGED))
-    files = run.change_store(files, store.remove)
+    # The partitions are part of the plan, as a run that stopped may have dropped them already.
+    plan = run.change_store(files.unionByName(partitions, allowMissingColumns=True), store.remove)
+    files = plan.where(F.col(KEY).isNotNull()).select(*files.columns)
+    partitions = plan.where(F.col(KEY).isNull()).select(*partitions.columns)
     emptied = lookup_table(files, "folder", partition_dropped=F.every(F.col("outcome") == PURGED))
     partitions = partitions.join(emptied, "folder")
     catalog.change(delete_partitions=partitions.where("partition_dropped"))

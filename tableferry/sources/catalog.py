@@ -32,6 +32,20 @@ def create_database(spark: SparkSession, database: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(database)} LOCATION {_text(location)}")
 
 
+def find_crawled(
+    spark: SparkSession, database: str | None, table: str | None, catalog: StoredCatalog | None
+) -> CrawledTable | None:
+    """The crawled table that a name stands for, or None if it is left to Spark's catalog.
+
+    The name is sought in ``catalog`` if one is given, and else in Spark's catalog and then in the
+    stored one that the session's setting names.
+    """
+    name, folder = full_name(database, table), spark.conf.get(CATALOG_SETTING, None)
+    if catalog is None and folder and not spark.catalog.tableExists(name):
+        catalog = StoredCatalog(spark, folder)
+    return catalog and CrawledTable(catalog, database, table)
+
+
 def read_table(
     spark: SparkSession,
     database: str,
@@ -44,10 +58,9 @@ def read_table(
 ) -> DataFrame:
     """Read a table. Partitions that fail the predicate aren't opened.
 
-    The name is sought in ``catalog`` if one is given, and else in Spark's catalog and then in the
-    stored one that the session's setting names. See ``with_partition_hints`` for the hints.
+    See ``find_crawled`` for where the name is sought, and ``with_partition_hints`` for the hints.
     """
-    if crawled := _crawled(spark, database, table, catalog):
+    if crawled := find_crawled(spark, database, table, catalog):
         rows = crawled.read(predicate)
     else:
         rows = spark.read.options(**(options or {})).table(full_name(database, table))
@@ -62,7 +75,7 @@ def table_schema(
     catalog: StoredCatalog | None = None,
 ) -> StructType:
     """A table's columns, from the catalog alone. The name is sought as by ``read_table``."""
-    crawled = _crawled(spark, database, table, catalog)
+    crawled = find_crawled(spark, database, table, catalog)
     return crawled.schema if crawled else spark.table(full_name(database, table)).schema
 
 
@@ -149,15 +162,6 @@ def add_partition_once(frame: DataFrame, database: str, table: str, key: str, va
     spark.sql(f"ALTER TABLE {name} ADD {partition} LOCATION {_text(folder)}")
 
 
-def _crawled(
-    spark: SparkSession, database: str | None, table: str | None, catalog: StoredCatalog | None
-) -> CrawledTable | None:
-    name, folder = full_name(database, table), spark.conf.get(CATALOG_SETTING, None)
-    if catalog is None and folder and not spark.catalog.tableExists(name):
-        catalog = StoredCatalog(spark, folder)
-    return catalog and CrawledTable(catalog, database, table)
-
-
 def _describe(spark: SparkSession, name: str) -> dict:
     return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
 

@@ -4,12 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tableferry.sources.catalog import full_name
+from tableferry.sources.catalog import find_crawled, full_name
 from tableferry.sources.connections import Connection
-
-
-def stream_table(spark: SparkSession, database: str, table: str, **options: object) -> DataFrame:
-    """Stream a catalog table, taking its schema, format and location from the catalog."""
+from tableferry.sources.definitions import StoredCatalog
+
+
+def stream_table(
+    spark: SparkSession,
+    database: str,
+    table: str,
+    catalog: StoredCatalog | None = None,
+    **options: object,
+) -> DataFrame:
+    """Stream a catalog table or a crawled one, with the schema, format and location on record."""
+    if crawled := find_crawled(spark, database, table, catalog):
+        return crawled.stream(**options)
     return spark.readStream.options(**options).table(full_name(database, table))
 
 

@@ -192,11 +192,13 @@ def test_a_purge_that_stops_after_any_step_is_completed_by_a_rerun(
 
     def purge():
         store, manifests = ObjectTable(spark, path), f"{tmp_path}/manifests"
-        retention.purge_tables(store, catalog_of(), F.col("db_name") == "db", POLICY, manifests)
+        in_database = F.col("db_name") == "db"
+        return retention.purge_tables(store, catalog_of(), in_database, POLICY, manifests)
 
     with stopping_after(steps):
         purge()
-    purge()
+    dropped = purge().select("partition_name", "partition_dropped")
+    assert_rows(dropped, ("gone", True), ("held", False))
     assert_rows(ObjectTable(spark, path).listing().select("object_key"), "t/held/a")
     assert_rows(catalog_of().partitions().select("partition_name"), "held")
     assert_rows(manifest(spark, tmp_path, "*", "Success"), "t/gone/a")
