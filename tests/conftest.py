@@ -30,6 +30,10 @@ hypothesis.settings.load_profile("spark")
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory):
     settings = {
+        # The tests run thousands of tiny jobs, for which compiling costs more than running.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.memory": "3g",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
