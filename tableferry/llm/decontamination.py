@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import ahocorasick
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -127,7 +128,7 @@ def _automaton(owners: dict[str, set]) -> ahocorasick.Automaton:
     return automaton
 
 
-def _scanner(automaton):
+def _scanner(automaton: Broadcast) -> Callable[..., Column]:
     """A column function of a text and, from the second automaton on, the findings so far."""
 
     def scan(texts: pa.Array, earlier: pa.Array | None = None) -> pa.Array:

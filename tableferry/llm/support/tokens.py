@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 from itertools import batched
 from pathlib import Path
@@ -108,7 +109,7 @@ class _WordCache:
         self._lengths = np.zeros(CACHE_SLOTS, np.int32)
         self._ids, self._used = np.empty(0, dtype), 0
 
-    def look_up(self, words: np.ndarray, encode) -> Ragged:
+    def look_up(self, words: np.ndarray, encode: Callable[[np.ndarray], Ragged]) -> Ragged:
         if self._used > CACHE_IDS:
             self._checks[:], self._used = 0, 0
         digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, words)), np.uint64)
