@@ -92,7 +92,8 @@ class JaccardJoin:
             matrix, sets = self._matrix(docs, rows, scratch), scratch.table(sets)
             ends = matrix.join(sets, _SET).select("node", F.struct("first", "size"))
             links = self._matcher(matrix, scratch).links(self._families(matrix, scratch))
-            links = links.join(ends.toDF("node", "a"), "node").join(ends.toDF("other", "b"), "other")
+            links = links.join(ends.toDF("node", "a"), "node")
+            links = links.join(ends.toDF("other", "b"), "other")
             links = links.select(
                 F.least("a", "b")["first"]["id"].alias("left_id"),
                 F.greatest("a", "b")["first"]["id"].alias("right_id"),
@@ -134,7 +135,7 @@ class JaccardJoin:
         """The rows and columns of the incidence matrix that the first bound leaves."""
         texts = docs.select(column(self._text_column).alias("text"))
         entries = partial(_entries, width=self._width)
-        matrix = shared_columns(texts, entries, rows.select("probes"), self._threshold)
+        matrix = shared_columns(texts, entries, rows.select("probes"), scratch, self._threshold)
         return scratch.table(matrix.withColumn("node", F.monotonically_increasing_id()))
 
     def _families(self, matrix: DataFrame, scratch: Scratch) -> DataFrame:

@@ -137,7 +137,7 @@ def _candidates(lines: DataFrame, scratch: Scratch) -> DataFrame:
             keys = Ragged.from_binary(batch["bands"], np.int64)
             yield Entries.of(batch["node"].to_numpy(), keys.lengths, keys)
 
-    shared = shared_columns(lines.select("node", "bands"), entries, lines.select("probes"))
+    shared = shared_columns(lines.select("node", "bands"), entries, lines.select("probes"), scratch)
     shared = shared.select(F.col("fingerprint").alias("node"), "columns")
     return scratch.table(shared.join(lines.select("node", *_LINE, "first"), "node"))
 

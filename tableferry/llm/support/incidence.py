@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from fractions import Fraction
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -19,10 +20,14 @@ from pyspark.sql import functions as F
 
 from tableferry.llm.support.arrays import Ragged, is_repeated, run_offsets, run_starts, scramble
 from tableferry.llm.support.rows import shuffle_tasks
-from tableferry.llm.support.storage import share
+from tableferry.llm.support.storage import Scratch, share
 
 ENTRIES_PER_BLOCK = 1_200_000
 
+# All entries together are several times the size of their source. So the columns are counted in
+# waves, each of which reads the source again and frees its shuffle files before the next.
+WAVES = 2
+
 # One entry in PROBE_RATE is a probe. Probes only decide where entries are counted and in which
 # order columns are listed; every entry is counted.
 PROBE_RATE = 256
@@ -61,6 +66,7 @@ def shared_columns(
     source: DataFrame,
     entries_of: Callable[[Iterator[pa.RecordBatch]], Iterator[Entries]],
     probes: DataFrame,
+    scratch: Scratch,
     min_share: Fraction = Fraction(0),
 ) -> DataFrame:
     """``(fingerprint, size, columns)`` for each row that may share a column with another.
@@ -73,11 +79,13 @@ def shared_columns(
     spark = source.sparkSession
     n_entries, crowded = _find_crowded(probes.toDF("probes"))
     tasks = shuffle_tasks(spark)
-    blocks = tasks * max(1, math.ceil(n_entries / (tasks * ENTRIES_PER_BLOCK)))
+    blocks = tasks * max(1, math.ceil(n_entries / (WAVES * tasks * ENTRIES_PER_BLOCK)))
     crowded = share(spark, crowded)
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal(wave: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entries in entries_of(batches):
+            due = np.flatnonzero((entries.column >> 32) % WAVES == wave)
+            entries = Entries(*(field[due] for field in entries))
             salt = np.where(crowded.value.rows_of(entries.column) > 0, entries.fingerprint, 0)
             yield _pack((entries.column ^ salt) % blocks, entries._asdict())
 
@@ -91,8 +99,11 @@ def shared_columns(
     def by_block(packets: DataFrame, step: Callable, schema: str) -> DataFrame:
         return packets.repartitionById(tasks, "block").groupBy("block").applyInArrow(step, schema)
 
-    packets = source.mapInArrow(deal, _ENTRY_PACKETS)
-    packets = by_block(packets, count, f"{_ENTRY_PACKETS}, rank binary")
+    def counted(wave: int) -> DataFrame:
+        packets = source.mapInArrow(partial(deal, wave), _ENTRY_PACKETS)
+        return scratch.table(by_block(packets, count, f"{_ENTRY_PACKETS}, rank binary"))
+
+    packets = reduce(DataFrame.union, map(counted, range(WAVES)))
     return by_block(packets, gather, "fingerprint bigint, size int, columns array<bigint>")
 
 
