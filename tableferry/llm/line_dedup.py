@@ -20,10 +20,10 @@ from tableferry.llm.support.storage import Scratch, stored
 from tableferry.llm.support.texts import slices, struct_of, text_function
 from tableferry.session import unique_name
 
-# Shingles are hashed a hundred times over, so they are taken in runs that fit a core's cache.
+# Hashing takes a dozen passes over the characters, so they come in runs that fit a core's cache.
 CACHED_BYTES = 2**16
 
-_FILLED = r"[^\x20\x09-\x0D]"
+_EMPTY_BIN = np.uint32(2**32 - 1)
 _LINE = ["fingerprint", "size"]
 
 
@@ -31,8 +31,10 @@ _LINE = ["fingerprint", "size"]
 class MinHash:
     """Signatures over shingles of ``width`` characters, cut into ``bands`` of ``rows`` values.
 
-    Lines are trimmed and lower-cased first, and a shorter line is one shingle. By default a pair
-    of similarity 0.75 becomes a candidate with a chance of 0.98, and one of 0.8 with 0.998.
+    Lines are trimmed and lower-cased first, and a shorter line is one shingle. Each shingle is
+    hashed once, into one of the signature's bins, and a bin keeps its least hash (Li et al., 2012).
+    By default a pair of similarity 0.75 becomes a candidate with a chance of about 0.98, and one of
+    0.8 with 0.998.
     """
 
     width: int = 5
@@ -40,7 +42,7 @@ class MinHash:
     rows: int = 6
 
     def recall(self, similarity: float) -> float:
-        """The chance that two lines of some Jaccard similarity agree in a band."""
+        """About the chance that two lines of some Jaccard similarity agree in a band."""
         return 1 - (1 - similarity**self.rows) ** self.bands
 
     def shingles(self, lines: pa.Array) -> Ragged:
@@ -52,16 +54,18 @@ class MinHash:
 
     def band_keys(self, lines: pa.Array) -> np.ndarray:
         """A row of 64-bit keys for each line, none of which may be blank."""
-        odd = scramble(np.arange(1, self.bands * self.rows + 1)) | np.uint64(1)
-        signatures = np.empty((len(odd), len(lines)), np.uint32)
-        for part in slices(lines, CACHED_BYTES):
-            found = self.shingles(lines[part])
-            values, starts = found.values.astype(np.uint32) | np.uint32(1), found.offsets[:-1]
-            permuted = np.empty_like(values)
-            for factor, least in zip(odd.astype(np.uint32), signatures[:, part], strict=True):
-                np.minimum.reduceat(np.multiply(values, factor, out=permuted), starts, out=least)
-        keys = (signatures * odd[:, None]).reshape(self.bands, self.rows, -1).sum(axis=1)
-        return scramble(np.ascontiguousarray(keys.T)).view(np.int64)
+        parts = [self._least_hashes(lines[part]) for part in slices(lines, CACHED_BYTES)]
+        signatures = _fill_empty_bins(np.concatenate(parts)).reshape(-1, self.bands, self.rows)
+        weights = scramble(np.arange(1, self.bands * self.rows + 1)).reshape(self.bands, self.rows)
+        return scramble(np.einsum("lbr,br->lb", signatures, weights, order="C")).view(np.int64)
+
+    def _least_hashes(self, lines: pa.Array) -> np.ndarray:
+        found, bins = self.shingles(lines), self.bands * self.rows
+        halves = found.values.view(np.uint32)
+        cells = (halves[1::2].astype(np.intp) * bins >> 32) + found.owners * bins
+        least = np.full(len(lines) * bins, _EMPTY_BIN)
+        np.minimum.at(least, cells, halves[::2] >> 1)
+        return least.reshape(-1, bins)
 
 
 def dedup_lines(
@@ -103,6 +107,24 @@ def dedup_lines(
     return _rebuild(docs, key, text_column, kept)
 
 
+def _fill_empty_bins(signatures: np.ndarray) -> np.ndarray:
+    """Let each empty bin copy the first filled one in an order of its own (Shrivastava, 2017)."""
+    bins, given = signatures.shape[1], signatures.ravel()
+    orders = np.argsort(scramble(np.arange(bins * bins)).reshape(bins, bins), axis=0)
+    filled, empty = given.copy(), np.flatnonzero(given == _EMPTY_BIN)
+    own = empty % bins
+    for steps in orders - np.arange(bins):
+        filled[empty] = copied = given[empty + steps[own]]
+        still = np.flatnonzero(copied == _EMPTY_BIN)
+        empty, own = empty[still], own[still]
+    return filled.reshape(signatures.shape)
+
+
+def _is_filled(line: Column) -> Column:
+    """Whether a line isn't blank. Its first character nearly always tells."""
+    return (F.ascii(line) > ord(" ")) | line.rlike(r"[^\x20\x09-\x0D]")
+
+
 def _lines_of(text: Column) -> Column:
     return F.when(text != "", F.split(text, "\n")).otherwise(F.array())
 
@@ -118,7 +140,7 @@ def _distinct_lines(texts: DataFrame, minhash: MinHash) -> DataFrame:
 
     lines = texts.select("key", F.posexplode(_lines_of(F.col("text"))).alias("place", "line"))
     signature = text_function(sign, "struct<bands: binary, probes: array<bigint>>")("line")
-    lines = lines.where(F.col("line").rlike(_FILLED)).select(
+    lines = lines.where(_is_filled(F.col("line"))).select(
         F.xxhash64("line").alias("fingerprint"),
         F.octet_length("line").alias("size"),
         F.struct("key", "place").alias("first"),
@@ -171,7 +193,7 @@ def _rebuild(docs: DataFrame, key: Column, text_column: str, kept: DataFrame) ->
     text = column(text_column)
     docs = docs.withColumn(joint, key).join(kept.toDF(joint, places), joint, "left")
     docs = docs.withColumn(lines, _lines_of(text))
-    blank = F.array_compact(F.transform(lines, lambda line, at: F.when(~line.rlike(_FILLED), at)))
+    blank = F.array_compact(F.transform(lines, lambda line, at: F.when(~_is_filled(line), at)))
     docs = docs.withColumn(places, F.sort_array(F.concat(F.coalesce(places, F.array()), blank)))
     rest = F.array_join(F.transform(places, lambda at: F.get(lines, at)), "\n")
     changes = {

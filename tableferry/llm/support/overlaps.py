@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -89,11 +90,7 @@ class SetMatcher:
     def links(self, families: DataFrame) -> DataFrame:
         """Every link ``(node, other, overlap)`` within the families, with ``node < other``."""
         seats = self._seat_strays(families.withColumn("stray", F.lit(True)))
-
-        def ordered(left: np.ndarray, right: np.ndarray, overlap: np.ndarray) -> list[np.ndarray]:
-            return [values[left < right] for values in (left, right, overlap)]
-
-        links = self._multiply(seats, ordered, "node bigint, other bigint, overlap bigint")
+        links = self._multiply(seats, _Product.links, "node bigint, other bigint, overlap bigint")
         return links.distinct()
 
     def _weigh(self, families: DataFrame, *more: Column) -> tuple[DataFrame, DataFrame]:
@@ -115,18 +112,17 @@ class SetMatcher:
         return members.where("stray").select(*left).union(members.select(*right))
 
     def _spanning_links(self, seats: DataFrame) -> DataFrame:
-        links = self._multiply(seats, lambda left, right, _: unite(left, right), LINK_SCHEMA)
-        return self.scratch.table(links)
+        return self.scratch.table(self._multiply(seats, _Product.spanning_links, LINK_SCHEMA))
 
     def _multiply(self, seats: DataFrame, report: Callable, schema: str) -> DataFrame:
-        """Bring the sets to their seats, and return what ``report`` makes of each tile's links."""
+        """Bring the sets to their seats, and return what ``report`` makes of each product."""
         sets_of, threshold = self.sets_of, self.threshold
         names = [field.split()[0] for field in schema.split(",")]
 
         def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pending, rows = [], 0
-            for seated in _products(_seated_sets(batches, sets_of)):
-                pending.append(report(*_links(*zip(*seated, strict=True), threshold)))
+            for seated in _tiles(_seated_sets(batches, sets_of)):
+                pending.append(report(_product(*zip(*seated, strict=True), threshold)))
                 if (rows := rows + 1 + len(pending[-1][0])) >= OUTPUT_ROWS:
                     yield _as_batch(pending, names)
                     pending, rows = [], 0
@@ -138,6 +134,30 @@ class SetMatcher:
         return tiles.mapInArrow(multiply, schema)
 
 
+class _Product(NamedTuple):
+    """The overlaps of some nodes with others, and which reach the bound that their sizes set."""
+
+    left: np.ndarray
+    right: np.ndarray
+    overlaps: np.ndarray
+    linked: np.ndarray
+
+    def links(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        across, down = np.nonzero(self.linked & (self.left[:, None] < self.right))
+        return self.left[across], self.right[down], self.overlaps[across, down]
+
+    def spanning_links(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each node links to its first partner, which takes over the node's other links."""
+        active = np.flatnonzero(self.linked.any(axis=1))
+        first = self.linked.argmax(axis=1)
+        inherited = np.zeros((len(self.right), len(self.right)), bool)
+        for row in active:
+            inherited[first[row]] |= self.linked[row]
+        across, down = np.nonzero(inherited)
+        partners = self.right[np.concatenate([first[active], across])]
+        return unite(np.concatenate([self.left[active], self.right[down]]), partners)
+
+
 def overlap_counts(sets: Ragged, left: slice, right: slice) -> np.ndarray:
     """The product of two row ranges of the sets' sparse incidence matrix, the second transposed.
 
@@ -157,7 +177,7 @@ def overlap_counts(sets: Ragged, left: slice, right: slice) -> np.ndarray:
     return counts
 
 
-def _products(seated: Iterator[tuple]) -> Iterator[list[tuple]]:
+def _tiles(seated: Iterator[tuple]) -> Iterator[list[tuple]]:
     """Lists of ``(tile number, side, node, set)``: one tile, or a few small diagonal ones."""
     small = []
     for number, (_, seats) in enumerate(groupby(seated, itemgetter(0))):
@@ -171,14 +191,13 @@ def _products(seated: Iterator[tuple]) -> Iterator[list[tuple]]:
         yield small
 
 
-def _links(
+def _product(
     tiles: Sequence[int],
     sides: Sequence[int],
     nodes: Sequence[int],
     sets: Sequence[tuple],
     threshold: Fraction,
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Both nodes and the overlap of the pairs that reach the bound which their sizes set."""
+) -> _Product:
     elements, sizes = zip(*sets, strict=True)
     elements, nodes = Ragged.of(elements), np.array(nodes)
     # Elements are hashes, so shifting them by the tile's number gives each tile columns of its own.
@@ -188,8 +207,8 @@ def _links(
     # overlap / (a + b - overlap) >= p / q is the same as overlap * (p + q) >= (a + b) * p.
     scaled = np.array(sizes, np.int64) * threshold.numerator
     bound = scaled[left, None] + scaled[right]
-    across, down = np.nonzero(counts * (threshold.numerator + threshold.denominator) >= bound)
-    return nodes[left][across], nodes[right][down], counts[across, down]
+    linked = counts * (threshold.numerator + threshold.denominator) >= bound
+    return _Product(nodes[left], nodes[right], counts, linked)
 
 
 def _seated_sets(batches: Iterator[pa.RecordBatch], sets_of: Callable) -> Iterator[tuple]:
