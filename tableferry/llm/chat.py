@@ -93,19 +93,11 @@ def expand_replies(
     talks = turns.select(conversation.alias("talk"), turn.alias("turn"))
     talks = talks.groupBy("talk").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
 
-    shares = F.sequence(F.lit(1), F.size("turns"), F.lit(TURNS_PER_SHARE))
-    talks = talks.withColumn("first", F.explode(shares)).select(
-        "talk",
-        "first",
-        F.size("turns").alias("total"),
-        F.slice("turns", 1, F.col("first") + TURNS_PER_SHARE - 1).alias("turns"),
-    )
-
     def prepare(turn: Column) -> Column:
         rendered = template.render(template.escape(turn["role"]), template.escape(turn["text"]))
         return F.struct((turn["role"] == assistant).alias("is_reply"), rendered.alias("rendered"))
 
-    talks = talks.repartition("talk", "first").withColumn("turns", F.transform("turns", prepare))
+    talks = _in_shares(talks).withColumn("turns", F.transform("turns", prepare))
     examples = talks.withColumn("n_turns", F.explode(F.sequence("first", F.size("turns"))))
     last, is_last = F.element_at("turns", F.col("n_turns")), F.col("n_turns") == F.col("total")
     reply = F.split_part(last["rendered"], F.lit(template.text_start), F.lit(2))
@@ -166,6 +158,16 @@ def audit_examples(examples: DataFrame, template: ChatTemplate = ChatTemplate())
     )
 
 
+def _in_shares(talks: DataFrame) -> DataFrame:
+    """Deal out long conversations again: a row per share, with the turns up to that share's end."""
+    talks = talks.withColumns({"total": F.size("turns"), "first": F.lit(1)})
+    is_long = F.col("total") > TURNS_PER_SHARE
+    firsts = F.explode(F.sequence(F.lit(1), "total", F.lit(TURNS_PER_SHARE)))
+    shares = talks.where(is_long).withColumn("first", firsts)
+    shares = shares.withColumn("turns", F.slice("turns", 1, F.col("first") + TURNS_PER_SHARE - 1))
+    return talks.where(~is_long).unionByName(shares.repartition("talk", "first"))
+
+
 def _literal(text: str) -> str:
     """A Java pattern that matches just this text."""
     return "".join(rf"\x{{{ord(character):X}}}" for character in text)
