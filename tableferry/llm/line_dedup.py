@@ -167,7 +167,10 @@ def _candidates(lines: DataFrame, scratch: Scratch) -> DataFrame:
 def _with_text(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     """``(node, size, payload)``: each candidate's text, cut from the document that has it first."""
     wanted = F.collect_list(F.struct("node", "size", "first.place")).alias("wanted")
-    found = texts.join(candidates.groupBy("first.key").agg(wanted), "key").dropDuplicates(["key"])
+    wanted = candidates.groupBy("first.key").agg(wanted)
+    # With keys of one type, the join's partitioning also serves to drop repeated documents.
+    texts = texts.withColumn("key", F.col("key").cast(wanted.schema["key"].dataType))
+    found = texts.join(wanted, "key").dropDuplicates(["key"])
     found = found.select("wanted", _lines_of(F.col("text")).alias("lines"))
     found = found.select("lines", F.inline("wanted"))
     return found.select("node", "size", F.get("lines", F.col("place")).alias("payload"))
